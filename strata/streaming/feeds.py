@@ -1,0 +1,28 @@
+"""Feeding archived snapshots to the streaming jobs."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+from strata.operators.versions import split_at_newest_pull
+from strata.sources.datasets import read_snapshots
+from strata.sources.lake import Lake, append_new_pulls
+
+
+def deliver(lake: Lake, entity: str, snapshots: DataFrame) -> DataFrame:
+    """Add the pulls that ``feeds/<entity>`` lacks, and return that table as a stream."""
+    feed = lake.table(f"feeds/{entity}")
+    append_new_pulls(feed, snapshots)
+    return feed.read_stream()
+
+
+def catch_up(update: Callable[[Lake, DataFrame], DataFrame], lake: Lake, data_dir: str, entity: str) -> DataFrame:
+    """Run a streaming job over the backlog of an entity's pulls, then restart it for the newest one.
+
+    That leaves the newest pull's effect as a table version of its own. Returns what the job last returned.
+    """
+    backlog, newest = split_at_newest_pull(read_snapshots(lake.spark, data_dir, entity))
+    update(lake, deliver(lake, entity, backlog))
+    return update(lake, deliver(lake, entity, newest))

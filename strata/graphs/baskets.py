@@ -23,7 +23,9 @@ def open_baskets(requests: DataFrame, contents: DataFrame) -> DataFrame:
     The requests for a large basket are dealt into lanes, each with its own copy of the contents, so that
     the basket's work is shared between tasks.
     """
-    lanes = F.ceil(F.col("size") / LANE_WIDTH)
-    dealt = requests.withColumn("_lane", F.pmod(F.xxhash64(*requests.columns), lanes))
-    copied = contents.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1))).drop("size")
-    return dealt.join(copied, ["basket_id", "_lane"]).drop("_lane")
+    is_large = F.col("size") > LANE_WIDTH
+    dealt = requests.withColumn("_lane", F.pmod(F.xxhash64(*requests.columns), F.ceil(F.col("size") / LANE_WIDTH)))
+    busy_lanes = dealt.where(is_large).select("basket_id", "_lane").distinct()
+    copied = contents.where(is_large).join(busy_lanes, "basket_id")
+    in_lanes = contents.where(~is_large).withColumn("_lane", F.lit(0)).unionByName(copied)
+    return dealt.join(in_lanes.drop("size"), ["basket_id", "_lane"]).drop("_lane")

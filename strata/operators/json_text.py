@@ -88,13 +88,14 @@ def _read_by_element(text: Column, schema: StructType) -> Column:
     lists = {field.name: field.dataType.elementType for field in schema if isinstance(field.dataType, ArrayType)}
     loose = record(**{field.name: ArrayType(TEXT) if field.name in lists else field.dataType for field in schema})
     parsed = read_json(text, loose)
+    shapes = read_json(F.regexp_replace(text, _STRING_LIKE_OBJECT, '"'), loose)
     for name, element in lists.items():
-        parsed = parsed.withField(name, _read_each(parsed[name], element))
+        parsed = parsed.withField(name, _read_objects(parsed[name], shapes[name], element))
     return parsed
 
 
-def _read_each(values: Column, schema: StructType) -> Column:
-    return F.transform(values, lambda value: F.when(value.startswith("{"), read_json(value, schema)))
+def _read_objects(values: Column, shapes: Column, schema: StructType) -> Column:
+    return F.zip_with(values, shapes, lambda value, shape: F.when(shape.startswith("{"), read_json(value, schema)))
 
 
 def _requote(elements: Column, body: Column) -> Column:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from contextlib import ExitStack
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -13,6 +14,9 @@ from strata.sources.tables import Batch, Table
 
 BatchHandler = Callable[[DataFrame, Batch], None]
 
+# PySpark sets up its way back from the JVM on the first ``foreachBatch``, which is not thread-safe.
+_CALLBACK_SETUP = Lock()
+
 
 @dataclass(frozen=True)
 class Load:
@@ -55,5 +59,6 @@ def _start(stream: DataFrame, checkpoint: str, handle: BatchHandler, output_mode
             raise RuntimeError("a micro-batch cannot tell its query unless PYSPARK_PIN_THREAD is left on")
         handle(rows, Batch(query_id, number))
 
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(on_batch)
+    with _CALLBACK_SETUP:
+        writer = stream.writeStream.outputMode(output_mode).foreachBatch(on_batch)
     return writer.trigger(availableNow=True).start(checkpointLocation=checkpoint)

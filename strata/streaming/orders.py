@@ -38,7 +38,15 @@ def update_order_versions(lake: Lake, orders: DataFrame) -> DataFrame:
     )
     name = "live/order_versions"
     table = lake.table(name)
-    consume(versions, lake.checkpoint(name), table.append, output_mode="update")
+
+    def on_batch(new_versions: DataFrame, batch: Batch) -> None:
+        if table.includes(batch):
+            # The table needs nothing from a retried batch, but the state advances only if it is computed.
+            new_versions.write.format("noop").mode("append").save()
+        else:
+            table.append(new_versions, batch)
+
+    consume(versions, lake.checkpoint(name), on_batch, output_mode="update")
     return table.read()
 
 

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import math
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager, redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from strata.sql import with_definitions
 
@@ -53,6 +56,27 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     assert len(actual_rows) == len(expected_rows), f"{len(actual_rows)} rows are not {len(expected_rows)}"
 
 
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {key: spark.conf.get(key) for key in values}
+    try:
+        for key, value in values.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
+def executed_plan(rows: DataFrame) -> str:
+    """The physical plan after running, with the changes that adaptive execution made."""
+    rows.collect()
+    with redirect_stdout(StringIO()) as text:
+        rows.explain()
+    return text.getvalue().split("== Initial Plan ==")[0]
+
+
 def _plain(table: DataFrame | pa.Table) -> pa.Table:
     table = table.toArrow() if isinstance(table, DataFrame) else table
     naive = [column.cast(pa.timestamp("us")) if pa.types.is_timestamp(column.type) else column for column in table]

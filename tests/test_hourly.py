@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from dataclasses import replace
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
@@ -12,10 +13,11 @@ import pytest
 from strata.audit.commits import latest_versions
 from strata.audit.files import storage_use
 from strata.cli import main
-from strata.layers import silver
+from strata.layers import bronze, silver
 from strata.plans import hourly
 from strata.sources.commit_logs import read_lake_log
 from strata.sources.tables import Table
+from strata.streaming.loads import run_loads
 from tests.builders import frame, response, write_datasets
 from tests.support import rows_of
 
@@ -61,6 +63,19 @@ def test_gold_keeps_its_rows_while_silver_fails_and_the_next_run_repairs_all(spa
     assert rows_of(hourly.summarize(lake)) == summary
 
 
+def test_true_revenue_does_not_depend_on_how_the_pulls_were_batched_or_replayed(spark, lake):
+    revenue, expected = lake.table("gold/customer_revenue"), [(7, 1, 4, Decimal("10.00"))]
+    hourly.run_once(lake, frame(spark, "api_responses", pull(1, 200_000)), dedupe=False)
+    hourly.run_once(lake, frame(spark, "api_responses", pull(2, 4)))
+    assert rows_of(revenue.read()) == expected
+
+    for replay in ("first", "second"):
+        run_loads(replace(bronze.load(lake, "orders"), checkpoint=lake.checkpoint(replay)))
+    hourly.run_once(lake, None)
+    assert lake.table("silver/orders").read().count() == 6
+    assert rows_of(revenue.read()) == expected
+
+
 def test_the_commands_run_and_inspect_a_lake(spark, lake, tmp_path, capsys):
     def output(*arguments):
         main(arguments)

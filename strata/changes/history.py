@@ -86,7 +86,9 @@ def revenue_then_and_now(lines: DataFrame, prices: DataFrame) -> DataFrame:
     from before a product's first period takes that period's price.
     """
     month = ["product_id", "month_start"]
-    changes = prices.select("product_id", utc_month("valid_from").alias("month_start"), "valid_from", "valid_to", "price")
+    changes = prices.select(
+        "product_id", utc_month("valid_from").alias("month_start"), "valid_from", "valid_to", "price"
+    )
     placed, quantity = F.col("order_date"), F.col("quantity")
     in_period = (placed >= F.col("valid_from")) & (F.isnull("valid_to") | (placed < F.col("valid_to")))
     sales = (

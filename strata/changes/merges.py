@@ -46,27 +46,35 @@ def _outcome(table: Table, differences: DataFrame, key: Sequence[str]) -> DataFr
 
 
 def customer_upsert(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Store one row per customer from the earlier pulls, merge the newest pull in, and show what that did."""
+    """Merge the newest pull into a table with one row per customer, and show what that did to each.
+
+    Meant to run after every pull. The first run builds the table from the earlier pulls.
+    """
 
     def customers(snapshots: DataFrame) -> DataFrame:
         return current_customers(snapshots).drop(*VERSION, "full_name", "is_valid_email")
 
     earlier, newest = split_at_newest_pull(read_snapshots(spark, data_dir, "customers"))
     table, key = Lake(spark, lake_dir).table("current/customers"), ["customer_id"]
-    table.overwrite(customers(earlier))
+    if not table.exists():
+        table.overwrite(customers(earlier))
     return _outcome(table, upsert(table, customers(newest), key), key)
 
 
 def order_lines_merge(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Store the order lines of the earlier pulls, make them match the newest pull, and show what that did."""
-    key = ["order_id", "line_no"]
+    """Make a table of order lines match the newest pull, and show what that did to each line.
+
+    The first run builds the table from the earlier pulls.
+    """
+    key, values = ["order_id", "line_no"], ["customer_id", "order_date", "product_id", "quantity"]
 
     def lines(snapshots: DataFrame) -> DataFrame:
-        return order_lines(current_orders(snapshots)).select(*key, "customer_id", "order_date", "product_id", "quantity")
+        return order_lines(current_orders(snapshots)).select(*key, *values)
 
     earlier, newest = split_at_newest_pull(read_snapshots(spark, data_dir, "orders"))
     table = Lake(spark, lake_dir).table("current/order_lines")
-    table.overwrite(lines(earlier))
+    if not table.exists():
+        table.overwrite(lines(earlier))
     return _outcome(table, synchronize(table, lines(newest), key), key)
 
 
@@ -80,17 +88,24 @@ def daily_revenue(priced_lines: DataFrame) -> DataFrame:
 
 
 def daily_revenue_restatement(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Store daily revenue without the newest pull, then replace the days that its orders change.
+    """Replace the days of a daily revenue table that have changed, and return each day before and after.
 
-    Both states use today's prices, so only late, amended and redated orders restate a day. Returns each
-    day as the table had it before and has it after.
+    The first run builds the table from the earlier pulls, at today's prices, so that only the late, amended
+    and redated orders of the newest pull restate a day.
     """
     shop = Shop(spark, data_dir)
-    earlier, _ = split_at_newest_pull(shop.order_snapshots)
+
+    def days(snapshots: DataFrame) -> DataFrame:
+        totals = daily_revenue(price_lines(order_lines(current_orders(snapshots)), shop.products))
+        # Every day is a folder of its own. Going by their size, Spark would have one task write them all.
+        return totals.repartition(spark.sparkContext.defaultParallelism, "sales_day")
+
     table = Lake(spark, lake_dir).table("gold/daily_revenue", partition_by=["sales_day"])
-    table.overwrite(daily_revenue(price_lines(order_lines(current_orders(earlier)), shop.products)))
+    if not table.exists():
+        earlier, _ = split_at_newest_pull(shop.order_snapshots)
+        table.overwrite(days(earlier))
     before = table.read().toDF("sales_day", "old_units", "old_revenue")
-    synchronize(table, daily_revenue(shop.priced_lines), ["sales_day"])
+    synchronize(table, days(shop.order_snapshots), ["sales_day"])
     after = table.read().toDF("sales_day", "new_units", "new_revenue")
     same = F.equal_null("old_units", "new_units") & F.equal_null("old_revenue", "new_revenue")
     return before.join(after, "sales_day", "full").withColumn("restated", ~same)

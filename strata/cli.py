@@ -5,14 +5,14 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import functions as F
 
 from strata.audit.commits import latest_versions
 from strata.catalog import all_jobs
 from strata.layers.gold import ranked
-from strata.plans.hourly import RETRY_DELAY_SECONDS, run_once
+from strata.plans.hourly import RETRY_DELAY_SECONDS, STAGE_NAMES, run_stages, stages
 from strata.schemas import GOLD_TABLES
 from strata.session import build_session
 from strata.sources.commit_logs import read_lake_log
@@ -31,7 +31,8 @@ def hourly(options: argparse.Namespace) -> None:
     """Land new pulls, load bronze and silver, and publish gold."""
     spark = build_session("strata hourly")
     responses = spark.read.parquet(options.responses) if options.responses else None
-    run_once(Lake(spark, options.lake), responses, dedupe=not options.count_copies, retry_delay=options.retry_delay)
+    all_stages = stages(Lake(spark, options.lake), responses, dedupe=not options.count_copies)
+    run_stages({name: stage for name, stage in all_stages.items() if name in options.stages}, options.retry_delay)
 
 
 def versions(options: argparse.Namespace) -> None:
@@ -73,20 +74,32 @@ def run(options: argparse.Namespace) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="strata", description="Layered retail analytics on Spark.")
     subparsers = parser.add_subparsers(required=True, metavar="command")
-    parsers = {}
-    for command in (hourly, versions, preview, jobs, run):
-        parsers[command] = subparsers.add_parser(command.__name__, help=command.__doc__, description=command.__doc__)
-        parsers[command].set_defaults(command=command)
-
-    for command in (hourly, versions, preview):
-        parsers[command].add_argument("lake", help="the lake's root folder")
-    parsers[hourly].add_argument("--responses", help="Parquet dataset of response pages to land first")
-    parsers[hourly].add_argument("--count-copies", action="store_true", help="count every snapshot copy in gold")
-    parsers[hourly].add_argument("--retry-delay", type=float, default=RETRY_DELAY_SECONDS, help="seconds before a retry")
-    parsers[preview].add_argument("--rows", type=int, default=5, help="rows to show")
-    parsers[run].add_argument("job")
-    parsers[run].add_argument("data", help="the folder of input datasets")
-    parsers[run].add_argument("--lake", help="where the job keeps its tables; a scratch folder by default")
-    parsers[run].add_argument("--output", help="store the result as a new version of the table at this path")
-    parsers[run].add_argument("--rows", type=int, default=20, help="rows to show")
+
+    def add(handler: Callable[[argparse.Namespace], None]) -> argparse.ArgumentParser:
+        subparser = subparsers.add_parser(handler.__name__, help=handler.__doc__, description=handler.__doc__)
+        subparser.set_defaults(command=handler)
+        return subparser
+
+    command = add(hourly)
+    command.add_argument("lake", help="the lake's root folder")
+    command.add_argument("--responses", help="Parquet dataset of response pages to land first")
+    command.add_argument("--stages", nargs="+", choices=STAGE_NAMES, default=STAGE_NAMES, help="run only these")
+    command.add_argument("--count-copies", action="store_true", help="count every snapshot copy in gold")
+    command.add_argument("--retry-delay", type=float, default=RETRY_DELAY_SECONDS, help="seconds before a retry")
+
+    command = add(versions)
+    command.add_argument("lake", help="the lake's root folder")
+
+    command = add(preview)
+    command.add_argument("lake", help="the lake's root folder")
+    command.add_argument("--rows", type=int, default=5, help="rows to show")
+
+    add(jobs)
+
+    command = add(run)
+    command.add_argument("job", help="a name that the jobs command lists")
+    command.add_argument("data", help="the folder of input datasets")
+    command.add_argument("--lake", help="where the job keeps its tables; a scratch folder by default")
+    command.add_argument("--output", help="store the result as a new version of the table at this path")
+    command.add_argument("--rows", type=int, default=20, help="rows to show")
     return parser

@@ -1,4 +1,4 @@
-"""Submitting independent Spark work side by side."""
+"""Keeping the cluster busy: independent work side by side, and small inputs on all cores."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -18,3 +18,13 @@ def side_by_side(spark: SparkSession, work: Callable[[Item], Result], items: Ite
     with ThreadPoolExecutor() as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
     return [future.result() for future in futures]
+
+
+def use_all_cores(scan: DataFrame, unique_key: str) -> DataFrame:
+    """Deal out the rows of a scan that has fewer splits than the cluster has cores. A large one stays as it is.
+
+    Spark sizes splits by compressed bytes, and repeated snapshots compress so well that a single split can
+    hold a million order lines.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores, unique_key) if scan.rdd.getNumPartitions() < cores else scan

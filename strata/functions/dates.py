@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
+SECONDS_PER_HOUR = 3_600
 SECONDS_PER_DAY = 86_400
 
 # The parts of an ISO-8601 date and time.
@@ -14,7 +15,7 @@ _TIME = r"[T ]\d{2}:\d{2}:\d{2}(?:\.\d+)?"
 _ZONE = r"(?:Z|[+-]\d{2}(?::?\d{2})?)"
 
 # A landed file is named <entity>_<YYYYMMDD_HHMMSS>.json.
-_STAMPED_FILE = r"(?s)\A.*_(\d{4})(\d{2})(\d{2})_(\d{2})(\d{2})(\d{2})\.json\z"
+_FILE_ENDING = r"_(\d{4})(\d{2})(\d{2})_(\d{2})(\d{2})(\d{2})\.json"
 
 
 def parse_instant(text: Column | str) -> Column:
@@ -50,11 +51,12 @@ def snapshot_file_name(entity: Column | str, pulled_at: Column | str) -> Column:
     """The name under which one pull of one entity lands."""
     day, second = utc_day(pulled_at), F.pmod(F.unix_seconds(pulled_at), SECONDS_PER_DAY)
     date = (F.year(day), F.month(day), F.dayofmonth(day))
-    time = (F.floor(second / 3600), F.floor(second / 60) % 60, second % 60)
+    time = (F.floor(second / SECONDS_PER_HOUR), F.floor(second / 60) % 60, second % 60)
     return F.format_string("%s_%04d%02d%02d_%02d%02d%02d.json", entity, *date, *time)
 
 
 def snapshot_time(file_name: Column) -> Column:
     """The pull time in a landed file's name; null for other names and for impossible times."""
-    as_iso = F.regexp_replace(file_name, _STAMPED_FILE, "$1-$2-$3T$4:$5:$6Z")
+    ending = F.right(file_name, F.lit(len("_YYYYMMDD_HHMMSS.json")))
+    as_iso = F.regexp_replace(ending, _FILE_ENDING, "$1-$2-$3T$4:$5:$6Z")
     return F.when(file_name.endswith(".json"), as_iso).try_cast(TimestampType())

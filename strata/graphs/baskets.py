@@ -13,8 +13,11 @@ LANE_WIDTH = 256
 def basket_members(orders: DataFrame) -> DataFrame:
     """One row per basket and product in it: ``basket_id``, the basket's ``size``, and ``product_id``."""
     products = F.array_distinct(F.array_compact("products.product_id"))
-    baskets = require_keys(orders, "customer_id").select(F.col("order_id").alias("basket_id"), products.alias("products"))
-    return baskets.select("basket_id", F.array_size("products").alias("size"), F.explode("products").alias("product_id"))
+    return (
+        require_keys(orders, "customer_id")
+        .select(F.col("order_id").alias("basket_id"), products.alias("products"))
+        .select("basket_id", F.array_size("products").alias("size"), F.explode("products").alias("product_id"))
+    )
 
 
 def open_baskets(requests: DataFrame, contents: DataFrame) -> DataFrame:

@@ -29,10 +29,12 @@ def copurchase_rank(orders: DataFrame) -> DataFrame:
     products = materialize(products.sortWithinPartitions("widest").withColumn("slot", F.monotonically_increasing_id()))
 
     shared, linked = members.where(F.col("size") > 1), products.where(F.col("degree") > 0)
-    visits, neighbours = side_by_side(orders.sparkSession, lambda measure: measure(shared, linked), [_visits, _neighbours])
+    measures = [_visits, _neighbours]
+    visits, neighbours = side_by_side(orders.sparkSession, lambda measure: measure(shared, linked), measures)
     ranked = products.select("product_id").join(neighbours, "product_id", "left").join(visits, "product_id", "left")
     ranked = ranked.fillna({"neighbours": 0, "visits": 1.0})
-    return ranked.select("product_id", "neighbours", (F.col("visits") / ranked.agg(F.sum("visits")).scalar()).alias("score"))
+    all_visits = ranked.agg(F.sum("visits")).scalar()
+    return ranked.select("product_id", "neighbours", (F.col("visits") / all_visits).alias("score"))
 
 
 def _visits(members: DataFrame, products: DataFrame) -> DataFrame:
@@ -54,9 +56,11 @@ def _visits(members: DataFrame, products: DataFrame) -> DataFrame:
             if worst is None or worst <= TOLERANCE / 2:
                 return state.select("product_id", (F.col("x") * degree).alias("visits"))
             momentum = energy / previous_energy if previous_energy else 0.0
-            state = materialize(_with_image(state.withColumn("direction", residual / degree + momentum * direction), members))
+            state = state.withColumn("direction", residual / degree + momentum * direction)
+            state = materialize(_with_image(state, members))
             step = energy / state.agg(F.sum(direction * image)).first()[0]
-            state = state.withColumns({"x": F.col("x") + step * direction, "residual": residual - step * image}).drop("image")
+            advanced = {"x": F.col("x") + step * direction, "residual": residual - step * image}
+            state = state.withColumns(advanced).drop("image")
             previous_energy = energy
     finally:
         members.unpersist()

@@ -31,7 +31,8 @@ def basket_communities(orders: DataFrame) -> DataFrame:
     inside = F.when(F.col("community") == F.col("other_community"), F.col("weight")).otherwise(0)
     loyalty = ends.groupBy("node").agg((F.sum(inside) / F.sum("weight")).alias("inside_share"))
     communities = products.groupBy("community").agg(
-        F.min_by("node", F.struct(-F.col("baskets"), "node")).alias("community_id"), F.count("*").alias("community_size")
+        F.min_by("node", F.struct(-F.col("baskets"), "node")).alias("community_id"),
+        F.count("*").alias("community_size"),
     )
     return lookup(products.join(loyalty, "node", "left"), communities, "community").select(
         F.col("node").alias("product_id"), "community_id", "community_size", "baskets", "inside_share"

@@ -22,7 +22,9 @@ def identity_clusters(customers: DataFrame) -> DataFrame:
 
     # Tying every holder of a contact to its first holder connects them with one link each, not all pairs.
     holders = accounts.select("customer_id", F.explode("contacts").alias("contact"))
-    first_holders = holders.groupBy("contact").agg(F.min("customer_id").alias("first_holder"), F.count("*").alias("holders"))
+    first_holders = holders.groupBy("contact").agg(
+        F.min("customer_id").alias("first_holder"), F.count("*").alias("holders")
+    )
     links = lookup(holders, first_holders.where(F.col("holders") > 1), "contact", "inner")
     components = connected_components(links.select("customer_id", "first_holder")).toDF("customer_id", "cluster_id")
 

@@ -8,6 +8,8 @@ its candidates from the rest, and merely asks the closed ones whether they hold
 
 from __future__ import annotations
 
+import math
+from fractions import Fraction
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -21,8 +23,9 @@ from strata.sources.scratch import materialize
 # Up to this size, opening a basket is cheaper than asking it about each candidate.
 SMALL_BASKET = 32
 MIN_PAIR_BASKETS = 3
-# A bundle needs this many baskets, and also one in this many of all baskets.
-MIN_BUNDLE_BASKETS, BUNDLE_ONE_IN = 5, 2000
+# A bundle needs this many baskets, and also this share of all baskets.
+MIN_BUNDLE_BASKETS = 5
+MIN_BUNDLE_SUPPORT = Fraction(1, 2000)
 MAX_BUNDLE_SIZE = 4
 
 _EXTENSION = ["items", "product_id"]
@@ -113,14 +116,15 @@ def pair_rules(orders: DataFrame, min_baskets: int = MIN_PAIR_BASKETS) -> DataFr
     for side in "ab":
         rules = lookup(rules, popularity.toDF(f"product_{side}", f"orders_{side}"), f"product_{side}")
     confidence = F.col("pair_orders") / F.col("orders_a")
-    return rules.withColumns({"confidence": confidence, "lift": confidence * _basket_count(members) / F.col("orders_b")})
+    lift = confidence * _basket_count(members) / F.col("orders_b")
+    return rules.withColumns({"confidence": confidence, "lift": lift})
 
 
 def bundles(orders: DataFrame) -> DataFrame:
     """The sets of two to four products that are frequent enough to be offered together."""
     members = materialize(basket_members(orders))
     basket_count = _basket_count(members)
-    min_baskets = max(MIN_BUNDLE_BASKETS, -(-basket_count // BUNDLE_ONE_IN))
+    min_baskets = max(MIN_BUNDLE_BASKETS, math.ceil(basket_count * MIN_BUNDLE_SUPPORT))
     return frequent_sets(members, min_baskets, MAX_BUNDLE_SIZE).select(
         F.array_join(F.col("items").cast("array<string>"), ",").alias("product_ids"),
         F.array_size("items").alias("set_size"),

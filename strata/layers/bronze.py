@@ -5,15 +5,13 @@ Every row also says where it came from. ``pulled_at`` and ``record_no`` order th
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.functions.dates import snapshot_file_name, snapshot_time
+from strata.concurrency import use_all_cores
+from strata.functions.dates import snapshot_time
 from strata.layers.landing import restore_files
 from strata.operators.json_text import is_blank, parse_objects
-from strata.operators.versions import VERSION
 from strata.schemas import DECLARED, TYPED
 from strata.sources.datasets import read_landed
 from strata.sources.lake import Lake
@@ -83,34 +81,26 @@ FLATTEN = {"orders": flatten_orders, "customers": flatten_customers, "products":
 
 def load(lake: Lake, entity: str, **source_options: str) -> Load:
     """The load of an entity's new landed files into ``bronze/<entity>``."""
-    records = _landed_records(lake, entity, source_options)
-    return _load_into(lake, f"bronze/{entity}", records, FLATTEN[entity])
-
+    name, flatten = f"bronze/{entity}", FLATTEN[entity]
+    records = landed_records(lake, entity, **source_options)
+    return Load(records, lake.table(name), lake.checkpoint(name), finish=lambda rows: flatten(number_records(rows)))
 
-def header_load(lake: Lake, **source_options: str) -> Load:
-    """The load of ``bronze/order_headers``: one row per order record, with or without lines.
 
-    Without it, an order that was amended to have no usable line would live on in its older version.
-    """
-    records = _landed_records(lake, "orders", source_options).select("id", "pulled_at", "file_split")
-    return _load_into(
-        lake, "bronze/order_headers", records, lambda rows: rows.select(F.col("id").alias("order_id"), *VERSION)
-    )
-
-
-def _landed_records(lake: Lake, entity: str, source_options: dict[str, str]) -> DataFrame:
+def landed_records(lake: Lake, entity: str, **source_options: str) -> DataFrame:
+    """A stream of an entity's non-blank lines: its typed fields, ``source_file``, ``pulled_at``, ``file_split``."""
     lines = lake.landing.read_stream(entity, **source_options).where(~is_blank(F.col("raw_line")))
     pulled_at = snapshot_time(F.col("source_file")).alias("pulled_at")
     return parse_lines(lines, entity).select("record.*", "source_file", pulled_at, "file_split")
 
 
-def _load_into(lake: Lake, name: str, records: DataFrame, shape: Callable[[DataFrame], DataFrame]) -> Load:
-    def finish(rows: DataFrame) -> DataFrame:
-        # One task reads a split from start to end, so the counter rises with the lines of each split.
-        place = _place(F.col("file_split.part"), F.col("file_split.offset"), F.monotonically_increasing_id())
-        return shape(rows.withColumn("record_no", place))
+def number_records(micro_batch: DataFrame) -> DataFrame:
+    """Turn the ``file_split`` of ``landed_records`` into a ``record_no`` that sorts a pull in file order.
 
-    return Load(records, lake.table(name), lake.checkpoint(name), finish)
+    The numbers depend on how Spark split the files, so those of two different loads cannot be matched.
+    """
+    # One task reads a split from start to end, so the counter rises with the lines of each split.
+    place = _place(F.col("file_split.part"), F.col("file_split.offset"), F.monotonically_increasing_id())
+    return micro_batch.withColumn("record_no", place).drop("file_split")
 
 
 def _place(part: Column, offset: Column, row: Column) -> Column:
@@ -118,12 +108,9 @@ def _place(part: Column, offset: Column, row: Column) -> Column:
 
 
 def from_snapshots(snapshots: DataFrame, entity: str) -> DataFrame:
-    """Typed snapshots as bronze rows, for backfilling pulls whose landed files are gone."""
-    lineage = {
-        "source_file": snapshot_file_name(F.lit(entity), "pulled_at"),
-        "record_no": _place(F.lit(0), F.lit(0), F.col("record_no")),
-    }
-    return FLATTEN[entity](snapshots.withColumns(lineage))
+    """Typed snapshots as bronze rows without a ``source_file``, for backfilling pulls whose files are gone."""
+    lineage = {"source_file": F.lit(None).cast("string"), "record_no": _place(F.lit(0), F.lit(0), F.col("record_no"))}
+    return FLATTEN[entity](use_all_cores(snapshots, "record_no").withColumns(lineage))
 
 
 def bronze_orders(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:

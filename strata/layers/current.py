@@ -134,6 +134,11 @@ class Shop:
         """The lines of every copy of every order, as the append-only silver table has them."""
         return order_lines(as_orders(self.order_snapshots))
 
+    @cached_property
+    def appended_products(self) -> DataFrame:
+        """Every copy of every product, as the append-only silver table has them."""
+        return clean_products(flatten_products(self.product_snapshots))
+
     @cached_property
     def today(self) -> Column:
         """The UTC day of the newest order pull. Jobs count from it, so a rerun gives the same answer."""

@@ -8,18 +8,18 @@ product's copies are added up first, so the work grows with k and not with its s
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from strata.concurrency import side_by_side
 from strata.functions.money import PRODUCT_REVENUE, total
-from strata.layers import bronze, silver
+from strata.layers import bronze, newest, silver
 from strata.layers.current import Shop, current_orders, current_products, order_lines
 from strata.operators.joins import lookup
-from strata.operators.versions import VERSION, latest, newest_pull
+from strata.operators.versions import newest_pull
 from strata.sources.datasets import read_snapshots
 from strata.sources.lake import Lake, append_new_pulls
-from strata.sources.scratch import materialize
+from strata.streaming.loads import run_loads
 
 
 def customer_revenue(lines: DataFrame, products: DataFrame) -> DataFrame:
@@ -34,7 +34,7 @@ def category_revenue(lines: DataFrame, products: DataFrame) -> DataFrame:
     return totals.select("category", "total_revenue", F.col("units").alias("total_units_sold"), "total_orders")
 
 
-def _totals_over_copies(lines: DataFrame, product_copies, key: str) -> DataFrame:
+def _totals_over_copies(lines: DataFrame, product_copies: GroupedData, key: str) -> DataFrame:
     offers = product_copies.agg(F.count("*").alias("copies"), F.sum("price").alias("summed_price"))
     quantity = F.col("quantity")
     return (
@@ -50,8 +50,9 @@ def _totals_over_copies(lines: DataFrame, product_copies, key: str) -> DataFrame
 
 def units_per_product(lines: DataFrame) -> DataFrame:
     """``total_quantity_sold`` and distinct ``total_orders`` per product with lines."""
-    measures = {"total_quantity_sold": F.sum("quantity"), "total_orders": F.count_distinct("order_id")}
-    return lines.groupBy("product_id").agg(*(measure.alias(name) for name, measure in measures.items()))
+    return lines.groupBy("product_id").agg(
+        F.sum("quantity").alias("total_quantity_sold"), F.count_distinct("order_id").alias("total_orders")
+    )
 
 
 def listing(products: DataFrame) -> DataFrame:
@@ -115,11 +116,11 @@ def publish(lake: Lake, name: str, rows: DataFrame) -> DataFrame:
 
 def publish_all(lake: Lake, dedupe: bool) -> None:
     """Replace the three gold tables from silver: from each record's newest version, or from all copies."""
-    lines, products = lake.table("silver/orders").read(), lake.table("silver/products").read()
     if dedupe:
-        newest = latest(lake.table("bronze/order_headers").read(), "order_id")
-        newest_lines = lines.join(newest, ["order_id", *VERSION], "left_semi").select(*silver.LINE_KEYS, "quantity")
-        lines, products = side_by_side(lake.spark, materialize, [newest_lines, listing(latest(products, "product_id"))])
+        run_loads(*newest.silver_loads(lake))
+        lines, products = newest.read_lines(lake), newest.read_products(lake)
+    else:
+        lines, products = lake.table("silver/orders").read(), lake.table("silver/products").read()
     side_by_side(lake.spark, lambda name: publish(lake, name, BUILD[name](lines, products)), BUILD)
 
 
@@ -198,6 +199,6 @@ def gold_versioned_overwrite(spark: SparkSession, data_dir: str, lake_dir: str |
     table.overwrite(customer_revenue(earlier_lines, current_products(shop.product_snapshots.where(earlier))))
     table.overwrite(customer_revenue(shop.lines, shop.products))
 
-    newest = table.latest_version()
-    both = table.read(newest - 1, with_version=True).union(table.read(newest, with_version=True))
+    version = table.latest_version()
+    both = table.read(version - 1, with_version=True).union(table.read(version, with_version=True))
     return both.select("table_version", *both.drop("table_version").columns)

@@ -1,8 +1,4 @@
-WITH earlier_products AS (
-    SELECT * FROM product_records
-    WHERE pulled_at < (SELECT max(pulled_at) FROM order_records)
-    QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY pulled_at DESC, record_no DESC) = 1
-), versions AS (
+WITH versions AS (
     SELECT 0::BIGINT AS table_version, customer_id, order_id, quantity, quantity * price AS amount
     FROM earlier_lines LEFT JOIN earlier_products USING (product_id)
     UNION ALL SELECT 1, customer_id, order_id, quantity, amount FROM priced_lines

@@ -1,7 +1,8 @@
 """What to offer each customer next.
 
-The model takes one step from a customer's past purchases to the products that share baskets with them,
-and adds a little of each product's general popularity, which also fills the list of a new customer.
+The model is a set of association rules, from a product to those that share baskets with it, smoothed with a
+little of each product's general popularity. It gives every product a score for every customer. The best
+ones are found exactly, without listing all those scores.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from strata.operators.running import running_totals
 from strata.sources.scratch import materialize
 
 HOLDOUT_DAYS = 90
-# A partner with a smaller share of a product's co-purchases is taken for chance, which popularity covers.
+# The least confidence of a rule. Weaker ones are mostly chance, and lower the hits on held-out orders.
 MIN_AFFINITY = 0.01
 POPULARITY_WEIGHT = 0.05
 _BLOCK = 1024
@@ -26,8 +27,9 @@ _BLOCK = 1024
 
 def recommend(orders: DataFrame, count: int = 10) -> DataFrame:
     """For each buyer in ``orders``, the ``count`` best-scoring products that they have not bought."""
-    purchases = order_lines(orders).groupBy("customer_id", "product_id").agg(F.count_distinct("order_id").alias("times"))
-    purchases = materialize(purchases)
+    purchases = materialize(
+        order_lines(orders).groupBy("customer_id", "product_id").agg(F.count_distinct("order_id").alias("times"))
+    )
     buyers = purchases.groupBy("customer_id").agg(F.count("*").alias("owned"), F.sum("times").alias("all_times"))
     popularity = _popularity(purchases)
 
@@ -38,7 +40,8 @@ def recommend(orders: DataFrame, count: int = 10) -> DataFrame:
         "customer_id", F.col("neighbour").alias("product_id"), (F.col("interest") * F.col("affinity")).alias("pull")
     )
     # Beyond these places, a product that is not related cannot beat ``count`` others, so the top is exact.
-    popular = lookup(_places(buyers, count), popularity, "place", "inner").select("customer_id", "product_id", F.lit(0.0))
+    popular = lookup(_places(buyers, count), popularity, "place", "inner")
+    popular = popular.select("customer_id", "product_id", F.lit(0.0).alias("pull"))
     candidates = related.union(popular).groupBy("customer_id", "product_id").agg(F.sum("pull").alias("pull"))
     unbought = candidates.join(purchases, ["customer_id", "product_id"], "left_anti")
 
@@ -54,7 +57,7 @@ def recommend(orders: DataFrame, count: int = 10) -> DataFrame:
 
 
 def _affinities(orders: DataFrame) -> DataFrame:
-    """The share of each product's co-purchases that goes to each partner: at most 1 / MIN_AFFINITY rows for one."""
+    """The rules: the share of each product's co-purchases that goes to a partner."""
     links = repeated_links(basket_members(orders))
     degrees = links.groupBy("node").agg(F.sum("weight").alias("degree"))
     affinity = (F.col("weight") / F.col("degree")).alias("affinity")

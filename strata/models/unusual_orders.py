@@ -54,8 +54,8 @@ def score_orders(priced_lines: DataFrame) -> DataFrame:
 
 def _measure_orders(priced_lines: DataFrame) -> DataFrame:
     """Per order, the logarithms of its ``size`` and ``value``, and as ``mix`` the mean surprise of its categories."""
-    parts = priced_lines.groupBy(*_ORDER, "category").agg(F.sum("quantity").alias("units"), total("amount").alias("value"))
-    parts = materialize(parts)
+    by_category = priced_lines.groupBy(*_ORDER, "category")
+    parts = materialize(by_category.agg(F.sum("quantity").alias("units"), total("amount").alias("value")))
     shop_shares = parts.groupBy("category").agg((F.count("*") / parts.count()).alias("shop_share"))
     own_counts = parts.groupBy("customer_id", "category").agg((F.count("*") - 1).alias("other_parts"))
     own_totals = parts.groupBy("customer_id").agg(F.count("*").alias("all_parts"))

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from strata.operators.joins import lookup
 from strata.sources.scratch import materialize
 
-# If every node moved in every pass, neighbours would keep trading places.
-MOVING_PERCENT = 60
+# If every node moved in every pass, neighbours would keep trading places. Of two that would trade, one is
+# heading for the lighter community, so only this share of such moves is made.
+LIGHTER_MOVE_PERCENT = 30
 # A pass can gain little by the luck of who moves, so one such pass does not end a level.
 MAX_SETBACKS = 2
 
@@ -57,7 +58,8 @@ def _move_nodes(edges: DataFrame, total_weight: float, min_gain: float) -> tuple
     attempt = setbacks = 0
     while best.prospect >= min_gain and setbacks < MAX_SETBACKS:
         attempt += 1
-        moves = F.pmod(F.xxhash64("node", F.lit(attempt)), 100) < MOVING_PERCENT
+        is_drawn = F.pmod(F.xxhash64("node", F.lit(attempt)), 100) < LIGHTER_MOVE_PERCENT
+        moves = F.col("prefers_heavier") | is_drawn
         community = F.when(moves, F.col("preferred")).otherwise(F.col("community")).alias("community")
         trial = _appraise(best.nodes.select("node", "degree", community), edges, total_weight)
         setbacks += trial.modularity - best.modularity < min_gain
@@ -66,6 +68,7 @@ def _move_nodes(edges: DataFrame, total_weight: float, min_gain: float) -> tuple
 
 
 def _appraise(nodes: DataFrame, edges: DataFrame, total_weight: float) -> _Grouping:
+    """Weigh each node's ties to the communities around it against what their volume would explain."""
     neighbours = nodes.select(F.col("node").alias("neighbour"), F.col("community").alias("option"))
     ties = (
         lookup(edges.where(F.col("node") != F.col("neighbour")), neighbours, "neighbour")
@@ -77,12 +80,15 @@ def _appraise(nodes: DataFrame, edges: DataFrame, total_weight: float) -> _Group
     volumes = nodes.groupBy(F.col("community").alias("option")).agg(F.sum("degree").alias("volume"))
     is_own, degree = F.col("option") == F.col("community"), F.col("degree")
     surplus = F.col("weight") - degree / total_weight * (F.col("volume") - F.when(is_own, degree).otherwise(0))
-    own_surplus = F.max(F.when(is_own, surplus))
+    by_volume = F.struct("volume", "option")
+    own_surplus, own = F.max(F.when(is_own, surplus)), F.max(F.when(is_own, by_volume))
+    preferred = F.max_by(by_volume, F.struct(surplus, is_own, "option"))
     appraised = materialize(
         lookup(lookup(ties, volumes, "option"), nodes, "node")
         .groupBy("node", "degree", "community")
         .agg(
-            F.max_by("option", F.struct(surplus, is_own, "option")).alias("preferred"),
+            preferred["option"].alias("preferred"),
+            (preferred > own).alias("prefers_heavier"),
             own_surplus.alias("surplus"),
             (2 * (F.max(surplus) - own_surplus)).alias("prospect"),
         )

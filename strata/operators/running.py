@@ -41,10 +41,12 @@ def with_quantile_scores(rows: DataFrame, merits: Mapping[str, Column], levels:
     """
     rows = materialize(rows)
     row_count = rows.count()
-    frequencies = rows.select(F.posexplode(F.array(*merits.values())).alias("merit_no", "value")).groupBy("merit_no", "value").count()
+    values = rows.select(F.posexplode(F.array(*merits.values())).alias("merit_no", "value"))
+    frequencies = values.groupBy("merit_no", "value").count()
     ranked = running_totals(frequencies, [F.col("merit_no"), F.col("value")], so_far=F.col("count"))
     worse = F.col("so_far") - F.col("count") - F.col("merit_no").cast("bigint") * row_count
     score = 1 + F.call_function("div", worse * levels, F.lit(row_count))
+    # At most ``levels`` rows per merit come back.
     steps = ranked.groupBy("merit_no", score).agg(F.min("value")).collect()
 
     def scored(merit_no: int, merit: Column) -> Column:

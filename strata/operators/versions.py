@@ -28,6 +28,14 @@ def _one_per_key(rows: DataFrame, key: Sequence[str], choose: Callable[[str, Col
     return require_keys(rows, *key).groupBy(*key).agg(*chosen)
 
 
+def latest_parts(rows: DataFrame, key: str, part: str) -> DataFrame:
+    """``latest`` for records that were split into one row per ``part``. A replayed part comes once."""
+    # Spark applies the limit on the rank before the shuffle too, so each task sends on one version per key.
+    newest_first = Window.partitionBy(key).orderBy(*map(F.desc, VERSION))
+    ranked = require_keys(rows, key).withColumn("_rank", F.rank().over(newest_first))
+    return ranked.where(F.col("_rank") == 1).drop("_rank").dropDuplicates([key, part])
+
+
 def require_keys(rows: DataFrame, *key: str) -> DataFrame:
     """The rows in which no key column is null."""
     for name in key:
@@ -57,12 +65,12 @@ def split_at_newest_pull(snapshots: DataFrame) -> tuple[DataFrame, DataFrame]:
     return snapshots.where(F.col("pulled_at") < newest), snapshots.where(F.col("pulled_at") == newest)
 
 
-def pull_sequence(rows: DataFrame) -> DataFrame:
-    """One row per distinct ``pulled_at`` with its ``previous_pull`` and ``next_pull``."""
+def pull_sequence(rows: DataFrame, *by: str) -> DataFrame:
+    """One row per distinct ``pulled_at`` with its ``previous_pull`` and ``next_pull``, within groups ``by``."""
     # The window sees one row per pull, which is under ten thousand a year on an hourly schedule.
-    in_time = Window.orderBy("pulled_at")
+    in_time = Window.partitionBy(*by).orderBy("pulled_at")
     return (
-        rows.select("pulled_at")
+        rows.select(*by, "pulled_at")
         .distinct()
         .withColumn("previous_pull", F.lag("pulled_at").over(in_time))
         .withColumn("next_pull", F.lead("pulled_at").over(in_time))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.money import total
-from strata.layers import bronze, gold, silver
+from strata.layers import bronze, gold, newest, silver
 from strata.layers.landing import land_responses
 from strata.schemas import ENTITIES, LAKE_TABLES
 from strata.sources.datasets import read_responses
@@ -20,6 +20,7 @@ from strata.streaming.loads import run_loads
 
 log = logging.getLogger(__name__)
 
+STAGE_NAMES = ("landing", "bronze", "silver", "gold")
 RETRY_DELAY_SECONDS = 120
 _UNIT_COLUMNS = ("quantity", "total_items", "total_quantity_sold", "total_units_sold")
 
@@ -45,8 +46,10 @@ def stages(lake: Lake, responses: DataFrame | None, dedupe: bool) -> dict[str, S
             land_responses(responses, lake.landing)
 
     def load_bronze() -> None:
-        headers = [bronze.header_load(lake)] if dedupe else []
-        run_loads(*(bronze.load(lake, entity) for entity in ENTITIES), *headers)
+        loads = [bronze.load(lake, entity) for entity in ENTITIES]
+        if dedupe:
+            loads.append(newest.order_load(lake))
+        run_loads(*loads)
 
     def load_silver() -> None:
         run_loads(*(silver.load(lake, entity) for entity in ENTITIES))
@@ -54,7 +57,7 @@ def stages(lake: Lake, responses: DataFrame | None, dedupe: bool) -> dict[str, S
     def publish_gold() -> None:
         gold.publish_all(lake, dedupe)
 
-    return {"landing": land, "bronze": load_bronze, "silver": load_silver, "gold": publish_gold}
+    return dict(zip(STAGE_NAMES, (land, load_bronze, load_silver, publish_gold)))
 
 
 def run_stages(named_stages: Mapping[str, Stage], retry_delay: float) -> None:

@@ -8,9 +8,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.layers.bronze import flatten_customers, flatten_products
+from strata.layers.bronze import flatten_customers
 from strata.layers.current import Shop, as_orders, line_count, with_lines
-from strata.layers.silver import clean_customers, clean_products
+from strata.layers.silver import clean_customers
 
 
 def profile(rows: DataFrame, by: str, columns: Sequence[str], weight: Column | None = None) -> DataFrame:
@@ -72,6 +72,6 @@ def silver_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     checks = [
         (shop.appended_lines, line_faults),
         (clean_customers(flatten_customers(shop.customer_snapshots)), customer_faults),
-        (clean_products(flatten_products(shop.product_snapshots)), product_faults),
+        (shop.appended_products, product_faults),
     ]
     return reduce(DataFrame.union, (count_faults(rows, "pulled_at", faults) for rows, faults in checks))

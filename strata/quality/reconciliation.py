@@ -8,10 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.money import ratio
-from strata.layers.bronze import flatten_products, parse_lines
+from strata.layers.bronze import parse_lines
 from strata.layers.current import Shop, line_count, line_keys
 from strata.layers.gold import category_revenue
-from strata.layers.silver import clean_products
 from strata.operators.json_text import is_blank
 from strata.schemas import ENTITIES
 from strata.sources.datasets import read_landed
@@ -52,7 +51,7 @@ def revenue_inflation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         totals = category_revenue(lines, products).select("category", "total_units_sold", "total_revenue")
         return totals.toDF(f"{view}_category", f"{view}_units", f"{view}_revenue")
 
-    appended = figures("appended", shop.appended_lines, clean_products(flatten_products(shop.product_snapshots)))
+    appended = figures("appended", shop.appended_lines, shop.appended_products)
     newest = figures("latest", shop.lines, shop.products)
     return appended.join(newest, F.col("appended_category").eqNullSafe(F.col("latest_category")), "full").select(
         F.coalesce("appended_category", "latest_category").alias("category"),

@@ -16,7 +16,8 @@ def profiles(priced_lines: DataFrame, customers: DataFrame) -> DataFrame:
     """Each customer's details, orders, revenue, and the category on most of their lines."""
     # One pass gives a customer's totals and their lines per category as rows of the same table.
     overall = F.col("overall")
-    summaries = priced_lines.groupingSets([["customer_id"], ["customer_id", "category"]], "customer_id", "category").agg(
+    grains = [["customer_id"], ["customer_id", "category"]]
+    summaries = priced_lines.groupingSets(grains, "customer_id", "category").agg(
         (F.grouping("category") == 1).alias("overall"),
         F.count("*").alias("lines"),
         F.count_distinct("order_id").alias("total_orders"),
@@ -43,7 +44,11 @@ def sales_by_city(priced_lines: DataFrame, customers: DataFrame) -> DataFrame:
     return (
         lookup(per_customer, customers.select("customer_id", "city"), "customer_id")
         .groupBy("city", "category")
-        .agg(F.count("*").alias("buyers"), F.sum("orders").alias("total_orders"), total("revenue").alias("total_revenue"))
+        .agg(
+            F.count("*").alias("buyers"),
+            F.sum("orders").alias("total_orders"),
+            total("revenue").alias("total_revenue"),
+        )
     )
 
 

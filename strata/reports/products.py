@@ -25,7 +25,8 @@ def best_sellers(lines: DataFrame, products: DataFrame, count: int = 5) -> DataF
 
 def monthly_leaders(lines: DataFrame, products: DataFrame, count: int = 5) -> DataFrame:
     """The ``count`` products that earned most in each month and category. Ties go to the smaller id."""
-    sales = _revenue_per_product(dated(lines).withColumn("month_start", utc_month("order_date")), products, "month_start")
+    monthly_lines = dated(lines).withColumn("month_start", utc_month("order_date"))
+    sales = _revenue_per_product(monthly_lines, products, "month_start")
     # Spark applies the limit on the rank before the shuffle too, so a large category fills no task.
     best_first = Window.partitionBy("month_start", "category").orderBy(F.desc("total_revenue"), "product_id")
     return (
@@ -43,7 +44,9 @@ def abc_classes(lines: DataFrame, products: DataFrame) -> DataFrame:
     ranks = running_totals(earners, [revenue.desc(), F.col("product_id")], rank_no=F.lit(1), so_far=revenue)
     ranks = ranks.withColumn("overall", ranks.agg(total("total_revenue")).scalar())
     above, overall = (F.col("so_far") - revenue) * 100, F.col("overall")
-    abc_class = F.when(above < overall * CLASS_A_PERCENT, "A").when(above < overall * CLASS_B_PERCENT, "B").otherwise("C")
+    abc_class = (
+        F.when(above < overall * CLASS_A_PERCENT, "A").when(above < overall * CLASS_B_PERCENT, "B").otherwise("C")
+    )
     return ranks.select(
         "product_id",
         "total_revenue",

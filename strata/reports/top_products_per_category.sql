@@ -1,7 +1,7 @@
 SELECT
     month_start,
     category,
-    (row_number() OVER (PARTITION BY month_start, category ORDER BY total_revenue DESC, product_id))::INTEGER AS rank_no,
+    row_number() OVER (PARTITION BY month_start, category ORDER BY total_revenue DESC, product_id)::INTEGER AS rank_no,
     product_id,
     units,
     total_revenue

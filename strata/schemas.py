@@ -1,10 +1,20 @@
-"""The declared shape of the shop's records, and the tables that a lake holds."""
+"""The declared shape of the shop's records and of the input datasets, and the tables that a lake holds."""
 
 from __future__ import annotations
 
-from pyspark.sql.types import ArrayType, DataType, DoubleType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import (
+    ArrayType,
+    DataType,
+    DoubleType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
+)
 
-INTEGER, NUMBER, TEXT = LongType(), DoubleType(), StringType()
+INTEGER, NUMBER, TEXT, INSTANT = LongType(), DoubleType(), StringType(), TimestampType()
 
 
 def record(**fields: DataType) -> StructType:
@@ -53,6 +63,20 @@ TYPED = {
 }
 
 ENTITIES = tuple(DECLARED)
+
+_PULL = record(record_no=INTEGER, pulled_at=INSTANT)
+_LANDED_LINE = record(record_no=INTEGER, source_file=TEXT, raw_line=TEXT)
+DATASETS = {
+    "api_responses": record(response_no=INTEGER, entity=TEXT, pulled_at=INSTANT, body=TEXT),
+    "landed_orders": _LANDED_LINE,
+    "landed_customers": _LANDED_LINE,
+    "landed_products": _LANDED_LINE,
+    "order_snapshots": StructType([*_PULL, *TYPED["orders"]]),
+    "customer_snapshots": StructType([*_PULL, *TYPED["customers"]]),
+    "product_snapshots": StructType([*_PULL, *TYPED["products"]]),
+    "commit_log": record(lake=TEXT, table_path=TEXT, commit_version=INTEGER, line_no=IntegerType(), raw_line=TEXT),
+}
+
 GOLD_TABLES = ("customer_revenue", "popular_products", "category_revenue")
 LAKE_TABLES = (
     *(f"{layer}/{entity}" for layer in ("bronze", "silver") for entity in ENTITIES),

@@ -1,9 +1,16 @@
-"""The Parquet datasets that jobs start from. Each lies in a data folder as ``<name>.parquet``."""
+"""The Parquet datasets that jobs start from.
+
+Each lies in a data folder as ``<name>.parquet``, which is a file or a folder of files, and is read under its
+declared schema.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from strata.schemas import DATASETS
+from strata.sources.folders import file_stream
+
 _SNAPSHOTS = {"orders": "order_snapshots", "customers": "customer_snapshots", "products": "product_snapshots"}
 
 
@@ -22,10 +29,17 @@ def read_snapshots(spark: SparkSession, data_dir: str, entity: str) -> DataFrame
     return _read(spark, data_dir, _SNAPSHOTS[entity])
 
 
+def stream_snapshots(spark: SparkSession, data_dir: str, entity: str) -> DataFrame:
+    """``read_snapshots`` as a stream, which takes each file once as the dataset grows."""
+    name = _SNAPSHOTS[entity]
+    # A stream takes a plain path only if it is a folder. A pattern also matches a dataset in a single file.
+    return file_stream(spark, basePath=data_dir).schema(DATASETS[name]).parquet(f"{data_dir}/{name}[.]parquet")
+
+
 def read_commit_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per log line: ``lake``, ``table_path``, ``commit_version``, ``line_no``, ``raw_line``."""
     return _read(spark, data_dir, "commit_log")
 
 
 def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(DATASETS[name]).parquet(f"{data_dir}/{name}.parquet")

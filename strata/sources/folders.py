@@ -3,14 +3,24 @@
 from __future__ import annotations
 
 import uuid
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 from functools import cached_property
 
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
-# Reader options for every file below a folder. By default a stream would skip, without a word, any file
-# that is a week older than the newest one it has seen.
-ALL_FILES = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
+# A backlog is worked off in micro-batches of this many bytes, so that a failure repeats only one of them.
+MICRO_BATCH_BYTES = 2**40
+
+
+def file_stream(spark: SparkSession, **options: str) -> DataStreamReader:
+    """A reader for a stream of files. ``options`` go to the file source, e.g. ``maxFilesPerTrigger``."""
+    if "maxFilesPerTrigger" not in options:
+        options.setdefault("maxBytesPerTrigger", str(MICRO_BATCH_BYTES))
+    # By default a stream skips, without a word, any file that is a week older than the newest it has seen.
+    return spark.readStream.options(maxFileAge="36500d", **options)
 
 
 class Folder:
@@ -47,27 +57,37 @@ class Folder:
         with closing(self._files.create((self / name)._location, False)) as stream:
             stream.write(text.encode())
 
-    def new_staging(self) -> Folder:
-        """An unused path below this folder that Spark's readers do not look into."""
-        return self / f"_staging/{uuid.uuid4().hex}"
+    @contextmanager
+    def staging(self) -> Iterator[Folder]:
+        """A new folder below this one that Spark's readers do not look into. What is left in it is removed."""
+        staged = self / f"_staging/{uuid.uuid4().hex}"
+        try:
+            yield staged
+        finally:
+            self._files.delete(staged._location, True)
 
     def publish_as(self, target: Folder) -> None:
         """Give a finished staging folder its final name in one step. Fails if that name is taken."""
-        target._files.mkdirs(target._location.getParent())
+        self._files.mkdirs(target._location.getParent())
         no_overwrite = self.spark.sparkContext._gateway.new_array(self._hadoop("Options$Rename"), 0)
         context = self._hadoop("FileContext").getFileContext(self._files.getUri(), self._files.getConf())
         context.rename(self._location, target._location, no_overwrite)
 
-    def remove_at_exit(self) -> None:
-        self._files.deleteOnExit(self._location)
+    def new_child(self, prefix: str, temporary: bool) -> Folder:
+        """Make a folder with an unused name below this one. A ``temporary`` one ends with the application."""
+        child = self / f"{prefix}{uuid.uuid4().hex}"
+        child.create()
+        if temporary:
+            self._files.deleteOnExit(child._location)
+        return child
 
-    def _hadoop(self, class_name: str):
+    def _hadoop(self, class_name: str) -> JavaClass:
         return getattr(self.spark._jvm, f"org.apache.hadoop.fs.{class_name}")
 
     @cached_property
-    def _location(self):
+    def _location(self) -> JavaObject:
         return self._hadoop("Path")(self.path)
 
     @cached_property
-    def _files(self):
+    def _files(self) -> JavaObject:
         return self._location.getFileSystem(self.spark._jsc.hadoopConfiguration())

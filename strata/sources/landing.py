@@ -10,10 +10,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from urllib.parse import quote, unquote
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
-from strata.sources.folders import ALL_FILES, Folder
+from strata.sources.folders import Folder, file_stream
 
 _EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _EMPTY_NAME = "(empty)"
@@ -38,13 +39,13 @@ class LandingZone:
         Rows with a true ``is_rejection`` go to the report of rejections instead. If ``lines`` is
         partitioned by ranges of ``order``, a pull's parts hold its lines in that order.
         """
-        staging = self.folder.new_staging()
         layout = ("is_rejection", "entity", "source_file")
         writer = lines.sortWithinPartitions(*layout, *order).select(*layout, "raw_line").write.partitionBy(*layout)
-        writer.option("maxRecordsPerFile", 0).text(staging.path)
-        # Rejections first: once a pull's lines are in place, a rerun does not look at the pull again.
-        _publish_pulls(staging / "is_rejection=true", self._rejections)
-        _publish_pulls(staging / "is_rejection=false", self.folder)
+        with self.folder.staging() as staged:
+            writer.option("maxRecordsPerFile", 0).text(staged.path)
+            # Rejections first: once a pull's lines are in place, a rerun does not look at the pull again.
+            _publish_pulls(staged / "is_rejection=true", self._rejections)
+            _publish_pulls(staged / "is_rejection=false", self.folder)
 
     def read(self, entity: str) -> DataFrame:
         """An entity's lines: ``source_file``, ``file_split`` (which sorts in file order) and ``raw_line``."""
@@ -52,7 +53,7 @@ class LandingZone:
 
     def read_stream(self, entity: str, **options: str) -> DataFrame:
         """``read`` as a stream. ``options`` go to the file source, e.g. ``maxBytesPerTrigger``."""
-        return _lines(self.folder.spark.readStream.options(**options), self._folder_of(entity))
+        return _lines(file_stream(self.folder.spark, **options), self._folder_of(entity))
 
     def read_rejections(self) -> DataFrame:
         """The lines of the report of rejections, with the columns of ``read``."""
@@ -66,14 +67,14 @@ class LandingZone:
         return self.folder / "_reports/rejections"
 
 
-def _lines(reader, folder: Folder) -> DataFrame:
+def _lines(reader: DataFrameReader | DataStreamReader, folder: Folder) -> DataFrame:
     folder.create()
     path, file_name = F.col("_metadata.file_path"), F.col("_metadata.file_name")
     is_part = file_name.startswith("part-")
     parent_name = F.substring_index(F.substring_index(path, "/", -2), "/", 1)
     part_no = F.when(is_part, F.split_part(file_name, F.lit("-"), F.lit(2)).try_cast("int"))
     return (
-        reader.options(**ALL_FILES, lineSep="\n")
+        reader.options(recursiveFileLookup=True, lineSep="\n")
         .text(folder.path)
         .withColumn("_name", F.when(is_part, parent_name).otherwise(file_name))
         .select(

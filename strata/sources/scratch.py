@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import re
 import tempfile
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,11 +16,8 @@ def new_scratch(spark: SparkSession) -> Folder:
     It follows the retention of Spark's own checkpoints: if the session cleans those, the folder is
     removed when the application ends.
     """
-    folder = Folder(spark, _shared_root(spark)) / f"strata-{uuid.uuid4().hex}"
-    folder.create()
-    if spark.conf.get("spark.cleaner.referenceTracking.cleanCheckpoints", "false") == "true":
-        folder.remove_at_exit()
-    return folder
+    cleaned = spark.conf.get("spark.cleaner.referenceTracking.cleanCheckpoints", "false") == "true"
+    return Folder(spark, _shared_root(spark)).new_child("strata-", temporary=cleaned)
 
 
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:

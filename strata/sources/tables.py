@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from strata.operators.joins import lookup
-from strata.sources.folders import ALL_FILES, Folder
+from strata.sources.folders import Folder, file_stream
 
 VERSION_PREFIX = "table_version="
 COMMIT_FILE = "_commit/actions.json"
@@ -86,14 +86,15 @@ class Table:
         contents = self._existing()
         if contents.first_version > 0 or contents.partition_by:
             raise ValueError(f"only unpartitioned, append-only tables can be streamed: {self.folder.path}")
-        reader = self.spark.readStream.schema(StructType.fromJson(contents.schema))
-        return reader.options(**ALL_FILES, **options).parquet(self.folder.path)
+        reader = file_stream(self.spark, **options).schema(StructType.fromJson(contents.schema))
+        return reader.parquet(self.folder.path, recursiveFileLookup=True)
 
     def create_if_missing(self, schema: StructType) -> None:
         """Commit an empty table unless there is one."""
         head = self._head()
         if head.schema is None:
-            self._publish(self.folder.new_staging(), replace(head, schema=schema.jsonValue()), "CREATE TABLE")
+            with self.folder.staging() as staging:
+                self._publish(staging, replace(head, schema=schema.jsonValue()), "CREATE TABLE")
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add rows."""
@@ -160,9 +161,9 @@ class Table:
             expected = StructType.fromJson(kept.schema).simpleString()
             if rows.schema.simpleString() != expected:
                 raise ValueError(f"{self.folder.path} holds {expected}, not {rows.schema.simpleString()}")
-        staging = self.folder.new_staging()
-        rows.write.partitionBy(*kept.partition_by).parquet(staging.path)
-        self._publish(staging, replace(kept, schema=rows.schema.jsonValue()), operation, batch)
+        with self.folder.staging() as staging:
+            rows.write.partitionBy(*kept.partition_by).parquet(staging.path)
+            self._publish(staging, replace(kept, schema=rows.schema.jsonValue()), operation, batch)
 
     def _publish(self, staging: Folder, kept: _Contents, operation: str, batch: Batch | None = None) -> None:
         # The first lines use the vocabulary of the commit logs that the audit reports read.

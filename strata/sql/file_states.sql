@@ -10,4 +10,6 @@ FROM (
     UNION ALL SELECT *, false, doc -> 'remove' FROM log_actions
 )
 WHERE (action ->> 'path') IS NOT NULL
-QUALIFY row_number() OVER (PARTITION BY lake, table_path, action ->> 'path' ORDER BY commit_version DESC, line_no DESC) = 1
+QUALIFY row_number() OVER (
+    PARTITION BY lake, table_path, action ->> 'path' ORDER BY commit_version DESC, line_no DESC
+) = 1

@@ -1 +1,5 @@
-"""Restartable streaming jobs that keep tables current as pulls arrive, in any order."""
+"""Restartable streaming jobs that keep tables current as pulls arrive, in any order.
+
+Each job consumes what is available and stops. Run again on the same lake, it resumes from its checkpoint
+and reads only the files that have been added since.
+"""

@@ -34,6 +34,19 @@ class Load:
         self.table.append(self.finish(rows), batch)
 
 
+@dataclass(frozen=True, kw_only=True)
+class ReducingLoad(Load):
+    """A load whose table keeps only what ``reduce`` leaves of its old rows and the new ones together."""
+
+    reduce: Callable[[DataFrame], DataFrame]
+
+    def write(self, rows: DataFrame, batch: Batch) -> None:
+        rows = self.finish(rows)
+        if self.table.exists():
+            rows = self.table.read().unionByName(rows)
+        self.table.overwrite(self.reduce(rows), batch)
+
+
 def run_loads(*loads: Load) -> None:
     """Run loads side by side. All of them come to an end before a failure is raised."""
     with ExitStack() as running:

@@ -9,11 +9,11 @@ from strata.functions.dates import utc_day
 from strata.layers.current import order_units
 from strata.operators.joins import lookup
 from strata.operators.versions import pull_sequence, require_keys
+from strata.sources.datasets import stream_snapshots
 from strata.sources.lake import Lake
 from strata.sources.scratch import materialize
 from strata.sources.tables import Batch
-from strata.streaming.feeds import catch_up
-from strata.streaming.ledger import Ledger
+from strata.streaming.ledger import Changes, Ledger
 from strata.streaming.loads import consume
 
 SESSION_GAP_MINUTES = 30
@@ -94,12 +94,7 @@ def update_sessions(lake: Lake, orders: DataFrame, gap_minutes: int = SESSION_GA
     def on_batch(arrivals: DataFrame, batch: Batch) -> None:
         changes = ledger.compare(arrivals)
         table.create_if_missing(sessions(changes.entered).schema)
-        changed = require_keys(changes.signed, "customer_id", "order_date").select("customer_id", "order_date")
-        in_reach = F.col("last_order_at") + F.make_dt_interval(mins=F.lit(gap_minutes)) >= F.col("since")
-        reopened = lookup(table.read(), _earliest_per_customer(changed), "customer_id", "left_semi", where=in_reach)
-        reopened = materialize(reopened.select("customer_id", "first_order_at"))
-        starts = _earliest_per_customer(changed.union(reopened))
-        affected = lookup(changes.outcome, starts, "customer_id", "left_semi", where=F.col("order_date") >= F.col("since"))
+        reopened, affected = _reopen_sessions(table.read(), changes, gap_minutes)
         table.merge(sessions(affected, gap_minutes), reopened, batch)
         ledger.record(changes, batch)
 
@@ -107,6 +102,18 @@ def update_sessions(lake: Lake, orders: DataFrame, gap_minutes: int = SESSION_GA
     return table.read()
 
 
+def _reopen_sessions(stored: DataFrame, changes: Changes, gap_minutes: int) -> tuple[DataFrame, DataFrame]:
+    """The keys of the stored sessions that ``changes`` can affect, and the orders to form their successors from."""
+    changed = require_keys(changes.signed, "customer_id", "order_date").select("customer_id", "order_date")
+    in_reach = F.col("last_order_at") + F.make_dt_interval(mins=F.lit(gap_minutes)) >= F.col("since")
+    reopened = lookup(stored, _earliest_per_customer(changed), "customer_id", "left_semi", where=in_reach)
+    reopened = materialize(reopened.select("customer_id", "first_order_at"))
+
+    starts = _earliest_per_customer(changed.union(reopened))
+    from_start = F.col("order_date") >= F.col("since")
+    return reopened, lookup(changes.outcome, starts, "customer_id", "left_semi", where=from_start)
+
+
 def _earliest_per_customer(orders: DataFrame) -> DataFrame:
     return orders.groupBy("customer_id").agg(F.min("order_date").alias("since"))
 
@@ -156,14 +163,14 @@ def update_lateness(lake: Lake, orders: DataFrame) -> DataFrame:
 
 def stream_order_dedup(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Stream the order snapshots and pass on each version of an order once, however many pulls repeat it."""
-    return catch_up(update_order_versions, Lake(spark, lake_dir), data_dir, "orders")
+    return update_order_versions(Lake(spark, lake_dir), stream_snapshots(spark, data_dir, "orders"))
 
 
 def stream_order_sessions(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Stream the order snapshots into shopping sessions, which reveal split and repeated checkouts."""
-    return catch_up(update_sessions, Lake(spark, lake_dir), data_dir, "orders")
+    return update_sessions(Lake(spark, lake_dir), stream_snapshots(spark, data_dir, "orders"))
 
 
 def stream_late_orders(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Stream the order snapshots and count per pull the new orders that are late, undated or in the future."""
-    return catch_up(update_lateness, Lake(spark, lake_dir), data_dir, "orders")
+    return update_lateness(Lake(spark, lake_dir), stream_snapshots(spark, data_dir, "orders"))

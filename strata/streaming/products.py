@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.changes.prices import price_moves
 from strata.functions.dates import utc_day
 from strata.layers.bronze import flatten_products
 from strata.layers.silver import clean_products
 from strata.operators.versions import VERSION, latest, oldest_pull
+from strata.sources.datasets import stream_snapshots
 from strata.sources.lake import Lake
 from strata.sources.scratch import materialize
 from strata.sources.tables import Batch
-from strata.streaming.feeds import catch_up
 from strata.streaming.loads import consume
 
 ALERT_PERCENT = 20
@@ -47,23 +48,6 @@ def update_catalog(lake: Lake, products: DataFrame) -> DataFrame:
     return table.read()
 
 
-def price_moves(prices: DataFrame, percent: int = ALERT_PERCENT) -> DataFrame:
-    """From one positive price per product and pull, those that differ from the one before by ``percent`` or more."""
-    in_time = Window.partitionBy("product_id").orderBy("pulled_at")
-    old, new = F.col("old_price"), F.col("new_price")
-    return (
-        prices.select(
-            "product_id",
-            "pulled_at",
-            F.lag("pulled_at").over(in_time).alias("previous_pulled_at"),
-            F.lag("price").over(in_time).alias("old_price"),
-            F.col("price").alias("new_price"),
-        )
-        .where(F.abs(new - old) * 100 >= old * percent)
-        .withColumn("direction", F.when(new > old, "up").otherwise("down"))
-    )
-
-
 def update_price_alerts(lake: Lake, products: DataFrame, percent: int = ALERT_PERCENT) -> DataFrame:
     """Apply a stream of product snapshots to ``live/price_alerts`` and return that table.
 
@@ -77,7 +61,7 @@ def update_price_alerts(lake: Lake, products: DataFrame, percent: int = ALERT_PE
     def on_batch(arrivals: DataFrame, batch: Batch) -> None:
         arrivals = latest(arrivals, "product_id", "pulled_at")
         last_prices.create_if_missing(arrivals.schema)
-        alerts.create_if_missing(price_moves(arrivals).schema)
+        alerts.create_if_missing(price_moves(arrivals, percent).schema)
         history.append(arrivals.withColumn("pull_day", utc_day("pulled_at")), batch)
 
         since, logged = oldest_pull(arrivals), history.read()
@@ -88,7 +72,8 @@ def update_price_alerts(lake: Lake, products: DataFrame, percent: int = ALERT_PE
         recent = _usable_prices(logged.where((F.col("pull_day") >= utc_day(since)) & is_recent))
         prices = materialize(earlier.unionByName(recent))
 
-        alerts.merge(price_moves(prices, percent), alerts.read().where(is_recent).select("pulled_at").distinct(), batch)
+        reopened_pulls = alerts.read().where(is_recent).select("pulled_at").distinct()
+        alerts.merge(price_moves(prices, percent), reopened_pulls, batch)
         last_prices.overwrite(latest(prices, "product_id"), batch)
 
     prices = clean_products(flatten_products(products)).select("product_id", *VERSION, "price")
@@ -103,9 +88,9 @@ def _usable_prices(logged: DataFrame) -> DataFrame:
 
 def stream_product_catalog(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Stream the product snapshots into a catalogue with one row per product."""
-    return catch_up(update_catalog, Lake(spark, lake_dir), data_dir, "products")
+    return update_catalog(Lake(spark, lake_dir), stream_snapshots(spark, data_dir, "products"))
 
 
 def stream_price_alerts(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Stream the product snapshots and raise an alert wherever a price moves by a fifth or more."""
-    return catch_up(update_price_alerts, Lake(spark, lake_dir), data_dir, "products")
+    return update_price_alerts(Lake(spark, lake_dir), stream_snapshots(spark, data_dir, "products"))

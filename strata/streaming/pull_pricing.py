@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 from strata.functions.dates import utc_day
 from strata.functions.money import total
 from strata.layers.bronze import flatten_products
-from strata.layers.current import Shop, as_orders, order_lines
+from strata.layers.current import as_orders, order_lines
 from strata.layers.silver import clean_products
 from strata.operators.joins import lookup
 from strata.operators.versions import oldest_pull
+from strata.sources.datasets import stream_snapshots
 from strata.sources.lake import Lake
 from strata.sources.scratch import materialize
 from strata.sources.tables import Batch
-from strata.streaming.feeds import catch_up, deliver
 from strata.streaming.loads import consume
 
 _MATCH = ("pulled_at", "product_id")
@@ -75,10 +75,6 @@ def _revenue_per_pull(sums: DataFrame) -> DataFrame:
 
 
 def stream_same_pull_pricing(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Stream orders and products into revenue per pull and category, at that pull's own prices.
-
-    The newest product pull is delivered after a restart, so its lines have to wait for it.
-    """
-    lake, shop = Lake(spark, lake_dir), Shop(spark, data_dir)
-    orders = deliver(lake, "orders", shop.order_snapshots)
-    return catch_up(lambda _, products: update_pull_revenue(lake, orders, products), lake, data_dir, "products")
+    """Stream orders and products into revenue per pull and category, at that pull's own prices."""
+    orders, products = stream_snapshots(spark, data_dir, "orders"), stream_snapshots(spark, data_dir, "products")
+    return update_pull_revenue(Lake(spark, lake_dir), orders, products)

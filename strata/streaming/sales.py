@@ -2,18 +2,16 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.dates import utc_day
 from strata.functions.money import total
 from strata.layers.current import Shop, dated, price_lines
+from strata.sources.datasets import stream_snapshots
 from strata.sources.lake import Lake
 from strata.sources.scratch import materialize
 from strata.sources.tables import Batch
-from strata.streaming.feeds import catch_up
 from strata.streaming.ledger import Ledger
 from strata.streaming.loads import consume
 from strata.streaming.totals import Totals
@@ -32,7 +30,8 @@ def update_customer_revenue(lake: Lake, orders: DataFrame, products: DataFrame)
 
     name = "live/customer_revenue"
     ledger = Ledger(lake.table("state/customer_revenue"), "latest", describe)
-    totals = Totals(lake.table(name), ["customer_id"], "total_orders", {"total_items": "items", "total_revenue": "value"})
+    sums = {"total_items": "items", "total_revenue": "value"}
+    totals = Totals(lake.table(name), keys=["customer_id"], count="total_orders", sums=sums)
 
     def on_batch(arrivals: DataFrame, batch: Batch) -> None:
         changes = ledger.compare(arrivals)
@@ -57,7 +56,8 @@ def update_daily_category_sales(lake: Lake, orders: DataFrame, products: DataFra
 
     name = "live/daily_category_sales"
     ledger = Ledger(lake.table("state/daily_category_sales"), "first", describe)
-    totals = Totals(lake.table(name), ["sales_day", "category"], "line_count", {"units": "quantity", "total_revenue": "amount"})
+    sums = {"units": "quantity", "total_revenue": "amount"}
+    totals = Totals(lake.table(name), keys=["sales_day", "category"], count="line_count", sums=sums)
 
     def on_batch(arrivals: DataFrame, batch: Batch) -> None:
         changes = ledger.compare(arrivals)
@@ -82,14 +82,14 @@ def _summarize_lines(orders: DataFrame, products: DataFrame, **summaries: Column
 
 def stream_customer_revenue(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Stream the order snapshots into running totals per customer. They end up equal to the batch figures."""
-    update = partial(update_customer_revenue, products=_price_list(spark, data_dir))
-    return catch_up(update, Lake(spark, lake_dir), data_dir, "orders")
+    orders = stream_snapshots(spark, data_dir, "orders")
+    return update_customer_revenue(Lake(spark, lake_dir), orders, _price_list(spark, data_dir))
 
 
 def stream_daily_category_sales(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Stream the order snapshots into daily sales per category, as first booked."""
-    update = partial(update_daily_category_sales, products=_price_list(spark, data_dir))
-    return catch_up(update, Lake(spark, lake_dir), data_dir, "orders")
+    orders = stream_snapshots(spark, data_dir, "orders")
+    return update_daily_category_sales(Lake(spark, lake_dir), orders, _price_list(spark, data_dir))
 
 
 def _price_list(spark: SparkSession, data_dir: str) -> DataFrame:

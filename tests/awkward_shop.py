@@ -188,13 +188,16 @@ STATS = {
     "maxValues": {"id": 1e20, "ID": 2, "zip": "9999"},
     "nullCount": {"id": 0, "ID": 2, "zip": 1, "no_bounds": 5},
 }
+BRONZE_COMMITS = [
+    [_txn("q1", 0), _info(HOUR, rows="5", queryId="q1", epochId="0"), _add("f", 9, STATS)],
+    ['{"commitInfo": {"timest', _info(3 * HOUR, rows="x"), _info(1, "LATER"), _txn("q1", 1)],
+    [_txn("q2", 0), _txn("q2", 3), _txn("q3", None), _txn(None, 9), _add("g", None, STATS)],
+    [_info(HOUR - 1, rows="7", epochId="one"), _txn("q2", 1), _add("h", 4, '{"numRec')],
+    [_info(90 * HOUR), _add(None, 4), _add("i", 4, '{"numRecords": 1} tail')],
+    [_info(99 * HOUR) + " tail"],
+]
 COMMITS = [
-    *commit("a", "bronze/orders", 0, _txn("q1", 0), _info(HOUR, rows="5", queryId="q1", epochId="0"), _add("f", 9, STATS)),
-    *commit("a", "bronze/orders", 1, '{"commitInfo": {"timest', _info(3 * HOUR, rows="x"), _info(1, "LATER"), _txn("q1", 1)),
-    *commit("a", "bronze/orders", 2, _txn("q2", 0), _txn("q2", 3), _txn("q3", None), _txn(None, 9), _add("g", None, STATS)),
-    *commit("a", "bronze/orders", 3, _info(HOUR - 1, rows="7", epochId="one"), _txn("q2", 1), _add("h", 4, '{"numRec')),
-    *commit("a", "bronze/orders", 4, _info(90 * HOUR), _add(None, 4), _add("i", 4, '{"numRecords": 1} tail')),
-    *commit("a", "bronze/orders", 5, _info(99 * HOUR) + " tail"),
+    *(row for version, lines in enumerate(BRONZE_COMMITS) for row in commit("a", "bronze/orders", version, *lines)),
     *commit("a", "silver/orders", 0, _info(50 * HOUR)),
     *commit("a", "silver/orders", 1, _info(HOUR, None).replace("commitInfo", "commit\\u0049nfo")),
     *commit("a", "gold/customer_revenue", 0, _info(HOUR), _add("f", 1, STATS), _add("g", 2, STATS), _add("g", 3)),

@@ -9,17 +9,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import IntegerType, StructType, TimestampType
 
-from strata.schemas import ENTITIES, INTEGER, TEXT, TYPED, record
-
-_PULL = record(record_no=INTEGER, pulled_at=TimestampType())
-SCHEMAS = {
-    **{f"{entity[:-1]}_snapshots": StructType([*_PULL, *TYPED[entity]]) for entity in ENTITIES},
-    **{f"landed_{entity}": record(record_no=INTEGER, source_file=TEXT, raw_line=TEXT) for entity in ENTITIES},
-    "api_responses": record(response_no=INTEGER, entity=TEXT, pulled_at=TimestampType(), body=TEXT),
-    "commit_log": record(lake=TEXT, table_path=TEXT, commit_version=INTEGER, line_no=IntegerType(), raw_line=TEXT),
-}
+from strata.schemas import DATASETS
 
 
 def pull_time(pull: int) -> datetime:
@@ -62,16 +53,25 @@ def numbered(rows: list[dict]) -> list[dict]:
 
 
 def frame(spark: SparkSession, dataset: str, rows: list[dict]) -> DataFrame:
-    return spark.createDataFrame(_arrow(dataset, rows), SCHEMAS[dataset])
+    return spark.createDataFrame(_arrow(dataset, rows), DATASETS[dataset])
 
 
 def write_datasets(folder: Path, **datasets: list[dict]) -> str:
     """Write a data folder. The datasets that are not given have no rows."""
     folder.mkdir(parents=True, exist_ok=True)
-    for name in SCHEMAS:
+    for name in DATASETS:
         pq.write_table(_arrow(name, datasets.get(name, [])), folder / f"{name}.parquet")
     return str(folder)
 
 
+def add_file(folder: Path, dataset: str, rows: list[dict]) -> Path:
+    """Let a dataset that is a folder grow by one file, and return that file."""
+    parts = folder / f"{dataset}.parquet"
+    parts.mkdir(parents=True, exist_ok=True)
+    path = parts / f"part-{len(list(parts.iterdir()))}.parquet"
+    pq.write_table(_arrow(dataset, rows), path)
+    return path
+
+
 def _arrow(dataset: str, rows: list[dict]) -> pa.Table:
-    return pa.Table.from_pylist(numbered(rows), to_arrow_schema(SCHEMAS[dataset]))
+    return pa.Table.from_pylist(numbered(rows), to_arrow_schema(DATASETS[dataset]))

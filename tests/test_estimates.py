@@ -18,7 +18,9 @@ def data(request, shops, tmp_path_factory):
     """Besides the usual shops, one with so many buyers in a day that the sketches have to estimate."""
     if request.param != "busy":
         return shops[request.param]
-    orders = [order(key, key * 7 % 45_001, [(1, key * 13 % 50_021)], f"2024-03-0{key % 3 + 1}") for key in range(60_000)]
+    orders = [
+        order(key, key * 7 % 45_001, [(1, key * 13 % 50_021)], f"2024-03-0{key % 3 + 1}") for key in range(60_000)
+    ]
     return write_datasets(tmp_path_factory.mktemp("busy"), order_snapshots=orders, product_snapshots=[product(1, 0.07)])
 
 

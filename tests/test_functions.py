@@ -42,9 +42,9 @@ def test_iso_dates_are_read_as_utc(check):
 
 
 def test_other_date_text_is_null(check):
-    unreadable = ["2023-02-29", "2024-5-7", "2024", "09:41:07", "17/05/2024", "2024-05-17T09:41:07 PST", "now", "", None]
+    unreadable = ["2023-02-29", "2024-5-7", "2024", "09:41:07", "17/05/2024", "2024-05-17T09:41:07 PST", "now", ""]
     near_misses = ["2024-05-17T9:4:7.000000Z", "2024-05-17T09:41:07.00 Z", "2024-05-17T24:41:07.000Z", "\t2024-05-17"]
-    check(parse_instant, "string", dict.fromkeys(unreadable + near_misses))
+    check(parse_instant, "string", dict.fromkeys([*unreadable, *near_misses, None]))
 
 
 def test_days_turn_at_utc_midnight(check):
@@ -62,8 +62,10 @@ def test_a_pull_is_named_after_its_utc_time(check):
 
 
 def test_the_pull_time_is_read_from_the_file_name(check):
-    others = ["orders_20240230_000000.json", "orders_20240310_240000.json", "orders_20240310_023059.json.gz", "2024-03-10"]
-    check(snapshot_time, "string", {"a_b_20240310_023059.json": datetime(2024, 3, 10, 2, 30, 59), **dict.fromkeys(others)})
+    impossible = ["orders_20240230_000000.json", "orders_20240310_240000.json"]
+    others = ["orders_20240310_023059.json.gz", "2024-03-10", "20240310_023059.json", "10:15:00.json"]
+    cases = {"a_b_20240310_023059.json": datetime(2024, 3, 10, 2, 30, 59), **dict.fromkeys(impossible + others)}
+    check(snapshot_time, "string", cases)
 
 
 def test_prices_go_half_up_and_overflow_to_null(check):

@@ -24,7 +24,8 @@ def orders_of(spark, baskets):
         order(key, lines=[(product, 1) for product in [*basket, *basket[:1], None]] + [None])
         for key, basket in enumerate(baskets)
     ]
-    return current_orders(frame(spark, "order_snapshots", [*rows, order(-1, None, [(1, 1), (2, 1)]), order(-2, 1, None)]))
+    not_baskets = [order(-1, None, [(1, 1), (2, 1)]), order(-2, 1, None)]
+    return current_orders(frame(spark, "order_snapshots", rows + not_baskets))
 
 
 def counted_sets(baskets, min_baskets, max_size):
@@ -45,7 +46,9 @@ def dense_rank(baskets):
     return [(*row[:2], pytest.approx(row[2], rel=5e-4)) for row in zip(products, (weights > 0).sum(axis=1), scores)]
 
 
-@pytest.mark.parametrize(("min_baskets", "max_size", "large_sizes"), [(3, 2, [300, 290, 290, 280, 60]), (4, 4, [36] * 2 + [38, 40, 41])])
+@pytest.mark.parametrize(
+    ("min_baskets", "max_size", "large_sizes"), [(3, 2, [300, 290, 290, 280, 60]), (4, 4, [36, 36, 38, 40, 41])]
+)
 def test_frequent_sets_count_large_baskets_in_full(spark, min_baskets, max_size, large_sizes):
     dice, products = random.Random(1), range(-5, max(large_sizes) + 15)
     baskets = [dice.sample(products, size) for size in large_sizes + [dice.randrange(7) for _ in range(400)]]
@@ -56,7 +59,8 @@ def test_frequent_sets_count_large_baskets_in_full(spark, min_baskets, max_size,
 
 def test_baskets_of_a_whole_catalogue_are_counted_without_being_opened(spark):
     everything = list(range(60_000))
-    members = basket_members(orders_of(spark, [everything, everything[1:], *([key, key + 1] for key in everything[::2])]))
+    couples = [[key, key + 1] for key in everything[::2]]
+    members = basket_members(orders_of(spark, [everything, everything[1:], *couples]))
     assert_same_rows(frequent_sets(members, 3, 2), [([key, key + 1], 3) for key in everything[2::2]])
 
 

@@ -76,6 +76,17 @@ def test_true_revenue_does_not_depend_on_how_the_pulls_were_batched_or_replayed(
     assert rows_of(revenue.read()) == expected
 
 
+def test_an_emptied_order_leaves_gold_until_a_newer_pull_refills_it(spark, lake):
+    def revenue_after(responses):
+        hourly.run_once(lake, frame(spark, "api_responses", responses))
+        return rows_of(lake.table("gold/customer_revenue").read())
+
+    assert revenue_after([*pull(1, 2), response("orders", '[{"id": 1, "userId": 7, "products": []}]', 3)]) == []
+    assert revenue_after(pull(2, 3)) == []
+    assert revenue_after(pull(4, 4)) == [(7, 1, 4, Decimal("10.00"))]
+    assert [lake.table(name).read().count() for name in ("silver/orders", "newest/order_lines")] == [3, 1]
+
+
 def test_the_commands_run_and_inspect_a_lake(spark, lake, tmp_path, capsys):
     def output(*arguments):
         main(arguments)
@@ -83,7 +94,10 @@ def test_the_commands_run_and_inspect_a_lake(spark, lake, tmp_path, capsys):
 
     root, data = lake.folder.path, write_datasets(tmp_path / "data", api_responses=pull(1, 2) + pull(2, 2))
     assert output("versions", root).count("missing") == 9
-    output("hourly", root, "--responses", f"{data}/api_responses.parquet", "--count-copies")
+    run = ("hourly", root, "--responses", f"{data}/api_responses.parquet", "--count-copies")
+    output(*run, "--stages", "bronze", "landing")
+    assert output("versions", root).count("missing") == 6
+    output(*run)
     versions = output("versions", root)
     assert [versions.count(word) for word in ("missing", "STREAMING UPDATE", "WRITE")] == [0, 4, 3]
     assert "20.00" in output("preview", root)

@@ -49,8 +49,9 @@ def loaded(text):
 
 def typed(value, kind):
     if isinstance(kind, StructType):
-        fields = isinstance(value, dict) and {field.name: typed(value.get(field.name), field.dataType) for field in kind}
-        return fields or None
+        if not isinstance(value, dict):
+            return None
+        return {field.name: typed(value.get(field.name), field.dataType) for field in kind}
     if isinstance(kind, ArrayType):
         return [typed(element, kind.elementType) for element in value] if isinstance(value, list) else None
     if kind == INTEGER:
@@ -85,6 +86,7 @@ def test_array_elements_survive_on_one_line_each(spark, texts):
 
 
 def test_extensions_to_the_grammar_are_malformed(spark):
-    texts = ["{'id': 1}", '{"id": NaN}', '{"id": 01}', '{"id": 1,}', "{id: 1}", '{"id": 1 /* one */}', '{"date": "a\tb"}']
+    texts = ["{'id': 1}", '{"id": NaN}', '{"id": 01}', '{"id": 1,}', "{id: 1}", '{"id": 1 /* one */}']
+    texts.append('{"date": "a\tb"}')
     rows = parse_objects(spark.createDataFrame(zip(texts), "text string"), F.col("text"), DECLARED["orders"], "record")
     assert rows.where(F.isnotnull("record")).collect() == []

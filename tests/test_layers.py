@@ -28,7 +28,8 @@ def drop_file(lake, name, *records):
 @pytest.mark.parametrize("shop", ["sample", "awkward"])
 def test_landed_lines_equal_the_elements_of_the_responses(spark, shops, shop):
     expected = Counter()
-    for entity, pulled_at, body in ask("SELECT entity, pulled_at, body FROM api_responses WHERE json_valid(body)", shops[shop]):
+    pages = ask("SELECT entity, pulled_at, body FROM api_responses WHERE json_valid(body)", shops[shop])
+    for entity, pulled_at, body in pages:
         for element in json.loads(body) if body.lstrip().startswith("[") else []:
             fields = element if isinstance(element, dict) else None
             is_integer = fields and type(fields.get("id")) is int and fields["id"] < 2**63
@@ -52,7 +53,8 @@ def test_landing_again_adds_only_new_pulls(spark, lake):
         ("orders_20240219_023000.json", '{"id":2}'),
         ("orders_20240310_023000.json", '{"id":1}'),
     ]
-    assert rows_of(read_rejections(lake.landing).select("response_no", "reason")) == [(2, "not_an_array"), (3, "no_body")]
+    rejections = read_rejections(lake.landing).select("response_no", "reason")
+    assert rows_of(rejections) == [(2, "not_an_array"), (3, "no_body")]
 
 
 def test_a_pull_keeps_its_order_across_many_parts_and_splits(spark, lake):
@@ -158,7 +160,8 @@ def pulled(folder, times):
 )
 def test_counted_copies_inflate_gold(spark, tmp_path, times, by_customer, by_product, by_category):
     def peaks(table, units):
-        return tuple(table.agg(F.count("*"), F.max("total_orders"), F.max(units), F.max("total_revenue").cast("string")).first())
+        revenue = F.max("total_revenue").cast("string")
+        return tuple(table.agg(F.count("*"), F.max("total_orders"), F.max(units), revenue).first())
 
     data = pulled(tmp_path, times)
     assert peaks(gold.gold_customer_revenue(spark, data), "total_items") == by_customer

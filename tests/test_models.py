@@ -29,7 +29,8 @@ def days_ago(days):
 
 def test_recommendations_beat_the_most_popular_products(spark, shops):
     bought, later = defaultdict(set), set()
-    for customer, item, age in ask(f"SELECT customer_id, product_id, {AGE} AS age FROM newest_lines WHERE age NOTNULL", shops["sample"]):
+    purchases = f"SELECT customer_id, product_id, {AGE} AS age FROM newest_lines WHERE age NOTNULL"
+    for customer, item, age in ask(purchases, shops["sample"]):
         if age > 90:
             bought[customer].add(item)
         else:
@@ -100,11 +101,12 @@ def test_orders_from_the_cutoff_on_change_no_probability(spark, tmp_path):
     dice = random.Random(1)
     past = [order(key, dice.randrange(40), date=days_ago(dice.randrange(91, 400))) for key in range(150)]
     recent = [order(200 + key, key, date=days_ago(90 - key)) for key in range(20)]
-    without, with_recent = (
-        dict(repeat_purchase_model(spark, write_datasets(tmp_path / name, order_snapshots=orders))["customer_id", "probability"].collect())
-        for name, orders in {"without": past, "with": past + recent}.items()
-    )
-    assert with_recent == pytest.approx(without)
+
+    def probabilities(name, orders):
+        predictions = repeat_purchase_model(spark, write_datasets(tmp_path / name, order_snapshots=orders))
+        return dict(predictions.select("customer_id", "probability").collect())
+
+    assert probabilities("with", past + recent) == pytest.approx(probabilities("without", past))
 
 
 def test_the_forecast_beats_repeating_last_week(spark, shops):
@@ -112,7 +114,7 @@ def test_the_forecast_beats_repeating_last_week(spark, shops):
     sold = Counter({(category, day): units for category, day, units in ask(daily, shops["sample"])})
     rows = rows_of(category_demand_forecast(spark, shops["sample"]))
     cutoff = min(day for _, day, _, _ in rows)
-    (categories,), = ask(f"SELECT count(DISTINCT category) FROM priced_lines WHERE {AGE} > 28", shops["sample"])
+    [(categories,)] = ask(f"SELECT count(DISTINCT category) FROM priced_lines WHERE {AGE} > 28", shops["sample"])
     assert len(rows) == 28 * categories
 
     error = baseline_error = 0
@@ -129,7 +131,8 @@ def test_the_forecast_follows_the_week_and_not_the_holdout(spark, tmp_path):
 
     orders = [order(age, lines=[(1, units(age)), (2, -1), (9, 1)], date=days_ago(age)) for age in range(1, 99)]
     products = [product(1), product(2, category="returns")]
-    forecast = category_demand_forecast(spark, write_datasets(tmp_path, order_snapshots=orders, product_snapshots=products))
+    data = write_datasets(tmp_path, order_snapshots=orders, product_snapshots=products)
+    forecast = category_demand_forecast(spark, data)
     assert [row[3] for row in rows_of(forecast)] == pytest.approx([0] * 28 + ([300] + [100] * 6) * 4, rel=0.01)
 
 

@@ -9,12 +9,13 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
+from strata.layers.bronze import flatten_orders
 from strata.layers.current import Shop
 from strata.layers.gold import customer_revenue
 from strata.operators.components import connected_components
 from strata.operators.joins import join_next, lookup
 from strata.operators.running import running_totals, with_quantile_scores
-from strata.operators.versions import earliest, latest
+from strata.operators.versions import earliest, latest, latest_parts
 from tests.builders import frame, order
 from tests.support import assert_same_rows, executed_plan, rows_of, settings
 
@@ -40,6 +41,14 @@ def test_a_version_is_chosen_whole_with_its_nulls(spark):
     assert rows_of(earliest(snapshots, "id").select("id", "user_id", "record_no")) == [(1, 6, 3)]
 
 
+def test_the_parts_of_the_newest_version_come_once_each(spark):
+    rows = [order(1, lines=[(5, 1)] * 3, pull=2), order(1, lines=[(6, 1)] * 2, pull=2), order(1), order(None)]
+    lines = flatten_orders(frame(spark, "order_snapshots", rows))
+    newest = latest_parts(lines.union(lines), "order_id", part="line_no")
+    assert rows_of(newest.select("line_no", "product_id")) == [(1, 6), (2, 6)]
+    assert re.search("WindowGroupLimit.*Partial", executed_plan(newest))
+
+
 def test_revenue_reads_no_unused_columns_and_merges_copies_before_the_shuffle(spark, shops):
     shop = Shop(spark, shops["sample"])
     plan = executed_plan(customer_revenue(shop.lines, shop.products))
@@ -66,7 +75,8 @@ def test_join_next_finds_the_next_time_across_buckets(large):
     offers = [(dice.choice("abd"), dice.randrange(-40, 250)) for _ in range(40)] + [("a", None)]
 
     def timed(rows, name):
-        return large.createDataFrame(rows, f"key string, {name} int").withColumn(f"{name}_at", F.timestamp_seconds(name))
+        seconds = large.createDataFrame(rows, f"key string, {name} int")
+        return seconds.withColumn(f"{name}_at", F.timestamp_seconds(name))
 
     def following(key, time):
         later = (other for owner, other in offers if owner == key and None not in (time, other) and other >= time)
@@ -81,9 +91,8 @@ def test_running_totals_carry_over_between_ranges(large):
     rows = [(key, dice.choice([5, dice.randrange(-9, 99)])) for key in range(500)]
     ordered = sorted(rows, key=lambda row: (-row[1], row[0]))
     sums = accumulate(value for _, value in ordered)
-    totals = running_totals(
-        large.createDataFrame(rows, "key int, value int"), [F.desc("value"), F.col("key")], rank=F.lit(1), sum=F.col("value")
-    )
+    table = large.createDataFrame(rows, "key int, value int")
+    totals = running_totals(table, [F.desc("value"), F.col("key")], rank=F.lit(1), sum=F.col("value"))
     assert_same_rows(totals, [(*row, rank, so_far) for rank, (row, so_far) in enumerate(zip(ordered, sums), start=1)])
 
 

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from datetime import date
 
-from strata.changes.merges import daily_revenue_restatement, synchronize, upsert
+from strata.changes.merges import customer_upsert, daily_revenue_restatement, synchronize, upsert
 from strata.quality.quarantine import quarantine_customers_products, quarantine_order_lines
-from tests.builders import order, product, write_datasets
+from tests.builders import customer, order, product, write_datasets
 from tests.support import ask, rows_of
 
 STORED = [(1, "same"), (2, "old"), (3, None), (4, "gone")]
@@ -16,7 +16,8 @@ SOURCE = [(1, "same"), (2, None), (3, None), (5, "new")]
 def test_an_upsert_keeps_absent_rows_and_can_be_repeated(spark, lake):
     table, source = lake.table("t"), spark.createDataFrame(SOURCE, "key int, value string")
     table.overwrite(spark.createDataFrame(STORED, source.schema))
-    assert rows_of(upsert(table, source, ["key"])) == [(2, None, "updated"), (4, "gone", "kept"), (5, "new", "inserted")]
+    differences = [(2, None, "updated"), (4, "gone", "kept"), (5, "new", "inserted")]
+    assert rows_of(upsert(table, source, ["key"])) == differences
     assert rows_of(upsert(table, source, ["key"])) == [(4, "gone", "kept")]
     assert rows_of(table.read()) == sorted([*SOURCE, (4, "gone")])
 
@@ -29,6 +30,15 @@ def test_synchronizing_deletes_absent_rows_and_can_be_repeated(spark, lake):
     assert rows_of(table.read()) == SOURCE
 
 
+def test_later_upserts_build_on_the_stored_customers(spark, lake, tmp_path):
+    def merge(name, *customers):
+        data = write_datasets(tmp_path / name, customer_snapshots=list(customers))
+        return rows_of(customer_upsert(spark, data, lake.folder.path).select("customer_id", "city", "merge_action"))
+
+    assert merge("first", customer(1), customer(2, pull=2)) == [(1, "Oslo", "kept"), (2, "Oslo", "inserted")]
+    assert merge("second", customer(2, city="rome", pull=3)) == [(1, "Oslo", "kept"), (2, "Rome", "updated")]
+
+
 def test_a_restatement_replaces_only_the_days_that_change(spark, lake, tmp_path):
     orders = [
         *(order(day, date=f"2024-03-0{day}") for day in (1, 2, 3)),

@@ -14,10 +14,10 @@ from strata.sources.lake import Lake
 from strata.sources.tables import Table
 from strata.sql import load_sql
 from strata.streaming.orders import update_lateness, update_order_versions, update_sessions
-from strata.streaming.products import update_catalog, update_price_alerts
+from strata.streaming.products import stream_product_catalog, update_catalog, update_price_alerts
 from strata.streaming.pull_pricing import update_pull_revenue
 from strata.streaming.sales import update_customer_revenue, update_daily_category_sales
-from tests.builders import frame, numbered, order, product, pull_time, write_datasets
+from tests.builders import add_file, frame, numbered, order, product, pull_time, write_datasets
 from tests.support import assert_same_rows, rows_of, run_sql
 
 # Each job with the inputs that it takes: two streams and a static price list.
@@ -109,9 +109,10 @@ def outcomes(request, spark, tmp_path_factory):
     shop = restless_shop(random.Random(1))
     folder = tmp_path_factory.mktemp("restless")
     data = write_datasets(folder, order_snapshots=shop["orders"], product_snapshots=shop["products"])
-    cases = [item.callspec.params for item in request.session.items if "outcomes" in item.fixturenames]
+    items = [item for item in request.session.items if "outcomes" in item.fixturenames]
+    cases = [(item.callspec.params["name"], item.callspec.params["ordeal"]) for item in items]
     pool = ThreadPoolExecutor(max_workers=5)
-    yield data, {(case["name"], case["ordeal"]): pool.submit(case["ordeal"], spark, shop, data, case["name"]) for case in cases}
+    yield data, {(name, ordeal): pool.submit(ordeal, spark, shop, data, name) for name, ordeal in cases}
     pool.shutdown(cancel_futures=True)
 
 
@@ -122,6 +123,25 @@ def test_a_stream_ends_up_with_the_batch_answer(outcomes, name, ordeal):
     assert_same_rows(results[name, ordeal].result(), run_sql(load_sql(f"streaming/{name}"), data))
 
 
+def test_a_job_follows_a_growing_dataset_and_reads_no_file_twice(spark, lake, tmp_path):
+    def catalog():
+        rows = stream_product_catalog(spark, str(tmp_path), lake.folder.path)
+        return rows_of(rows.select("product_id", "title", "copies"))
+
+    consumed = add_file(tmp_path, "product_snapshots", [product(1, title="newer", pull=2)])
+    assert catalog() == [(1, "newer", 1)]
+    consumed.write_text("spoiled on purpose")
+    add_file(tmp_path, "product_snapshots", [product(1, title="older"), product(2, title="other")])
+    assert catalog() == catalog() == [(1, "newer", 2), (2, "other", 1)]
+
+
+def test_a_dataset_may_be_partitioned_by_pull(spark, tmp_path):
+    snapshots = frame(spark, "product_snapshots", [product(1, title="newer", pull=3), product(1, pull=2)])
+    snapshots.write.partitionBy("pulled_at").parquet(str(tmp_path / "product_snapshots.parquet"))
+    catalog = stream_product_catalog(spark, str(tmp_path))
+    assert rows_of(catalog.select("title", "first_seen_at")) == [("newer", pull_time(2))]
+
+
 def test_a_late_order_joins_two_sessions_and_its_earlier_version_parts_them(lake):
     def sizes_after(*orders):
         sessions = update_sessions(lake, deliver(lake, "orders", list(orders)))

@@ -55,6 +55,7 @@ def test_the_loser_of_a_race_for_a_version_fails(table, pairs):
     with pytest.raises(Exception, match="already exists"):
         table.rewrite(pairs(("a", 1)).select("key"), overtaken)
     assert rows_of(table.read()) == [("a", 1), ("b", 2)]
+    assert (table.folder / "_staging").names() == []
 
 
 def test_a_merge_rewrites_only_the_files_that_hold_its_keys(table, pairs):

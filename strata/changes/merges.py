@@ -7,9 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.functions.dates import utc_day
-from strata.functions.money import total
-from strata.layers.current import Shop, current_customers, current_orders, dated, order_lines, price_lines
+from strata.layers.current import current_customers, current_orders, order_lines
 from strata.operators.diff import diff
 from strata.operators.versions import VERSION, split_at_newest_pull
 from strata.sources.datasets import read_snapshots
@@ -76,36 +74,3 @@ def order_lines_merge(spark: SparkSession, data_dir: str, lake_dir: str | None =
     if not table.exists():
         table.overwrite(lines(earlier))
     return _outcome(table, synchronize(table, lines(newest), key), key)
-
-
-def daily_revenue(priced_lines: DataFrame) -> DataFrame:
-    """Units and revenue per UTC day on which orders were placed."""
-    return (
-        dated(priced_lines)
-        .groupBy(utc_day("order_date").alias("sales_day"))
-        .agg(F.sum("quantity").alias("units"), total("amount").alias("revenue"))
-    )
-
-
-def daily_revenue_restatement(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Replace the days of a daily revenue table that have changed, and return each day before and after.
-
-    The first run builds the table from the earlier pulls, at today's prices, so that only the late, amended
-    and redated orders of the newest pull restate a day.
-    """
-    shop = Shop(spark, data_dir)
-
-    def days(snapshots: DataFrame) -> DataFrame:
-        totals = daily_revenue(price_lines(order_lines(current_orders(snapshots)), shop.products))
-        # Every day is a folder of its own. Going by their size, Spark would have one task write them all.
-        return totals.repartition(spark.sparkContext.defaultParallelism, "sales_day")
-
-    table = Lake(spark, lake_dir).table("gold/daily_revenue", partition_by=["sales_day"])
-    if not table.exists():
-        earlier, _ = split_at_newest_pull(shop.order_snapshots)
-        table.overwrite(days(earlier))
-    before = table.read().toDF("sales_day", "old_units", "old_revenue")
-    synchronize(table, days(shop.order_snapshots), ["sales_day"])
-    after = table.read().toDF("sales_day", "new_units", "new_revenue")
-    same = F.equal_null("old_units", "new_units") & F.equal_null("old_revenue", "new_revenue")
-    return before.join(after, "sales_day", "full").withColumn("restated", ~same)

@@ -23,6 +23,11 @@ _JSON_SPACE = " \t\r\n"
 _STRING_TOKEN = r'"(?:[^"\\]++|\\.)*+"'
 _STRING_LIKE_OBJECT = r'"(\{|\\u007[bB])'
 
+# A flawless string, or a number that surely fits 64 bits, right after a field name.
+_VALID_CHARACTERS = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+'
+_SHORT_NUMBER = r"-?(?:0|[1-9]\d{0,17})(?:(?<point>\.)\d++)?(?!\d)"
+_FIELD_VALUE = rf'":(?<=\w":) ?(?:(?<quote>"){_VALID_CHARACTERS}"|{_SHORT_NUMBER})'
+
 
 def read_json(text: Column, kind: DataType | str) -> Column:
     """``from_json`` without Spark's extensions to the grammar."""
@@ -34,6 +39,14 @@ def is_blank(text: Column) -> Column:
     return ~text.rlike(r"(?U)\S")
 
 
+def shape_of(text: Column) -> Column:
+    """JSON text with the values of its fields turned into ``"10"``, ``10`` or ``1.0``, according to their type.
+
+    Names, types and flaws stay, so records that differ only in their values have the same shape.
+    """
+    return F.regexp_replace(text, _FIELD_VALUE, '":${quote}1${point}0${quote}')
+
+
 def parse_objects(rows: DataFrame, text: Column, schema: StructType, into: str) -> DataFrame:
     """Add ``into``: ``text`` read under ``schema``, or null unless it is exactly one JSON object.
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
-from strata.operators.json_text import parse_objects, read_json
+from strata.operators.json_text import parse_objects, read_json, shape_of
 from strata.schemas import DECLARED, ENTITIES, TEXT
 from strata.sources.datasets import read_landed
 
@@ -16,15 +16,17 @@ from strata.sources.datasets import read_landed
 def schema_drift(landed: DataFrame, schema: StructType) -> DataFrame:
     """Per file and field, how many records have it "undeclared", "absent", "null" or of the "wrong_type".
 
-    Each object is read as bronze reads it and also as plain text by key. A field with text but no typed
-    value is wrong-typed, so the report cannot disagree with the load.
+    Millions of records have only a few shapes, so those are counted first and then examined. Each is read as
+    bronze reads it and also as plain text by key. A field with text but no typed value is wrong-typed, so the
+    report cannot disagree with the load.
     """
-    parsed = parse_objects(landed, F.col("raw_line"), schema, "record")
-    findings = _findings(F.col("raw_line"), F.col("record"), schema, prefix="")
+    shapes = landed.groupBy("source_file", shape_of(F.col("raw_line")).alias("shape")).count()
+    findings = _findings(F.col("shape"), F.col("record"), schema, prefix="")
     return (
-        parsed.select("source_file", F.inline(F.array_distinct(findings)))
+        parse_objects(shapes, F.col("shape"), schema, "record")
+        .select("source_file", "count", F.inline(F.array_distinct(findings)))
         .groupBy("source_file", "field_path", "issue")
-        .agg(F.count("*").alias("records"))
+        .agg(F.sum("count").alias("records"))
     )
 
 
@@ -41,28 +43,24 @@ def _findings(text: Column, typed: Column, kind: DataType, prefix: str) -> Colum
 
 
 def _field_findings(fields: Column, typed: Column, schema: StructType, prefix: str) -> Column:
-    def finding(name: Column, issue: str) -> Column:
-        return F.struct(F.concat(F.lit(prefix), name).alias("field_path"), F.lit(issue).alias("issue"))
-
-    def of_declared(name: str) -> Column:
-        unread = (
-            F.when(~F.map_contains_key(fields, name), finding(F.lit(name), "absent"))
-            .when(fields[name].isNull(), finding(F.lit(name), "null"))
-            .otherwise(finding(F.lit(name), "wrong_type"))
+    def finding(name: Column) -> Column:
+        issue = (
+            F.when(~name.isin(schema.names), "undeclared")
+            .when(~F.map_contains_key(fields, name), "absent")
+            .when(fields[name].isNull(), "null")
+            .otherwise("wrong_type")
         )
-        return F.when(typed[name].isNull(), unread)
+        return F.struct(F.concat(F.lit(prefix), name).alias("field_path"), issue.alias("issue"))
 
-    undeclared = F.array_except(F.map_keys(fields), F.lit(schema.names))
+    # Every name that is declared or present, and did not give a typed value, has an issue.
+    names = F.array_union(F.lit(schema.names), F.map_keys(fields))
+    with_value = F.array(*(F.when(F.isnotnull(typed[name]), name) for name in schema.names))
     nested = [
         _findings(fields[field.name], typed[field.name], field.dataType, f"{prefix}{field.name}.")
         for field in schema
         if isinstance(field.dataType, (StructType, ArrayType))
     ]
-    return F.concat(
-        F.transform(undeclared, lambda name: finding(name, "undeclared")),
-        F.array_compact(F.array(*map(of_declared, schema.names))),
-        *nested,
-    )
+    return F.concat(F.transform(F.array_except(names, with_value), finding), *nested)
 
 
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:

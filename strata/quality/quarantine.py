@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.concurrency import side_by_side
+from strata.concurrency import side_by_side, use_all_cores
 from strata.layers.bronze import FLATTEN, parse_lines
 from strata.layers.silver import CLEAN, LINE_KEYS, clean_orders
 from strata.operators.json_text import is_blank, read_json
@@ -70,7 +70,8 @@ def check_records(landed: DataFrame, entity: str) -> DataFrame:
 def quarantine_order_lines(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Split the landed orders into ``clean/orders`` and ``quarantine/orders``, and return the latter."""
     lake = Lake(spark, lake_dir)
-    checked = materialize(check_order_lines(read_landed(spark, data_dir, "orders")))
+    landed = use_all_cores(read_landed(spark, data_dir, "orders"), "record_no")
+    checked = materialize(check_order_lines(landed))
     accepted = F.col("reasons").isNull()
     lake.table("clean/orders").overwrite(clean_orders(checked.where(accepted).drop("reasons", "raw_line")))
     quarantine = lake.table("quarantine/orders")

@@ -5,24 +5,13 @@ import pytest
 from strata.session import build_session
 from strata.sources.lake import Lake
 from tests import awkward_shop, builders
-from tests.support import sample_data
+from tests.support import LOCAL_SESSION, sample_data
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """A local session. Its time zone is far from UTC, on which no result may depend."""
-    session = build_session(
-        "strata tests",
-        {
-            "spark.master": "local[*]",
-            "spark.driver.memory": "6g",
-            "spark.sql.shuffle.partitions": "8",
-            "spark.sql.session.timeZone": "America/Los_Angeles",
-            "spark.ui.enabled": "false",
-            "spark.ui.showConsoleProgress": "false",
-        },
-    )
-    session.sparkContext.setLogLevel("OFF")
+    session = build_session("strata tests", {**LOCAL_SESSION, "spark.sql.session.timeZone": "America/Los_Angeles"})
     if session.sparkContext.getCheckpointDir() is None:
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
     return session

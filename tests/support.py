@@ -15,6 +15,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strata.sql import with_definitions
 
+LOCAL_SESSION = {
+    "spark.master": "local[*]",
+    "spark.driver.memory": "6g",
+    # Thousands of tiny jobs never earn back the time of the optimising compiler.
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC",
+    "spark.sql.shuffle.partitions": "8",
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.log.level": "OFF",
+}
+
 
 def sample_data(scale: str) -> str:
     """The folder of the generated shop at a scale such as ``sf0.01``."""

@@ -9,19 +9,61 @@ import pytest
 
 from strata.catalog import all_jobs
 from strata.sql import load_sql
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, rows_of, run_sql
 
 JOBS = all_jobs()
 SQL_PATHS = {name: f"{job.__module__.split('.')[1]}/{name}" for name, job in JOBS.items()}
 WITH_SQL = [name for name, path in SQL_PATHS.items() if files("strata").joinpath(f"{path}.sql").is_file()]
 
+# What the other jobs return: the columns that identify a row, and the rest.
+COLUMNS = {
+    "land_api_snapshots": ("", "entity string, snapshot string, record_id bigint, field_count int, raw_line string"),
+    "product_copurchase_rank": ("product_id bigint", "neighbours bigint, score double"),
+    "product_communities": (
+        "product_id bigint",
+        "community_id bigint, community_size bigint, baskets bigint, inside_share double",
+    ),
+    "approx_category_reach": (
+        "category string, period string",
+        "line_count bigint, approx_orders bigint, approx_buyers bigint",
+    ),
+    "approx_rolling_buyers": (
+        "sales_day date",
+        "total_orders bigint, buyers_1d bigint, buyers_7d bigint, buyers_30d bigint",
+    ),
+    "approx_order_value_quantiles": (
+        "month_start date",
+        "total_orders bigint, p50 decimal(38,2), p90 decimal(38,2), p99 decimal(38,2)",
+    ),
+    "product_recommendations": (
+        "customer_id bigint, rank_no int",
+        "product_id bigint, score double, bought_later boolean",
+    ),
+    "customer_segments": ("customer_id bigint", "recency_days int, frequency bigint, spend decimal(38,2), segment int"),
+    "repeat_purchase_model": (
+        "customer_id bigint",
+        "prior_orders bigint, recency_days int, ordered_again boolean, probability double",
+    ),
+    "category_demand_forecast": ("category string, sales_day date", "actual_units bigint, forecast_units double"),
+    "product_category_model": (
+        "product_id bigint",
+        "data_split string, known_category string, predicted_category string",
+    ),
+    "unusual_order_scores": (
+        "order_id bigint",
+        "customer_id bigint, order_date timestamp, units bigint, order_value decimal(38,2), size_score double, "
+        "value_score double, mix_score double, score double, main_reason string, needs_review boolean",
+    ),
+}
+
 
 @pytest.fixture(scope="module")
 def results(request, spark, shops):
     """The results of the selected cases. Small jobs mostly wait on the scheduler, so several run at a time."""
 
     def run(name, shop):
-        return JOBS[name](spark, shops[shop]).drop("ingested_at").toArrow()
+        rows = JOBS[name](spark, shops[shop]).drop("ingested_at")
+        return rows.dtypes, rows.toArrow()
 
     items = [item for item in request.session.items if item.module is request.module]
     cases = [(item.callspec.params["name"], item.callspec.params["shop"]) for item in items]
@@ -35,10 +77,15 @@ def results(request, spark, shops):
 def test_job_equals_its_sql(results, shops, name, shop):
     expected = run_sql(load_sql(SQL_PATHS[name]), shops[shop])
     assert expected.num_rows > 0 or shop == "empty"
-    assert_same_rows(results[name, shop].result(), expected)
+    _, rows = results[name, shop].result()
+    assert_same_rows(rows, expected)
 
 
 @pytest.mark.parametrize("shop", ["awkward", "empty"])
 @pytest.mark.parametrize("name", [name for name in JOBS if name not in WITH_SQL])
 def test_job_without_sql_copes(results, name, shop):
-    assert (results[name, shop].result().num_rows == 0) == (shop == "empty")
+    types, rows = results[name, shop].result()
+    key, others = (columns.split(", ") if columns else [] for columns in COLUMNS[name])
+    assert [" ".join(column) for column in types] == key + others
+    assert (rows.num_rows == 0) == (shop == "empty")
+    assert not key or len({row[: len(key)] for row in rows_of(rows)}) == rows.num_rows

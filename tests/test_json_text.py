@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from strata.operators.json_text import parse_objects, split_arrays
+from strata.operators.json_text import parse_objects, shape_of, split_arrays
 from strata.schemas import DECLARED, ENTITIES, INTEGER, NUMBER, TEXT
 
 BATCHES = settings(
@@ -85,6 +85,29 @@ def test_array_elements_survive_on_one_line_each(spark, texts):
             assert lines is None, text
 
 
+def types_in(value):
+    if isinstance(value, dict):
+        return {name: types_in(field) for name, field in value.items()}
+    if isinstance(value, list):
+        return list(map(types_in, value))
+    return type(value), typed(value, INTEGER) is None
+
+
+@BATCHES
+@given(texts=st.lists(written(st.one_of(*map(roughly, DECLARED.values()))), min_size=60, max_size=60))
+def test_a_shape_keeps_names_types_and_flaws(spark, texts):
+    tricky = ['{"a": 01}', '{"a": 1.}', '{"a": "\\x"}', '{"a": "\t"}', '{"a\\": 12": 1e5}', '{"a": ["b", ": 5"]}']
+    rows = spark.createDataFrame(zip(texts + tricky), "text string").select("text", shape_of(F.col("text")))
+    for text, shape in rows.collect():
+        assert types_in(loaded(shape)) == types_in(loaded(text)), text
+
+
+def test_records_that_differ_only_in_values_share_a_shape(spark):
+    texts = ['{"id": 1, "title": "a\\n\\u00e9", "price": 0.25}', '{"id":-77, "title":"", "price":19.9}']
+    shapes = spark.createDataFrame(zip(texts), "text string").select(shape_of(F.col("text"))).collect()
+    assert shapes == [('{"id":10, "title":"10", "price":1.0}',)] * 2
+
+
 def test_extensions_to_the_grammar_are_malformed(spark):
     texts = ["{'id': 1}", '{"id": NaN}', '{"id": 01}', '{"id": 1,}', "{id: 1}", '{"id": 1 /* one */}']
     texts.append('{"date": "a\tb"}')

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from datetime import date
 
-from strata.changes.merges import customer_upsert, daily_revenue_restatement, synchronize, upsert
+from strata.changes.merges import customer_upsert, synchronize, upsert
+from strata.changes.restatement import daily_revenue_restatement, read_days
 from strata.quality.quarantine import quarantine_customers_products, quarantine_order_lines
 from tests.builders import customer, order, product, write_datasets
 from tests.support import ask, rows_of
@@ -48,8 +49,10 @@ def test_a_restatement_replaces_only_the_days_that_change(spark, lake, tmp_path)
     ]
     data = write_datasets(tmp_path / "data", order_snapshots=orders, product_snapshots=[product(1)])
     daily_revenue_restatement(spark, data, lake.folder.path)
-    stored = lake.table("gold/daily_revenue").read(with_version=True)
-    assert rows_of(stored.select("sales_day", "units", "table_version")) == [
+    table = lake.table("history/daily_revenue")
+    written = table.read(with_version=True).where("table_version = 1").selectExpr("day(sales_day)", "merge_action")
+    assert rows_of(written) == [(2, "updated"), (3, "deleted"), (4, "inserted")]
+    assert rows_of(read_days(table).select("sales_day", "units", "table_version")) == [
         (date(2024, 3, 1), 1, 0),
         (date(2024, 3, 2), 5, 1),
         (date(2024, 3, 4), 1, 1),

@@ -20,11 +20,11 @@ def side_by_side(spark: SparkSession, work: Callable[[Item], Result], items: Ite
     return [future.result() for future in futures]
 
 
-def use_all_cores(scan: DataFrame, unique_key: str) -> DataFrame:
-    """Deal out the rows of a scan that has fewer splits than the cluster has cores. A large one stays as it is.
+def use_all_cores(scan: DataFrame, *unique_key: str) -> DataFrame:
+    """Deal out the rows of a scan that would leave half the cluster's cores idle. A large one stays as it is.
 
     Spark sizes splits by compressed bytes, and repeated snapshots compress so well that a single split can
     hold a million order lines.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, unique_key) if scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(cores, *unique_key) if 2 * scan.rdd.getNumPartitions() <= cores else scan

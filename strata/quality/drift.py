@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
+from strata.concurrency import use_all_cores
 from strata.operators.json_text import parse_objects, read_json, shape_of
 from strata.schemas import DECLARED, ENTITIES, TEXT
 from strata.sources.datasets import read_landed
@@ -67,7 +68,7 @@ def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields that the declared schemas drop or turn to null, for every landed file of every entity."""
 
     def of_entity(entity: str) -> DataFrame:
-        drift = schema_drift(read_landed(spark, data_dir, entity), DECLARED[entity])
-        return drift.select(F.lit(entity).alias("entity"), "*")
+        landed = use_all_cores(read_landed(spark, data_dir, entity), "record_no")
+        return schema_drift(landed, DECLARED[entity]).select(F.lit(entity).alias("entity"), "*")
 
     return reduce(DataFrame.union, map(of_entity, ENTITIES))

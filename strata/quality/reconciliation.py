@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.concurrency import use_all_cores
 from strata.functions.money import ratio
 from strata.layers.bronze import parse_lines
 from strata.layers.current import Shop, line_count, line_keys
@@ -40,7 +41,11 @@ def reconcile(landed: DataFrame, entity: str) -> DataFrame:
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow every landed file from its raw lines through bronze to silver."""
-    return reduce(DataFrame.union, (reconcile(read_landed(spark, data_dir, entity), entity) for entity in ENTITIES))
+
+    def of_entity(entity: str) -> DataFrame:
+        return reconcile(use_all_cores(read_landed(spark, data_dir, entity), "record_no"), entity)
+
+    return reduce(DataFrame.union, map(of_entity, ENTITIES))
 
 
 def revenue_inflation_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,15 +1,17 @@
 """The Parquet datasets that jobs start from.
 
-Each lies in a data folder as ``<name>.parquet``, which is a file or a folder of files, and is read under its
-declared schema.
+Each lies in a data folder as ``<name>.parquet`` and is read under its declared schema. It is a file, a folder
+of files, or the versioned table that compaction keeps.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from strata.concurrency import use_all_cores
 from strata.schemas import DATASETS
-from strata.sources.folders import file_stream
+from strata.sources.folders import Folder, file_stream
+from strata.sources.tables import Table, is_table
 
 _SNAPSHOTS = {"orders": "order_snapshots", "customers": "customer_snapshots", "products": "product_snapshots"}
 
@@ -32,14 +34,29 @@ def read_snapshots(spark: SparkSession, data_dir: str, entity: str) -> DataFrame
 def stream_snapshots(spark: SparkSession, data_dir: str, entity: str) -> DataFrame:
     """``read_snapshots`` as a stream, which takes each file once as the dataset grows."""
     name = _SNAPSHOTS[entity]
+    dataset = _locate(spark, data_dir, name)
+    if not dataset.exists() or is_table(dataset):
+        raise FileNotFoundError(f"no snapshot files to follow at {dataset.path}")
     # A stream takes a plain path only if it is a folder. A pattern also matches a dataset in a single file.
     return file_stream(spark, basePath=data_dir).schema(DATASETS[name]).parquet(f"{data_dir}/{name}[.]parquet")
 
 
+def snapshot_table(spark: SparkSession, data_dir: str, entity: str) -> Table:
+    """The table to write to, for ``read_snapshots`` to find it in a data folder."""
+    return Table(spark, _locate(spark, data_dir, _SNAPSHOTS[entity]).path)
+
+
 def read_commit_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per log line: ``lake``, ``table_path``, ``commit_version``, ``line_no``, ``raw_line``."""
-    return _read(spark, data_dir, "commit_log")
+    return use_all_cores(_read(spark, data_dir, "commit_log"), "lake", "table_path", "commit_version", "line_no")
 
 
 def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(DATASETS[name]).parquet(f"{data_dir}/{name}.parquet")
+    dataset = _locate(spark, data_dir, name)
+    if is_table(dataset):
+        return Table(spark, dataset.path).read()
+    return spark.read.schema(DATASETS[name]).parquet(dataset.path)
+
+
+def _locate(spark: SparkSession, data_dir: str, name: str) -> Folder:
+    return Folder(spark, data_dir) / f"{name}.parquet"

@@ -179,6 +179,11 @@ class Table:
         staging.publish_as(self.folder / f"{VERSION_PREFIX}{contents.version}")
 
 
+def is_table(folder: Folder) -> bool:
+    """Whether a folder holds a table. Unlike ``Table.exists``, this does not fetch the name of every entry."""
+    return folder.has_match(f"{VERSION_PREFIX}*")
+
+
 def _relative(file_uri: str) -> str:
     """A data file's path below its table."""
     return unquote(file_uri[file_uri.rindex(f"/{VERSION_PREFIX}") + 1 :])

@@ -53,9 +53,14 @@ ORDERS = [
                 "now",
                 "",
                 None,
+                "0001-01-01T00:00:00",
+                "1582-10-10",
+                "9999-12-31T23:59:59Z",
             ]
         )
     ),
+    # The same weekday in most weeks.
+    *(order(60 + day, 6, [(2, 1), (99, 1)] * (day % 3 + 1), date=f"2024-01-{day:02}") for day in (1, 8, 22, 29)),
     order(-5, -1, [(-10, 1), (10, 2), (0, 1)], pull=4),
     order(0, 0, [(0, 3), (6, 0)], date="2024-01-15", pull=4),
 ]

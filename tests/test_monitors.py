@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import json
-from datetime import datetime
+from datetime import date, datetime, timedelta
 
 from strata.audit.timeliness import missed_hourly_runs
 from strata.changes.bridge import revenue_bridge
 from strata.changes.prices import price_change_impact
+from strata.quality.anomalies import daily_sales_anomalies
 from strata.quality.pulls import pull_completeness
-from tests.builders import commit, order, product, write_datasets
+from strata.quality.repair import repaired_order_lines
+from tests.builders import commit, landed, order, product, pull_time, write_datasets
 from tests.support import assert_same_rows, rows_of
 
 
@@ -25,6 +27,30 @@ def test_a_pull_is_suspect_if_it_loses_more_than_a_tenth(spark, tmp_path):
     ]
 
 
+def test_a_day_without_sales_and_a_rush_stand_out_but_a_busy_weekday_does_not(spark, tmp_path):
+    def lines(age):
+        return {3: 0, 10: 100}.get(age, 100 if age % 7 == 0 else 25)
+
+    orders = [
+        order(age, lines=[(1, 1)] * lines(age), date=(pull_time(1) - timedelta(days=age)).isoformat())
+        for age in range(1, 80)
+    ]
+    data = write_datasets(tmp_path, order_snapshots=orders, product_snapshots=[product(1)])
+    assert rows_of(daily_sales_anomalies(spark, data).where("score != 0")) == [
+        ("Tools", date(2024, 2, 29), 100, 25, 15.0, True),
+        ("Tools", date(2024, 3, 7), 0, 25, -5.0, True),
+    ]
+
+
+def test_only_exact_whole_numbers_are_repaired(spark, tmp_path):
+    # These ids are mistyped on purpose, but for the last.
+    ids = ["7", 12345678.0, "9007199254740993", 9007199254740993.0, 7.5, "seven", "", True, [7], None, 8]
+    record = {"id": 1, "userId": 2, "products": [{"productId": key, "quantity": "3"} for key in ids]}
+    data = write_datasets(tmp_path, landed_orders=landed("orders.json", json.dumps(record)))
+    repaired = repaired_order_lines(spark, data).select("line_no", "product_id", "quantity")
+    assert rows_of(repaired) == [(1, 7, 3), (2, 12345678, 3), (3, 9007199254740993, 3)]
+
+
 def test_the_bridge_books_each_cause_once(spark, tmp_path):
     orders = [order(1, lines=[(1, 3)]), order(1, lines=[(1, 2)], pull=2), order(2, lines=[(1, 5), (9, 1)], pull=2)]
     products = [product(1, 10.0, "tools"), product(1, 11.0, "toys", pull=2)]

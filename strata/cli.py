@@ -7,6 +7,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from strata.audit.commits import latest_versions
@@ -24,12 +25,15 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("strata").setLevel(logging.INFO)
-    options.command(options)
+    try:
+        options.command(options)
+    except FileNotFoundError as error:
+        raise SystemExit(str(error)) from error
 
 
 def hourly(options: argparse.Namespace) -> None:
     """Land new pulls, load bronze and silver, and publish gold."""
-    spark = build_session("strata hourly")
+    spark = _session(options, "hourly")
     responses = spark.read.parquet(options.responses) if options.responses else None
     all_stages = stages(Lake(spark, options.lake), responses, dedupe=not options.count_copies)
     run_stages({name: stage for name, stage in all_stages.items() if name in options.stages}, options.retry_delay)
@@ -37,14 +41,14 @@ def hourly(options: argparse.Namespace) -> None:
 
 def versions(options: argparse.Namespace) -> None:
     """Show the latest version, time and operation of a lake's nine tables."""
-    lake = Lake(build_session("strata versions"), options.lake)
+    lake = Lake(_session(options, "versions"), options.lake)
     only_this = lake.spark.range(1).select(F.lit(lake.folder.path).alias("lake"))
     latest_versions(read_lake_log(lake), lakes=only_this).drop("lake").orderBy("table_path").show(truncate=False)
 
 
 def preview(options: argparse.Namespace) -> None:
     """Show the best rows of each gold table."""
-    lake = Lake(build_session("strata preview"), options.lake)
+    lake = Lake(_session(options, "preview"), options.lake)
     for name in GOLD_TABLES:
         print(f"gold/{name}")
         ranked(lake.table(f"gold/{name}").read()).show(options.rows)
@@ -63,7 +67,7 @@ def run(options: argparse.Namespace) -> None:
         raise SystemExit(f"there is no job {options.job!r}; the jobs command lists them")
     if options.lake and "lake_dir" not in inspect.signature(job).parameters:
         raise SystemExit(f"{options.job} keeps no tables in a lake; use --output to store its result")
-    spark = build_session(f"strata {options.job}")
+    spark = _session(options, options.job)
     result = job(spark, options.data, options.lake) if options.lake else job(spark, options.data)
     if options.output:
         Table(spark, options.output).overwrite(result)
@@ -71,6 +75,10 @@ def run(options: argparse.Namespace) -> None:
         result.show(options.rows)
 
 
+def _session(options: argparse.Namespace, purpose: str) -> SparkSession:
+    return build_session(f"strata {purpose}", {"spark.log.level": options.log_level})
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="strata", description="Layered retail analytics on Spark.")
     subparsers = parser.add_subparsers(required=True, metavar="command")
@@ -78,6 +86,7 @@ def _parser() -> argparse.ArgumentParser:
     def add(handler: Callable[[argparse.Namespace], None]) -> argparse.ArgumentParser:
         subparser = subparsers.add_parser(handler.__name__, help=handler.__doc__, description=handler.__doc__)
         subparser.set_defaults(command=handler)
+        subparser.add_argument("--log-level", default="ERROR", help="of Spark's own messages, such as WARN or INFO")
         return subparser
 
     command = add(hourly)

@@ -93,7 +93,7 @@ def _with_mark(text: Column, label: str, closer: str) -> Column:
 
 def _is_one_object(text: Column) -> Column:
     values = read_json(F.concat(F.lit("["), text, F.lit(","), _mark(text), F.lit("]")), ArrayType(TEXT))
-    return F.ltrim(text, F.lit(_JSON_SPACE)).startswith("{") & (F.get(values, 1) == _mark(text))
+    return F.btrim(text, F.lit(_JSON_SPACE)).startswith("{") & (F.get(values, 1) == _mark(text))
 
 
 def _read_by_element(text: Column, schema: StructType) -> Column:

@@ -20,6 +20,7 @@ def best_sellers(lines: DataFrame, products: DataFrame, count: int = 5) -> DataF
     """The ``count`` products with the most units, listed or not. Ties go to the smaller id."""
     best_first = [F.desc_nulls_last("total_quantity_sold"), "product_id"]
     best = units_per_product(lines).join(listing(products), "product_id", "left").orderBy(*best_first).limit(count)
+    # The window numbers only the rows that the limit has left.
     return best.select(F.row_number().over(Window.orderBy(*best_first)).alias("rank_no"), "*", product_revenue())
 
 

@@ -25,6 +25,8 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Scratch folders go away with the application that made them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Jobs share most of their generated code, which the default cache is too small to keep.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

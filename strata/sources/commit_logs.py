@@ -18,12 +18,12 @@ def read_lake_log(lake: Lake) -> DataFrame:
 
     Delta tables need no Delta library for this. Commits that were cleaned out of their log are not seen.
     """
-    paths = [(lake.folder / pattern).path for pattern in _COMMIT_FILES if lake.folder.has_match(pattern)]
+    paths = [(lake.folder / pattern).path for pattern in _COMMIT_FILES if lake.folder.last_match(pattern)]
     path = F.col("_metadata.file_path")
     commits = lake.spark.read.text(paths, wholetext=True).select(
         F.lit(lake.folder.path).alias("lake"),
         F.regexp_extract(path, _TABLE_AND_VERSION, 1).alias("table_path"),
         F.regexp_extract(path, _TABLE_AND_VERSION, 2).cast("bigint").alias("commit_version"),
-        F.posexplode(F.split(F.rtrim("value", F.lit("\r\n")), r"\r?\n")).alias("line_no", "raw_line"),
+        F.posexplode(F.split(F.btrim("value", F.lit("\r\n")), r"\r?\n")).alias("line_no", "raw_line"),
     )
     return commits.withColumn("line_no", F.col("line_no") + 1)

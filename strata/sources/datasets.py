@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strata.concurrency import use_all_cores
 from strata.schemas import DATASETS
-from strata.sources.folders import Folder, file_stream
-from strata.sources.tables import Table, is_table
+from strata.sources.folders import file_stream
+from strata.sources.tables import Table
 
 _SNAPSHOTS = {"orders": "order_snapshots", "customers": "customer_snapshots", "products": "product_snapshots"}
 
@@ -33,17 +33,17 @@ def read_snapshots(spark: SparkSession, data_dir: str, entity: str) -> DataFrame
 
 def stream_snapshots(spark: SparkSession, data_dir: str, entity: str) -> DataFrame:
     """``read_snapshots`` as a stream, which takes each file once as the dataset grows."""
-    name = _SNAPSHOTS[entity]
-    dataset = _locate(spark, data_dir, name)
-    if not dataset.exists() or is_table(dataset):
-        raise FileNotFoundError(f"no snapshot files to follow at {dataset.path}")
+    name, table = _SNAPSHOTS[entity], snapshot_table(spark, data_dir, entity)
+    is_compacted = table.exists()
+    if is_compacted or not table.folder.exists():
+        raise FileNotFoundError(f"no snapshot files to follow at {table.folder.path}")
     # A stream takes a plain path only if it is a folder. A pattern also matches a dataset in a single file.
     return file_stream(spark, basePath=data_dir).schema(DATASETS[name]).parquet(f"{data_dir}/{name}[.]parquet")
 
 
 def snapshot_table(spark: SparkSession, data_dir: str, entity: str) -> Table:
     """The table to write to, for ``read_snapshots`` to find it in a data folder."""
-    return Table(spark, _locate(spark, data_dir, _SNAPSHOTS[entity]).path)
+    return _locate(spark, data_dir, _SNAPSHOTS[entity])
 
 
 def read_commit_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,11 +52,9 @@ def read_commit_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    dataset = _locate(spark, data_dir, name)
-    if is_table(dataset):
-        return Table(spark, dataset.path).read()
-    return spark.read.schema(DATASETS[name]).parquet(dataset.path)
+    table = _locate(spark, data_dir, name)
+    return table.read() if table.exists() else spark.read.schema(DATASETS[name]).parquet(table.folder.path)
 
 
-def _locate(spark: SparkSession, data_dir: str, name: str) -> Folder:
-    return Folder(spark, data_dir) / f"{name}.parquet"
+def _locate(spark: SparkSession, data_dir: str, name: str) -> Table:
+    return Table(spark, f"{data_dir}/{name}.parquet")

@@ -45,9 +45,10 @@ class Folder:
         names = (entry.getPath().getName() for entry in entries)
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
-    def has_match(self, pattern: str) -> bool:
-        """Whether anything below the folder matches a glob pattern."""
-        return bool(self._files.globStatus((self / pattern)._location))
+    def last_match(self, pattern: str) -> str | None:
+        """The name of the last path, in sorted order, that matches a glob pattern below the folder."""
+        matches = self._files.globStatus((self / pattern)._location)
+        return matches[-1].getPath().getName() if matches else None
 
     def read_text(self, name: str) -> str:
         with closing(self._files.open((self / name)._location)) as stream:

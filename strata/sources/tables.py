@@ -65,8 +65,8 @@ class Table:
 
     def latest_version(self) -> int | None:
         """The number of the newest commit, from 0; ``None`` if the table does not exist."""
-        names = (name for name in self.folder.names() if name.startswith(VERSION_PREFIX))
-        return max((int(name.removeprefix(VERSION_PREFIX)) for name in names), default=None)
+        name = self.folder.last_match(f"{VERSION_PREFIX}*")
+        return int(name.removeprefix(VERSION_PREFIX)) if name else None
 
     def exists(self) -> bool:
         return self.latest_version() is not None
@@ -143,7 +143,7 @@ class Table:
         return head
 
     def _contents(self, version: int) -> _Contents:
-        folder = self.folder / f"{VERSION_PREFIX}{version}"
+        folder = self.folder / _version_name(version)
         if not folder.exists():
             raise FileNotFoundError(f"no version {version} of {self.folder.path}")
         return _Contents(**json.loads(folder.read_text(COMMIT_FILE).splitlines()[-1])["contents"])
@@ -151,7 +151,7 @@ class Table:
     def _scan(self, contents: _Contents, entries: Sequence[str] | None = None) -> DataFrame:
         if entries is None:
             versions = range(contents.first_version, contents.version + 1)
-            entries = [*contents.older_files, *(f"{VERSION_PREFIX}{version}" for version in versions)]
+            entries = [*contents.older_files, *map(_version_name, versions)]
         schema = StructType.fromJson(contents.schema).add("table_version", "long")
         reader = self.spark.read.schema(schema).option("basePath", self.folder.path)
         return reader.parquet(*((self.folder / entry).path for entry in entries)).select(*schema.names)
@@ -176,12 +176,12 @@ class Table:
             contents = replace(contents, last_batches={**kept.last_batches, batch.query_id: batch.number})
         actions.append({"contents": asdict(contents)})
         staging.write_text(COMMIT_FILE, "".join(f"{json.dumps(action)}\n" for action in actions))
-        staging.publish_as(self.folder / f"{VERSION_PREFIX}{contents.version}")
+        staging.publish_as(self.folder / _version_name(contents.version))
 
 
-def is_table(folder: Folder) -> bool:
-    """Whether a folder holds a table. Unlike ``Table.exists``, this does not fetch the name of every entry."""
-    return folder.has_match(f"{VERSION_PREFIX}*")
+def _version_name(version: int) -> str:
+    """The folder of a version, padded so that names sort as their numbers do."""
+    return f"{VERSION_PREFIX}{version:010}"
 
 
 def _relative(file_uri: str) -> str:

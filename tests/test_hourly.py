@@ -110,6 +110,8 @@ def test_the_run_command_stores_a_result(spark, shops, tmp_path, capsys):
     assert Table(spark, str(tmp_path / "top")).read().count() == 5
     with pytest.raises(SystemExit, match="no job"):
         main(["run", "nonsense", shops["awkward"]])
+    with pytest.raises(SystemExit, match="no snapshot files"):
+        main(["run", "stream_late_orders", str(tmp_path)])
 
 
 def test_delta_logs_are_audited_in_place(lake):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 from importlib.resources import files
+from pathlib import Path
 
 import pytest
 
@@ -12,6 +13,7 @@ from strata.sql import load_sql
 from tests.support import assert_same_rows, rows_of, run_sql
 
 JOBS = all_jobs()
+MANUAL = Path(__file__).parents[1] / "docs/jobs.md"
 SQL_PATHS = {name: f"{job.__module__.split('.')[1]}/{name}" for name, job in JOBS.items()}
 WITH_SQL = [name for name, path in SQL_PATHS.items() if files("strata").joinpath(f"{path}.sql").is_file()]
 
@@ -68,7 +70,7 @@ def results(request, spark, shops):
     items = [item for item in request.session.items if item.module is request.module]
     cases = [(item.callspec.params["name"], item.callspec.params["shop"]) for item in items]
     pool = ThreadPoolExecutor(max_workers=5)
-    yield {case: pool.submit(run, *case) for case in cases}
+    yield {case: pool.submit(run, *case) for case in dict.fromkeys(cases)}
     pool.shutdown(cancel_futures=True)
 
 
@@ -89,3 +91,12 @@ def test_job_without_sql_copes(results, name, shop):
     assert [" ".join(column) for column in types] == key + others
     assert (rows.num_rows == 0) == (shop == "empty")
     assert not key or len({row[: len(key)] for row in rows_of(rows)}) == rows.num_rows
+
+
+@pytest.mark.skipif(not MANUAL.exists(), reason="a source distribution has no docs")
+@pytest.mark.parametrize("shop", ["empty"])
+@pytest.mark.parametrize("name", JOBS)
+def test_job_returns_its_documented_columns(results, name, shop):
+    section = MANUAL.read_text().split(f"### `{name}`")[1].split("###")[0]
+    types, _ = results[name, shop].result()
+    assert ", ".join(f"`{column}`" for column, _ in types) in " ".join(section.split())

@@ -32,6 +32,12 @@ def test_an_overwrite_leaves_earlier_versions_and_open_readers_alone(table, pair
     assert rows_of(table.read(0)) == rows_of(reader) == [("a", 1)]
 
 
+def test_versions_count_on_past_ten(spark, table):
+    for version in range(12):
+        table.overwrite(spark.range(version, version + 1, numPartitions=1))
+    assert rows_of(table.read(with_version=True)) == [(11, 11)]
+
+
 def test_a_write_that_fails_midway_changes_nothing(spark, table):
     table.append(spark.range(2))
     with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):

@@ -18,7 +18,7 @@ from strata.layers.current import Shop, current_orders, current_products, order_
 from strata.operators.joins import lookup
 from strata.operators.versions import newest_pull
 from strata.sources.datasets import read_snapshots
-from strata.sources.lake import Lake, append_new_pulls
+from strata.sources.lake import Lake
 from strata.streaming.loads import run_loads
 
 
@@ -143,10 +143,9 @@ def _publish_with_copies(spark: SparkSession, data_dir: str, lake_dir: str | Non
     lake = Lake(spark, lake_dir)
 
     def backfill_silver(entity: str) -> DataFrame:
-        table = lake.table(f"silver/{entity}")
         rows = bronze.from_snapshots(read_snapshots(spark, data_dir, entity), entity)
-        append_new_pulls(table, silver.from_bronze(rows, entity))
-        return table.read()
+        lake.backfill("silver", entity, silver.from_bronze(rows, entity))
+        return lake.table(f"silver/{entity}").read()
 
     lines, products = side_by_side(spark, backfill_silver, ["orders", "products"])
     return publish(lake, name, BUILD[name](lines, products))

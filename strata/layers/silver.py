@@ -14,7 +14,7 @@ from strata.functions.money import to_price
 from strata.layers import bronze
 from strata.operators.versions import require_keys
 from strata.sources.datasets import read_snapshots
-from strata.sources.lake import Lake, append_new_pulls
+from strata.sources.lake import Lake
 from strata.streaming.loads import Load, run_loads
 
 LINE_KEYS = ("order_id", "customer_id", "product_id")
@@ -88,8 +88,7 @@ def silver_products(spark: SparkSession, data_dir: str, lake_dir: str | None = N
 
 def _backfill_and_load(spark: SparkSession, data_dir: str, lake_dir: str | None, entity: str) -> DataFrame:
     lake = Lake(spark, lake_dir)
-    snapshots = read_snapshots(spark, data_dir, entity)
-    append_new_pulls(lake.table(f"bronze/{entity}"), bronze.from_snapshots(snapshots, entity))
+    lake.backfill("bronze", entity, bronze.from_snapshots(read_snapshots(spark, data_dir, entity), entity))
     entity_load = load(lake, entity)
     run_loads(entity_load)
     return entity_load.table.read().drop(*bronze.LINEAGE)

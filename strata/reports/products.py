@@ -15,6 +15,8 @@ from strata.operators.running import running_totals
 # The percentages of revenue that classes A, and A and B together, are to cover.
 CLASS_A_PERCENT, CLASS_B_PERCENT = 80, 95
 
+_BANDS = ["price_category", "rating_category"]
+
 
 def best_sellers(lines: DataFrame, products: DataFrame, count: int = 5) -> DataFrame:
     """The ``count`` products with the most units, listed or not. Ties go to the smaller id."""
@@ -65,19 +67,36 @@ def _revenue_per_product(lines: DataFrame, products: DataFrame, *by: str) -> Dat
 
 def sales_by_band(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Sales for each pair of price and rating band, with "All" for subtotals and "Unknown" for unlisted products."""
-    bands = ["price_category", "rating_category"]
-    banded = lookup(lines, products.select("product_id", "price", *bands), "product_id").fillna("Unknown", bands)
-    return (
-        banded.cube(*bands)
+
+    def banded(rows: DataFrame) -> DataFrame:
+        return lookup(rows, products.select("product_id", "price", *_BANDS), "product_id").fillna("Unknown", _BANDS)
+
+    per_product = banded(lines.groupBy("product_id").agg(F.sum("quantity").alias("units")))
+    sales = (
+        _with_subtotals(per_product)
+        .groupBy(*_BANDS)
         .agg(
-            F.count_distinct("product_id").alias("products_sold"),
-            F.count_distinct("order_id").alias("total_orders"),
-            F.sum("quantity").alias("units"),
-            total(F.col("quantity") * F.col("price")).alias("total_revenue"),
+            F.count("*").alias("products_sold"),
+            F.sum("units").alias("units"),
+            total(F.col("units") * F.col("price")).alias("total_revenue"),
         )
-        .fillna("All", bands)
     )
 
+    # An order touches some of the thirteen pairs of bands. Counting the orders of each such mix first means
+    # that only the mixes are repeated for the subtotals.
+    mix = F.sort_array(F.collect_set(F.struct(*_BANDS))).alias("mix")
+    mixes = banded(lines).groupBy("order_id").agg(mix).groupBy("mix").count()
+    touched = _with_subtotals(mixes.select("*", F.inline("mix"))).distinct()
+    orders = touched.groupBy(*_BANDS).agg(F.sum("count").alias("total_orders"))
+    return sales.join(orders, _BANDS).select(*_BANDS, "products_sold", "total_orders", "units", "total_revenue")
+
+
+def _with_subtotals(rows: DataFrame) -> DataFrame:
+    """Each row under its own bands, and under "All" in place of either or both."""
+    for band in _BANDS:
+        rows = rows.withColumn(band, F.explode(F.array(band, F.lit("All"))))
+    return rows
+
 
 def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five best-selling products by units."""

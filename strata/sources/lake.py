@@ -29,9 +29,9 @@ class Lake:
         """Where the stream that feeds the table ``name`` records its progress."""
         return (self.folder / "checkpoints" / name).path
 
-
-def append_new_pulls(table: Table, rows: DataFrame) -> None:
-    """Append the rows whose ``pulled_at`` the table does not have yet, so that a backfill can be repeated."""
-    if table.exists():
-        rows = lookup(rows, table.read().select("pulled_at").distinct(), "pulled_at", "left_anti")
-    table.append(rows)
+    def backfill(self, layer: str, entity: str, rows: DataFrame) -> None:
+        """Append to ``<layer>/<entity>`` the pulls that neither bronze nor silver has, so that none counts twice."""
+        for table in (self.table(f"bronze/{entity}"), self.table(f"silver/{entity}")):
+            if table.exists():
+                rows = lookup(rows, table.read().select("pulled_at").distinct(), "pulled_at", "left_anti")
+        self.table(f"{layer}/{entity}").append(rows)

@@ -115,6 +115,12 @@ def test_a_rerun_on_the_same_lake_leaves_the_same_rows(spark, shops, lake, job):
     assert rows_of(job(spark, shops["awkward"], lake.folder.path)) == first
 
 
+def test_pulls_that_gold_backfilled_are_not_loaded_into_silver_again(spark, shops, lake):
+    gold.gold_category_revenue(spark, shops["awkward"], lake.folder.path)
+    backfilled = lake.table("silver/products").read().count()
+    assert silver.silver_products(spark, shops["awkward"], lake.folder.path).count() == backfilled
+
+
 def test_one_month_of_priced_lines_is_read_alone(spark, shops):
     february = gold.priced_order_lines(spark, shops["awkward"]).where("order_year = 2024 AND order_month = 2")
     assert "DataFilters: []" in executed_plan(february)

@@ -9,6 +9,7 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
+from strata.concurrency import use_all_cores
 from strata.layers.bronze import flatten_orders
 from strata.layers.current import Shop
 from strata.layers.gold import customer_revenue
@@ -69,6 +70,13 @@ def test_a_lookup_splits_a_hot_key_where_a_plain_join_cannot(large):
     assert "skew=true" in plan(lookup(facts, dimension, "key"))
 
 
+def test_only_a_sizeable_scan_with_few_splits_is_spread(spark):
+    cores = spark.sparkContext.defaultParallelism
+    tiny, narrow, wide = spark.range(0, 9, 1, 1), spark.range(0, 10**6, 1, 1), spark.range(0, 10**6, 1, cores)
+    assert use_all_cores(tiny, "id") is tiny and use_all_cores(wide, "id") is wide
+    assert use_all_cores(narrow, "id").rdd.getNumPartitions() == cores
+
+
 def test_join_next_finds_the_next_time_across_buckets(large):
     dice = random.Random(1)
     asks = [(dice.choice("abc"), dice.randrange(-50, 300)) for _ in range(200)] + [("a", None)]

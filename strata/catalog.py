@@ -1,4 +1,4 @@
-"""Finding the library's jobs by name."""
+"""Finding the library's retail jobs by name."""
 
 from __future__ import annotations
 
@@ -9,18 +9,17 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame
 
-import strata
+JOB_PACKAGES = ("audit", "changes", "estimates", "graphs", "layers", "models", "plans", "quality", "reports", "streaming")
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every job by name. A job is a public function that needs just ``spark`` and ``data_dir``."""
     jobs = {}
-    for found in pkgutil.walk_packages(strata.__path__, "strata."):
-        if found.name.startswith(("strata.sources", "strata.__main__")):
-            continue
-        for name, function in inspect.getmembers(import_module(found.name), inspect.isfunction):
-            parameters = inspect.signature(function).parameters.values()
-            required = [parameter.name for parameter in parameters if parameter.default is parameter.empty]
-            if function.__module__ == found.name and required == ["spark", "data_dir"] and name[0] != "_":
-                jobs[name] = function
+    for package in map(import_module, (f"strata.{name}" for name in JOB_PACKAGES)):
+        for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
+            for name, function in inspect.getmembers(import_module(found.name), inspect.isfunction):
+                parameters = inspect.signature(function).parameters.values()
+                required = [parameter.name for parameter in parameters if parameter.default is parameter.empty]
+                if function.__module__ == found.name and required == ["spark", "data_dir"] and name[0] != "_":
+                    jobs[name] = function
     return jobs

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.operators.joins import lookup
-from strata.sources.scratch import materialize
+from strata.sources.scratch import LoopState
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -20,9 +20,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     ends = edges.columns
     links = edges.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
-    links = materialize(links.where(F.col("high") != F.col("low")).distinct())
+    state = LoopState()
+    links = state.advance(links.where(F.col("high") != F.col("low")).distinct())
     while not _only_stars(links):
-        links = materialize(_small_star(_large_star(links)))
+        links = state.advance(_small_star(_large_star(links)))
     return links.toDF("node", "component")
 
 

@@ -55,17 +55,20 @@ class Folder:
             return bytes(stream.readAllBytes()).decode()
 
     def write_text(self, name: str, text: str) -> None:
+        self.write_bytes(name, text.encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
         with closing(self._files.create((self / name)._location, False)) as stream:
-            stream.write(text.encode())
+            stream.write(content)
 
     @contextmanager
     def staging(self) -> Iterator[Folder]:
         """A new folder below this one that Spark's readers do not look into. What is left in it is removed."""
-        staged = self / f"_staging/{uuid.uuid4().hex}"
+        staged = NewFolder(self, "_staging/")
         try:
             yield staged
         finally:
-            self._files.delete(staged._location, True)
+            staged.remove()
 
     def publish_as(self, target: Folder) -> None:
         """Give a finished staging folder its final name in one step. Fails if that name is taken."""
@@ -74,9 +77,9 @@ class Folder:
         context = self._hadoop("FileContext").getFileContext(self._files.getUri(), self._files.getConf())
         context.rename(self._location, target._location, no_overwrite)
 
-    def new_child(self, prefix: str, temporary: bool) -> Folder:
+    def new_child(self, prefix: str, temporary: bool) -> NewFolder:
         """Make a folder with an unused name below this one. A ``temporary`` one ends with the application."""
-        child = self / f"{prefix}{uuid.uuid4().hex}"
+        child = NewFolder(self, prefix)
         child.create()
         if temporary:
             self._files.deleteOnExit(child._location)
@@ -92,3 +95,13 @@ class Folder:
     @cached_property
     def _files(self) -> JavaObject:
         return self._location.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+
+class NewFolder(Folder):
+    """A folder under a name made up just now. Only such a folder can be removed."""
+
+    def __init__(self, parent: Folder, prefix: str):
+        super().__init__(parent.spark, f"{parent.path}/{prefix}{uuid.uuid4().hex}")
+
+    def remove(self) -> None:
+        self._files.delete(self._location, True)

@@ -7,10 +7,10 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.sources.folders import Folder
+from strata.sources.folders import Folder, NewFolder
 
 
-def new_scratch(spark: SparkSession) -> Folder:
+def new_scratch(spark: SparkSession) -> NewFolder:
     """Make a new, empty folder under ``spark.checkpoint.dir``.
 
     It follows the retention of Spark's own checkpoints: if the session cleans those, the folder is
@@ -26,10 +26,29 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     A written table cuts the lineage as a checkpoint would, and also gives later plans its true size
     and column pruning.
     """
-    spark = spark or rows.sparkSession
-    path = (new_scratch(spark) / "rows").path
+    return _write(rows, new_scratch(spark or rows.sparkSession))
+
+
+class LoopState:
+    """The table that a loop carries from pass to pass. Only its newest ``keep`` states take up space."""
+
+    def __init__(self, keep: int = 1):
+        self._keep = keep
+        self._folders: list[NewFolder] = []
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """Materialize the next state, which may be computed from the kept ones, and remove the oldest."""
+        self._folders.append(new_scratch(rows.sparkSession))
+        state = _write(rows, self._folders[-1])
+        if len(self._folders) > self._keep:
+            self._folders.pop(0).remove()
+        return state
+
+
+def _write(rows: DataFrame, folder: Folder) -> DataFrame:
+    path = (folder / "rows").path
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return folder.spark.read.schema(rows.schema).parquet(path)
 
 
 def _shared_root(spark: SparkSession) -> str:

@@ -23,6 +23,16 @@ SIGNATURE_BYTES = {
 }
 
 
+def most_key_bytes(head: bytes) -> int:
+    """How long a key that begins with ``head`` can be, so that no more needs to be decoded."""
+    if head.startswith(OPENSSH_MAGIC):
+        return 2**31
+    if len(head) < 4 or head[0] != SEQUENCE:
+        return 0
+    # No key is so large that its length takes more than two bytes.
+    return 4 + (int.from_bytes(head[2:4], "big") if head[1] == 0x82 else 0xFF)
+
+
 def private_key(data: bytes) -> tuple[str, int] | None:
     """The kind and length of the private key that ``data`` begins with. Public keys and certificates are none."""
     try:

@@ -14,7 +14,9 @@ from __future__ import annotations
 import base64
 import math
 import re
-from collections.abc import Iterator
+from bisect import bisect_left
+from collections.abc import Callable, Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -22,7 +24,7 @@ from pyspark.sql import functions as F
 
 from strata.llm.arrays import objects
 from strata.llm.execution import map_texts
-from strata.llm.key_formats import is_signed_token, private_key
+from strata.llm.key_formats import is_signed_token, most_key_bytes, private_key
 
 PATTERN_KINDS = ("assign", "access", "hex")
 CONFIRMED_KINDS = ("rsa_key", "dsa_key", "ec_key", "pkcs8_key", "encrypted_key", "openssh_key", "signed_token", "encoded")
@@ -100,26 +102,27 @@ def _by_structure(text: str) -> Iterator[Span]:
     for match in _TOKEN_CANDIDATE.finditer(text):
         if is_signed_token(_from_base64(match[1]), _from_base64(match[2])):
             yield "signed_token", match.start(), match.end(2)
-    for pattern, decode, digits_for in (
-        (_BASE64_CANDIDATE, _from_base64, lambda size: 4 * math.ceil(size / 3)),
-        (_HEX_CANDIDATE, _from_hex, lambda size: 2 * size),
-    ):
+    for pattern, decode, bits in ((_BASE64_CANDIDATE, _from_base64, 6), (_HEX_CANDIDATE, _from_hex, 4)):
         for match in pattern.finditer(text):
             lines = list(_ENCODED_LINE.finditer(text, *match.span()))
+            keys = list(_keys_in(lines, decode, bits))
             data = decode("".join(line[1] for line in lines))
-            if key := private_key(data):
-                yield key[0], match.start(), _end_of_digits(lines, digits_for(key[1]))
-            elif data[:30].isascii() and any(kind != "hex" for kind, _, _ in _spans(data.decode("latin-1"))):
+            if not keys and data[:30].isascii() and any(kind != "hex" for kind, _, _ in _spans(data.decode("latin-1"))):
                 yield "encoded", *match.span()
-
-
-def _end_of_digits(lines: list[re.Match], count: int) -> int:
-    """Where the first ``count`` digits of some lines end. A key's own length tells it from a word that follows."""
-    for line in lines:
-        if count <= len(line[1]):
-            return line.start(1) + count
-        count -= len(line[1])
-    return lines[-1].end()
+            yield from keys
+
+
+def _keys_in(lines: list[re.Match], decode: Callable[[str], bytes], bits: int) -> Iterator[Span]:
+    """The keys that begin on any of some lines of digits. A key's own length tells it from what follows."""
+    digits = "".join(line[1] for line in lines)
+    starts = [0, *accumulate(len(line[1]) for line in lines)]
+    for line, start in zip(lines, starts):
+        end = start + math.ceil(8 * most_key_bytes(decode(digits[start : start + 32])) / bits)
+        if key := private_key(decode(digits[start:end])):
+            end = start + math.ceil(8 * key[1] / bits)
+            end += digits[end : end + 2].count("=")
+            last = bisect_left(starts, end) - 1
+            yield key[0], line.start(1), lines[last].start(1) + end - starts[last]
 
 
 def _from_base64(digits: str) -> bytes:

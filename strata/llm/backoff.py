@@ -32,7 +32,9 @@ _SHARD = "n_words long, doc_ids array<long>, lengths binary, vocabulary binary,
 _SCORE = "doc_id long, n_words long, n_unknown long, log10_score double"
 
 
-def backoff_scores(docs: DataFrame, training: DataFrame | None = None, order: int = 3, backoff: float = 0.4) -> DataFrame:
+def backoff_scores(
+    docs: DataFrame, training: DataFrame | None = None, order: int = 3, backoff: float = 0.4
+) -> DataFrame:
     """Score every row of ``docs`` under the n-gram counts of all rows of ``training``.
 
     Without ``training``, each row is scored under the counts of all other rows of ``docs``. Its own are taken off,
@@ -60,7 +62,8 @@ def backoff_scores(docs: DataFrame, training: DataFrame | None = None, order: in
         # An n-gram that the corpus has once is unknown to the only row that asks for it.
         table = _count_table(ngrams, 2) if leave_out else _count_table(_explode(counted, n, partitions), 1)
         found = ngrams.groupBy("partition").cogroup(table.groupBy("partition"))
-        return store(found.applyInArrow(_look_up, "shard long, partition long, counts binary").withColumn("n", F.lit(n)))
+        answers = found.applyInArrow(_look_up, "shard long, partition long, counts binary")
+        return store(answers.withColumn("n", F.lit(n)))
 
     counts = reduce(DataFrame.unionByName, map(joined, range(order, 0, -1)))
 

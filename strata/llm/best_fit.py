@@ -90,7 +90,8 @@ def _sweep(board: DataFrame, runs: pa.Table, new_bins: range, capacity: int) ->
     starts = spark.createDataFrame(runs.append_column("step", [steps]).append_column("before", [before]))
 
     fields = ["id", "rank", "size", "bin", "position", "step"]
-    standing = board.withColumn("is_item", F.col("id").isNotNull()).join(F.broadcast(starts), ["range", "size", "is_item"])
+    kinds = board.withColumn("is_item", F.col("id").isNotNull())
+    standing = kinds.join(F.broadcast(starts), ["range", "size", "is_item"])
     depth = F.col("before") + (F.col("position") - F.col("first")) * F.col("step")
     # New bins come before all else, the lowest numbers innermost.
     number = new_bins.stop - 1 - F.col("id")

@@ -140,7 +140,8 @@ def _overlaps(items: _Items, window: int, texts: pa.Array) -> pa.Array:
     holder, held = distinct_pairs(shard.doc_at(starts), occurring)
     quoted, source = distinct_pairs(window_no, shard.item[matched])
     sources = np.bincount(quoted)
-    doc, item = distinct_pairs(np.repeat(holder, sources[held]), source[ranges(offsets_of(sources)[held], sources[held])])
+    items_of_held = source[ranges(offsets_of(sources)[held], sources[held])]
+    doc, item = distinct_pairs(np.repeat(holder, sources[held]), items_of_held)
     item_ids = list_array(items.ids.take(item), np.searchsorted(doc, np.arange(len(texts) + 1)))
     return struct_array(n_words=shard.n_words, spans=spans, item_ids=item_ids)
 

@@ -77,11 +77,13 @@ def _recipes(docs: DataFrame, measures: Mapping[str, Column], digest_bits: int)
         return F.shiftrightunsigned(F.xxhash64(chunk), 64 - digest_bits)
 
     chunks = content_chunks(whole_text())
-    occurrences = docs.select(document_key().alias("doc"), "text").select("doc", F.posexplode(chunks).alias("at", "chunk"))
+    keyed = docs.select(document_key().alias("doc"), "text")
+    occurrences = keyed.select("doc", F.posexplode(chunks).alias("at", "chunk"))
     distinct = occurrences.select("chunk").distinct().select(digest(F.col("chunk")).alias("digest"))
     ambiguous = store(distinct.groupBy("digest").count().where(F.col("count") > 1))
 
-    measured = F.struct(F.octet_length(whole_text()).alias("n_bytes"), *(measures[name].alias(name) for name in measures))
+    named = (measure.alias(name) for name, measure in measures.items())
+    measured = F.struct(F.octet_length(whole_text()).alias("n_bytes"), *named)
     listed = docs.select(document_key(), measured, F.transform(chunks, digest)).toDF("doc", "measures", "digests")
     if ambiguous.isEmpty():
         return listed.withColumnRenamed("digests", "recipe")

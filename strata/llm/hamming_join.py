@@ -64,20 +64,23 @@ class MultiIndex:
         # The low bits of a bucket name its mask, which then need not be shuffled beside it.
         bits = len(self.masks).bit_length()
         bucket = F.shiftleft(F.xxhash64(*symbols), bits).bitwiseOR(F.col("mask")).alias("bucket")
-        entries = signatures.select("node", "signature", F.posexplode(masks).alias("mask", "kept")).select(bucket, "node")
+        masked = signatures.select("node", "signature", F.posexplode(masks).alias("mask", "kept"))
+        entries = masked.select(bucket, "node")
         ends = entries.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("size"))
         shared = ends.where(F.col("size") > 1).drop("size")
         return lookup(entries, shared, "bucket", "inner").withColumn("mask", F.col("bucket").bitwiseAND(2**bits - 1))
 
     def pivot_pairs(self, memberships: DataFrame, nodes: DataFrame) -> DataFrame:
         """The pairs within the distance of a bucket's pivot and another of its members."""
-        pairs = memberships.where(F.col("node") != F.col("pivot")).select("pivot", "node").distinct().toDF("left", "right")
+        others = memberships.where(F.col("node") != F.col("pivot"))
+        pairs = others.select("pivot", "node").distinct().toDF("left", "right")
         for side in ("right", "left"):
             described = nodes.select("node", "signature", "block").toDF(side, f"{side}_signature", f"{side}_block")
             pairs = lookup(pairs, described, side, "inner")
         differing = F.filter(F.zip_with("left_signature", "right_signature", lambda a, b: a != b), lambda it: it)
         close = pairs.where(F.size(differing) <= self.max_distance)
-        return close.select("left_block", "right_block", F.array("left").alias("lefts"), F.array("right").alias("rights"))
+        lists = (F.array(side).alias(f"{side}s") for side in ("left", "right"))
+        return close.select("left_block", "right_block", *lists)
 
     def other_pairs(self, memberships: DataFrame, nodes: DataFrame, components: DataFrame) -> DataFrame:
         """The other pairs within the distance, less those that ``components`` (``node``, ``component``) connect.
@@ -89,7 +92,8 @@ class MultiIndex:
         others = memberships.where(F.col("node") != F.col("pivot")).select("bucket", "mask", "node")
         members = others.join(labelled.select("node", "block", "component", "signature"), "node")
         shares = members.groupBy("bucket", "component").count()
-        sizes = shares.groupBy("bucket").agg(F.max(F.struct("count", "component")).alias("top"), F.sum("count").alias("all"))
+        top = F.max(F.struct("count", "component")).alias("top")
+        sizes = shares.groupBy("bucket").agg(top, F.sum("count").alias("all"))
         mixed = sizes.where(F.col("all") > F.col("top.count")).select(
             "bucket",
             F.col("top.component").alias("largest"),
@@ -105,9 +109,10 @@ class MultiIndex:
 
         own_row, own_column = (F.pmod(F.xxhash64("node"), count) for count in ("rows", "columns"))
         stray = F.col("component") != F.col("largest")
-        asking = F.when(stray, F.transform(all_of("columns"), lambda column: tile(own_row, column))).otherwise(F.array())
-        answering = F.transform(all_of("rows"), lambda row: tile(row, own_column))
-        tiled = lookup(members, mixed, "bucket", "inner").withColumn("tile", F.explode(F.array_union(asking, answering)))
+        whole_row = F.transform(all_of("columns"), lambda column: tile(own_row, column))
+        whole_column = F.transform(all_of("rows"), lambda row: tile(row, own_column))
+        tiles = F.when(stray, F.array_union(whole_row, whole_column)).otherwise(whole_column)
+        tiled = lookup(members, mixed, "bucket", "inner").withColumn("tile", F.explode(tiles))
         roles = [
             stray.alias("stray"),
             (stray & (F.floor(F.col("tile") / F.col("columns")) == own_row)).alias("asks"),

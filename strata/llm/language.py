@@ -81,7 +81,7 @@ def train_language_model(
     """
     ship_library(labelled.sparkSession)
     vocabulary = Path(vocabulary_path).read_bytes()
-    usable = labelled.select(F.col("lang").cast("string"), "text").where(F.col("lang").isNotNull() & _has_letter("text"))
+    usable = labelled.select(F.col("lang").cast("string"), "text").where(F.isnotnull("lang") & _has_letter("text"))
     sizes = dict(usable.groupBy("lang").count().orderBy("lang").collect())
     shape = (len(_compile(vocabulary)[0].pieces), len(sizes))
     model = LanguageModel(vocabulary, tuple(sizes), np.full(shape, -np.log(shape[0])))

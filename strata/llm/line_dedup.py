@@ -37,7 +37,8 @@ def common_blocks(
     has it at most ``rare_occurrences`` times. A run of frequent lines has no source. Blocks may overlap.
     """
     blocks = _blocks(docs, min_block_chars, rare_occurrences)
-    return blocks.select("doc.doc_id", "first_line", "n_lines", F.col("source.doc_id").alias("source_id"), "source_line")
+    source_id = F.col("source.doc_id").alias("source_id")
+    return blocks.select("doc.doc_id", "first_line", "n_lines", source_id, "source_line")
 
 
 def delete_common_blocks(

@@ -73,7 +73,8 @@ def _group(docs: DataFrame, width: int, percent: int, index: MultiIndex) -> Data
     more_links = _confirmed(store(index.other_pairs(memberships, nodes, components)), blocks, width, percent)
     components = connected_components(components.union(more_links))
 
-    labelled = sets.join(components, "node", "left").select("digest", "doc", F.coalesce("component", "node").alias("label"))
+    label = F.coalesce("component", "node").alias("label")
+    labelled = sets.join(components, "node", "left").select("digest", "doc", label)
     keepers = lookup(labelled, labelled.groupBy("label").agg(F.min("doc").alias("keeper")), "label")
     grouped = lookup(signed, keepers.select("digest", "keeper"), "digest")
     return grouped.select("doc", "n_shingles", F.coalesce("keeper", "doc").alias("keeper"))

@@ -27,7 +27,8 @@ from strata.llm.execution import map_texts
 from strata.llm.key_formats import is_signed_token, most_key_bytes, private_key
 
 PATTERN_KINDS = ("assign", "access", "hex")
-CONFIRMED_KINDS = ("rsa_key", "dsa_key", "ec_key", "pkcs8_key", "encrypted_key", "openssh_key", "signed_token", "encoded")
+KEY_KINDS = ("rsa_key", "dsa_key", "ec_key", "pkcs8_key", "encrypted_key", "openssh_key")
+CONFIRMED_KINDS = (*KEY_KINDS, "signed_token", "encoded")
 KINDS = PATTERN_KINDS + CONFIRMED_KINDS
 
 _WORTH_A_LOOK = r"(?i:passw|secret|token|api_?key)|AKIA|(?<![\w+/-])[\w+/-]{32}"

@@ -35,7 +35,9 @@ _MOVE = "struct<state int, tokens long>"
 _STATE_MAP = pa.list_(pa.struct({"state": pa.int32(), "tokens": pa.int64()}))
 
 
-def count_tokens(docs: DataFrame, model_path: str, chunk_chars: int = CHUNK_CHARS, lookback: int = LOOKBACK) -> DataFrame:
+def count_tokens(
+    docs: DataFrame, model_path: str, chunk_chars: int = CHUNK_CHARS, lookback: int = LOOKBACK
+) -> DataFrame:
     """For each row of ``docs``, repeated ones too: ``doc_id``, ``n_bytes``, ``n_tokens`` and ``token_offsets``.
 
     The count is that of the SentencePiece BPE model at ``model_path``, without special tokens; null and the empty
@@ -53,7 +55,8 @@ def count_tokens(docs: DataFrame, model_path: str, chunk_chars: int = CHUNK_CHAR
         map_texts(F.col("text"), partial(_count_texts, model), "long").alias("n_tokens"),
         F.create_map(F.lit(0), F.lit(0).cast("long")).alias("token_offsets"),
     )
-    return short.unionByName(_count_in_chunks(store_numbered(texts.where(~is_short), "row"), model, chunk_chars, lookback))
+    long = store_numbered(texts.where(~is_short), "row")
+    return short.unionByName(_count_in_chunks(long, model, chunk_chars, lookback))
 
 
 def _count_in_chunks(texts: DataFrame, model: bytes, chunk_chars: int, lookback: int) -> DataFrame:
@@ -120,7 +123,11 @@ def _follow(move: Column, state_map: Column) -> Column:
 
 def _moves_through(maps: Column, entry: Column) -> Column:
     """``entry``, and where it has led after each of the maps."""
-    return F.aggregate(maps, F.array(entry), lambda done, then: F.array_append(done, _follow(F.element_at(done, -1), then)))
+
+    def extend(moves: Column, state_map: Column) -> Column:
+        return F.array_append(moves, _follow(F.element_at(moves, -1), state_map))
+
+    return F.aggregate(maps, F.array(entry), extend)
 
 
 class _Counter:

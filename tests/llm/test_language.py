@@ -31,7 +31,8 @@ LABELLED = [
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return train_language_model(spark.createDataFrame(LABELLED, "text string, lang string"), tokenizer_file(PIECE_MODEL))
+    labelled = spark.createDataFrame(LABELLED, "text string, lang string")
+    return train_language_model(labelled, tokenizer_file(PIECE_MODEL))
 
 
 def spellings(word, pieces):

@@ -51,8 +51,10 @@ def test_the_join_finds_exactly_the_pairs_within_the_distance(spark, index):
         return [tuple(sorted(pair)) for row in pairs.collect() for pair in zip(row.lefts, row.rights)]
 
     memberships = index.memberships(nodes)
-    pivots, others = listed(index.pivot_pairs(memberships, nodes)), listed(index.other_pairs(memberships, nodes, connected))
-    close = {pair for pair in combinations(range(70), 2) if np.not_equal(*signatures[[*pair]]).sum() <= index.max_distance}
+    pivots = listed(index.pivot_pairs(memberships, nodes))
+    others = listed(index.other_pairs(memberships, nodes, connected))
+    distances = (signatures[:, None] != signatures).sum(axis=2)
+    close = {pair for pair in combinations(range(70), 2) if distances[pair] <= index.max_distance}
     assert len(others) == len(set(others)) and all(high >= 20 for _, high in others)
     assert {pair for pair in close if pair[1] >= 20} <= {*pivots, *others} <= close
 

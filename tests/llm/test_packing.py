@@ -53,7 +53,7 @@ def true_pieces(rows, name, length):
 
 
 def items(spark, sizes):
-    return spark.createDataFrame([(number, size, 0) for number, size in enumerate(sizes)], "id long, size long, rank long")
+    return spark.createDataFrame([(*item, 0) for item in enumerate(sizes)], "id long, size long, rank long")
 
 
 @pytest.mark.parametrize("shape", SIZES)

@@ -44,13 +44,14 @@ def token(header, signature_bytes):
 
 P, Q = 2**521 - 1, 2**607 - 1
 RSA_ALGORITHM = element(0x30, element(6, bytes.fromhex("2a864886f70d010101")), element(5))
+PASSWORD_SCHEME = element(0x30, element(6, bytes.fromhex("2a864886f70d01050d")))
 RSA = element(0x30, integers(0, P * Q, 65537, 5, P, Q, 7, 11, 13))
 KEYS = {
     "rsa_key": RSA,
     "dsa_key": element(0x30, integers(0, 2 * P + 1, P, 2, 3, 5)),
     "pkcs8_key": element(0x30, integers(0), RSA_ALGORITHM, element(4, RSA)),
     "ec_key": element(0x30, integers(1), element(4, NOISE(32)), element(0xA0, element(6, NOISE(8)))),
-    "encrypted_key": element(0x30, element(0x30, element(6, bytes.fromhex("2a864886f70d01050d"))), element(4, NOISE(90))),
+    "encrypted_key": element(0x30, PASSWORD_SCHEME, element(4, NOISE(90))),
     "openssh_key": b"openssh-key-v1\0" + strings(b"none", b"none", b"") + b"\0\0\0\1" + strings(NOISE(51), NOISE(136)),
 }
 HARMLESS = [
@@ -87,7 +88,8 @@ def test_patterns_are_found_as_a_plain_scan_finds_them(spark, tmp_path):
     ]
     rows = [*ODD_ROWS, *sample_rows("sf0.01"), *enumerate(tricky)]
     corpus(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
-    assert_same_rows(document_secrets(spark, str(tmp_path)), [(doc_id, *by_pattern(text or "")) for doc_id, text in rows])
+    expected = [(doc_id, *by_pattern(text or "")) for doc_id, text in rows]
+    assert_same_rows(document_secrets(spark, str(tmp_path)), expected)
 
 
 def test_encoded_data_is_reported_only_if_its_structure_holds(spark):
@@ -102,7 +104,8 @@ def test_encoded_data_is_reported_only_if_its_structure_holds(spark):
     texts = [f"é:\n{text}." for text in [*(secret for _, secret in secrets), *HARMLESS]]
     found = find_secrets(corpus(spark, list(enumerate(texts)))).orderBy("doc_id").collect()
     confirmed = [
-        [(kind, texts[doc_id][start:end]) for kind, start, end in spans if kind in CONFIRMED_KINDS] for doc_id, spans in found
+        [(kind, texts[doc_id][start:end]) for kind, start, end in spans if kind in CONFIRMED_KINDS]
+        for doc_id, spans in found
     ]
     assert confirmed == [[secret] for secret in secrets] + [[]] * len(HARMLESS)
 

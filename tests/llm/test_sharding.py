@@ -54,7 +54,8 @@ def test_written_shards_are_in_slot_order(spark, tmp_path):
 
 def test_the_manifest_describes_every_document_without_python(spark):
     manifest = document_shards(spark, sample_data("sf0.001"))
-    expected = [(doc_id, len(text.encode()) + 1, zlib.crc32(text.encode()), "rows", None) for doc_id, text in sample_rows()]
+    encoded = [(doc_id, text.encode()) for doc_id, text in sample_rows()]
+    expected = [(doc_id, len(data) + 1, zlib.crc32(data), "rows", None) for doc_id, data in encoded]
     assert_same_rows(manifest.drop("shard", "slot"), expected)
     assert not re.search("Python|Arrow|Pandas", executed_plan(manifest))
 

@@ -57,7 +57,7 @@ def test_counts_do_not_depend_on_where_texts_are_cut(spark, true_count, chunk_ch
 
 def test_the_scan_gives_each_chunk_the_tokens_before_it(spark, machine):
     text = "Unbelievable counterrevolutionaries, " * 200
-    (row,) = count_tokens(corpus(spark, [(1, text)]), tokenizer_file(PIECE_MODEL), chunk_chars=25, lookback=25).collect()
+    row = count_tokens(corpus(spark, [(1, text)]), tokenizer_file(PIECE_MODEL), chunk_chars=25, lookback=25).first()
     assert row.token_offsets == {at: machine.run(START, f" {text[:at]}")[1] for at in range(0, len(text), 25)}
 
 

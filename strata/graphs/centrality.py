@@ -6,6 +6,8 @@ what a product receives from its neighbours is the sum over its baskets, less it
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from strata.concurrency import side_by_side
 from strata.graphs.baskets import basket_members, open_baskets
 from strata.layers.current import Shop
 from strata.operators.joins import lookup
-from strata.sources.scratch import materialize
+from strata.sources.scratch import LoopState, materialize
 
 DAMPING = 0.85
 # The most by which any score may differ from its value at convergence, as a share of that value.
@@ -50,14 +52,16 @@ def _visits(members: DataFrame, products: DataFrame) -> DataFrame:
     )
     members = members.drop("size").repartition("basket_id").sortWithinPartitions("basket_id").persist()
     try:
-        previous_energy = None
+        passes, previous_energy = LoopState(), None
         while True:
             worst, energy = state.agg(F.max(F.abs(residual)), F.sum(residual * residual / degree)).first()
             if worst is None or worst <= TOLERANCE / 2:
                 return state.select("product_id", (F.col("x") * degree).alias("visits"))
+            if not math.isfinite(energy):
+                raise ArithmeticError("the residual of the rank is not finite")
             momentum = energy / previous_energy if previous_energy else 0.0
             state = state.withColumn("direction", residual / degree + momentum * direction)
-            state = materialize(_with_image(state, members))
+            state = passes.advance(_with_image(state, members))
             step = energy / state.agg(F.sum(direction * image)).first()[0]
             advanced = {"x": F.col("x") + step * direction, "residual": residual - step * image}
             state = state.withColumns(advanced).drop("image")

@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.graphs.baskets import basket_members
-from strata.graphs.itemsets import repeated_links
 from strata.layers.current import Shop
 from strata.operators.joins import lookup
 from strata.operators.modularity import find_communities
@@ -17,24 +16,23 @@ def basket_communities(orders: DataFrame) -> DataFrame:
     """One row per product in any basket.
 
     ``community_id`` is the community's product with the most baskets, ``community_size`` its number of
-    products and ``baskets`` the product's own. ``inside_share`` is the part of the product's repeated
-    co-purchases that stay within the community; a product without any has null and stands alone.
+    products and ``baskets`` the product's own. ``inside_share`` is the part of a basket's other products
+    that is in the community, on average over the product's baskets. A product that was only ever bought alone has
+    null and stands alone.
     """
-    members = materialize(basket_members(orders))
-    links = repeated_links(members)
-    products = members.groupBy(F.col("product_id").alias("node")).agg(F.count("*").alias("baskets"))
-    products = products.join(find_communities(links), "node", "left")
-    products = materialize(products.withColumn("community", F.coalesce("community", "node")))
-
-    placed = products.select("node", "community")
-    ends = lookup(lookup(links, placed, "node"), placed.toDF("neighbour", "other_community"), "neighbour")
-    inside = F.when(F.col("community") == F.col("other_community"), F.col("weight")).otherwise(0)
-    loyalty = ends.groupBy("node").agg((F.sum(inside) / F.sum("weight")).alias("inside_share"))
+    members = materialize(basket_members(orders).toDF("group", "size", "node"))
+    placed = lookup(members, find_communities(members), "node")
+    companions = F.count("*").over(Window.partitionBy("group", "community")) - 1
+    products = materialize(
+        placed.withColumn("inside", F.try_divide(companions, F.col("size") - 1))
+        .groupBy("node", "community")
+        .agg(F.count("*").alias("baskets"), F.avg("inside").alias("inside_share"))
+    )
     communities = products.groupBy("community").agg(
         F.min_by("node", F.struct(-F.col("baskets"), "node")).alias("community_id"),
         F.count("*").alias("community_size"),
     )
-    return lookup(products.join(loyalty, "node", "left"), communities, "community").select(
+    return lookup(products, communities, "community").select(
         F.col("node").alias("product_id"), "community_id", "community_size", "baskets", "inside_share"
     )
 

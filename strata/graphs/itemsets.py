@@ -29,6 +29,7 @@ MIN_BUNDLE_SUPPORT = Fraction(1, 2000)
 MAX_BUNDLE_SIZE = 4
 
 _EXTENSION = ["items", "product_id"]
+_LANES = 64
 
 
 def frequent_sets(members: DataFrame, min_baskets: int, max_size: int) -> DataFrame:
@@ -88,7 +89,10 @@ def _count_extensions(seen: DataFrame, closed: DataFrame, members: DataFrame, mi
 
 def _ask_closed(extensions: DataFrame, closed: DataFrame, members: DataFrame) -> DataFrame:
     """The closed baskets of each set that also hold the product it is to be extended with."""
-    questions = lookup(extensions.select(*_EXTENSION), closed, "items", "inner")
+    # A set may have many extensions and many closed baskets. Its baskets are dealt into lanes, which share the work.
+    closed = closed.withColumn("lane", F.pmod(F.xxhash64("basket_id"), _LANES))
+    in_lanes = lookup(extensions.select(*_EXTENSION), closed.select("items", "lane").distinct(), "items", "inner")
+    questions = lookup(in_lanes, closed, ["items", "lane"], "inner").drop("lane")
     return lookup(questions, members.drop("size"), ["basket_id", "product_id"], "left_semi")
 
 
@@ -99,15 +103,6 @@ def frequent_pairs(members: DataFrame, min_baskets: int) -> DataFrame:
     return pairs.toDF("product_a", "product_b", "pair_orders")
 
 
-def repeated_links(members: DataFrame) -> DataFrame:
-    """Products that met in more than one basket, both ways, as ``node``, ``neighbour`` and ``weight``.
-
-    A single meeting says nothing: one bulk order would tie all its products to each other.
-    """
-    pairs = frequent_pairs(members, min_baskets=2)
-    return pairs.union(pairs.select("product_b", "product_a", "pair_orders")).toDF("node", "neighbour", "weight")
-
-
 def pair_rules(orders: DataFrame, min_baskets: int = MIN_PAIR_BASKETS) -> DataFrame:
     """Frequent pairs with each product's own baskets, the confidence from a to b, and the lift."""
     members = materialize(basket_members(orders))

@@ -1,8 +1,8 @@
 """What to offer each customer next.
 
-The model is a set of association rules, from a product to those that share baskets with it, smoothed with a
-little of each product's general popularity. It gives every product a score for every customer. The best
-ones are found exactly, without listing all those scores.
+Products form communities by the baskets they share. A customer is expected to buy from each community as often as
+before, and within it by the products' popularity; a short history is filled up with the shop's average taste. That
+gives every product a score for every customer. The best ones are found exactly, with work linear in the purchases.
 """
 
 from __future__ import annotations
@@ -12,70 +12,64 @@ from pyspark.sql import functions as F
 
 from strata.functions.dates import utc_day
 from strata.graphs.baskets import basket_members
-from strata.graphs.itemsets import repeated_links
 from strata.layers.current import Shop, order_lines
 from strata.operators.joins import lookup
+from strata.operators.modularity import find_communities
 from strata.operators.running import running_totals
 from strata.sources.scratch import materialize
 
 HOLDOUT_DAYS = 90
-# The least confidence of a rule. Weaker ones are mostly chance, and lower the hits on held-out orders.
-MIN_AFFINITY = 0.01
-POPULARITY_WEIGHT = 0.05
+# The shop's average taste weighs as much as this many purchases of the customer's own.
+PRIOR_PURCHASES = 3
 _BLOCK = 1024
 
 
 def recommend(orders: DataFrame, count: int = 10) -> DataFrame:
-    """For each buyer in ``orders``, the ``count`` best-scoring products that they have not bought."""
-    purchases = materialize(
-        order_lines(orders).groupBy("customer_id", "product_id").agg(F.count_distinct("order_id").alias("times"))
-    )
-    buyers = purchases.groupBy("customer_id").agg(F.count("*").alias("owned"), F.sum("times").alias("all_times"))
-    popularity = _popularity(purchases)
-
-    interests = lookup(purchases, buyers, "customer_id").select(
-        "customer_id", F.col("product_id").alias("node"), (F.col("times") / F.col("all_times")).alias("interest")
-    )
-    related = lookup(interests, _affinities(orders), "node", "inner").select(
-        "customer_id", F.col("neighbour").alias("product_id"), (F.col("interest") * F.col("affinity")).alias("pull")
-    )
-    # Beyond these places, a product that is not related cannot beat ``count`` others, so the top is exact.
-    popular = lookup(_places(buyers, count), popularity, "place", "inner")
-    popular = popular.select("customer_id", "product_id", F.lit(0.0).alias("pull"))
-    candidates = related.union(popular).groupBy("customer_id", "product_id").agg(F.sum("pull").alias("pull"))
+    """For each buyer in ``orders``, the ``count`` best-scoring products that they have not bought.
+
+    The score is the chance that the product is the customer's next purchase.
+    """
+    communities = find_communities(materialize(basket_members(orders).toDF("group", "size", "node")))
+    bought = order_lines(orders).groupBy("customer_id", "product_id").agg(F.count_distinct("order_id").alias("times"))
+    purchases = materialize(lookup(bought, communities.withColumnRenamed("node", "product_id"), "product_id"))
+
+    # Every product stands on two shelves: that of its community and, under null, that of the whole shop.
+    shelved = purchases.withColumn("shelf", F.explode(F.array("community", F.lit(None))))
+    own_weight = F.when(F.isnull("shelf"), PRIOR_PURCHASES).otherwise(F.sum("times"))
+    tastes = shelved.groupBy("customer_id", "shelf").agg(F.count("*").alias("owned"), own_weight.alias("weight"))
+    shelves = _shelves(shelved)
+    # Beyond these places a product is beaten by ``count`` unbought ones of its shelf, so the top is exact.
+    offered = lookup(_places(tastes, count), shelves, ["shelf", "place"], "inner")
+    pull = F.when(F.isnotnull("shelf"), F.col("weight") * F.col("buyers") / F.col("shelf_buyers")).otherwise(0)
+    candidates = offered.groupBy("customer_id", "product_id", "buyers").agg(F.sum(pull).alias("pull"))
     unbought = candidates.join(purchases, ["customer_id", "product_id"], "left_anti")
 
-    # Rounding keeps the order in which Spark adds doubles from deciding between equals.
-    score = F.round(F.col("pull") + POPULARITY_WEIGHT * F.col("buyer_share"), 14)
-    best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "place")
+    histories = purchases.groupBy("customer_id").agg(F.sum("times").alias("all_times"))
+    average_pull = PRIOR_PURCHASES * F.col("buyers") / purchases.count()
+    best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
     return (
-        lookup(unbought, popularity, "product_id")
-        .withColumn("score", score)
+        lookup(unbought, histories, "customer_id")
+        .withColumn("score", (F.col("pull") + average_pull) / (F.col("all_times") + PRIOR_PURCHASES))
         .select("customer_id", F.row_number().over(best_first).alias("rank_no"), "product_id", "score")
         .where(F.col("rank_no") <= count)
     )
 
 
-def _affinities(orders: DataFrame) -> DataFrame:
-    """The rules: the share of each product's co-purchases that goes to a partner."""
-    links = repeated_links(basket_members(orders))
-    degrees = links.groupBy("node").agg(F.sum("weight").alias("degree"))
-    affinity = (F.col("weight") / F.col("degree")).alias("affinity")
-    return lookup(links, degrees, "node").select("node", "neighbour", affinity).where(F.col("affinity") >= MIN_AFFINITY)
-
-
-def _popularity(purchases: DataFrame) -> DataFrame:
-    """Each product's ``buyer_share`` and its ``place`` by that, from 1."""
-    shares = purchases.groupBy("product_id").agg((F.count("*") / purchases.count()).alias("buyer_share"))
-    return running_totals(shares, [F.desc("buyer_share"), F.col("product_id")], place=F.lit(1))
+def _shelves(shelved: DataFrame) -> DataFrame:
+    """Each product's ``buyers``, its ``place`` by that on each of its shelves, from 1, and the ``shelf_buyers``."""
+    products = shelved.groupBy("shelf", "product_id").agg(F.count("*").alias("buyers"))
+    ranked = running_totals(products, [F.col("shelf"), F.desc("buyers"), F.col("product_id")], number=F.lit(1))
+    totals = ranked.groupBy("shelf").agg(F.min("number").alias("first"), F.sum("buyers").alias("shelf_buyers"))
+    place = (F.col("number") - F.col("first") + 1).alias("place")
+    return lookup(ranked, totals, "shelf").select("shelf", place, "product_id", "buyers", "shelf_buyers")
 
 
-def _places(buyers: DataFrame, spare: int) -> DataFrame:
-    """For each buyer, the places from 1 to ``owned + spare``, made in blocks so that no row holds them all."""
+def _places(tastes: DataFrame, spare: int) -> DataFrame:
+    """Each row with the places from 1 to ``owned + spare``, made in blocks so that no row holds them all."""
     last = F.col("owned") + spare
-    blocks = buyers.withColumn("first", F.explode(F.sequence(F.lit(1), last, F.lit(_BLOCK))))
+    blocks = tastes.withColumn("first", F.explode(F.sequence(F.lit(1), last, F.lit(_BLOCK))))
     in_block = F.sequence("first", F.least(last, F.col("first") + _BLOCK - 1))
-    return blocks.select("customer_id", F.explode(in_block).alias("place"))
+    return blocks.select(*tastes.columns, F.explode(in_block).alias("place"))
 
 
 def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,8 +12,6 @@ from strata.layers.current import Shop, dated, with_lines
 from strata.sources.scratch import materialize
 
 HORIZON_DAYS = 90
-# Older first orders are mostly placeholder dates, and say no more than this does.
-MAX_TENURE_DAYS = 730
 
 
 def predict_repeat_orders(orders: DataFrame, cutoff: Column) -> DataFrame:
@@ -45,7 +43,7 @@ def _describe(order_days: DataFrame, as_of: int) -> DataFrame:
         .agg(
             F.count(past_age).alias("prior_orders"),
             F.min(past_age).alias("recency_days"),
-            F.least(F.max(past_age), F.lit(MAX_TENURE_DAYS)).alias("tenure_days"),
+            F.max(past_age).alias("tenure_days"),
             F.sum(F.exp(-past_age / HORIZON_DAYS)).alias("recent_orders"),
             F.bool_or(age.between(1 - HORIZON_DAYS, 0)).alias("ordered_again"),
         )

@@ -1,24 +1,28 @@
-"""Communities of a weighted graph by the Louvain method, with all nodes of a pass deciding at once.
+"""Communities of the nodes that share groups, by the Louvain method with all nodes of a pass deciding at once.
 
-See Blondel et al., "Fast unfolding of communities in large networks" (2008). Modularity counts only the
-weight inside a community beyond what its size would explain, so hubs do not draw everything together.
+See Blondel et al., "Fast unfolding of communities in large networks" (2008), and for the weights Kumar et al.,
+"Hypergraph clustering by iteratively reweighted modularity maximization" (2020). A node has one unit of weight per
+group and shares it among the group's other members, so large groups tie loosely; alone in a group, it keeps the
+unit. Modularity counts only the weight inside a community beyond what its size would explain, so hubs do not draw
+everything together.
+
+Pairs are never listed. A group counts its members per community and proposes to each the best of its other
+communities, so a pass handles two rows per membership.
 """
 
 from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.operators.joins import lookup
-from strata.sources.scratch import materialize
+from strata.sources.scratch import LoopState
 
 # If every node moved in every pass, neighbours would keep trading places. Of two that would trade, one is
-# heading for the lighter community, so only this share of such moves is made.
-LIGHTER_MOVE_PERCENT = 30
-# A pass can gain little by the luck of who moves, so one such pass does not end a level.
-MAX_SETBACKS = 2
+# heading for the lighter community, so only this share of such moves is made, and none while all are alone.
+LIGHTER_MOVE_SHARE = 0.3
 
 
 class _Grouping(NamedTuple):
@@ -32,69 +36,101 @@ class _Grouping(NamedTuple):
     prospect: float
 
 
-def find_communities(edges: DataFrame, min_gain: float = 0.005) -> DataFrame:
-    """Each ``node`` with its ``community``, from rows of ``node``, ``neighbour`` and ``weight`` in both directions.
+def find_communities(members: DataFrame, tolerance: float = 0.01) -> DataFrame:
+    """Each ``node`` with its ``community``, from rows of ``group``, its ``size`` and ``node``.
 
-    Nodes move between communities, then the communities become the nodes of a smaller graph, and so on.
-    Each loop ends once it raises modularity, which is at most 1, by less than ``min_gain``.
+    Nodes move between communities, then the communities become the nodes of the next level, and so on. Each loop
+    has converged once it can raise modularity, which is at most 1, by less than ``tolerance``.
     """
-    edges = materialize(edges)
-    total_weight = edges.agg(F.sum("weight")).first()[0]
-    membership = edges.select("node").distinct().withColumn("community", F.col("node"))
+    levels, labels, passes = LoopState(), LoopState(), LoopState(keep=2)
+    members = members.withColumn("weight", F.lit(1))
+    total_weight = members.count()
+    membership = members.select("node").distinct().withColumn("community", F.col("node"))
     while total_weight:
-        moved, gain = _move_nodes(edges, total_weight, min_gain)
-        membership = _relabel(membership, "community", moved)
-        if gain < min_gain:
+        moved, gain = _move_nodes(members, total_weight, tolerance, passes)
+        membership = labels.advance(_relabel(membership, "community", moved))
+        if gain < tolerance:
             break
-        contracted = _relabel(_relabel(edges, "node", moved), "neighbour", moved)
-        edges = materialize(contracted.groupBy("node", "neighbour").agg(F.sum("weight").alias("weight")))
+        contracted = _relabel(members, "node", moved).groupBy("group", "size", "node")
+        members = levels.advance(contracted.agg(F.sum("weight").alias("weight")))
+    levels.clear()
+    passes.clear()
     return membership
 
 
-def _move_nodes(edges: DataFrame, total_weight: float, min_gain: float) -> tuple[DataFrame, float]:
-    """The best grouping found from single nodes, and how much modularity it gained."""
-    nodes = edges.groupBy("node").agg(F.sum("weight").alias("degree")).withColumn("community", F.col("node"))
-    first = best = _appraise(nodes, edges, total_weight)
-    attempt = setbacks = 0
-    while best.prospect >= min_gain and setbacks < MAX_SETBACKS:
+def _move_nodes(members: DataFrame, total_weight: int, tolerance: float, passes: LoopState) -> tuple[DataFrame, float]:
+    """The grouping that single nodes converge to, and how much modularity it gained."""
+    nodes = members.groupBy("node").agg(F.sum("weight").alias("degree")).withColumn("community", F.col("node"))
+    first = best = _appraise(nodes, members, total_weight, passes)
+    attempt, movers = 0, 1.0
+    while best.prospect * movers >= tolerance:
         attempt += 1
-        is_drawn = F.pmod(F.xxhash64("node", F.lit(attempt)), 100) < LIGHTER_MOVE_PERCENT
-        moves = F.col("prefers_heavier") | is_drawn
-        community = F.when(moves, F.col("preferred")).otherwise(F.col("community")).alias("community")
-        trial = _appraise(best.nodes.select("node", "degree", community), edges, total_weight)
-        setbacks += trial.modularity - best.modularity < min_gain
-        best = max(best, trial, key=lambda grouping: grouping.modularity)
-    return best.nodes.select("node", "community"), best.modularity - first.modularity
-
-
-def _appraise(nodes: DataFrame, edges: DataFrame, total_weight: float) -> _Grouping:
-    """Weigh each node's ties to the communities around it against what their volume would explain."""
-    neighbours = nodes.select(F.col("node").alias("neighbour"), F.col("community").alias("option"))
-    ties = (
-        lookup(edges.where(F.col("node") != F.col("neighbour")), neighbours, "neighbour")
-        .select("node", "option", "weight")
-        .union(nodes.select("node", "community", F.lit(0)))
-        .groupBy("node", "option")
-        .agg(F.sum("weight").alias("weight"))
+        draw = F.pmod(F.xxhash64("node", F.lit(attempt)), 2**30) / 2**30
+        lighter_share = LIGHTER_MOVE_SHARE if attempt > 1 else 0
+        moves = draw < movers * F.when(F.col("prefers_heavier"), 1.0).otherwise(lighter_share)
+        trial = _appraise(_moved(best.nodes, moves), members, total_weight, passes)
+        if trial.modularity > best.modularity:
+            best = trial
+        else:
+            # Every move gains if made alone, so these got in each other's way. Fewer of them will not.
+            passes.undo()
+            movers /= 2
+    # Nodes that are still alone gain too little for another pass, but need none to join a heavier community.
+    settled = _moved(best.nodes, F.col("is_alone") & F.col("prefers_heavier"))
+    return settled.drop("degree"), best.modularity - first.modularity
+
+
+def _moved(nodes: DataFrame, moves: Column) -> DataFrame:
+    community = F.when(moves, F.col("preferred")).otherwise(F.col("community"))
+    return nodes.select("node", "degree", community.alias("community"))
+
+
+def _appraise(nodes: DataFrame, members: DataFrame, total_weight: int, passes: LoopState) -> _Grouping:
+    """Weigh each node's ties to its own and the proposed communities against what their volume would explain."""
+    volumes = nodes.groupBy("community").agg(F.sum("degree").alias("volume"))
+    ties = _ties(lookup(members, lookup(nodes, volumes, "community"), "node"), total_weight)
+    is_own, degree = F.col("option.community") == F.col("community"), F.col("degree")
+    expected = degree / total_weight * (F.col("option.volume") - F.when(is_own, degree).otherwise(0))
+    # Rounding keeps the order in which Spark adds doubles from deciding between equals.
+    surplus = F.round(F.col("tie") - expected, 9)
+    own_surplus, own = F.max(F.when(is_own, surplus)), F.max(F.when(is_own, F.col("option")))
+    preferred = F.max_by("option", F.struct(surplus, is_own, "option"))
+    appraised = ties.groupBy("node", "degree", "community").agg(
+        preferred["community"].alias("preferred"),
+        (preferred > own).alias("prefers_heavier"),
+        (own["volume"] == degree).alias("is_alone"),
+        (own_surplus / total_weight).alias("modularity"),
+        (2 * (F.max(surplus) - own_surplus) / total_weight).alias("prospect"),
     )
-    volumes = nodes.groupBy(F.col("community").alias("option")).agg(F.sum("degree").alias("volume"))
-    is_own, degree = F.col("option") == F.col("community"), F.col("degree")
-    surplus = F.col("weight") - degree / total_weight * (F.col("volume") - F.when(is_own, degree).otherwise(0))
-    by_volume = F.struct("volume", "option")
-    own_surplus, own = F.max(F.when(is_own, surplus)), F.max(F.when(is_own, by_volume))
-    preferred = F.max_by(by_volume, F.struct(surplus, is_own, "option"))
-    appraised = materialize(
-        lookup(lookup(ties, volumes, "option"), nodes, "node")
-        .groupBy("node", "degree", "community")
-        .agg(
-            preferred["option"].alias("preferred"),
-            (preferred > own).alias("prefers_heavier"),
-            own_surplus.alias("surplus"),
-            (2 * (F.max(surplus) - own_surplus)).alias("prospect"),
-        )
+    appraised = passes.advance(appraised)
+    return _Grouping(appraised, *appraised.agg(F.round(F.sum("modularity"), 9), F.sum("prospect")).first())
+
+
+def _ties(placed: DataFrame, total_weight: int) -> DataFrame:
+    """Each node's ``tie`` to an ``option``: its own community, or one that some of its groups propose."""
+    others = F.greatest(F.col("size") - 1, F.lit(1))
+    # A group came as one record, so it fits the task that counts it.
+    by_community = Window.partitionBy("group").orderBy("community")
+    whole_group = by_community.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    present = F.sum("weight").over(by_community.rangeBetween(0, 0))
+    merit = present / others - F.col("volume") / total_weight
+    own, best = F.col("own"), F.col("best")
+
+    def tie_to(entry: Column, without: Column | int) -> Column:
+        return F.struct(entry["option"], (F.col("weight") * (entry["present"] - without) / others).alias("tie"))
+
+    entry = F.struct(merit, present.alias("present"), F.struct("volume", "community").alias("option"))
+    proposal = F.when(own != best, best).otherwise(F.max(F.when(own != best, own)).over(whole_group))
+    both = F.array(tie_to(own, F.col("weight")), tie_to(F.col("proposal"), 0))
+    return (
+        placed.withColumn("own", entry)
+        .withColumn("best", F.max(own).over(whole_group))
+        .withColumn("proposal", proposal)
+        .select("node", "degree", "community", F.inline(both))
+        .where(F.isnotnull("option"))
+        .groupBy("node", "degree", "community", "option")
+        .agg(F.sum("tie").alias("tie"))
     )
-    modularity, prospect = appraised.agg(F.sum("surplus") / total_weight, F.sum("prospect") / total_weight).first()
-    return _Grouping(appraised, modularity, prospect)
 
 
 def _relabel(rows: DataFrame, column: str, moved: DataFrame) -> DataFrame:

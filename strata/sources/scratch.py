@@ -44,6 +44,15 @@ class LoopState:
             self._folders.pop(0).remove()
         return state
 
+    def undo(self) -> None:
+        """Remove the newest state, so that the one before it is kept longer."""
+        self._folders.pop().remove()
+
+    def clear(self) -> None:
+        """Remove all states."""
+        while self._folders:
+            self.undo()
+
 
 def _write(rows: DataFrame, folder: Folder) -> DataFrame:
     path = (folder / "rows").path

@@ -88,4 +88,10 @@ def test_planted_communities_are_found_despite_a_best_seller_and_a_bulk_order(sp
     labels = [{found[key].community_id for key in group} for group in groups]
     assert all(len(label) == 1 for label in labels) and len(set.union(*labels)) == len(groups)
     assert all(found[key].inside_share > 0.6 and found[key].community_size in (10, 11) for key in sum(groups, []))
-    assert [tuple(found[key]) for key in (5, 6)] == [(5, 5, 1, 1, None), (6, 6, 1, 1, None)]
+    assert [tuple(found[key]) for key in (5, 6, 7)] == [(5, 5, 1, 1, None), (6, 6, 2, 1, 1.0), (7, 6, 2, 1, 1.0)]
+
+
+def test_two_equal_baskets_of_a_whole_catalogue_form_one_community_without_their_pairs(spark):
+    everything, couples = list(range(20_000)), [[-key, -key - 1] for key in range(1, 2000, 2)]
+    orders = orders_of(spark, [everything, everything, *couples])
+    assert rows_of(basket_communities(orders).groupBy("community_size").count()) == [(2, 2000), (20_000, 20_000)]

@@ -18,7 +18,7 @@ from strata.models.segments import customer_segments
 from strata.models.unusual_orders import unusual_order_scores
 from strata.sql import load_sql
 from tests.builders import order, product, pull_time, write_datasets
-from tests.support import ask, assert_same_rows, rows_of, run_sql
+from tests.support import ask, assert_same_rows, rows_of, run_sql, sample_data
 
 AGE = "(SELECT max(pulled_at)::DATE FROM order_records) - order_date::DATE"
 
@@ -27,10 +27,11 @@ def days_ago(days):
     return (pull_time(1) - timedelta(days=days)).date().isoformat()
 
 
-def test_recommendations_beat_the_most_popular_products(spark, shops):
-    bought, later = defaultdict(set), set()
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_recommendations_beat_the_most_popular_products(spark, scale):
+    data, bought, later = sample_data(scale), defaultdict(set), set()
     purchases = f"SELECT customer_id, product_id, {AGE} AS age FROM newest_lines WHERE age NOTNULL"
-    for customer, item, age in ask(purchases, shops["sample"]):
+    for customer, item, age in ask(purchases, data):
         if age > 90:
             bought[customer].add(item)
         else:
@@ -39,7 +40,7 @@ def test_recommendations_beat_the_most_popular_products(spark, shops):
     popular = sorted(buyers, key=lambda item: (-buyers[item], item))
 
     offers = defaultdict(list)
-    for customer, *offer in rows_of(product_recommendations(spark, shops["sample"])):
+    for customer, *offer in rows_of(product_recommendations(spark, data)):
         offers[customer].append(offer)
     assert offers.keys() == bought.keys()
     hits = baseline_hits = 0
@@ -136,11 +137,12 @@ def test_the_forecast_follows_the_week_and_not_the_holdout(spark, tmp_path):
     assert [row[3] for row in rows_of(forecast)] == pytest.approx([0] * 28 + ([300] + [100] * 6) * 4, rel=0.01)
 
 
-def test_categories_are_learned_from_text(spark, shops):
-    rows = product_category_model(spark, shops["sample"]).toPandas()
+@pytest.mark.parametrize(("scale", "margin"), [("sf0.01", 0.3), ("sf0.1", 0.4)])
+def test_categories_are_learned_from_text(spark, scale, margin):
+    rows = product_category_model(spark, sample_data(scale)).toPandas()
     train, test = rows[rows.data_split == "train"], rows[rows.data_split == "test"]
     baseline = (test.known_category == train.known_category.mode()[0]).mean()
-    assert (test.predicted_category == test.known_category).mean() > baseline + 0.3
+    assert (test.predicted_category == test.known_category).mean() > baseline + margin
     assert set(rows.predicted_category) <= set(train.known_category)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 from functools import cached_property
@@ -105,3 +106,20 @@ class NewFolder(Folder):
 
     def remove(self) -> None:
         self._files.delete(self._location, True)
+
+
+class Series:
+    """Folders below ``folder`` that are numbered from 0 without gaps, padded so that names sort as numbers do."""
+
+    def __init__(self, folder: Folder, prefix: str):
+        self.folder, self._prefix = folder, prefix
+
+    def __getitem__(self, number: int) -> Folder:
+        return self.folder / f"{self._prefix}{number:010}"
+
+    def __len__(self) -> int:
+        """Found by a doubling search, which looks at a few dozen names however many there are."""
+        beyond = 0
+        while self[beyond].exists():
+            beyond = 2 * beyond + 1
+        return bisect_left(range(beyond), True, lo=(beyond + 1) // 2, key=lambda number: not self[number].exists())

@@ -5,8 +5,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from strata.operators.joins import lookup
+from strata.operators.versions import VERSION
 from strata.sources.folders import Folder
 from strata.sources.landing import LandingZone
 from strata.sources.scratch import new_scratch
@@ -25,13 +27,19 @@ class Lake:
         """The table with a name such as ``silver/orders``."""
         return Table(self.spark, (self.folder / name).path, partition_by)
 
-    def checkpoint(self, name: str) -> str:
-        """Where the stream that feeds the table ``name`` records its progress."""
-        return (self.folder / "checkpoints" / name).path
+    def checkpoint(self, name: str, generation: int = 0) -> str:
+        """Where the stream that feeds the table ``name`` records its progress through a ``generation`` of its input."""
+        return (self.folder / "checkpoints" / (f"{name}_{generation}" if generation else name)).path
 
     def backfill(self, layer: str, entity: str, rows: DataFrame) -> None:
-        """Append to ``<layer>/<entity>`` the pulls that neither bronze nor silver has, so that none counts twice."""
+        """Append to ``<layer>/<entity>`` the records that neither bronze nor silver has, so that none counts twice.
+
+        A pull that was loaded from landed files numbers its records otherwise, and is left to those files.
+        """
         for table in (self.table(f"bronze/{entity}"), self.table(f"silver/{entity}")):
             if table.exists():
-                rows = lookup(rows, table.read().select("pulled_at").distinct(), "pulled_at", "left_anti")
+                stored = table.read()
+                from_files = stored.where(F.isnotnull("source_file")).select("pulled_at").distinct()
+                rows = lookup(rows, from_files, "pulled_at", "left_anti")
+                rows = lookup(rows, stored.select(*VERSION).distinct(), VERSION, "left_anti")
         self.table(f"{layer}/{entity}").append(rows)

@@ -10,17 +10,16 @@ from __future__ import annotations
 
 import json
 import time
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import NamedTuple
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from strata.operators.joins import lookup
-from strata.sources.folders import Folder, file_stream
+from strata.sources.folders import Folder, Series, file_stream
 
 VERSION_PREFIX = "table_version="
 COMMIT_FILE = "_commit/actions.json"
@@ -35,20 +34,19 @@ class Batch(NamedTuple):
 
 @dataclass(frozen=True)
 class _Contents:
-    """What a version holds: the folders from ``first_version`` up to its own, and some older files."""
+    """What a version holds: the folders from ``first_version`` up to its own."""
 
     version: int = -1
     schema: dict | None = None
     partition_by: Sequence[str] = ()
     first_version: int = 0
-    older_files: Sequence[str] = ()
     last_batches: dict[str, int] = field(default_factory=dict)
 
     def includes(self, batch: Batch | None) -> bool:
         return batch is not None and self.last_batches.get(batch.query_id, -1) >= batch.number
 
-    def keeping_only(self, files: Sequence[str]) -> _Contents:
-        return replace(self, first_version=self.version + 1, older_files=files)
+    def emptied(self) -> _Contents:
+        return replace(self, first_version=self.version + 1)
 
 
 class Table:
@@ -61,19 +59,24 @@ class Table:
     def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
         self.spark = spark
         self.folder = Folder(spark, path)
+        self._versions = Series(self.folder, VERSION_PREFIX)
         self._partition_by = tuple(partition_by)
 
     def latest_version(self) -> int | None:
         """The number of the newest commit, from 0; ``None`` if the table does not exist."""
-        name = self.folder.last_match(f"{VERSION_PREFIX}*")
-        return int(name.removeprefix(VERSION_PREFIX)) if name else None
+        count = len(self._versions)
+        return count - 1 if count else None
 
     def exists(self) -> bool:
-        return self.latest_version() is not None
+        return self._versions[0].exists()
 
-    def includes(self, batch: Batch) -> bool:
-        """Whether a micro-batch has been committed."""
-        return self._head().includes(batch)
+    def generation(self) -> int:
+        """The version that last replaced all rows; 0 for a table that was only appended to."""
+        return self._head().first_version
+
+    def last_batch(self, query_id: str) -> int | None:
+        """The number of the last batch that a writer has committed."""
+        return self._head().last_batches.get(query_id)
 
     def read(self, version: int | None = None, with_version: bool = False) -> DataFrame:
         """The rows as of ``version`` or the latest; ``with_version`` adds the commit that wrote each."""
@@ -82,12 +85,19 @@ class Table:
         return rows if with_version else rows.drop("table_version")
 
     def read_stream(self, **options: str) -> DataFrame:
-        """Every appended row once. ``options`` go to the file source, e.g. ``maxBytesPerTrigger``."""
+        """Every row of the present ``generation`` once. A stream needs a new checkpoint for each generation.
+
+        ``options`` go to the file source, e.g. ``maxBytesPerTrigger``.
+        """
         contents = self._existing()
-        if contents.first_version > 0 or contents.partition_by:
-            raise ValueError(f"only unpartitioned, append-only tables can be streamed: {self.folder.path}")
+        if contents.partition_by:
+            raise ValueError(f"only unpartitioned tables can be streamed: {self.folder.path}")
         reader = file_stream(self.spark, **options).schema(StructType.fromJson(contents.schema))
-        return reader.parquet(self.folder.path, recursiveFileLookup=True)
+        rows = reader.parquet(self.folder.path, recursiveFileLookup=True)
+        if contents.first_version == 0:
+            return rows
+        version = F.substring_index(F.substring_index("_metadata.file_path", VERSION_PREFIX, -1), "/", 1)
+        return rows.where(version.cast("bigint") >= contents.first_version)
 
     def create_if_missing(self, schema: StructType) -> None:
         """Commit an empty table unless there is one."""
@@ -106,31 +116,14 @@ class Table:
         """Replace all rows, and the columns with them. ``rows`` may be computed from the table itself."""
         head = self._head()
         if not head.includes(batch):
-            self._commit(rows, replace(head.keeping_only([]), schema=None), "WRITE", batch)
+            self._commit(rows, replace(head.emptied(), schema=None), "WRITE", batch)
 
     def merge(self, rows: DataFrame, replacing: DataFrame, batch: Batch | None = None) -> None:
-        """Remove the stored rows that match a row of ``replacing`` on its columns, and add ``rows``."""
-
-        def swap(held: DataFrame) -> DataFrame:
-            return lookup(held, replacing, replacing.columns, "left_anti").unionByName(rows)
-
-        self.rewrite(replacing, swap, batch)
-
-    def rewrite(self, keys: DataFrame, edit: Callable[[DataFrame], DataFrame], batch: Batch | None = None) -> None:
-        """Replace the files that hold any of ``keys`` with ``edit`` of their rows. Other files stay."""
+        """Write a version without the stored rows that match a row of ``replacing``, and with ``rows``."""
         head = self._existing()
-        if head.includes(batch):
-            return
-        stored = self._scan(head)
-        files, touched = {_relative(uri) for uri in stored.inputFiles()}, set()
-        if files:
-            located = stored.select(*keys.columns, F.col("_metadata.file_path").alias("_file"))
-            holders = lookup(located, keys, keys.columns, "left_semi").select("_file").distinct()
-            # Only file names come back, at most those that Spark listed to plan the scan.
-            touched = {_relative(row["_file"]) for row in holders.collect()}
-        held = self._scan(head, sorted(touched)) if touched else stored.limit(0)
-        rest = head.keeping_only(sorted(files - touched)) if touched else head
-        self._commit(edit(held.drop("table_version")), rest, "MERGE", batch)
+        if not head.includes(batch):
+            others = lookup(self._scan(head).drop("table_version"), replacing, replacing.columns, "left_anti")
+            self._commit(others.unionByName(rows), head.emptied(), "MERGE", batch)
 
     def _head(self) -> _Contents:
         version = self.latest_version()
@@ -143,18 +136,18 @@ class Table:
         return head
 
     def _contents(self, version: int) -> _Contents:
-        folder = self.folder / _version_name(version)
+        folder = self._versions[version]
         if not folder.exists():
             raise FileNotFoundError(f"no version {version} of {self.folder.path}")
         return _Contents(**json.loads(folder.read_text(COMMIT_FILE).splitlines()[-1])["contents"])
 
-    def _scan(self, contents: _Contents, entries: Sequence[str] | None = None) -> DataFrame:
-        if entries is None:
-            versions = range(contents.first_version, contents.version + 1)
-            entries = [*contents.older_files, *map(_version_name, versions)]
+    def _scan(self, contents: _Contents) -> DataFrame:
         schema = StructType.fromJson(contents.schema).add("table_version", "long")
         reader = self.spark.read.schema(schema).option("basePath", self.folder.path)
-        return reader.parquet(*((self.folder / entry).path for entry in entries)).select(*schema.names)
+        first, last = contents.first_version, contents.version
+        if first == last:
+            return reader.parquet(self._versions[last].path).select(*schema.names)
+        return reader.parquet(self.folder.path).where(F.col("table_version").between(first, last)).select(*schema.names)
 
     def _commit(self, rows: DataFrame, kept: _Contents, operation: str, batch: Batch | None) -> None:
         if kept.schema is not None:
@@ -176,14 +169,4 @@ class Table:
             contents = replace(contents, last_batches={**kept.last_batches, batch.query_id: batch.number})
         actions.append({"contents": asdict(contents)})
         staging.write_text(COMMIT_FILE, "".join(f"{json.dumps(action)}\n" for action in actions))
-        staging.publish_as(self.folder / _version_name(contents.version))
-
-
-def _version_name(version: int) -> str:
-    """The folder of a version, padded so that names sort as their numbers do."""
-    return f"{VERSION_PREFIX}{version:010}"
-
-
-def _relative(file_uri: str) -> str:
-    """A data file's path below its table."""
-    return unquote(file_uri[file_uri.rindex(f"/{VERSION_PREFIX}") + 1 :])
+        staging.publish_as(self._versions[contents.version])

@@ -19,6 +19,8 @@ from strata.operators.versions import VERSION, earliest, latest
 from strata.sources.scratch import materialize
 from strata.sources.tables import Batch, Table
 
+Keep = Literal["first", "latest"]
+
 
 @dataclass(frozen=True)
 class Changes:
@@ -49,7 +51,7 @@ class Ledger:
     """
 
     table: Table
-    keep: Literal["first", "latest"]
+    keep: Keep
     describe: Callable[[DataFrame], DataFrame] = lambda orders: orders
 
     def compare(self, arrivals: DataFrame) -> Changes:
@@ -67,4 +69,4 @@ class Ledger:
 
     def record(self, changes: Changes, batch: Batch) -> None:
         """Make the changes part of the ledger."""
-        self.table.merge(changes.entered, changes.withdrawn.select("order_id"), batch)
+        self.table.overwrite(changes.outcome, batch)

@@ -3,13 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.sources.scratch import materialize
 from strata.sources.tables import Batch, Table
 
 
@@ -36,9 +33,7 @@ class Totals:
                 for name, column in self._sums.items()
             ),
         )
-        self.table.create_if_missing(net.schema)
-        net = materialize(net.where(reduce(or_, (F.col(name) != 0 for name in self._measures))))
-        self.table.rewrite(net.select(*self._keys), lambda held: self._combine(held.union(net)), batch)
+        self.table.overwrite(self._combine(net.union(self.table.read()) if self.table.exists() else net), batch)
 
     def read(self) -> DataFrame:
         """The keys, counts and sums."""

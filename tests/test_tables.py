@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
-from strata.sources.scratch import materialize, new_scratch
+from strata.sources.scratch import LoopState, materialize, new_scratch
 from strata.sources.tables import Batch, Table
+from strata.streaming.loads import Load, run_loads
 from tests.support import executed_plan, rows_of
 
 
@@ -51,32 +53,43 @@ def test_a_batch_counts_once_per_checkpoint(table, pairs):
     assert rows_of(table.read()) == [("new", 0), ("old", 0), ("old", 1)]
 
 
-def test_the_loser_of_a_race_for_a_version_fails(table, pairs):
-    table.append(pairs(("a", 1)))
-
-    def overtaken(held):
-        table.append(pairs(("b", 2)))
-        return held.withColumn("value", F.lit(9))
+def test_the_loser_of_a_race_for_a_version_fails(spark, table, pairs):
+    class Overtaken(Table):
+        def _publish(self, *commit):
+            table.append(pairs(("b", 2)))
+            super()._publish(*commit)
 
+    table.append(pairs(("a", 1)))
     with pytest.raises(Exception, match="already exists"):
-        table.rewrite(pairs(("a", 1)).select("key"), overtaken)
+        Overtaken(spark, table.folder.path).merge(pairs(("a", 9)), replacing=pairs(("a", 1)).select("key"))
     assert rows_of(table.read()) == [("a", 1), ("b", 2)]
     assert (table.folder / "_staging").names() == []
 
 
-def test_a_merge_rewrites_only_the_files_that_hold_its_keys(table, pairs):
+def test_a_merge_replaces_its_keys_in_a_version_of_its_own(table, pairs):
     table.append(pairs(("a", 1), (None, 2), ("b", 3)))
     table.append(pairs(("c", 4)))
     table.merge(pairs((None, 20)), replacing=pairs((None, 0), ("b", 0)).select("key"))
     table.merge(pairs(("d", 5)), replacing=pairs(("d", 0)).select("key"))
-    assert rows_of(table.read(with_version=True)) == [(None, 20, 2), ("a", 1, 2), ("c", 4, 1), ("d", 5, 3)]
+    assert rows_of(table.read(with_version=True)) == [(None, 20, 3), ("a", 1, 3), ("c", 4, 3), ("d", 5, 3)]
+    assert rows_of(table.read(1)) == [(None, 2), ("a", 1), ("b", 3), ("c", 4)]
 
 
 def test_partitions_are_remembered_and_can_be_read_alone(spark, table, pairs):
     Table(spark, table.folder.path, partition_by=["key"]).overwrite(pairs(("a b:c", 1), ("007", 2), (None, 3)))
     table.merge(pairs(("007", 4)), replacing=pairs(("007", 0)).select("key"))
-    assert rows_of(table.read(with_version=True)) == [(None, 3, 0), ("007", 4, 1), ("a b:c", 1, 0)]
+    assert rows_of(table.read(with_version=True)) == [(None, 3, 1), ("007", 4, 1), ("a b:c", 1, 1)]
     assert "PartitionFilters: [isnotnull(key" in executed_plan(table.read().where("key = '007'"))
+    with pytest.raises(ValueError, match="unpartitioned"):
+        table.read_stream()
+
+
+def test_readers_and_new_streams_see_only_the_present_generation(lake, table, pairs):
+    table.append(pairs(("a", 1)))
+    table.overwrite(pairs(("b", 2)))
+    table.append(pairs(("c", 3)))
+    run_loads(Load(table.read_stream(), lake.table("copy"), lake.checkpoint("copy", table.generation())))
+    assert rows_of(table.read()) == rows_of(lake.table("copy").read()) == [("b", 2), ("c", 3)]
 
 
 def test_misuse_is_refused(spark, table, pairs):
@@ -88,8 +101,15 @@ def test_misuse_is_refused(spark, table, pairs):
         table.read(2)
     with pytest.raises(ValueError, match="holds"):
         table.append(spark.range(1))
-    with pytest.raises(ValueError, match="append-only"):
-        table.read_stream()
+
+
+def test_a_loop_keeps_only_its_newest_state(spark):
+    state = LoopState()
+    first = state.advance(spark.range(3))
+    files = [Path(urlparse(file).path) for file in first.inputFiles()]
+    assert all(file.exists() for file in files)
+    assert state.advance(first.union(first)).count() == 6
+    assert not any(file.exists() for file in files)
 
 
 def test_lineage_is_cut_in_the_folder_that_the_session_names(spark):

@@ -22,28 +22,37 @@ _CALLBACK_SETUP = Lock()
 class Load:
     """A stream that is appended to a table, each micro-batch exactly once.
 
-    ``finish`` is applied to each micro-batch, for steps that a streaming plan does not allow.
+    ``finish`` is applied to each micro-batch, for steps that a streaming plan does not allow. With
+    ``may_widen``, a micro-batch that has other columns than the table replaces its rows.
     """
 
     stream: DataFrame
     table: Table
     checkpoint: str
     finish: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    may_widen: bool = False
 
     def write(self, rows: DataFrame, batch: Batch) -> None:
-        self.table.append(self.finish(rows), batch)
+        rows = self.finish(rows)
+        if self.may_widen and self.table.exists() and self.table.read().columns != rows.columns:
+            self.table.overwrite(rows, batch)
+        else:
+            self.table.append(rows, batch)
 
 
 @dataclass(frozen=True, kw_only=True)
 class ReducingLoad(Load):
-    """A load whose table keeps only what ``reduce`` leaves of its old rows and the new ones together."""
+    """A load whose table keeps only what ``reduce`` leaves of its old rows and the new ones together.
+
+    Old rows with other columns are dropped, since a widened input delivers all its rows again.
+    """
 
     reduce: Callable[[DataFrame], DataFrame]
 
     def write(self, rows: DataFrame, batch: Batch) -> None:
         rows = self.finish(rows)
-        if self.table.exists():
-            rows = self.table.read().unionByName(rows)
+        if self.table.exists() and set((held := self.table.read()).columns) == set(rows.columns):
+            rows = held.unionByName(rows)
         self.table.overwrite(self.reduce(rows), batch)
 
 

@@ -20,34 +20,27 @@ SESSION_GAP_MINUTES = 30
 
 
 def update_order_versions(lake: Lake, orders: DataFrame) -> DataFrame:
-    """Append to ``live/order_versions`` each version of an order that was never seen before, and return it."""
-    # ``dropDuplicates`` would shuffle every copy to its version's task. An aggregation merges the copies
-    # first, and a version is new if all its sightings lie in one micro-batch.
-    sightings = (
-        require_keys(orders, "id")
-        .withColumn("batch_time", F.current_timestamp())
-        .groupBy("id", "user_id", "order_date", "products")
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-    )
-    versions = sightings.where("is_new").select(
+    """Append to ``live/order_versions`` each version of an order that was never seen before, and return it.
+
+    The table itself says what has been seen, by a digest of each version, so a lost checkpoint repeats nothing.
+    """
+    versions = require_keys(orders, "id").select(
         F.col("id").alias("order_id"),
         F.col("user_id").alias("customer_id"),
         "order_date",
         F.array_size("products").alias("line_count"),
         order_units(F.col("products")).alias("units"),
+        F.unhex(F.sha2(F.to_json(F.struct("id", "user_id", "order_date", "products")), 256)).alias("digest"),
     )
     name = "live/order_versions"
     table = lake.table(name)
+    table.create_if_missing(versions.schema)
 
-    def on_batch(new_versions: DataFrame, batch: Batch) -> None:
-        if table.includes(batch):
-            # The table needs nothing from a retried batch, but the state advances only if it is computed.
-            new_versions.write.format("noop").mode("append").save()
-        else:
-            table.append(new_versions, batch)
+    def on_batch(arrivals: DataFrame, batch: Batch) -> None:
+        table.append(arrivals.join(table.read(), "digest", "left_anti").distinct().select(*versions.columns), batch)
 
-    consume(versions, lake.checkpoint(name), on_batch, output_mode="update")
-    return table.read()
+    consume(versions, lake.checkpoint(name), on_batch)
+    return table.read().drop("digest")
 
 
 def sessions(orders: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:

@@ -29,16 +29,18 @@ _MATCH = ("pulled_at", "product_id")
 def update_pull_revenue(lake: Lake, orders: DataFrame, products: DataFrame) -> DataFrame:
     """Apply streams of order and product snapshots to ``live/pull_revenue`` and return that table.
 
-    A line counts as unmatched until its pull lists the product. Every copy on either side counts.
+    A line counts as unmatched until its pull lists the product. Every copy on either side counts. A new
+    checkpoint delivers all pulls again, so it starts its sums afresh.
     """
     name = "live/pull_revenue"
     table, waiting = lake.table(name), lake.table("state/pull_sums", partition_by=["pull_day"])
 
     def on_batch(arrivals: DataFrame, batch: Batch) -> None:
         sums = materialize(_add_up(arrivals), lake.spark)
-        waiting.append(sums.withColumn("pull_day", utc_day("pulled_at")), batch)
+        waiting.append(sums.withColumns({"query_id": F.lit(batch.query_id), "pull_day": utc_day("pulled_at")}), batch)
         pulls = sums.select("pulled_at").distinct()
-        recent = waiting.read().where(F.col("pull_day") >= utc_day(oldest_pull(sums)))
+        own = waiting.read().where(F.col("query_id") == batch.query_id)
+        recent = own.where(F.col("pull_day") >= utc_day(oldest_pull(sums)))
         revenue = _revenue_per_pull(lookup(recent, pulls, "pulled_at", "left_semi"))
         table.create_if_missing(revenue.schema)
         table.merge(revenue, pulls, batch)

@@ -2,95 +2,108 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.dates import utc_day
-from strata.functions.money import total
-from strata.layers.current import Shop, dated, price_lines
+from strata.layers.current import Shop, dated, order_lines, price_lines
+from strata.operators.diff import diff
+from strata.operators.joins import lookup
 from strata.sources.datasets import stream_snapshots
 from strata.sources.lake import Lake
 from strata.sources.scratch import materialize
 from strata.sources.tables import Batch
-from strata.streaming.ledger import Ledger
+from strata.streaming.ledger import Keep, Ledger
 from strata.streaming.loads import consume
 from strata.streaming.totals import Totals
 
+# The writer under whose name the totals commit a repricing, with the version of the price list as its batch.
+_REPRICING = "price_list"
+
 
 def update_customer_revenue(lake: Lake, orders: DataFrame, products: DataFrame) -> DataFrame:
     """Apply a stream of order snapshots to ``live/customer_revenue`` and return that table.
 
     A newer version of an order withdraws what the older one added, even from another customer, and a
-    late older version changes nothing. ``products`` is static, with one row per product.
+    late older version changes nothing. ``products`` has one row per product, and prices all orders.
     """
 
-    def describe(rows: DataFrame) -> DataFrame:
-        lines, items, value = F.count("product_id"), F.sum("quantity"), total("amount")
-        return _summarize_lines(rows.drop("order_date"), products, lines=lines, items=items, value=value)
+    def measure(lines: DataFrame) -> DataFrame:
+        return lines.withColumn("opens_order", (F.col("line_no") == 1).cast("int"))
 
-    name = "live/customer_revenue"
-    ledger = Ledger(lake.table("state/customer_revenue"), "latest", describe)
-    sums = {"total_items": "items", "total_revenue": "value"}
-    totals = Totals(lake.table(name), keys=["customer_id"], count="total_orders", sums=sums)
-
-    def on_batch(arrivals: DataFrame, batch: Batch) -> None:
-        changes = ledger.compare(arrivals)
-        totals.add(changes.signed.where(F.isnotnull("customer_id") & (F.col("lines") > 0)), batch)
-        ledger.record(changes, batch)
-
-    consume(orders, lake.checkpoint(name), on_batch)
-    return totals.read()
+    sums = {"total_orders": "opens_order", "total_items": "quantity", "total_revenue": "amount"}
+    totals = Totals(lake.table("live/customer_revenue"), keys=["customer_id"], count="lines", sums=sums)
+    _update(lake, "customer_revenue", orders, products, "latest", measure, totals)
+    return totals.read().drop("lines")
 
 
 def update_daily_category_sales(lake: Lake, orders: DataFrame, products: DataFrame) -> DataFrame:
     """Apply a stream of order snapshots to ``live/daily_category_sales`` and return that table.
 
-    An order counts as it was first booked, on its own day, however late it comes. ``products`` is static,
-    with one row per product.
+    An order counts as it was first booked, on its own day, however late it comes. ``products`` has one row per
+    product, and gives all orders their prices and categories.
     """
 
-    def describe(rows: DataFrame) -> DataFrame:
-        # The list is no longer than the one that the order's record brought.
-        lines = F.collect_list(F.when(F.isnotnull("product_id"), F.struct("category", "quantity", "amount")))
-        return _summarize_lines(rows, products, lines=lines)
+    def measure(lines: DataFrame) -> DataFrame:
+        return dated(lines).withColumn("sales_day", utc_day("order_date"))
+
+    keys, sums = ["sales_day", "category"], {"units": "quantity", "total_revenue": "amount"}
+    totals = Totals(lake.table("live/daily_category_sales"), keys, count="line_count", sums=sums)
+    _update(lake, "daily_category_sales", orders, products, "first", measure, totals)
+    return totals.read()
+
 
-    name = "live/daily_category_sales"
-    ledger = Ledger(lake.table("state/daily_category_sales"), "first", describe)
-    sums = {"units": "quantity", "total_revenue": "amount"}
-    totals = Totals(lake.table(name), keys=["sales_day", "category"], count="line_count", sums=sums)
+def _update(
+    lake: Lake,
+    name: str,
+    orders: DataFrame,
+    products: DataFrame,
+    keep: Keep,
+    measure: Callable[[DataFrame], DataFrame],
+    totals: Totals,
+) -> None:
+    """Book the new orders at the prices that the totals stand at, and then move the totals to today's prices.
+
+    In that order, a micro-batch that is retried after a crash meets the same prices again.
+    """
+    ledger, price_lists = Ledger(lake.table(f"state/{name}"), keep, _usable_lines), lake.table(f"state/{name}_prices")
+    today = products.select("product_id", "category", "price")
+    is_first_run = not price_lists.exists()
+    if is_first_run:
+        price_lists.overwrite(today)
+    booked = price_lists.read(totals.table.last_batch(_REPRICING) or 0)
 
     def on_batch(arrivals: DataFrame, batch: Batch) -> None:
         changes = ledger.compare(arrivals)
-        booked = dated(changes.signed).where(F.isnotnull("customer_id"))
-        totals.add(booked.select("sign", utc_day("order_date").alias("sales_day"), F.inline("lines")), batch)
+        totals.add(measure(price_lines(order_lines(changes.signed), booked)), batch)
         ledger.record(changes, batch)
 
-    consume(orders, lake.checkpoint(name), on_batch)
-    return totals.read()
+    consume(orders, lake.checkpoint(f"live/{name}"), on_batch)
+    if is_first_run:
+        return
+    today = materialize(today)
+    changed = diff(booked, today, ["product_id"])
+    if not changed.isEmpty():
+        price_lists.overwrite(today)
+        lines = lookup(order_lines(ledger.table.read()), changed, "product_id", "left_semi")
+        withdrawn = price_lines(lines, booked).withColumn("sign", F.lit(-1))
+        entered = price_lines(lines, today).withColumn("sign", F.lit(1))
+        totals.add(measure(withdrawn.union(entered)), Batch(_REPRICING, price_lists.latest_version()))
 
 
-def _summarize_lines(orders: DataFrame, products: DataFrame, **summaries: Column) -> DataFrame:
-    """Replace each order's list with aggregates of its priced lines. Orders without lines stay.
-
-    A ledger remembers these amounts, so what is withdrawn is what was added even if prices have changed.
-    """
-    usable = F.filter("products", lambda line: line["product_id"].isNotNull())
-    others = orders.drop("products").columns
-    lines = price_lines(orders.select(*others, F.inline_outer(usable)), products)
-    return lines.groupBy(*others).agg(*(summary.alias(name) for name, summary in summaries.items()))
+def _usable_lines(orders: DataFrame) -> DataFrame:
+    return orders.withColumn("products", F.filter("products", lambda line: line["product_id"].isNotNull()))
 
 
 def stream_customer_revenue(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Stream the order snapshots into running totals per customer. They end up equal to the batch figures."""
     orders = stream_snapshots(spark, data_dir, "orders")
-    return update_customer_revenue(Lake(spark, lake_dir), orders, _price_list(spark, data_dir))
+    return update_customer_revenue(Lake(spark, lake_dir), orders, Shop(spark, data_dir).products)
 
 
 def stream_daily_category_sales(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Stream the order snapshots into daily sales per category, as first booked."""
     orders = stream_snapshots(spark, data_dir, "orders")
-    return update_daily_category_sales(Lake(spark, lake_dir), orders, _price_list(spark, data_dir))
-
-
-def _price_list(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(Shop(spark, data_dir).products.select("product_id", "category", "price"))
+    return update_daily_category_sales(Lake(spark, lake_dir), orders, Shop(spark, data_dir).products)

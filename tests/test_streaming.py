@@ -9,8 +9,9 @@ from datetime import timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from strata.layers.current import Shop
+from strata.layers.current import Shop, current_products
 from strata.sources.lake import Lake
+from strata.sources.scratch import new_scratch
 from strata.sources.tables import Table
 from strata.sql import load_sql
 from strata.streaming.orders import update_lateness, update_order_versions, update_sessions
@@ -86,16 +87,18 @@ def shuffled(spark, shop, data, name):
 
 
 def crashing(spark, shop, data, name):
-    """Two runs, of which the second is restarted after every single commit."""
+    """Two runs, of which the second is restarted after every single commit and has other prices."""
     update, needs = UPDATES[name]
-    lake, inputs = CrashingLake(spark), {"prices": Shop(spark, data).products}
+    early_prices = current_products(frame(spark, "product_snapshots", shop["products"][:9]))
+    lake, inputs = CrashingLake(spark), {"prices": early_prices}
     inputs |= {entity: deliver(lake, entity, rows[::2]) for entity, rows in shop.items() if entity in needs}
     update(lake, *(inputs[need] for need in needs))
     inputs |= {entity: deliver(lake, entity, rows[1::2]) for entity, rows in shop.items() if entity in needs}
+    inputs["prices"] = Shop(spark, data).products
     for attempt in range(5):
         try:
             result = update(lake, *(inputs[need] for need in needs))
-        except StreamingQueryException as error:
+        except (StreamingQueryException, OSError) as error:
             assert "staged crash" in str(error)
         else:
             assert attempt > 0
@@ -103,6 +106,21 @@ def crashing(spark, shop, data, name):
     raise AssertionError("the restarts made no progress")
 
 
+class ForgetfulLake(Lake):
+    def checkpoint(self, name, generation=0):
+        return new_scratch(self.spark).path
+
+
+def forgetful(spark, shop, data, name):
+    """Two runs, of which the second has lost its checkpoint and so reads the first one's input again."""
+    update, needs = UPDATES[name]
+    lake, inputs = ForgetfulLake(spark), {"prices": Shop(spark, data).products}
+    for half in range(2):
+        inputs |= {entity: deliver(lake, entity, rows[half::2]) for entity, rows in shop.items() if entity in needs}
+        result = update(lake, *(inputs[need] for need in needs))
+    return result
+
+
 @pytest.fixture(scope="module")
 def outcomes(request, spark, tmp_path_factory):
     """The restless shop's folder and the results of the selected cases, several of which run at a time."""
@@ -116,7 +134,7 @@ def outcomes(request, spark, tmp_path_factory):
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("ordeal", [shuffled, crashing])
+@pytest.mark.parametrize("ordeal", [shuffled, crashing, forgetful])
 @pytest.mark.parametrize("name", UPDATES)
 def test_a_stream_ends_up_with_the_batch_answer(outcomes, name, ordeal):
     data, results = outcomes
@@ -152,8 +170,20 @@ def test_a_late_order_joins_two_sessions_and_its_earlier_version_parts_them(lake
     assert sizes_after(order(3, date="2024-03-01 10:30:01", pull=2)) == [1, 2]
 
 
-def test_a_lost_checkpoint_does_not_double_the_totals(spark, lake, shops, monkeypatch):
-    orders, prices = deliver(lake, "orders", [order(1, 7, [(1, 2)])]), Shop(spark, shops["awkward"]).products
-    before = rows_of(update_customer_revenue(lake, orders, prices))
-    monkeypatch.setattr(lake, "checkpoint", lambda name: f"{lake.folder.path}/other_checkpoints/{name}")
-    assert rows_of(update_customer_revenue(lake, orders, prices)) == before != []
+def test_new_prices_and_categories_reach_the_orders_of_earlier_runs(spark, lake):
+    orders = deliver(lake, "orders", [order(1, 7, [(1, 2), (2, 1)])])
+
+    def totals_at(*products):
+        prices = current_products(frame(spark, "product_snapshots", list(products)))
+        by_category = update_daily_category_sales(lake, orders, prices).select("category", "total_revenue")
+        return rows_of(update_customer_revenue(lake, orders, prices)) + rows_of(by_category)
+
+    assert totals_at(product(1, 10.0, "tools")) == [(7, 1, 3, 20), (None, None), ("Tools", 20)]
+    assert totals_at(product(1, 30.0, "toys"), product(2, 5.0, "toys")) == [(7, 1, 3, 65), ("Toys", 65)]
+
+
+def test_nothing_is_written_for_an_order_version_that_is_known(lake):
+    for pull in (1, 2):
+        update_order_versions(lake, deliver(lake, "orders", [order(1, pull=pull), order(2, pull, pull=pull)]))
+    stored = lake.table("live/order_versions").read(with_version=True)
+    assert rows_of(stored.select("table_version", "order_id")) == [(1, 1), (1, 2), (2, 2)]

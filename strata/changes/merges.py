@@ -1,4 +1,4 @@
-"""Bringing stored tables in step with a new pull, rewriting only the files in which something changed."""
+"""Bringing stored tables in step with a new pull, one commit per merge."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from strata.layers.current import current_customers, current_orders, order_lines
 from strata.operators.diff import diff
-from strata.operators.versions import VERSION, split_at_newest_pull
+from strata.operators.versions import VERSION, latest, split_at_newest_pull
 from strata.sources.datasets import read_snapshots
 from strata.sources.lake import Lake
 from strata.sources.scratch import materialize
@@ -17,17 +17,19 @@ from strata.sources.tables import Table
 
 
 def upsert(table: Table, source: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Insert and update the rows of ``source``. Returns the ``diff``; rows that only the table has are "kept"."""
-    return _apply(table, diff(table.read(), source, key, target_only="kept"), key)
+    """Insert the rows of ``source``, and update the stored ones unless they stem from a newer pull.
+
+    Returns the ``diff`` of the values, in which rows that only the table has are "kept".
+    """
+    before = table.read()
+    _keep_newest(table, source, key)
+    merged = table.read().join(source, list(key), "left_semi")
+    return diff(before.drop(*VERSION), merged.drop(*VERSION), key, target_only="kept")
 
 
 def synchronize(table: Table, source: DataFrame, key: Sequence[str]) -> DataFrame:
     """Insert, update and delete until the table equals ``source``. Returns the ``diff``."""
-    return _apply(table, diff(table.read(), source, key), key)
-
-
-def _apply(table: Table, differences: DataFrame, key: Sequence[str]) -> DataFrame:
-    differences = materialize(differences)
+    differences = materialize(diff(table.read(), source, key))
     action = F.col("merge_action")
     table.merge(
         differences.where(action.isin("inserted", "updated")).drop("merge_action"),
@@ -36,9 +38,13 @@ def _apply(table: Table, differences: DataFrame, key: Sequence[str]) -> DataFram
     return differences
 
 
+def _keep_newest(table: Table, rows: DataFrame, key: Sequence[str]) -> None:
+    table.overwrite(latest(table.read().unionByName(rows), *key) if table.exists() else rows)
+
+
 def _outcome(table: Table, differences: DataFrame, key: Sequence[str]) -> DataFrame:
     """The stored rows and the deleted ones, each with what the merge did to it."""
-    stored = table.read().join(differences.select(*key, "merge_action"), list(key), "left")
+    stored = table.read().drop(*VERSION).join(differences.select(*key, "merge_action"), list(key), "left")
     deleted = differences.where(F.col("merge_action") == "deleted")
     return stored.fillna({"merge_action": "unchanged"}).unionByName(deleted)
 
@@ -46,16 +52,15 @@ def _outcome(table: Table, differences: DataFrame, key: Sequence[str]) -> DataFr
 def customer_upsert(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Merge the newest pull into a table with one row per customer, and show what that did to each.
 
-    Meant to run after every pull. The first run builds the table from the earlier pulls.
+    The table first catches up with the earlier pulls, so it does not matter how many came since the last run.
     """
 
     def customers(snapshots: DataFrame) -> DataFrame:
-        return current_customers(snapshots).drop(*VERSION, "full_name", "is_valid_email")
+        return current_customers(snapshots).drop("full_name", "is_valid_email")
 
     earlier, newest = split_at_newest_pull(read_snapshots(spark, data_dir, "customers"))
     table, key = Lake(spark, lake_dir).table("current/customers"), ["customer_id"]
-    if not table.exists():
-        table.overwrite(customers(earlier))
+    _keep_newest(table, customers(earlier), key)
     return _outcome(table, upsert(table, customers(newest), key), key)
 
 

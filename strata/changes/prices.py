@@ -33,9 +33,12 @@ def price_moves(prices: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def price_responses(moves: DataFrame, lines: DataFrame, days: int = RESPONSE_DAYS) -> DataFrame:
+def price_responses(moves: DataFrame, lines: DataFrame, today: Column, days: int = RESPONSE_DAYS) -> DataFrame:
     """Add to ``price_moves`` the units sold in the ``days`` before each move's day and from that day on.
 
+    Only days before ``today`` have been seen in full. ``days_before`` and ``days_after`` count those, and the
+    units of a side without any are null.
+
     ``share_factor`` is the product's share of the shop's units afterwards over its share before, which
     takes seasons and growth out. ``elasticity`` is its logarithm over that of the price factor. Returns
     do not count as sales, and both are null where there are no sales to compare.
@@ -53,16 +56,19 @@ def price_responses(moves: DataFrame, lines: DataFrame, days: int = RESPONSE_DAY
     around = moves.withColumn("offset", offsets).withColumn("day", F.date_add(utc_day("pulled_at"), F.col("offset")))
 
     def sold(column: str, period: Column) -> Column:
-        return F.zeroifnull(F.sum(F.when(period, F.col(column))))
+        return F.sum(F.when(period, F.zeroifnull(column)))
 
     def share(period: Column) -> Column:
         return ratio(sold("units", period), sold("shop_units", period))
 
-    before, after = F.col("offset") < 0, F.col("offset") >= 0
+    seen = F.col("day") < today
+    before, after = seen & (F.col("offset") < 0), seen & (F.col("offset") >= 0)
     return (
         lookup(lookup(around, sales, ["product_id", "day"]), shop_sales, "day")
         .groupBy(*moves.columns)
         .agg(
+            F.count_if(before).alias("days_before"),
+            F.count_if(after).alias("days_after"),
             sold("units", before).alias("units_before"),
             sold("units", after).alias("units_after"),
             ratio(share(after), share(before)).alias("share_factor"),
@@ -72,7 +78,7 @@ def price_responses(moves: DataFrame, lines: DataFrame, days: int = RESPONSE_DAY
 
 
 def price_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each price move of 5% or more with the four weeks of sales before and after it."""
+    """Each price move of 5% or more with the four weeks of sales before and after it, as far as seen."""
     shop = Shop(spark, data_dir)
     prices = products_by_pull(shop.product_snapshots).where(F.col("price") > 0)
-    return price_responses(price_moves(prices, NOTICEABLE_PERCENT), shop.lines)
+    return price_responses(price_moves(prices, NOTICEABLE_PERCENT), shop.lines, shop.today)

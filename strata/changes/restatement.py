@@ -1,8 +1,7 @@
 """Daily revenue that is corrected day by day as late and amended orders come in.
 
-A day is a single row, far too little for a partition of its own. So a restatement appends an entry for each
-day that changes or loses its lines, and a day's newest entry replaces its earlier ones. Other days are not
-written again, and the table is also the audit trail of every figure that was ever published.
+The table has one row per day with lines. A restatement commits the untouched days and the changed ones as a new
+version, so every figure that was ever published stays readable.
 """
 
 from __future__ import annotations
@@ -10,13 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.changes.merges import synchronize
 from strata.functions.dates import utc_day
 from strata.functions.money import total
 from strata.layers.current import Shop, current_orders, dated, order_lines, price_lines
-from strata.operators.diff import diff
 from strata.operators.versions import split_at_newest_pull
 from strata.sources.lake import Lake
-from strata.sources.tables import Table
 
 
 def daily_revenue(priced_lines: DataFrame) -> DataFrame:
@@ -28,26 +26,6 @@ def daily_revenue(priced_lines: DataFrame) -> DataFrame:
     )
 
 
-def read_days(table: Table) -> DataFrame:
-    """The ``daily_revenue`` that stands in a table, with the ``table_version`` that last stated each day."""
-    entry = F.struct("units", "revenue", "table_version", "merge_action")
-    return (
-        table.read(with_version=True)
-        .groupBy("sales_day")
-        .agg(F.max_by(entry, "table_version").alias("newest"))
-        .where(F.col("newest.merge_action") != "deleted")
-        .select("sales_day", "newest.units", "newest.revenue", "newest.table_version")
-    )
-
-
-def restate(table: Table, days: DataFrame) -> None:
-    """In one commit, replace the stored days that differ from ``days`` and remove those that it lacks."""
-    if table.exists():
-        table.append(diff(read_days(table).drop("table_version"), days, ["sales_day"]))
-    else:
-        table.append(days.withColumn("merge_action", F.lit("inserted")))
-
-
 def daily_revenue_restatement(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Replace the days of a daily revenue table that have changed, and return each day before and after.
 
@@ -57,12 +35,12 @@ def daily_revenue_restatement(spark: SparkSession, data_dir: str, lake_dir: str
     shop, table = Shop(spark, data_dir), Lake(spark, lake_dir).table("history/daily_revenue")
     if not table.exists():
         earlier, _ = split_at_newest_pull(shop.order_snapshots)
-        restate(table, daily_revenue(price_lines(order_lines(current_orders(earlier)), shop.products)))
+        table.overwrite(daily_revenue(price_lines(order_lines(current_orders(earlier)), shop.products)))
 
     def figures(state: str) -> DataFrame:
-        return read_days(table).drop("table_version").toDF("sales_day", f"{state}_units", f"{state}_revenue")
+        return table.read().toDF("sales_day", f"{state}_units", f"{state}_revenue")
 
     before = figures("old")
-    restate(table, daily_revenue(shop.priced_lines))
+    synchronize(table, daily_revenue(shop.priced_lines), ["sales_day"])
     same = F.equal_null("old_units", "new_units") & F.equal_null("old_revenue", "new_revenue")
     return before.join(figures("new"), "sales_day", "full").withColumn("restated", ~same)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import date
 
 from strata.changes.merges import customer_upsert, synchronize, upsert
-from strata.changes.restatement import daily_revenue_restatement, read_days
+from strata.changes.restatement import daily_revenue_restatement
 from strata.quality.quarantine import quarantine_customers_products, quarantine_order_lines
 from tests.builders import customer, order, product, write_datasets
 from tests.support import ask, rows_of
@@ -14,13 +14,18 @@ STORED = [(1, "same"), (2, "old"), (3, None), (4, "gone")]
 SOURCE = [(1, "same"), (2, None), (3, None), (5, "new")]
 
 
-def test_an_upsert_keeps_absent_rows_and_can_be_repeated(spark, lake):
-    table, source = lake.table("t"), spark.createDataFrame(SOURCE, "key int, value string")
-    table.overwrite(spark.createDataFrame(STORED, source.schema))
+def test_an_upsert_keeps_absent_and_newer_rows_and_can_be_repeated(spark, lake):
+    def pulled(rows, pull):
+        schema = "key int, value string, pulled_at int, record_no int"
+        return spark.createDataFrame([(*row, pull, 0) for row in rows], schema)
+
+    table = lake.table("t")
+    table.overwrite(pulled(STORED, 1))
     differences = [(2, None, "updated"), (4, "gone", "kept"), (5, "new", "inserted")]
-    assert rows_of(upsert(table, source, ["key"])) == differences
-    assert rows_of(upsert(table, source, ["key"])) == [(4, "gone", "kept")]
-    assert rows_of(table.read()) == sorted([*SOURCE, (4, "gone")])
+    assert rows_of(upsert(table, pulled(SOURCE, 3), ["key"])) == differences
+    assert rows_of(upsert(table, pulled(SOURCE, 3), ["key"])) == [(4, "gone", "kept")]
+    upsert(table, pulled([(1, "late")], 2), ["key"])
+    assert rows_of(table.read().select("key", "value")) == sorted([*SOURCE, (4, "gone")])
 
 
 def test_synchronizing_deletes_absent_rows_and_can_be_repeated(spark, lake):
@@ -48,15 +53,11 @@ def test_a_restatement_replaces_only_the_days_that_change(spark, lake, tmp_path)
         order(3, date="2024-03-04", pull=2),
     ]
     data = write_datasets(tmp_path / "data", order_snapshots=orders, product_snapshots=[product(1)])
-    daily_revenue_restatement(spark, data, lake.folder.path)
-    table = lake.table("history/daily_revenue")
-    written = table.read(with_version=True).where("table_version = 1").selectExpr("day(sales_day)", "merge_action")
-    assert rows_of(written) == [(2, "updated"), (3, "deleted"), (4, "inserted")]
-    assert rows_of(read_days(table).select("sales_day", "units", "table_version")) == [
-        (date(2024, 3, 1), 1, 0),
-        (date(2024, 3, 2), 5, 1),
-        (date(2024, 3, 4), 1, 1),
-    ]
+    report = daily_revenue_restatement(spark, data, lake.folder.path)
+    assert rows_of(report.selectExpr("day(sales_day)", "restated")) == [(1, False), (2, True), (3, True), (4, True)]
+    days = [(date(2024, 3, 1), 1, 10), (date(2024, 3, 2), 5, 50), (date(2024, 3, 4), 1, 10)]
+    assert rows_of(lake.table("history/daily_revenue").read()) == days
+    assert rows_of(report.select("sales_day", "new_units", "new_revenue").dropna()) == days
 
 
 def test_every_order_element_is_accepted_or_rejected_but_not_both(spark, shops, lake):

@@ -25,6 +25,8 @@ _ACTIONS = {
     "add": record(path=TEXT, size=TEXT, stats=TEXT),
     "remove": record(path=TEXT, size=TEXT),
     "txn": record(appId=TEXT, version=TEXT),
+    # This library's own commits name whole folders here, and log no files.
+    "contents": record(version=TEXT),
 }
 
 
@@ -51,3 +53,8 @@ def commit_time(info: Column) -> Column:
 def first_info() -> Column:
     """Aggregates the lines of one commit to its info: the first ``commitInfo`` among them."""
     return F.min_by("commitInfo", F.when(F.col("commitInfo").isNotNull(), F.col("line_no")))
+
+
+def if_files_logged(figure: Column) -> Column:
+    """An aggregate over file actions; null, for unknown, where the commits do not log their files."""
+    return F.when(F.count("contents") == 0, figure)

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.audit.actions import COMMIT, TABLE, commit_time, first_info, integer, parse_actions
+from strata.audit.actions import COMMIT, TABLE, commit_time, first_info, if_files_logged, integer, parse_actions
 from strata.operators.joins import lookup
 from strata.schemas import LAKE_TABLES
 from strata.sources.datasets import read_commit_log
@@ -39,10 +39,11 @@ def latest_versions(log: DataFrame, tables: Sequence[str] = LAKE_TABLES, lakes:
 
 def summarize_commits(log: DataFrame) -> DataFrame:
     """One row per commit with its time, operation, writing stream, and row, byte and file counts."""
+    added, removed = if_files_logged(F.count("add")), if_files_logged(F.count("remove"))
     return (
-        parse_actions(log, "commitInfo", "add", "remove")
+        parse_actions(log, "commitInfo", "add", "remove", "contents")
         .groupBy(*COMMIT)
-        .agg(first_info().alias("info"), F.count("add").alias("files_added"), F.count("remove").alias("files_removed"))
+        .agg(first_info().alias("info"), added.alias("files_added"), removed.alias("files_removed"))
         .select(
             *COMMIT,
             commit_time(F.col("info")).alias("committed_at"),

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, VariantType
 
-from strata.audit.actions import TABLE, integer, parse_actions
+from strata.audit.actions import TABLE, if_files_logged, integer, parse_actions
 from strata.operators.json_text import parse_objects
 from strata.schemas import TEXT, record
 from strata.sources.datasets import read_commit_log
@@ -36,7 +36,10 @@ def file_states(log: DataFrame) -> DataFrame:
 
 
 def storage_use(log: DataFrame) -> DataFrame:
-    """Live files, bytes and rows of each table in the log, and the files and bytes that were overwritten."""
+    """Live files, bytes and rows of each table in the log, and the files and bytes that were overwritten.
+
+    All are null for this library's own tables, whose commits do not log their files.
+    """
     files = parse_objects(file_states(log), F.col("stats"), record(numRecords=TEXT), "stats")
     files = files.select(*TABLE, "is_live", "size", integer(F.col("stats.numRecords")).alias("rows"))
     live, size, rows = F.col("is_live"), F.col("size"), F.col("rows")
@@ -44,17 +47,18 @@ def storage_use(log: DataFrame) -> DataFrame:
     def sum_if(condition: Column, value: Column) -> Column:
         return F.coalesce(F.sum(F.when(condition, value)), F.lit(0))
 
+    figures = {
+        "live_files": F.count_if(live),
+        "live_bytes": sum_if(live, size),
+        "live_rows": sum_if(live, rows),
+        "files_without_stats": F.count_if(live & rows.isNull()),
+        "removed_files": F.count_if(~live),
+        "removed_bytes": sum_if(~live, size),
+    }
     return (
-        files.unionByName(log.select(*TABLE), allowMissingColumns=True)
+        files.unionByName(parse_actions(log, "contents").select(*TABLE, "contents"), allowMissingColumns=True)
         .groupBy(*TABLE)
-        .agg(
-            F.count_if(live).alias("live_files"),
-            sum_if(live, size).alias("live_bytes"),
-            sum_if(live, rows).alias("live_rows"),
-            F.count_if(live & rows.isNull()).alias("files_without_stats"),
-            F.count_if(~live).alias("removed_files"),
-            sum_if(~live, size).alias("removed_bytes"),
-        )
+        .agg(*(if_files_logged(figure).alias(name) for name, figure in figures.items()))
     )
 
 

@@ -9,7 +9,7 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame
 
-JOB_PACKAGES = ("audit", "changes", "estimates", "graphs", "layers", "models", "plans", "quality", "reports", "streaming")
+JOB_PACKAGES = "audit changes estimates graphs layers models plans quality reports streaming".split()
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:

@@ -14,7 +14,7 @@ from strata.audit.commits import latest_versions
 from strata.catalog import all_jobs
 from strata.layers.gold import ranked
 from strata.plans.hourly import RETRY_DELAY_SECONDS, STAGE_NAMES, run_stages, stages
-from strata.schemas import GOLD_TABLES
+from strata.schemas import GOLD_TABLES, gold_table, lake_tables
 from strata.session import build_session
 from strata.sources.commit_logs import read_lake_log
 from strata.sources.lake import Lake
@@ -43,15 +43,16 @@ def versions(options: argparse.Namespace) -> None:
     """Show the latest version, time and operation of a lake's nine tables."""
     lake = Lake(_session(options, "versions"), options.lake)
     only_this = lake.spark.range(1).select(F.lit(lake.folder.path).alias("lake"))
-    latest_versions(read_lake_log(lake), lakes=only_this).drop("lake").orderBy("table_path").show(truncate=False)
+    tables = lake_tables(dedupe=not options.count_copies)
+    latest_versions(read_lake_log(lake), tables, only_this).drop("lake").orderBy("table_path").show(truncate=False)
 
 
 def preview(options: argparse.Namespace) -> None:
     """Show the best rows of each gold table."""
     lake = Lake(_session(options, "preview"), options.lake)
-    for name in GOLD_TABLES:
-        print(f"gold/{name}")
-        ranked(lake.table(f"gold/{name}").read()).show(options.rows)
+    for name in (gold_table(name, dedupe=not options.count_copies) for name in GOLD_TABLES):
+        print(name)
+        ranked(lake.table(name).read()).show(options.rows)
 
 
 def jobs(_: argparse.Namespace) -> None:
@@ -89,25 +90,24 @@ def _parser() -> argparse.ArgumentParser:
         subparser.add_argument("--log-level", default="ERROR", help="of Spark's own messages, such as WARN or INFO")
         return subparser
 
-    command = add(hourly)
-    command.add_argument("lake", help="the lake's root folder")
+    def add_for_lake(handler: Callable[[argparse.Namespace], None]) -> argparse.ArgumentParser:
+        subparser = add(handler)
+        subparser.add_argument("lake", help="the lake's root folder")
+        subparser.add_argument("--count-copies", action="store_true", help="use the gold tables that count every copy")
+        return subparser
+
+    command = add_for_lake(hourly)
     command.add_argument("--responses", help="Parquet dataset of response pages to land first")
     command.add_argument("--stages", nargs="+", choices=STAGE_NAMES, default=STAGE_NAMES, help="run only these")
-    command.add_argument("--count-copies", action="store_true", help="count every snapshot copy in gold")
     command.add_argument("--retry-delay", type=float, default=RETRY_DELAY_SECONDS, help="seconds before a retry")
 
-    command = add(versions)
-    command.add_argument("lake", help="the lake's root folder")
-
-    command = add(preview)
-    command.add_argument("lake", help="the lake's root folder")
-    command.add_argument("--rows", type=int, default=5, help="rows to show")
-
+    add_for_lake(versions)
+    add_for_lake(preview).add_argument("--rows", type=int, default=5, help="rows to show")
     add(jobs)
 
     command = add(run)
     command.add_argument("job", help="a name that the jobs command lists")
-    command.add_argument("data", help="the folder of input datasets")
+    command.add_argument("data", help="the folder of input datasets, or a lake that the hourly command keeps")
     command.add_argument("--lake", help="where the job keeps its tables; a scratch folder by default")
     command.add_argument("--output", help="store the result as a new version of the table at this path")
     command.add_argument("--rows", type=int, default=20, help="rows to show")

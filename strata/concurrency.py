@@ -12,9 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# One task is done with a smaller input before a shuffle would be.
-_WORTH_SPREADING_BYTES = 2**20
-
 
 def side_by_side(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Call ``work`` for all items at once, in the caller's job group. All end before a failure is raised."""
@@ -24,12 +21,10 @@ def side_by_side(spark: SparkSession, work: Callable[[Item], Result], items: Ite
 
 
 def use_all_cores(scan: DataFrame, *unique_key: str) -> DataFrame:
-    """Deal out the rows of a scan that would leave half the cluster's cores idle. Tiny and large ones stay.
+    """Deal out the rows of a scan that would leave half the cluster's cores idle. A wider one stays as it is.
 
     Spark sizes splits by compressed bytes, and repeated snapshots compress so well that a single split can
     hold a million order lines.
     """
-    if scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < _WORTH_SPREADING_BYTES:
-        return scan
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan.repartition(cores, *unique_key) if 2 * scan.rdd.getNumPartitions() <= cores else scan

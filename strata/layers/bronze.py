@@ -5,25 +5,47 @@ Every row also says where it came from. ``pulled_at`` and ``record_no`` order th
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from strata.concurrency import use_all_cores
 from strata.functions.dates import snapshot_time
 from strata.layers.landing import restore_files
 from strata.operators.json_text import is_blank, parse_objects
+from strata.operators.versions import VERSION
 from strata.schemas import DECLARED, TYPED
 from strata.sources.datasets import read_landed
 from strata.sources.lake import Lake
+from strata.sources.tables import Batch, Table
 from strata.streaming.loads import Load, run_loads
 
 LINEAGE = ("source_file", "pulled_at", "record_no", "line_no")
+EMPTY_ORDERS = "bronze/empty_orders"
+
+
+def parse_lines(lines: DataFrame, entity: str, added: StructType | None = None) -> DataFrame:
+    """Add ``record``: the entity's typed fields from ``raw_line``, or null if that is not one JSON object.
+
+    Fields that were ``added`` to the declared ones are flattened into its struct ``added``.
+    """
+    parsed = parse_objects(lines, F.col("raw_line"), StructType([*DECLARED[entity], *(added or [])]), "record")
+    record = F.col("record")
+    if not added:
+        return parsed.withColumn("record", record.cast(TYPED[entity]))
+    declared = record.dropFields(*added.names).cast(TYPED[entity])
+    return parsed.withColumn("record", declared.withField("added", F.struct(*_leaves(record, added))))
 
 
-def parse_lines(lines: DataFrame, entity: str) -> DataFrame:
-    """Add ``record``: the entity's typed fields from ``raw_line``, or null if that is not one JSON object."""
-    parsed = parse_objects(lines, F.col("raw_line"), DECLARED[entity], "record")
-    return parsed.withColumn("record", F.col("record").cast(TYPED[entity]))
+def _leaves(value: Column, schema: StructType, prefix: str = "") -> Iterator[Column]:
+    for field in schema:
+        if isinstance(field.dataType, StructType):
+            yield from _leaves(value[field.name], field.dataType, f"{prefix}{field.name}_")
+        else:
+            yield value[field.name].alias(f"{prefix}{field.name}")
 
 
 def flatten_orders(records: DataFrame) -> DataFrame:
@@ -73,38 +95,56 @@ def flatten_products(records: DataFrame) -> DataFrame:
 
 def _project(records: DataFrame, **paths: str) -> DataFrame:
     lineage = [name for name in LINEAGE if name in records.columns]
-    return records.select(*(F.col(path).alias(name) for name, path in paths.items()), *lineage)
+    added = ["added.*"] if "added" in records.columns else []
+    return records.select(*(F.col(path).alias(name) for name, path in paths.items()), *added, *lineage)
 
 
 FLATTEN = {"orders": flatten_orders, "customers": flatten_customers, "products": flatten_products}
 
 
+@dataclass(frozen=True, kw_only=True)
+class _OrderLoad(Load):
+    """Also notes the orders that will have no silver line, which would otherwise live on in an older version."""
+
+    empty_orders: Table
+
+    def write(self, rows: DataFrame, batch: Batch) -> None:
+        has_lines = F.isnotnull("user_id") & F.exists("products.product_id", F.isnotnull).eqNullSafe(True)
+        # Both tables are fed from one parse.
+        rows.persist()
+        try:
+            empty = number_records(rows).where(F.isnotnull("id") & ~has_lines)
+            self.empty_orders.append(empty.select(F.col("id").alias("order_id"), *VERSION), batch)
+            super().write(rows, batch)
+        finally:
+            rows.unpersist()
+
+
 def load(lake: Lake, entity: str, **source_options: str) -> Load:
-    """The load of an entity's new landed files into ``bronze/<entity>``."""
+    """The load of an entity's new landed files into ``bronze/<entity>``. Blank lines are skipped."""
     name, flatten = f"bronze/{entity}", FLATTEN[entity]
-    records = landed_records(lake, entity, **source_options)
-    return Load(records, lake.table(name), lake.checkpoint(name), finish=lambda rows: flatten(number_records(rows)))
-
+    widenings = lake.table(f"schemas/{entity}")
+    added, generation = (widenings.read().schema, widenings.latest_version() + 1) if widenings.exists() else (None, 0)
 
-def landed_records(lake: Lake, entity: str, **source_options: str) -> DataFrame:
-    """A stream of an entity's non-blank lines: its typed fields, ``source_file``, ``pulled_at``, ``file_split``."""
     lines = lake.landing.read_stream(entity, **source_options).where(~is_blank(F.col("raw_line")))
     pulled_at = snapshot_time(F.col("source_file")).alias("pulled_at")
-    return parse_lines(lines, entity).select("record.*", "source_file", pulled_at, "file_split")
+    records = parse_lines(lines, entity, added).select("record.*", "source_file", pulled_at, "file_split")
+    parts = (records, lake.table(name), lake.checkpoint(name, generation), lambda rows: flatten(number_records(rows)))
+    return _OrderLoad(*parts, empty_orders=lake.table(EMPTY_ORDERS)) if entity == "orders" else Load(*parts)
 
 
 def number_records(micro_batch: DataFrame) -> DataFrame:
-    """Turn the ``file_split`` of ``landed_records`` into a ``record_no`` that sorts a pull in file order.
+    """Turn the ``file_split`` of landed lines into a ``record_no`` that sorts a pull by page and then in file order.
 
-    The numbers depend on how Spark split the files, so those of two different loads cannot be matched.
+    Within a page the numbers depend on how Spark split the files, so those of two loads cannot be matched.
     """
     # One task reads a split from start to end, so the counter rises with the lines of each split.
-    place = _place(F.col("file_split.part"), F.col("file_split.offset"), F.monotonically_increasing_id())
+    place = _place(F.col("file_split.page"), F.col("file_split.offset"), F.monotonically_increasing_id())
     return micro_batch.withColumn("record_no", place).drop("file_split")
 
 
-def _place(part: Column, offset: Column, row: Column) -> Column:
-    return F.struct(part.alias("part"), offset.cast("bigint").alias("offset"), row.alias("row"))
+def _place(page: Column, offset: Column, row: Column) -> Column:
+    return F.struct(page, offset, row).cast("struct<page bigint, offset bigint, row bigint>")
 
 
 def from_snapshots(snapshots: DataFrame, entity: str) -> DataFrame:

@@ -16,8 +16,10 @@ from strata.functions.money import add_known, total
 from strata.layers.bronze import flatten_customers, flatten_products
 from strata.layers.silver import LINE_KEYS, clean_customers, clean_products
 from strata.operators.joins import lookup
-from strata.operators.versions import latest, newest_pull, require_keys
+from strata.operators.versions import VERSION, latest, newest_pull, require_keys
+from strata.schemas import NEWEST_TABLES
 from strata.sources.datasets import read_snapshots
+from strata.sources.lake import Lake
 
 
 def as_orders(records: DataFrame) -> DataFrame:
@@ -92,7 +94,10 @@ def order_totals(priced_lines: DataFrame) -> DataFrame:
 
 
 class Shop:
-    """The current view of the snapshot datasets in a data folder. Each dataset is opened on first use."""
+    """The current view of the snapshot datasets in a data folder. Each dataset is opened on first use.
+
+    The folder may also be a lake that the hourly run keeps. That has the newest versions ready, but no snapshots.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self._spark, self._data_dir = spark, data_dir
@@ -111,19 +116,23 @@ class Shop:
 
     @cached_property
     def orders(self) -> DataFrame:
-        return current_orders(self.order_snapshots)
+        if not self._is_lake:
+            return current_orders(self.order_snapshots)
+        listed = F.sort_array(F.collect_list(F.struct("line_no", F.struct("product_id", "quantity").alias("line"))))
+        by_order = self.lines.groupBy("order_id", "customer_id", "order_date", *VERSION)
+        return by_order.agg(listed["line"].alias("products"))
 
     @cached_property
     def customers(self) -> DataFrame:
-        return current_customers(self.customer_snapshots)
+        return self._newest("customers") if self._is_lake else current_customers(self.customer_snapshots)
 
     @cached_property
     def products(self) -> DataFrame:
-        return current_products(self.product_snapshots)
+        return self._newest("products") if self._is_lake else current_products(self.product_snapshots)
 
     @cached_property
     def lines(self) -> DataFrame:
-        return order_lines(self.orders)
+        return require_keys(self._newest("orders"), "line_no") if self._is_lake else order_lines(self.orders)
 
     @cached_property
     def priced_lines(self) -> DataFrame:
@@ -142,4 +151,11 @@ class Shop:
     @cached_property
     def today(self) -> Column:
         """The UTC day of the newest order pull. Jobs count from it, so a rerun gives the same answer."""
-        return utc_day(newest_pull(self.order_snapshots))
+        return utc_day(newest_pull(self._newest("orders") if self._is_lake else self.order_snapshots))
+
+    @cached_property
+    def _is_lake(self) -> bool:
+        return Lake(self._spark, self._data_dir).table(NEWEST_TABLES["orders"]).exists()
+
+    def _newest(self, entity: str) -> DataFrame:
+        return Lake(self._spark, self._data_dir).table(NEWEST_TABLES[entity]).read()

@@ -17,6 +17,7 @@ from strata.layers import bronze, newest, silver
 from strata.layers.current import Shop, current_orders, current_products, order_lines
 from strata.operators.joins import lookup
 from strata.operators.versions import newest_pull
+from strata.schemas import ENTITIES, gold_table
 from strata.sources.datasets import read_snapshots
 from strata.sources.lake import Lake
 from strata.streaming.loads import run_loads
@@ -107,21 +108,22 @@ def ranked(rows: DataFrame) -> DataFrame:
     return rows.orderBy(F.desc_nulls_last(measure), rows.columns[0])
 
 
-def publish(lake: Lake, name: str, rows: DataFrame) -> DataFrame:
-    """Replace ``gold/<name>`` with ``rows`` and return the new version."""
-    table = lake.table(f"gold/{name}")
+def publish(lake: Lake, name: str, rows: DataFrame, dedupe: bool = True) -> DataFrame:
+    """Replace a ``gold_table`` with ``rows`` and return the new version."""
+    table = lake.table(gold_table(name, dedupe))
     table.overwrite(rows)
     return table.read()
 
 
 def publish_all(lake: Lake, dedupe: bool) -> None:
-    """Replace the three gold tables from silver: from each record's newest version, or from all copies."""
+    """Replace three gold tables from silver: those of each record's newest version, or those of all copies."""
     if dedupe:
-        run_loads(*newest.silver_loads(lake))
-        lines, products = newest.read_lines(lake), newest.read_products(lake)
+        run_loads(*(newest.load(lake, entity) for entity in ENTITIES))
+        shop = Shop(lake.spark, lake.folder.path)
+        lines, products = shop.lines, shop.products
     else:
         lines, products = lake.table("silver/orders").read(), lake.table("silver/products").read()
-    side_by_side(lake.spark, lambda name: publish(lake, name, BUILD[name](lines, products)), BUILD)
+    side_by_side(lake.spark, lambda name: publish(lake, name, BUILD[name](lines, products), dedupe), BUILD)
 
 
 def gold_customer_revenue(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
@@ -148,7 +150,7 @@ def _publish_with_copies(spark: SparkSession, data_dir: str, lake_dir: str | Non
         return lake.table(f"silver/{entity}").read()
 
     lines, products = side_by_side(spark, backfill_silver, ["orders", "products"])
-    return publish(lake, name, BUILD[name](lines, products))
+    return publish(lake, name, BUILD[name](lines, products), dedupe=False)
 
 
 def latest_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -192,7 +194,7 @@ def priced_order_lines(spark: SparkSession, data_dir: str, lake_dir: str | None
 def gold_versioned_overwrite(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Publish customer revenue without and then with the newest pull, and return both versions of the table."""
     shop = Shop(spark, data_dir)
-    table = Lake(spark, lake_dir).table("gold/customer_revenue")
+    table = Lake(spark, lake_dir).table(gold_table("customer_revenue", dedupe=True))
     earlier = F.col("pulled_at") < newest_pull(shop.order_snapshots)
     earlier_lines = order_lines(current_orders(shop.order_snapshots.where(earlier)))
     table.overwrite(customer_revenue(earlier_lines, current_products(shop.product_snapshots.where(earlier))))

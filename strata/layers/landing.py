@@ -8,57 +8,79 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.dates import snapshot_file_name
+from strata.operators.joins import lookup
 from strata.operators.json_text import parse_objects, read_json, split_arrays
 from strata.operators.versions import oldest_pull
 from strata.schemas import ENTITIES, INTEGER, TEXT, record
 from strata.sources.datasets import read_responses
 from strata.sources.lake import Lake
 from strata.sources.landing import LandingZone
+from strata.sources.scratch import materialize
 
-_REJECTION = record(response_no=INTEGER, entity=TEXT, reason=TEXT, body_length=INTEGER)
+_RECEIPT = record(source_file=TEXT, response_no=INTEGER, entity=TEXT, reason=TEXT, body_length=INTEGER)
+_PAGE = ["source_file", "response_no"]
 
 
 def land_responses(responses: DataFrame, zone: LandingZone) -> None:
-    """Land the pulls that ``zone`` lacks, records in page order, and report the bodies that are no JSON array.
+    """Land the pages that ``zone`` lacks, and leave a receipt for each.
 
-    A pull lands once, so ``responses`` must hold all of its pages.
+    The pages of a pull may come in any order and over many runs. A body that is no JSON array is rejected, and its
+    page can still land when it has been fetched again.
     """
-    page_order = ("entity", "pulled_at", "response_no")
-    pages = split_arrays(_new_pages(responses, zone).repartitionByRange(*page_order), F.col("body"), "records")
-    body = F.col("body")
-    reason = F.when(body.isNull(), "no_body").when(body.rlike(r"\A\s*\["), "broken_array").otherwise("not_an_array")
-    rejection = F.struct("response_no", "entity", reason.alias("reason"), F.length(body).alias("body_length"))
-    lines = pages.select(
-        *page_order,
+    spread = _new_pages(responses, zone).repartitionByRange("entity", "pulled_at", "response_no")
+    body, records = F.col("body"), F.col("records")
+    flaw = F.when(body.isNull(), "no_body").when(body.rlike(r"\A\s*\["), "broken_array").otherwise("not_an_array")
+    reason = F.when(records.isNull(), flaw).alias("reason")
+    receipt = F.to_json(F.struct(*_PAGE, "entity", reason, F.length(body).alias("body_length")))
+    lines = split_arrays(spread, body, "records").select(
+        "entity",
         "source_file",
-        F.col("records").isNull().alias("is_rejection"),
-        F.posexplode(F.coalesce("records", F.array(F.to_json(rejection)))).alias("position", "raw_line"),
+        F.col("response_no").alias("page"),
+        F.posexplode(F.array_prepend(F.coalesce(records, F.array()), receipt)).alias("position", "raw_line"),
     )
-    zone.add(lines, order=("pulled_at", "response_no", "position"))
+    zone.add(lines.withColumn("is_receipt", F.col("position") == 0))
 
 
 def _new_pages(responses: DataFrame, zone: LandingZone) -> DataFrame:
     pages = responses.withColumn("source_file", snapshot_file_name("entity", "pulled_at"))
-    landed = [name for entity in zone.entities() for name in zone.files(entity)]
-    if not landed:
+    if not zone.resume():
         return pages
-    pages = pages.where(~F.col("source_file").isin(landed))
-    # A bound on the time lets the scan skip the bodies of earlier pulls, which the names cannot.
-    return pages.where(F.col("pulled_at") >= oldest_pull(pages))
+    landed = read_receipts(zone).where(F.isnull("reason"))
+    missing = materialize(pages.select(*_PAGE, "pulled_at").join(landed, _PAGE, "left_anti"))
+    # A bound on the time lets the scan skip the bodies of earlier pulls, which the join cannot.
+    return pages.where(F.col("pulled_at") >= oldest_pull(missing)).join(missing, _PAGE, "left_semi")
 
 
 def restore_files(landed: DataFrame, entity: str, zone: LandingZone) -> None:
-    """Put archived lines back into ``zone`` as the files they came from, unless those are there."""
+    """Put the archived lines that ``zone`` lacks back into the files they came from, each as a page of its own."""
     # Both breaks mean the same to a JSON parser, but only a line feed would cut the line in two.
     one_line = F.replace("raw_line", F.lit("\n"), F.lit("\r"))
-    lines = landed.withColumns({"entity": F.lit(entity), "is_rejection": F.lit(False), "raw_line": one_line})
-    zone.add(lines.repartitionByRange("source_file", "record_no"), order=["record_no"])
+    lines = landed.select("source_file", F.col("record_no").alias("page"), one_line.alias("raw_line"))
+    if zone.resume() or entity in zone.entities():
+        present = zone.read(entity).select("source_file", "file_split.page")
+        whole_files = present.where(F.isnull("page")).distinct()
+        lines = lookup(lines.join(present, present.columns, "left_anti"), whole_files, "source_file", "left_anti")
+    constants = {"entity": F.lit(entity), "is_receipt": F.lit(False), "position": F.lit(0)}
+    zone.add(lines.repartitionByRange("source_file", "page").withColumns(constants))
+
+
+def split_at_last_file(landed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The archived lines of all earlier files, and those of the file with the greatest name."""
+    is_last = F.col("source_file") == F.lit(landed.agg(F.max("source_file")).first()[0])
+    return landed.where(~is_last), landed.where(is_last)
+
+
+def read_receipts(zone: LandingZone) -> DataFrame:
+    """One row per attempt to land a page. ``reason`` says why it was rejected, and is null if it landed."""
+    return zone.read_receipts().select(read_json(F.col("raw_line"), _RECEIPT).alias("receipt")).select("receipt.*")
 
 
 def read_rejections(zone: LandingZone) -> DataFrame:
-    """One row per body that could not be landed: ``source_file``, ``response_no``, ``entity`` and why."""
-    rejection = read_json(F.col("raw_line"), _REJECTION)
-    return zone.read_rejections().withColumn("rejection", rejection).select("source_file", "rejection.*")
+    """One row per page that was rejected and has not landed since, with the longest body that was tried."""
+    attempts = read_receipts(zone).groupBy(*_PAGE, "entity")
+    why = F.max(F.struct("body_length", "reason")).alias("why")
+    pages = attempts.agg(F.every(F.isnotnull("reason")).alias("open"), why)
+    return pages.where("open").select(*_PAGE, "entity", "why.*")
 
 
 def land_api_snapshots(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:

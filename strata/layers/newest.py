@@ -1,65 +1,37 @@
-"""The newest version of every order and product in a lake, kept up to date from what each run adds.
+"""The newest version of every record in a lake, kept up to date from what each run adds.
 
 Silver grows by a whole snapshot with every pull. The tables under ``newest/`` do not, so the cost of
 publishing true revenue follows the size of the shop and not the number of pulls. Each of them comes out
-the same however its input was batched, ordered or replayed.
+the same however its input was batched, ordered or replayed. ``Shop`` reads them, so reports run on a lake.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from functools import partial
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from strata.layers import bronze
-from strata.layers.current import line_count
-from strata.layers.silver import LINE_KEYS
+from strata.layers.bronze import EMPTY_ORDERS
+from strata.layers.silver import CALENDAR
 from strata.operators.versions import VERSION, latest, latest_parts
+from strata.schemas import NEWEST_TABLES
 from strata.sources.lake import Lake
 from strata.streaming.loads import Load, ReducingLoad
 
-_ORDERS, _LINES, _PRODUCTS = "newest/orders", "newest/order_lines", "newest/products"
+_REDUCE = {
+    "orders": partial(latest_parts, key="order_id", part="line_no"),
+    "customers": lambda rows: latest(rows, "customer_id"),
+    "products": lambda rows: latest(rows, "product_id"),
+}
 
 
-def order_load(lake: Lake) -> Load:
-    """The load that notes, from the landed files, whether each order's newest version has a usable line.
+def load(lake: Lake, entity: str) -> Load:
+    """The load that replaces an entity's records with the newer versions that have reached silver.
 
-    A version without one leaves no row in silver, where the order would live on in its older version.
+    An order whose newest version has no usable line keeps one row, without a ``line_no``.
     """
-    has_lines = F.isnotnull("user_id") & (line_count(F.col("products")) > 0)
-    records = bronze.landed_records(lake, "orders").select(
-        F.col("id").alias("order_id"), has_lines.alias("has_lines"), "pulled_at", "file_split"
-    )
-    return ReducingLoad(
-        records,
-        lake.table(_ORDERS),
-        lake.checkpoint(_ORDERS),
-        finish=bronze.number_records,
-        reduce=lambda rows: latest(rows, "order_id"),
-    )
-
-
-def silver_loads(lake: Lake) -> list[Load]:
-    """The loads that replace order lines and products with the newer versions that have reached silver."""
-
-    def load(name: str, stream: DataFrame, reduce: Callable[[DataFrame], DataFrame]) -> Load:
-        return ReducingLoad(stream, lake.table(name), lake.checkpoint(name), reduce=reduce)
-
-    lines = lake.table("silver/orders").read_stream().select(*LINE_KEYS, "line_no", "quantity", *VERSION)
-    products = lake.table("silver/products").read_stream().select("product_id", "title", "category", "price", *VERSION)
-    return [
-        load(_LINES, lines, lambda rows: latest_parts(rows, "order_id", part="line_no")),
-        load(_PRODUCTS, products, lambda rows: latest(rows, "product_id")),
-    ]
-
-
-def read_lines(lake: Lake) -> DataFrame:
-    """The silver lines of each order's newest version."""
-    emptied = lake.table(_ORDERS).read().where(~F.col("has_lines"))
-    return lake.table(_LINES).read().join(emptied, "order_id", "left_anti")
-
-
-def read_products(lake: Lake) -> DataFrame:
-    """The newest silver row of each product."""
-    return lake.table(_PRODUCTS).read()
+    source, name = lake.table(f"silver/{entity}"), NEWEST_TABLES[entity]
+    rows = source.read_stream().drop("source_file", "ingested_at")
+    if entity == "orders":
+        empty_orders = lake.table(EMPTY_ORDERS)
+        empty_orders.create_if_missing(rows.select("order_id", *VERSION).schema)
+        rows = rows.drop(*CALENDAR).unionByName(empty_orders.read_stream(), allowMissingColumns=True)
+    return ReducingLoad(rows, lake.table(name), lake.checkpoint(name, source.generation()), reduce=_REDUCE[entity])

@@ -67,8 +67,16 @@ def from_bronze(rows: DataFrame, entity: str) -> DataFrame:
 
 def load(lake: Lake, entity: str, **source_options: str) -> Load:
     """The load of new ``bronze/<entity>`` rows into ``silver/<entity>``."""
-    rows = from_bronze(lake.table(f"bronze/{entity}").read_stream(**source_options), entity)
-    return Load(rows, lake.table(f"silver/{entity}"), lake.checkpoint(f"silver/{entity}"))
+    source, name = lake.table(f"bronze/{entity}"), f"silver/{entity}"
+    rows = from_bronze(source.read_stream(**source_options), entity)
+    return Load(rows, lake.table(name), lake.checkpoint(name, source.generation()))
+
+
+def load_landed(lake: Lake, entity: str) -> DataFrame:
+    """Take an entity's new landed files through bronze into silver, and return the silver table."""
+    run_loads(bronze.load(lake, entity))
+    run_loads(load(lake, entity))
+    return lake.table(f"silver/{entity}").read()
 
 
 def silver_orders(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:

@@ -28,6 +28,9 @@ _VALID_CHARACTERS = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+'
 _SHORT_NUMBER = r"-?(?:0|[1-9]\d{0,17})(?:(?<point>\.)\d++)?(?!\d)"
 _FIELD_VALUE = rf'":(?<=\w":) ?(?:(?<quote>"){_VALID_CHARACTERS}"|{_SHORT_NUMBER})'
 
+# Everything up to the next number outside a string that has a fraction or an exponent, and then that number.
+_NEXT_FRACTION = rf'\G((?:[^"\d-]++|{_STRING_TOKEN}|-?\d++(?![.eE]))*+)(-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?)'
+
 
 def read_json(text: Column, kind: DataType | str) -> Column:
     """``from_json`` without Spark's extensions to the grammar."""
@@ -64,19 +67,25 @@ def parse_objects(rows: DataFrame, text: Column, schema: StructType, into: str)
 
 
 def split_arrays(rows: DataFrame, text: Column, into: str) -> DataFrame:
-    """Add ``into``: the elements of ``text``, each as JSON on one line; null unless it is one JSON array."""
-    body, values = F.col("_body"), F.col("_values")
+    """Add ``into``: the elements of ``text``, each as JSON on one line; null unless it is one JSON array.
+
+    Numbers keep every digit. The parser would round fractions to doubles, so they pass it as marked strings.
+    """
+    body, values, shield = F.col("_body"), F.col("_values"), F.col("_shield")
+    shielded = F.regexp_replace(text, _NEXT_FRACTION, F.format_string('$1{"%s":"$2"}', shield))
     elements = F.slice(values, 1, F.size(values) - 1)
     only_objects = F.forall(elements, lambda value: value.startswith("{")) & ~body.rlike(_STRING_LIKE_OBJECT)
     lines = F.when(
         F.try_element_at(values, F.lit(-1)) == _mark(body),
         F.when(only_objects, elements).otherwise(_requote(elements, body)),
     ).when(body.rlike(rf"\A\[[{_JSON_SPACE}]*\]\z"), F.array())
+    shielded_number = F.concat(F.lit(r'\{"'), shield, F.lit(r'":"([^"]+)"\}'))
     return (
-        rows.withColumn("_body", F.btrim(text, F.lit(_JSON_SPACE)))
+        rows.withColumn("_shield", _mark(text))
+        .withColumn("_body", F.btrim(shielded, F.lit(_JSON_SPACE)))
         .withColumn("_values", read_json(_with_mark(body, "", "]"), ArrayType(TEXT)))
-        .withColumn(into, lines)
-        .drop("_body", "_values")
+        .withColumn(into, F.transform(lines, lambda line: F.regexp_replace(line, shielded_number, "$1")))
+        .drop("_shield", "_body", "_values")
     )
 
 

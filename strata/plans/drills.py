@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 
 from strata.audit.commits import summarize_commits
 from strata.layers import bronze, silver
-from strata.layers.landing import restore_files
+from strata.layers.landing import restore_files, split_at_last_file
 from strata.operators.joins import lookup
 from strata.operators.versions import split_at_newest_pull
 from strata.plans import hourly
+from strata.schemas import gold_table
 from strata.sources.commit_logs import read_lake_log
 from strata.sources.datasets import read_landed, read_responses, read_snapshots
 from strata.sources.lake import Lake
@@ -49,10 +50,9 @@ def bronze_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns the lines and units of each file in the table after each run.
     """
-    lake, landed = Lake(spark), read_landed(spark, data_dir, "orders")
-    is_last = F.col("source_file") == F.lit(landed.agg(F.max("source_file")).first()[0])
-    states = []
-    for run_no, arrivals in enumerate([landed.where(~is_last), None, landed.where(is_last)], start=1):
+    lake, states = Lake(spark), []
+    earlier, last = split_at_last_file(read_landed(spark, data_dir, "orders"))
+    for run_no, arrivals in enumerate([earlier, None, last], start=1):
         if arrivals is not None:
             restore_files(arrivals, "orders", lake.landing)
         run_loads(bronze.load(lake, "orders"))
@@ -133,4 +133,4 @@ def hourly_run_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     stages = hourly.stages(lake, responses, dedupe=True)
     silver_attempts = iter([fail_after_orders, stages["silver"]])
     hourly.run_stages({**stages, "silver": lambda: next(silver_attempts)()}, retry_delay=0)
-    return lake.table("gold/customer_revenue").read()
+    return lake.table(gold_table("customer_revenue", dedupe=True)).read()

@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.money import total
-from strata.layers import bronze, gold, newest, silver
+from strata.layers import bronze, gold, silver
 from strata.layers.landing import land_responses
-from strata.schemas import ENTITIES, LAKE_TABLES
+from strata.schemas import ENTITIES, lake_tables
 from strata.sources.datasets import read_responses
 from strata.sources.lake import Lake
 from strata.streaming.loads import run_loads
@@ -32,8 +32,8 @@ def run_once(
 ) -> None:
     """Bring every table of ``lake`` up to date. A rerun without new pulls changes no rows.
 
-    ``responses`` may be ``None`` if another tool puts files into the landing zone. With ``dedupe``, gold
-    counts the newest version of each record; without it, every copy that the pulls delivered.
+    ``responses`` may be ``None`` if another tool puts files into the landing zone. With ``dedupe``, the tables
+    ``gold/latest_*`` count the newest version of each record; without it, ``gold/*`` count every copy.
     """
     run_stages(stages(lake, responses, dedupe), retry_delay)
 
@@ -46,10 +46,7 @@ def stages(lake: Lake, responses: DataFrame | None, dedupe: bool) -> dict[str, S
             land_responses(responses, lake.landing)
 
     def load_bronze() -> None:
-        loads = [bronze.load(lake, entity) for entity in ENTITIES]
-        if dedupe:
-            loads.append(newest.order_load(lake))
-        run_loads(*loads)
+        run_loads(*(bronze.load(lake, entity) for entity in ENTITIES))
 
     def load_silver() -> None:
         run_loads(*(silver.load(lake, entity) for entity in ENTITIES))
@@ -73,7 +70,7 @@ def run_stages(named_stages: Mapping[str, Stage], retry_delay: float) -> None:
         log.info("stage %s took %.1f s", name, time.monotonic() - started)
 
 
-def summarize(lake: Lake) -> DataFrame:
+def summarize(lake: Lake, dedupe: bool = True) -> DataFrame:
     """Rows, units and revenue of each of the nine tables; null where a table has no such column."""
 
     def totals(name: str) -> DataFrame:
@@ -87,11 +84,11 @@ def summarize(lake: Lake) -> DataFrame:
             total(revenue).alias("revenue"),
         )
 
-    return reduce(DataFrame.union, map(totals, LAKE_TABLES))
+    return reduce(DataFrame.union, map(totals, lake_tables(dedupe)))
 
 
 def hourly_run(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Run all layers on the service's responses, every snapshot copy counted, and summarize the tables."""
     lake = Lake(spark, lake_dir)
     run_once(lake, read_responses(spark, data_dir), dedupe=False)
-    return summarize(lake)
+    return summarize(lake, dedupe=False)

@@ -77,8 +77,19 @@ DATASETS = {
     "commit_log": record(lake=TEXT, table_path=TEXT, commit_version=INTEGER, line_no=IntegerType(), raw_line=TEXT),
 }
 
+NEWEST_TABLES = {"orders": "newest/order_lines", "customers": "newest/customers", "products": "newest/products"}
 GOLD_TABLES = ("customer_revenue", "popular_products", "category_revenue")
-LAKE_TABLES = (
-    *(f"{layer}/{entity}" for layer in ("bronze", "silver") for entity in ENTITIES),
-    *(f"gold/{name}" for name in GOLD_TABLES),
-)
+
+
+def gold_table(name: str, dedupe: bool) -> str:
+    """Where a gold table lies. True figures, from the newest versions, never share one with those of all copies."""
+    return f"gold/latest_{name}" if dedupe else f"gold/{name}"
+
+
+def lake_tables(dedupe: bool) -> tuple[str, ...]:
+    """The nine tables that an hourly run maintains."""
+    loaded = (f"{layer}/{entity}" for layer in ("bronze", "silver") for entity in ENTITIES)
+    return (*loaded, *(gold_table(name, dedupe) for name in GOLD_TABLES))
+
+
+LAKE_TABLES = lake_tables(dedupe=False)

@@ -1,98 +1,114 @@
 """The landing zone: a folder per entity, and in it the JSON lines of each pull.
 
 A pull is ``<entity>/<entity>_<YYYYMMDD_HHMMSS>.json``. That may be a plain file which another tool
-dropped there. What this library lands is a folder of that name holding many part files, so that no
-single task has to write a whole pull.
+dropped there. What this library lands is a folder of that name with part files from one or more deliveries, so
+that no single task has to write a whole pull and a late page can join it.
+
+A late page belongs between pages that have landed already, so each line must know its page. JSON ignores white
+space after a value: the page number follows the record there, in binary with spaces and tabs, and every other
+reader sees the record unchanged.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from strata.sources.folders import Folder, file_stream
+from strata.sources.folders import Folder, Series, file_stream
 
 _EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _EMPTY_NAME = "(empty)"
+_BLANK_DIGITS = " \t"
 
 
 class LandingZone:
-    """Landed lines below ``folder``. A pull appears whole or not at all, and never changes afterwards."""
+    """Landed lines below ``folder``. A delivery lands exactly once, and what has landed never changes."""
 
     def __init__(self, folder: Folder):
         self.folder = folder
+        self._deliveries = Series(folder / "_deliveries", "delivery=")
 
     def entities(self) -> list[str]:
         return [_unescape(name) for name in self.folder.names()]
 
-    def files(self, entity: str) -> list[str]:
-        """The names of an entity's landed pulls."""
-        return [_unescape(name) for name in self._folder_of(entity).names()]
-
-    def add(self, lines: DataFrame, order: Sequence[str]) -> None:
-        """Land rows of ``entity``, ``source_file`` and ``raw_line``, skipping pulls that are already there.
+    def add(self, lines: DataFrame) -> None:
+        """Land rows of ``entity``, ``source_file``, ``page``, ``position`` and ``raw_line`` as one delivery.
 
-        Rows with a true ``is_rejection`` go to the report of rejections instead. If ``lines`` is
-        partitioned by ranges of ``order``, a pull's parts hold its lines in that order.
+        Rows with a true ``is_receipt`` are kept aside for ``read_receipts``. One rename commits lines and receipts
+        together; the lines are then moved to their pulls.
         """
-        layout = ("is_rejection", "entity", "source_file")
-        writer = lines.sortWithinPartitions(*layout, *order).select(*layout, "raw_line").write.partitionBy(*layout)
-        with self.folder.staging() as staged:
-            writer.option("maxRecordsPerFile", 0).text(staged.path)
-            # Rejections first: once a pull's lines are in place, a rerun does not look at the pull again.
-            _publish_pulls(staged / "is_rejection=true", self._rejections)
-            _publish_pulls(staged / "is_rejection=false", self.folder)
+        is_record = ~F.col("is_receipt")
+        page_in_blanks = F.translate(F.bin("page"), "01", _BLANK_DIGITS)
+        stamped = lines.withColumns(
+            {
+                "entity": F.when(is_record, F.col("entity")),
+                "source_file": F.when(is_record, F.col("source_file")),
+                "raw_line": F.concat(F.rtrim("raw_line", F.lit(_BLANK_DIGITS)), page_in_blanks),
+            }
+        )
+        layout = ("is_receipt", "entity", "source_file")
+        writer = stamped.sortWithinPartitions(*layout, "page", "position").select(*layout, "raw_line").write
+        self.resume()
+        with self._deliveries.folder.staging() as staged:
+            target = self._deliveries[len(self._deliveries)]
+            writer.partitionBy(*layout).option("maxRecordsPerFile", 0).text(staged.path)
+            if staged.names():
+                staged.publish_as(target)
+        self.resume()
+
+    def resume(self) -> bool:
+        """Move the last delivery's lines to their pulls, in case a crash came between. False if there is none."""
+        number = len(self._deliveries) - 1
+        if number < 0:
+            return False
+        records = self._deliveries[number] / "is_receipt=false"
+        for entity in records.names():
+            for pull in (records / entity).names():
+                home = self._folder_of(_partition_value(entity)) / _escape(_partition_value(pull))
+                (records / entity / pull).publish_as(home / f"delivery={number}")
+        return True
 
     def read(self, entity: str) -> DataFrame:
-        """An entity's lines: ``source_file``, ``file_split`` (which sorts in file order) and ``raw_line``."""
+        """An entity's lines: ``source_file``, ``file_split`` (which sorts in the pull's order) and ``raw_line``."""
         return _lines(self.folder.spark.read, self._folder_of(entity))
 
     def read_stream(self, entity: str, **options: str) -> DataFrame:
         """``read`` as a stream. ``options`` go to the file source, e.g. ``maxBytesPerTrigger``."""
         return _lines(file_stream(self.folder.spark, **options), self._folder_of(entity))
 
-    def read_rejections(self) -> DataFrame:
-        """The lines of the report of rejections, with the columns of ``read``."""
-        return _lines(self.folder.spark.read, self._rejections)
+    def read_receipts(self) -> DataFrame:
+        """The ``raw_line`` of every receipt."""
+        self._deliveries.folder.create()
+        lines = self.folder.spark.read.text(self._deliveries.folder.path, recursiveFileLookup=True)
+        return lines.where(F.col("_metadata.file_path").contains("/is_receipt=true/")).toDF("raw_line")
 
     def _folder_of(self, entity: str) -> Folder:
         return self.folder / _escape(entity)
 
-    @property
-    def _rejections(self) -> Folder:
-        return self.folder / "_reports/rejections"
-
 
 def _lines(reader: DataFrameReader | DataStreamReader, folder: Folder) -> DataFrame:
     folder.create()
-    path, file_name = F.col("_metadata.file_path"), F.col("_metadata.file_name")
-    is_part = file_name.startswith("part-")
-    parent_name = F.substring_index(F.substring_index(path, "/", -2), "/", 1)
-    part_no = F.when(is_part, F.split_part(file_name, F.lit("-"), F.lit(2)).try_cast("int"))
+    path, file_name, stored = F.col("_metadata.file_path"), F.col("_metadata.file_name"), F.col("value")
+    is_ours = F.substring_index(path, "/", -2).startswith("delivery=")
+    name = F.when(is_ours, F.substring_index(F.substring_index(path, "/", -3), "/", 1)).otherwise(file_name)
+    raw_line = F.when(is_ours, F.rtrim(stored, F.lit(_BLANK_DIGITS))).otherwise(stored)
+    blanks = F.substr(stored.cast("binary"), F.octet_length("raw_line") + 1).cast("string")
+    page = F.conv(F.translate(blanks, _BLANK_DIGITS, "01"), 2, -10).cast("bigint")
     return (
         reader.options(recursiveFileLookup=True, lineSep="\n")
         .text(folder.path)
-        .withColumn("_name", F.when(is_part, parent_name).otherwise(file_name))
+        .withColumns({"_name": name, "raw_line": raw_line})
         .select(
             _unescape_uri(F.col("_name")).alias("source_file"),
-            F.struct(part_no.alias("part"), F.col("_metadata.file_block_start").alias("offset")).alias("file_split"),
-            F.col("value").alias("raw_line"),
+            F.struct(page.alias("page"), F.col("_metadata.file_block_start").alias("offset")).alias("file_split"),
+            "raw_line",
         )
     )
 
 
-def _publish_pulls(staged: Folder, zone: Folder) -> None:
-    for entity in staged.names():
-        for pull in (staged / entity).names():
-            target = zone / _escape(_partition_value(entity)) / _escape(_partition_value(pull))
-            if not target.exists():
-                (staged / entity / pull).publish_as(target)
-
-
 def _partition_value(folder_name: str) -> str:
     value = folder_name.split("=", 1)[1]
     return "" if value == _EMPTY_PARTITION else unquote(value)

@@ -10,7 +10,7 @@ from pathlib import Path
 
 import pytest
 
-from strata.audit.commits import latest_versions
+from strata.audit.commits import latest_versions, summarize_commits
 from strata.audit.files import storage_use
 from strata.cli import main
 from strata.layers import bronze, silver
@@ -47,7 +47,7 @@ def test_gold_keeps_its_rows_while_silver_fails_and_the_next_run_repairs_all(spa
     def unavailable(_):
         raise OSError("unavailable")
 
-    revenue, both = lake.table("gold/customer_revenue"), frame(spark, "api_responses", pull(1, 2) + pull(2, 4))
+    revenue, both = lake.table("gold/latest_customer_revenue"), frame(spark, "api_responses", pull(1, 2) + pull(2, 4))
     hourly.run_once(lake, frame(spark, "api_responses", pull(1, 2)))
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setitem(silver.CLEAN, "products", unavailable)
@@ -64,7 +64,7 @@ def test_gold_keeps_its_rows_while_silver_fails_and_the_next_run_repairs_all(spa
 
 
 def test_true_revenue_does_not_depend_on_how_the_pulls_were_batched_or_replayed(spark, lake):
-    revenue, expected = lake.table("gold/customer_revenue"), [(7, 1, 4, Decimal("10.00"))]
+    revenue, expected = lake.table("gold/latest_customer_revenue"), [(7, 1, 4, Decimal("10.00"))]
     hourly.run_once(lake, frame(spark, "api_responses", pull(1, 200_000)), dedupe=False)
     hourly.run_once(lake, frame(spark, "api_responses", pull(2, 4)))
     assert rows_of(revenue.read()) == expected
@@ -79,7 +79,7 @@ def test_true_revenue_does_not_depend_on_how_the_pulls_were_batched_or_replayed(
 def test_an_emptied_order_leaves_gold_until_a_newer_pull_refills_it(spark, lake):
     def revenue_after(responses):
         hourly.run_once(lake, frame(spark, "api_responses", responses))
-        return rows_of(lake.table("gold/customer_revenue").read())
+        return rows_of(lake.table("gold/latest_customer_revenue").read())
 
     assert revenue_after([*pull(1, 2), response("orders", '[{"id": 1, "userId": 7, "products": []}]', 3)]) == []
     assert revenue_after(pull(2, 3)) == []
@@ -98,9 +98,12 @@ def test_the_commands_run_and_inspect_a_lake(spark, lake, tmp_path, capsys):
     output(*run, "--stages", "bronze", "landing")
     assert output("versions", root).count("missing") == 6
     output(*run)
-    versions = output("versions", root)
+    versions = output("versions", root, "--count-copies")
     assert [versions.count(word) for word in ("missing", "STREAMING UPDATE", "WRITE")] == [0, 4, 3]
-    assert "20.00" in output("preview", root)
+
+    output("hourly", root)
+    assert "20.00" in output("preview", root, "--count-copies")
+    assert "20.00" not in output("preview", root) and "5.00" in output("run", "top_products", root)
 
 
 def test_the_run_command_stores_a_result(spark, shops, tmp_path, capsys):
@@ -131,3 +134,11 @@ def test_delta_logs_are_audited_in_place(lake):
         ("gold/category_revenue", "ok", 10, datetime(1970, 1, 1, 0, 0, 1), "WRITE"),
     ]
     assert rows_of(storage_use(lines).select("live_files", "removed_bytes")) == [(0, 5)]
+
+
+def test_the_files_of_our_own_tables_are_unknown_and_not_zero(spark, lake):
+    lake.table("bronze/orders").append(spark.range(3))
+    log = read_lake_log(lake)
+    assert rows_of(storage_use(log).drop("lake")) == [("bronze/orders", *[None] * 6)]
+    commits = summarize_commits(log).select("operation", "files_added", "files_removed")
+    assert rows_of(commits) == [("APPEND", None, None)]

@@ -39,9 +39,20 @@ def test_landed_lines_equal_the_elements_of_the_responses(spark, shops, shop):
     assert Counter((*row[:-1], repr(json.loads(row[-1]))) for row in landed) == expected
 
 
+def test_numbers_land_with_every_digit(spark, lake):
+    numbers = "0.12345678901234567890123, 12345678.124999999999, 1e400, -1.50E-400, 123456789012345678901234567890, 7.0"
+    body = f'[{{"id": 1, "values": [{numbers}], "text": "1.10 \\" 2.20", "1.5": {{"a": -0.0}}}}, {numbers}]'
+    broken = [response("orders", text) for text in ("[1.]", "[01.5]", "[{1.5: 2}]", "[1.5.5]")]
+    land_responses(frame(spark, "api_responses", [response("orders", body), *broken]), lake.landing)
+    (part,) = Path(lake.landing.folder.path).glob("orders/*/*/part-*")
+    landed = [json.loads(line, parse_float=Decimal) for line in part.read_text().splitlines()]
+    assert repr(landed) == repr(json.loads(body, parse_float=Decimal))
+    assert read_rejections(lake.landing).count() == len(broken)
+
+
 def test_landing_again_adds_only_new_pulls(spark, lake):
     def files():
-        return {path: path.stat().st_mtime_ns for path in Path(lake.landing.folder.path).glob("orders/*/part-*")}
+        return {path: path.stat().st_mtime_ns for path in Path(lake.landing.folder.path).glob("orders/*/*/part-*")}
 
     first = [response("orders", '[{"id": 1}]'), response("orders", "busy"), response("products", None)]
     land_responses(frame(spark, "api_responses", first), lake.landing)
@@ -68,7 +79,7 @@ def test_a_pull_keeps_its_order_across_many_parts_and_splits(spark, lake):
         run_loads(bronze.load(lake, "products"))
     rows = lake.table("bronze/products").read().orderBy("record_no").collect()
     assert [row.product_id for row in rows] == list(range(1200))
-    assert len({row.record_no.part for row in rows}) > 1 and len({row.record_no.offset for row in rows}) > 1
+    assert len({row.record_no.page for row in rows}) > 1 and len({row.record_no.offset for row in rows}) > 1
 
 
 def test_each_file_is_read_once_and_each_batch_has_one_load_time(lake):

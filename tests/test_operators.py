@@ -70,10 +70,10 @@ def test_a_lookup_splits_a_hot_key_where_a_plain_join_cannot(large):
     assert "skew=true" in plan(lookup(facts, dimension, "key"))
 
 
-def test_only_a_sizeable_scan_with_few_splits_is_spread(spark):
+def test_only_a_scan_with_few_splits_is_spread(spark):
     cores = spark.sparkContext.defaultParallelism
-    tiny, narrow, wide = spark.range(0, 9, 1, 1), spark.range(0, 10**6, 1, 1), spark.range(0, 10**6, 1, cores)
-    assert use_all_cores(tiny, "id") is tiny and use_all_cores(wide, "id") is wide
+    narrow, wide = spark.range(0, 1000, 1, 1), spark.range(0, 1000, 1, cores)
+    assert use_all_cores(wide, "id") is wide
     assert use_all_cores(narrow, "id").rdd.getNumPartitions() == cores
 
 

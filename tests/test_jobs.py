@@ -20,6 +20,13 @@ WITH_SQL = [name for name, path in SQL_PATHS.items() if files("strata").joinpath
 # What the other jobs return: the columns that identify a row, and the rest.
 COLUMNS = {
     "land_api_snapshots": ("", "entity string, snapshot string, record_id bigint, field_count int, raw_line string"),
+    "lake_reports": (
+        "",
+        "report string, rank_no int, product_id bigint, title string, category string, price decimal(10,2), "
+        "customer_id bigint, full_name string, city string, is_valid_email boolean, buyers bigint, "
+        "total_quantity_sold bigint, total_orders bigint, total_revenue decimal(38,2), first_order_at timestamp, "
+        "last_order_at timestamp, top_category string",
+    ),
     "product_copurchase_rank": ("product_id bigint", "neighbours bigint, score double"),
     "product_communities": (
         "product_id bigint",

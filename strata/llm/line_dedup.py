@@ -2,7 +2,7 @@
 
 Two documents overlap if they share a rare line. Each document is paired with the first holder of each of its rare
 lines, so a line with n holders makes n - 1 pairs. A pair is aligned by patience diff on line hashes, and the aligned
-common blocks are deleted from the later document.
+common blocks are deleted from the later document, also those that it has moved or has more than once.
 
 Frequent lines (boilerplate, much-quoted passages, texts with thousands of copies) make no pairs, which would send
 their first holder to all the others. They are not exempt: a run of frequent lines that earlier documents hold is a
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from strata.llm.arrays import objects
 from strata.llm.corpus import document_key, keyed_rows
 from strata.llm.execution import bind, ship_library, store
-from strata.llm.patience import align
+from strata.llm.patience import align_with_moves
 from strata.operators.joins import lookup
 
 MIN_BLOCK_CHARS = 50
@@ -114,7 +114,7 @@ def _aligned_lines(pairs: DataFrame, shared: DataFrame) -> DataFrame:
 
     @F.arrow_udf("array<struct<here int, there int>>")
     def matches(later: pa.Array, earlier: pa.Array) -> pa.Array:
-        found = map(align, map(list, objects(later)), map(list, objects(earlier)))
+        found = map(align_with_moves, map(list, objects(later)), map(list, objects(earlier)))
         return pa.array(found, pa.list_(pa.struct({"here": pa.int32(), "there": pa.int32()})))
 
     def line_of(match: Column) -> Column:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from bisect import bisect_left
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Hashable, Sequence
 from itertools import pairwise
 
@@ -29,6 +29,26 @@ def align(left: Sequence[Hashable], right: Sequence[Hashable]) -> list[Match]:
     return sorted(matches)
 
 
+def align_with_moves(left: Sequence[Hashable], right: Sequence[Hashable]) -> list[Match]:
+    """A match for every element of ``left`` that ``right`` has.
+
+    Blocks that were moved or repeated do not fit one alignment, so what is left over is aligned again. Taking it
+    in halves keeps the work near linear even where one side is the reverse of the other.
+    """
+    places = defaultdict(list)
+    for place, element in enumerate(right):
+        places[element].append(place)
+    matches = dict(align(left, right))
+    parts = [[place for place, element in enumerate(left) if element in places]]
+    while parts:
+        if heres := [place for place in parts.pop() if place not in matches]:
+            theres = sorted(there for element in {left[here] for here in heres} for there in places[element])
+            found = align([left[here] for here in heres], [right[there] for there in theres])
+            matches.update((heres[here], theres[there]) for here, there in found)
+            parts += [heres[: len(heres) // 2], heres[len(heres) // 2 :]]
+    return sorted(matches.items())
+
+
 def _unique_in_both(left: Sequence[Hashable], right: Sequence[Hashable]) -> list[Match]:
     """The elements that each side has once. If all common ones repeat, their last occurrences stand in."""
     here, there = ({element: place for place, element in enumerate(side)} for side in (left, right))

@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from strata.llm.line_dedup import common_blocks, delete_common_blocks, drop_repeated_lines
-from strata.llm.patience import align
+from strata.llm.patience import align, align_with_moves
 from strata.llm.queries import deduplicated_lines
 from tests.llm.corpora import ODD_ROWS, corpus, in_order, prose, sample_rows, texts_of
 from tests.support import assert_same_rows, sample_data
@@ -35,6 +35,11 @@ def test_unique_elements_anchor_an_alignment_before_repeated_ones():
     assert align("...U", "U...") == [(3, 0)]
 
 
+def test_moved_and_repeated_blocks_are_aligned_too():
+    assert [there for _, there in align_with_moves("defXabcabc", "abcdef")] == [3, 4, 5, 0, 1, 2, 0, 1, 2]
+    assert len(align_with_moves(range(20_000), range(20_000)[::-1])) == 20_000
+
+
 def test_blocks_are_located_in_both_documents(spark):
     rows = [(1, page("AbCdE")), (2, page("FbCdGb")), (3, page("GHE")), (4, page("IbJ"))]
     assert_same_rows(common_blocks(corpus(spark, rows)), [(2, 1, 3, 1, 1), (3, 0, 1, 2, 4), (3, 2, 1, 1, 4)])
@@ -50,6 +55,7 @@ def test_later_documents_lose_common_blocks_however_many_share_them(spark, rare_
         (3, f"{poem}\n{page('G')}", f"{poem}\n{page('G')}"),
         (4, f"{page('H')}\n{poem}", page("H")),
         (5, page("IbJ"), page("IbJ")),
+        (6, page("JKAKJ"), page("KK")),
         (None, f"  {page('G')}\r\nlast", "last"),
         *((number, f"{page('Ab')}\nown {number}", f"own {number}") for number in range(100, 250)),
     ]
@@ -59,7 +65,7 @@ def test_later_documents_lose_common_blocks_however_many_share_them(spark, rare_
     assert texts_of(drop_repeated_lines(docs, rare_occurrences=rare_occurrences)) == in_order(expected)
 
 
-def test_the_sample_keeps_each_line_where_it_first_occurs_and_loses_nearly_all_repeats(spark):
+def test_the_sample_keeps_each_line_where_it_first_occurs_and_loses_all_long_repeats(spark):
     cleaned = {row.doc_id: row for row in deduplicated_lines(spark, sample_data("sf0.01")).collect()}
     seen, repeats, repeats_left = set(), 0, 0
     for doc_id, text in sorted(sample_rows("sf0.01")):
@@ -69,7 +75,7 @@ def test_the_sample_keeps_each_line_where_it_first_occurs_and_loses_nearly_all_r
         repeats += sum(len(line) >= 50 for line in before & seen)
         repeats_left += sum(len(line) >= 50 for line in after & seen)
         seen |= before
-    assert repeats > 500 and repeats_left < 0.03 * repeats
+    assert repeats > 500 and repeats_left == 0
 
 
 def test_an_empty_table_stays_empty(spark):

@@ -5,7 +5,8 @@ text is the sum over all the ways to spell it with pieces, so no tokenizer's cho
 See Kudo, "Subword Regularization" (ACL 2018) for the model and its training by expectation maximisation.
 
 That sum factors wherever no piece can span a cut. Texts are split there into words, and a task runs the forward
-algorithm once per distinct word.
+algorithm once per distinct word. Words without a letter are no evidence: the markup or the rows of exclamation
+marks that one language's sample happened to hold would otherwise outweigh the prose between them.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.llm.arrays import Memo, Segments, owners, row_sums, segment, struct_array, text_slices
+from strata.llm.arrays import Memo, Segments, objects, owners, row_sums, segment, struct_array, text_slices
 from strata.llm.execution import map_texts, ship_library, store
 from strata.llm.lattice import PieceTrie
 from strata.llm.pieces import forced_cuts, piece_scores, with_leading_space
@@ -29,7 +30,7 @@ from strata.llm.pieces import forced_cuts, piece_scores, with_leading_space
 UNDETERMINED = "und"
 
 # Each language takes these shares of its probabilities from the mean of all languages and from the uniform
-# distribution. So markup or a name that only one language's sample happened to hold is weak evidence.
+# distribution. So a name or a quotation that only one language's sample happened to hold is weak evidence.
 _SHARED_WEIGHT = 0.02
 _UNIFORM_WEIGHT = 0.001
 
@@ -140,6 +141,7 @@ def _score_words(trie: PieceTrie, log_probabilities: np.ndarray, words: pa.Array
     scores = np.zeros((len(words), log_probabilities.shape[1]))
     for part, lattice in trie.lattices(words):
         scores[part] = lattice.log_totals(log_probabilities[lattice.piece])
+    scores *= objects(pc.match_substring_regex(words.cast(pa.large_string()), r"\pL"))[:, None]
     return pa.FixedSizeListArray.from_arrays(scores.ravel(), scores.shape[1])
 
 

@@ -92,6 +92,13 @@ def test_the_whole_text_decides_and_rejected_rows_go(spark, model):
     assert texts_of(keep_identified(corpus(spark, []), model)) == []
 
 
+def test_symbols_that_only_one_language_showed_decide_nothing(spark):
+    labelled = spark.createDataFrame([*LABELLED, ("Wald!! " * 20, "de")], "text string, lang string")
+    shouting = train_language_model(labelled, tokenizer_file(PIECE_MODEL), iterations=1)
+    docs = corpus(spark, [(1, "the children" + "!!1" * 200)])
+    assert rows_of(docs.select(shouting.predict(F.col("text"))["lang"])) == [("en",)]
+
+
 def test_without_labels_every_text_is_undetermined(spark):
     blank = train_language_model(spark.createDataFrame([], "text string, lang string"), tokenizer_file(PIECE_MODEL))
     assert rows_of(corpus(spark, [(1, "words")]).select(blank.predict(F.col("text"))["lang"])) == [("und",)]

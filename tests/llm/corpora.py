@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import random
-from importlib.resources import files
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.sql import load_sql
 from tests.support import run_sql, sample_data
 
 Row = tuple[int | None, str | None]
@@ -63,4 +63,4 @@ def sample_rows(scale: str = "sf0.001") -> list[Row]:
 
 
 def by_sql(name: str, data_dir: str) -> pa.Table:
-    return run_sql(files("strata.llm").joinpath(f"{name}.sql").read_text(), data_dir)
+    return run_sql(load_sql(f"llm/{name}"), data_dir)

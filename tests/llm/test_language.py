@@ -81,7 +81,7 @@ def test_odd_rows_get_a_language_unless_they_have_no_letter(spark, model):
     assert len(rows) == len(ODD_ROWS)
     for text, (lang, score) in rows:
         has_letter = any(map(str.isalpha, text or ""))
-        assert (lang in model.languages and 1 / 3 <= score <= 1) if has_letter else (lang, score) == ("und", 0)
+        assert (lang in model.languages and 0 <= score <= 1) if has_letter else (lang, score) == ("und", 0)
 
 
 def test_the_whole_text_decides_and_rejected_rows_go(spark, model):

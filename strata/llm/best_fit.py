@@ -53,7 +53,13 @@ def bins_needed(sizes: np.ndarray, counts: np.ndarray, is_item: np.ndarray, capa
 
     The items of at least some size fit only into gaps of at least that size. Whatever of their volume or of their
     number those gaps cannot take needs new bins.
+
+    While there are items of which a bin holds only one, two or three, bins are opened for the largest such kind
+    alone. They then share bins with their like, and do not each take a bin that smaller ones would fill better.
     """
+    per_bin = capacity // sizes[is_item].max()
+    if per_bin <= 3:
+        counts = np.where(sizes > capacity // (per_bin + 1), counts, 0)
 
     def at_least(values: np.ndarray) -> np.ndarray:
         by_size = np.zeros(capacity + 1, np.int64)

@@ -22,6 +22,7 @@ DICE = random.Random(1)
 SIZES = {
     "skewed": [min(1000, 1 + int(DICE.lognormvariate(5, 1))) for _ in range(3000)],
     "uniform": [DICE.randint(1, 1000) for _ in range(2000)],
+    "a quarter to a half": [DICE.randint(245, 510) for _ in range(2000)],
     "tiny and equal": [3] * 5000,
     "just over a third": [334] * 301,
 }

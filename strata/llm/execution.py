@@ -19,7 +19,7 @@ from strata.sources.scratch import materialize, new_scratch
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def store(rows: DataFrame) -> DataFrame:
+def store(rows: DataFrame, write: Callable[[DataFrame], DataFrame] = materialize) -> DataFrame:
     """Write ``rows`` to the shared checkpoint folder and free the shuffle files that made them.
 
     Nothing can need those files again, but Spark would keep them until the JVM next collects its garbage, and
@@ -29,7 +29,7 @@ def store(rows: DataFrame) -> DataFrame:
     before = settings.get(_FREE_SHUFFLES)
     settings.set(_FREE_SHUFFLES, "true")
     try:
-        return materialize(rows)
+        return write(rows)
     finally:
         settings.set(_FREE_SHUFFLES, before)
 

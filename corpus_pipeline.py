@@ -16,6 +16,7 @@ from strata.llm.language import keep_identified
 from strata.llm.line_dedup import drop_repeated_lines
 from strata.llm.near_dedup import drop_near_duplicates
 from strata.llm.queries import fit_languages, packing_plan
+from strata.sources.scratch import LoopState
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,7 +58,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's ``documents``. Each result is written as Parquet and read by the next."""
-    docs = read_documents(spark, sf_dir)
+    docs, results = read_documents(spark, sf_dir), LoopState()
     for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+        docs = store(stage(spark, docs, sf_dir), results.advance)
     return docs

@@ -35,12 +35,14 @@ def content_chunks(text: Column, sentences_per_chunk: int = SENTENCES_PER_CHUNK)
         def start(sentence: Column, place: Column) -> Column:
             return F.when((place == 0) | (F.hash(sentence) % sentences_per_chunk == 0), place)
 
+        def joined(first: Column, end: Column) -> Column:
+            # ``slice`` would copy all the sentences for each chunk.
+            return F.array_join(F.transform(F.sequence(first, end - 1), lambda place: sentences[place]), "")
+
         def between(first: Column, end: Column) -> Column:
             end = F.coalesce(end, F.size(sentences))
-            return F.transform(
-                F.sequence(first, end - 1, F.lit(longest)),
-                lambda at: F.array_join(F.slice(sentences, at + 1, F.least(end - at, F.lit(longest))), ""),
-            )
+            cuts = F.sequence(first, end - 1, F.lit(longest))
+            return F.transform(cuts, lambda cut: joined(cut, F.least(end, cut + longest)))
 
         starts = F.array_compact(F.transform(sentences, start))
         return bind(starts, lambda cuts: F.flatten(F.zip_with(cuts, F.slice(cuts, 2, F.size(cuts)), between)))

@@ -21,7 +21,7 @@ ROWS = [*ODD_ROWS, *enumerate(VARIANTS), *((100 + number, f"note {number % 20}")
 
 
 def test_chunks_make_up_the_text_and_survive_an_edit(spark):
-    texts = [*VARIANTS, f"A new start. {ESSAY}", *(text or "" for _, text in ODD_ROWS)]
+    texts = [*VARIANTS, f"A new start. {ESSAY}", ESSAY * 500, *(text or "" for _, text in ODD_ROWS)]
     chunks = dict(corpus(spark, list(enumerate(texts))).select("text", content_chunks(F.col("text"))).collect())
     assert all("".join(parts) == text for text, parts in chunks.items())
     assert len(chunks[ESSAY]) > 20 and len(set(chunks[ESSAY]) - set(chunks[f"A new start. {ESSAY}"])) == 1

@@ -83,13 +83,15 @@ def train_language_model(
     ship_library(labelled.sparkSession)
     vocabulary = Path(vocabulary_path).read_bytes()
     usable = labelled.select(F.col("lang").cast("string"), "text").where(F.isnotnull("lang") & _has_letter("text"))
-    sizes = dict(usable.groupBy("lang").count().orderBy("lang").collect())
-    shape = (len(_compile(vocabulary)[0].pieces), len(sizes))
-    model = LanguageModel(vocabulary, tuple(sizes), np.full(shape, -np.log(shape[0])))
-    if not sizes:
+    # Texts are thinned out to about twice the sample where they lie. One stays even if all are copies of it.
+    share = F.greatest(2 * texts_per_language / F.count("*"), F.min(_draw()))
+    shares = dict(sorted(usable.groupBy("lang").agg(share).collect()))
+    shape = (len(_compile(vocabulary)[0].pieces), len(shares))
+    model = LanguageModel(vocabulary, tuple(shares), np.full(shape, -np.log(shape[0])))
+    if not shares:
         return model
 
-    sample = _sample(usable, sizes, texts_per_language)
+    sample = _sample(usable, shares, texts_per_language)
     counted = sample.mapInArrow(partial(_count_words, vocabulary), "language long, word binary, count long")
     tasks = labelled.sparkSession.sparkContext.defaultParallelism
     words = store(counted.repartition(tasks, "word").groupBy("language", "word").agg(F.sum("count").alias("count")))
@@ -116,13 +118,16 @@ def _has_letter(text: Column | str) -> Column:
     return F.regexp_like(text, F.lit(r"\p{L}"))
 
 
-def _sample(usable: DataFrame, sizes: dict[str, int], limit: int) -> DataFrame:
-    """Thin each language out to about twice ``limit`` texts where they lie, and rank only those."""
-    language = F.array_position(F.lit(list(sizes)), F.col("lang")) - 1
-    draw = F.pmod(F.xxhash64("text"), F.lit(2**53)) / 2**53
-    thinned = usable.where(draw * F.get(F.lit(list(sizes.values())), language.cast("int")) < 2 * limit)
+def _draw() -> Column:
+    return F.pmod(F.xxhash64("text"), F.lit(2**53)) / 2**53
+
+
+def _sample(usable: DataFrame, shares: dict[str, float], limit: int) -> DataFrame:
+    """The ``limit`` distinct texts of each language with the lowest draws, among those within its share."""
+    language = F.array_position(F.lit(list(shares)), F.col("lang")) - 1
+    thinned = usable.where(_draw() <= F.get(F.lit(list(shares.values())), language.cast("int")))
     texts = thinned.select(language.alias("language"), F.make_valid_utf8("text").alias("text")).distinct()
-    place = F.row_number().over(Window.partitionBy("language").orderBy(draw))
+    place = F.row_number().over(Window.partitionBy("language").orderBy(_draw()))
     return texts.withColumn("place", place).where(F.col("place") <= limit).drop("place")
 
 

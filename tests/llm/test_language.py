@@ -99,6 +99,13 @@ def test_symbols_that_only_one_language_showed_decide_nothing(spark):
     assert rows_of(docs.select(shouting.predict(F.col("text"))["lang"])) == [("en",)]
 
 
+def test_a_language_whose_texts_are_all_copies_is_still_learned(spark):
+    copies = spark.createDataFrame(LABELLED[:3:2] * 500, "text string, lang string")
+    sparse = train_language_model(copies, tokenizer_file(PIECE_MODEL), texts_per_language=1, iterations=1)
+    predicted = copies.distinct().select("lang", sparse.predict(F.col("text"))["lang"].alias("found"))
+    assert rows_of(predicted) == [("de", "de"), ("en", "en")]
+
+
 def test_without_labels_every_text_is_undetermined(spark):
     blank = train_language_model(spark.createDataFrame([], "text string, lang string"), tokenizer_file(PIECE_MODEL))
     assert rows_of(corpus(spark, [(1, "words")]).select(blank.predict(F.col("text"))["lang"])) == [("und",)]

@@ -40,6 +40,11 @@ def document_key() -> Column:
     )
 
 
+def row_hash() -> Column:
+    """A hash of all columns, to break ties alike in every run. Going through text lets it take maps too."""
+    return F.xxhash64(F.struct("*").cast("string"))
+
+
 def keyed_rows(docs: DataFrame) -> DataFrame:
     """Each row's key as ``doc`` and all its columns as the struct ``row``, where no name can clash."""
     return docs.select(document_key().alias("doc"), F.struct("*").alias("row"))

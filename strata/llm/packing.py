@@ -18,6 +18,7 @@ from tokenizers import Tokenizer
 from strata.llm import arrays
 from strata.llm.arrays import NOT_SPACE, Memo, byte_class, offsets_of, ranges
 from strata.llm.best_fit import best_fit
+from strata.llm.corpus import row_hash
 from strata.llm.execution import map_texts, store_numbered
 
 SEQUENCE_LENGTH = 4096
@@ -52,7 +53,7 @@ def pack_pieces(pieces: DataFrame, length: int = SEQUENCE_LENGTH) -> DataFrame:
     The rows are written down once; only their lengths take part in the packing. Equal lengths are ordered by a hash
     of the row, so the result does not depend on how the rows were partitioned.
     """
-    ranked = pieces.select(F.col("length").alias("size"), F.xxhash64("*").alias("rank"), F.struct("*").alias("row"))
+    ranked = pieces.select(F.col("length").alias("size"), row_hash().alias("rank"), F.struct("*").alias("row"))
     items = store_numbered(ranked, "id")
     placed = F.col("row").withField("sequence_id", F.col("bin")).withField("offset", F.col("offset"))
     return items.join(best_fit(items, length), "id").select(placed.alias("row")).select("row.*")

@@ -13,6 +13,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strata.llm.corpus import row_hash
 from strata.llm.execution import bind, store_numbered
 from strata.operators.running import running_totals
 
@@ -52,7 +53,7 @@ def assign_shards(docs: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
-    rows = store_numbered(docs.select("doc_id", F.xxhash64("*").alias("tie"), F.struct("*").alias("row")), "id")
+    rows = store_numbered(docs.select("doc_id", row_hash().alias("tie"), F.struct("*").alias("row")), "id")
     # Only these three numbers go through the sort.
     order = [F.col("doc_id"), F.col("tie"), F.col("id")]
     numbered = running_totals(rows.select(*order), order, rank=F.lit(1))

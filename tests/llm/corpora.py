@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -38,14 +39,15 @@ def corpus(spark: SparkSession, rows: list[Row], partitions: int = 3) -> DataFra
     ids, texts = zip(*rows) if rows else ([], [])
     table = pa.table({"doc_id": pa.array(ids, pa.int64()), "text": pa.array(texts, pa.string())})
     docs = spark.createDataFrame(table).repartition(partitions)
-    return docs.withColumns({name: F.lit(name) for name in [*CLASHING, "dotted.name"]})
+    others = {name: F.lit(name) for name in CLASHING}
+    return docs.withColumns({**others, "dotted.name": F.create_map(F.lit("a"), F.lit(1))})
 
 
 def texts_of(docs: DataFrame) -> list[Row]:
     """The ids and texts of rows that came from ``corpus``, after checking that their other columns are intact."""
     assert docs.columns == ["doc_id", "text", *CLASHING, "dotted.name"]
     rows = docs.collect()
-    assert all(row[2:] == (*CLASHING, "dotted.name") for row in rows)
+    assert all(row[2:] == (*CLASHING, {"a": 1}) for row in rows)
     return in_order([row[:2] for row in rows])
 
 
@@ -53,6 +55,11 @@ def in_order(rows: list[tuple]) -> list[tuple]:
     return sorted(rows, key=repr)
 
 
+def words(text: str | None) -> list[bytes]:
+    """The runs of ASCII letters, digits and non-ASCII characters, with A to Z in lower case."""
+    return re.findall(rb"[0-9a-z\x80-\xff]+", (text or "").encode().lower())
+
+
 def prose(dice: random.Random, words: int, vocabulary: int = 5000) -> str:
     return " ".join(f"w{dice.randrange(vocabulary)}" for _ in range(words))
 

@@ -10,8 +10,7 @@ import pytest
 
 from strata.llm.backoff import backoff_scores
 from strata.llm.queries import document_perplexities
-from tests.llm.corpora import ODD_ROWS, corpus, prose, sample_rows
-from tests.llm.test_decontamination import words
+from tests.llm.corpora import ODD_ROWS, corpus, prose, sample_rows, words
 from tests.support import assert_same_rows, sample_data
 
 

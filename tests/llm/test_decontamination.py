@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import random
-import re
 from os.path import commonprefix
 
 import numpy as np
@@ -14,7 +13,7 @@ from hypothesis import strategies as st
 from strata.llm.decontamination import BLOCK_BYTES, drop_contaminated, find_contamination, longest_matches
 from strata.llm.queries import benchmark_contamination
 from strata.llm.suffix_array import SuffixArray
-from tests.llm.corpora import ODD_ROWS, by_sql, corpus, in_order, prose, texts_of
+from tests.llm.corpora import ODD_ROWS, by_sql, corpus, in_order, prose, texts_of, words
 from tests.support import assert_same_rows, sample_data
 
 DICE = random.Random(1)
@@ -41,10 +40,6 @@ DOCS = [
 ]
 
 
-def words(text):
-    return re.findall(rb"[0-9a-z\x80-\xff]+", (text or "").encode().lower())
-
-
 def overlap(text):
     own, hit, item_ids = words(text), set(), set()
     for item_id, item in ((item_id, words(item)) for item_id, item in ITEMS if words(item)):

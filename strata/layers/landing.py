@@ -48,7 +48,7 @@ def _new_pages(responses: DataFrame, zone: LandingZone) -> DataFrame:
     landed = read_receipts(zone).where(F.isnull("reason"))
     missing = materialize(pages.select(*_PAGE, "pulled_at").join(landed, _PAGE, "left_anti"))
     # A bound on the time lets the scan skip the bodies of earlier pulls, which the join cannot.
-    return pages.where(F.col("pulled_at") >= oldest_pull(missing)).join(missing, _PAGE, "left_semi")
+    return pages.where(F.col("pulled_at") >= oldest_pull(missing)).join(missing, missing.columns, "left_semi")
 
 
 def restore_files(landed: DataFrame, entity: str, zone: LandingZone) -> None:

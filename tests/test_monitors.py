@@ -65,7 +65,7 @@ def test_the_bridge_books_each_cause_once(spark, tmp_path):
 def test_the_response_to_a_price_move_is_net_of_the_shops_growth(spark, tmp_path):
     sales = {"2024-03-01": (999, 0), "2024-03-02": (40, 60), "2024-04-26": (30, 270), "2024-04-27": (999, 0)}
     orders = [
-        order(key, lines=[(1, own), (2, others), (1, -5)], date=day)
+        order(key, lines=[(1, own), (2, others), (1, -5)], date=day, pull=4)
         for key, (day, (own, others)) in enumerate(sales.items())
     ]
     products = [product(1, 10.0), product(1, 20.0, pull=2), product(2, 10.0), product(2, 10.49, pull=2)]
@@ -74,6 +74,14 @@ def test_the_response_to_a_price_move_is_net_of_the_shops_growth(spark, tmp_path
     assert_same_rows(measures, [(1, 40, 30, 0.25, -2.0)])
 
 
+def test_days_after_a_price_move_that_nobody_has_seen_are_not_zero_sales(spark, tmp_path):
+    orders = [order(1, lines=[(1, 7)], date="2024-03-29", pull=3)]
+    products = [product(1, 10.0 * pull, pull=pull) for pull in (1, 2, 3)]
+    impact = price_change_impact(spark, write_datasets(tmp_path, order_snapshots=orders, product_snapshots=products))
+    sides = impact.select("new_price", "days_before", "days_after", "units_before", "units_after")
+    assert rows_of(sides) == [(20, 28, 20, 7, 0), (30, 28, 0, 7, None)]
+
+
 def test_an_outage_tells_failed_runs_from_silent_hours(spark, tmp_path):
     hours = {"bronze/orders": [0, 1, 3, 5, 6], "gold/category_revenue": [0, 1, 5]}
     log = [

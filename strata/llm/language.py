@@ -29,10 +29,9 @@ from strata.llm.pieces import forced_cuts, piece_scores, with_leading_space
 
 UNDETERMINED = "und"
 
-# Each language takes these shares of its probabilities from the mean of all languages and from the uniform
-# distribution. So a name or a quotation that only one language's sample happened to hold is weak evidence.
+# Each language takes this share of its probabilities from the mean of all languages. So a name or a quotation
+# that only one language's sample happened to hold is weak evidence.
 _SHARED_WEIGHT = 0.02
-_UNIFORM_WEIGHT = 0.001
 
 
 @dataclass(frozen=True)
@@ -53,8 +52,8 @@ class LanguageModel:
         unknown = F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"))
         if not self.languages:
             return unknown
-        verdict = map_texts(F.make_valid_utf8(text), self._classify, "lang string, score double")
-        return F.when(_has_letter(text), verdict).otherwise(unknown)
+        guess = map_texts(F.make_valid_utf8(text), self._classify, "lang string, score double")
+        return F.when(_has_letter(text), guess).otherwise(unknown)
 
     def _classify(self, texts: pa.Array) -> pa.Array:
         words = _words(self.vocabulary, texts)
@@ -108,10 +107,15 @@ def train_language_model(
 def keep_identified(
     docs: DataFrame, model: LanguageModel, min_score: float = 0.65, languages: list[str] | None = None
 ) -> DataFrame:
-    """The rows whose text is in one of ``languages`` (any that the model knows) with at least ``min_score``."""
-    verdict = model.predict(F.col("text"))
-    wanted = verdict["lang"].isin(list(model.languages) if languages is None else languages)
-    return docs.where(wanted & (verdict["score"] >= min_score))
+    """The rows whose text is in one of ``languages`` (any that the model knows) with at least ``min_score``.
+
+    Null and texts without a letter always go. A model that learned no language rejects nothing else.
+    """
+    if not model.languages:
+        return docs.where(_has_letter("text"))
+    guess = model.predict(F.col("text"))
+    wanted = guess["lang"].isin(list(model.languages) if languages is None else languages)
+    return docs.where(wanted & (guess["score"] >= min_score))
 
 
 def _has_letter(text: Column | str) -> Column:
@@ -172,6 +176,8 @@ def _expected_counts(model: LanguageModel, batches: Iterator[pa.RecordBatch]) ->
 
 
 def _smoothed(counts: np.ndarray) -> np.ndarray:
-    own = counts / counts.sum(axis=0)
-    borrowed = _SHARED_WEIGHT * own.mean(axis=1, keepdims=True) + _UNIFORM_WEIGHT / len(own)
-    return np.log((1 - _SHARED_WEIGHT - _UNIFORM_WEIGHT) * own + borrowed)
+    """Log probabilities that leave to unseen pieces as much as the sample had new ones (Witten and Bell, 1991)."""
+    uses, kinds = counts.sum(axis=0), np.minimum(counts, 1).sum(axis=0)
+    own = counts / uses
+    seen = (1 - _SHARED_WEIGHT) * own + _SHARED_WEIGHT * own.mean(axis=1, keepdims=True)
+    return np.log((uses * seen + kinds / len(counts)) / (uses + kinds))

@@ -109,3 +109,4 @@ def test_a_language_whose_texts_are_all_copies_is_still_learned(spark):
 def test_without_labels_every_text_is_undetermined(spark):
     blank = train_language_model(spark.createDataFrame([], "text string, lang string"), tokenizer_file(PIECE_MODEL))
     assert rows_of(corpus(spark, [(1, "words")]).select(blank.predict(F.col("text"))["lang"])) == [("und",)]
+    assert texts_of(keep_identified(corpus(spark, [(1, "words"), (2, "42"), (3, None)]), blank)) == [(1, "words")]

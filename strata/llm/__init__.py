@@ -1,5 +1,11 @@
 """Preparing text corpora for training language models.
 
-A table of documents has an integer ``doc_id`` and a string ``text``. Either may be null, rows may repeat, and
-other columns may have any names. Nothing else in the library depends on this package.
+A table of documents has an integer ``doc_id`` and a string ``text``. These rules hold for every operator:
+
+- Texts are read whole, however long they are.
+- An empty table gives an empty result with the usual columns.
+- Other columns may have any names. Reports leave them out, and functions that return documents leave them intact.
+- Ids and texts may be null, and rows may repeat. Each operator says what that gives, and how it breaks ties.
+
+Nothing else in the library depends on this package.
 """

@@ -7,8 +7,9 @@ The depth of every bracket is a prefix sum, so all ranges are swept at once, and
 neighbour among the brackets of its depth. Then the gaps shrink, and the items left over wait for the next pass.
 
 A gap opens one bracket for each copy of the largest waiting item that it could hold, so small items go in many at
-a time. A pass opens only as many new bins as the waiting items are proven to need. Some ten passes pack a corpus
-of any size. Only counts per size come back to the application: two rows per size, and one per range.
+a time. A pass opens only as many new bins as the waiting items are proven to need. The number of passes depends
+on the mix of sizes and not on the number of items; a corpus takes about ten. Only counts come back to the
+application: two rows per size, and one per range.
 """
 
 from __future__ import annotations

@@ -26,8 +26,8 @@ SHARDS = 8
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict each document's language. A quarter of them is ``held_out`` of training, to measure accuracy on."""
     docs = read_documents(spark, data_dir)
-    verdict = fit_languages(docs).predict(F.col("text"))
-    return docs.select("doc_id", _held_out(), verdict["lang"].alias("lang_pred"), verdict["score"].alias("score"))
+    guess = fit_languages(docs).predict(F.col("text"))
+    return docs.select("doc_id", _held_out(), guess["lang"].alias("lang_pred"), guess["score"].alias("score"))
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,6 +103,20 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates(read_documents(spark, data_dir))
 
 
+REPORTS = (
+    document_languages,
+    benchmark_contamination,
+    document_perplexities,
+    document_secrets,
+    deduplicated_lines,
+    document_shards,
+    exact_copies,
+    document_token_counts,
+    packed_documents,
+    near_copies,
+)
+
+
 def fit_languages(docs: DataFrame) -> LanguageModel:
     """A language model from the labelled documents that are not held out."""
     return train_language_model(docs.where(~_held_out()), tokenizer_file(PIECE_MODEL))

@@ -29,13 +29,13 @@ def test_chunks_make_up_the_text_and_survive_an_edit(spark):
 
 @pytest.mark.parametrize("digest_bits", [64, 1])
 def test_groups_are_exact_even_if_digests_collide(spark, digest_bits):
-    def verdict(doc_id, text):
+    def marked(doc_id, text):
         group = [other_id for other_id, other in ROWS if (other or "") == text]
         keep_id = max(set(group) - {None}, default=None)
         return doc_id, keep_id, len(group), doc_id == keep_id, len(text.encode())
 
     found = find_copies(corpus(spark, ROWS), digest_bits=digest_bits)
-    assert_same_rows(found, [verdict(doc_id, text or "") for doc_id, text in ROWS])
+    assert_same_rows(found, [marked(doc_id, text or "") for doc_id, text in ROWS])
 
 
 def test_one_row_per_text_stays(spark):

@@ -1,7 +1,8 @@
 """From raw documents to a plan of packed training sequences.
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder. All but the last
-return the columns that they were given. An empty table passes through every stage as an empty table.
+return the columns that they were given, whatever their names. Every stage reads whole texts, and an empty table
+passes through it as an empty table.
 """
 
 from __future__ import annotations
@@ -20,12 +21,18 @@ from strata.sources.scratch import LoopState
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop null texts, texts without a letter, and texts that no language of the labelled documents clearly fits."""
+    """Drop null texts, texts without a letter, and texts that no language of the labelled documents clearly fits.
+
+    Rows without a ``lang`` teach nothing but are judged like the others, and repeated rows share their fate.
+    """
     return keep_identified(docs, fit_languages(docs))
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete blocks of lines that earlier documents have, drop documents left blank, and update ``n_chars``."""
+    """Delete blocks of lines that earlier documents have, drop documents left blank, and update ``n_chars``.
+
+    Null and empty texts stay, a null id counts as the latest, and repeated rows do not delete from each other.
+    """
     cleaned = drop_repeated_lines(docs)
     if "n_chars" not in docs.columns:
         return cleaned
@@ -33,17 +40,26 @@ def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, the one with the smallest id, of each group of near duplicates and of each repeated row."""
+    """Keep one row, the one with the smallest id, of each group of near duplicates and of each repeated row.
+
+    Null texts and texts without words are in no group and stay. A null id counts as the largest.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that quote ten words of a benchmark item, or the whole of a shorter item."""
+    """Drop the documents that quote ten words of a benchmark item, or the whole of a shorter item.
+
+    Null and empty texts stay, null and empty items match nothing, and repeated rows share their fate.
+    """
     return drop_contaminated(docs, read_benchmark(spark, sf_dir))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every document its sequence and its offset there."""
+    """Give every piece of every document its sequence and its offset there.
+
+    A null or empty text is its end token alone, and each repeat of a row is packed.
+    """
     return packing_plan(docs)
 
 

@@ -5,7 +5,7 @@ within its distance, the Jaccard similarity of their full sets decides whether t
 closed into connected components.
 
 The default signature has 130 symbols, of which 51 may differ. A pair at a similarity of exactly 0.75 differs in
-32.5 on average and exceeds the distance once in 9,000 cases; at 0.8 it is once in 9 million. A lower similarity needs
+32.5 on average and exceeds the distance once in 8,000 cases; at 0.8 it is once in 7 million. A lower similarity needs
 an index that allows more errors. No link is ever false.
 """
 

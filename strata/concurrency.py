@@ -20,11 +20,12 @@ def side_by_side(spark: SparkSession, work: Callable[[Item], Result], items: Ite
     return [future.result() for future in futures]
 
 
-def use_all_cores(scan: DataFrame, *unique_key: str) -> DataFrame:
+def use_all_cores(scan: DataFrame, *unique_key: str, in_ranges: bool = False) -> DataFrame:
     """Deal out the rows of a scan that would leave half the cluster's cores idle. A wider one stays as it is.
 
     Spark sizes splits by compressed bytes, and repeated snapshots compress so well that a single split can
-    hold a million order lines.
+    hold a million order lines. ``in_ranges`` keeps neighbouring keys together, for writing few files.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, *unique_key) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    deal = scan.repartitionByRange if in_ranges else scan.repartition
+    return deal(cores, *unique_key) if 2 * scan.rdd.getNumPartitions() <= cores else scan

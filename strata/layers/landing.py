@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.concurrency import use_all_cores
 from strata.functions.dates import snapshot_file_name
 from strata.operators.joins import lookup
 from strata.operators.json_text import parse_objects, read_json, split_arrays
@@ -27,12 +28,11 @@ def land_responses(responses: DataFrame, zone: LandingZone) -> None:
     The pages of a pull may come in any order and over many runs. A body that is no JSON array is rejected, and its
     page can still land when it has been fetched again.
     """
-    spread = _new_pages(responses, zone).repartitionByRange("entity", "pulled_at", "response_no")
     body, records = F.col("body"), F.col("records")
     flaw = F.when(body.isNull(), "no_body").when(body.rlike(r"\A\s*\["), "broken_array").otherwise("not_an_array")
     reason = F.when(records.isNull(), flaw).alias("reason")
     receipt = F.to_json(F.struct(*_PAGE, "entity", reason, F.length(body).alias("body_length")))
-    lines = split_arrays(spread, body, "records").select(
+    lines = split_arrays(_new_pages(responses, zone), body, "records").select(
         "entity",
         "source_file",
         F.col("response_no").alias("page"),
@@ -42,26 +42,30 @@ def land_responses(responses: DataFrame, zone: LandingZone) -> None:
 
 
 def _new_pages(responses: DataFrame, zone: LandingZone) -> DataFrame:
+    def spread(scan: DataFrame) -> DataFrame:
+        return use_all_cores(scan, *_PAGE, in_ranges=True)
+
     pages = responses.withColumn("source_file", snapshot_file_name("entity", "pulled_at"))
     if not zone.resume():
-        return pages
+        return spread(pages)
     landed = read_receipts(zone).where(F.isnull("reason"))
     missing = materialize(pages.select(*_PAGE, "pulled_at").join(landed, _PAGE, "left_anti"))
     # A bound on the time lets the scan skip the bodies of earlier pulls, which the join cannot.
-    return pages.where(F.col("pulled_at") >= oldest_pull(missing)).join(missing, missing.columns, "left_semi")
+    return spread(pages.where(F.col("pulled_at") >= oldest_pull(missing))).join(missing, missing.columns, "left_semi")
 
 
 def restore_files(landed: DataFrame, entity: str, zone: LandingZone) -> None:
     """Put the archived lines that ``zone`` lacks back into the files they came from, each as a page of its own."""
     # Both breaks mean the same to a JSON parser, but only a line feed would cut the line in two.
     one_line = F.replace("raw_line", F.lit("\n"), F.lit("\r"))
-    lines = landed.select("source_file", F.col("record_no").alias("page"), one_line.alias("raw_line"))
+    spread = use_all_cores(landed, "source_file", "record_no", in_ranges=True)
+    lines = spread.select("source_file", F.col("record_no").alias("page"), one_line.alias("raw_line"))
     if zone.resume() or entity in zone.entities():
         present = zone.read(entity).select("source_file", "file_split.page")
         whole_files = present.where(F.isnull("page")).distinct()
         lines = lookup(lines.join(present, present.columns, "left_anti"), whole_files, "source_file", "left_anti")
     constants = {"entity": F.lit(entity), "is_receipt": F.lit(False), "position": F.lit(0)}
-    zone.add(lines.repartitionByRange("source_file", "page").withColumns(constants))
+    zone.add(lines.withColumns(constants))
 
 
 def split_at_last_file(landed: DataFrame) -> tuple[DataFrame, DataFrame]:

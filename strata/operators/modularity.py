@@ -122,8 +122,11 @@ def _ties(placed: DataFrame, total_weight: int) -> DataFrame:
     entry = F.struct(merit, present.alias("present"), F.struct("volume", "community").alias("option"))
     proposal = F.when(own != best, best).otherwise(F.max(F.when(own != best, own)).over(whole_group))
     both = F.array(tie_to(own, F.col("weight")), tie_to(F.col("proposal"), 0))
+    # These rows are small but costly, so their partitions must not be merged by size.
+    partitions = int(placed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        placed.withColumn("own", entry)
+        placed.repartition(partitions, "group")
+        .withColumn("own", entry)
         .withColumn("best", F.max(own).over(whole_group))
         .withColumn("proposal", proposal)
         .select("node", "degree", "community", F.inline(both))

@@ -5,28 +5,30 @@ table. That table is joined to the exploded n-grams partition by partition, and
 documents, where the scores of the words are summed. The model is never broadcast or gathered in one place.
 
 A row per n-gram would make each shuffle several times as large as the corpus. So documents are taken in shards of
-a few megabytes, and a row holds a compressed column: all the distinct n-grams that one shard has in one hash
-partition. A very frequent n-gram thereby costs one entry per shard, and no partition is hot.
+a few megabytes, and a row lists all the distinct n-grams that one shard has in one hash partition. A very frequent
+n-gram thereby costs one entry per shard, and no partition is hot. The lists get shorter as the corpus grows, but
+they are never handled one by one, so at worst this is the plain join with a row per n-gram.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from functools import partial, reduce
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm import arrays
-from strata.llm.arrays import ALPHANUMERIC, objects, offsets_of, owners, ranges, row_sums, run_starts
+from strata.llm.arrays import ALPHANUMERIC, list_array, offsets_of, owners, ranges, row_sums, run_starts
 from strata.llm.execution import ship_library, store, store_numbered
 
 # The most n-grams that a hash partition is planned to hold.
-PARTITION_NGRAMS = 500_000
+PARTITION_NGRAMS = 1_000_000
 
 _SHARD = "n_words long, doc_ids array<long>, lengths binary, vocabulary binary, words binary"
 _SCORE = "doc_id long, n_words long, n_unknown long, log10_score double"
@@ -62,7 +64,7 @@ def backoff_scores(
         # An n-gram that the corpus has once is unknown to the only row that asks for it.
         table = _count_table(ngrams, 2) if leave_out else _count_table(_explode(counted, n, partitions), 1)
         found = ngrams.groupBy("partition").cogroup(table.groupBy("partition"))
-        answers = found.applyInArrow(_look_up, "shard long, partition long, counts binary")
+        answers = found.applyInArrow(_look_up, "shard long, partition long, counts array<long>")
         return store(answers.withColumn("n", F.lit(n)))
 
     counts = reduce(DataFrame.unionByName, map(joined, range(order, 0, -1)))
@@ -81,7 +83,7 @@ def _shards(docs: DataFrame) -> DataFrame:
             yield pa.record_batch(
                 {
                     "n_words": [len(words.ids)],
-                    "doc_ids": arrays.list_array(rows["doc_id"], np.array([0, len(rows)])),
+                    "doc_ids": list_array(rows["doc_id"], np.array([0, len(rows)])),
                     "lengths": [_pack(words.lengths)],
                     "vocabulary": [_pack(words.hashes())],
                     "words": [_pack(words.ids)],
@@ -118,46 +120,39 @@ def _explode(shards: DataFrame, n: int, partitions: int) -> DataFrame:
             # Partitions are ranges of the hash, so sorted keys are already grouped.
             partition = (keys >> 32) * partitions >> 32
             firsts = np.flatnonzero(run_starts(partition))
-            if len(firsts):
-                yield pa.record_batch(
-                    {
-                        "partition": partition[firsts],
-                        "shard": pa.repeat(row["shard"][0], len(firsts)),
-                        "keys": list(map(_pack, np.split(keys, firsts[1:]))),
-                        "counts": list(map(_pack, np.split(counts, firsts[1:]))),
-                    }
-                )
+            offsets = np.append(firsts, len(keys))
+            yield pa.record_batch(
+                {
+                    "partition": partition[firsts],
+                    "shard": pa.repeat(row["shard"][0], len(firsts)),
+                    "keys": list_array(keys, offsets),
+                    "counts": list_array(counts.astype(np.int32), offsets),
+                }
+            )
 
-    return shards.mapInArrow(explode, "partition long, shard long, keys binary, counts binary")
+    return shards.mapInArrow(explode, "partition long, shard long, keys array<long>, counts array<int>")
 
 
 def _count_table(ngrams: DataFrame, min_count: int) -> DataFrame:
     """Per hash partition, the sorted n-grams that occur at least ``min_count`` times, with their counts."""
 
     def add_up(rows: pa.Table) -> pa.Table:
-        keys = _column(rows["keys"])
-        by_key = np.argsort(keys)
-        keys = keys[by_key]
-        firsts = np.flatnonzero(run_starts(keys))
-        counts = np.add.reduceat(_column(rows["counts"])[by_key], firsts)
+        keys, key_no = np.unique(_flat(rows["keys"]), return_inverse=True)
+        counts = np.bincount(key_no, _flat(rows["counts"])).astype(np.int64)
         kept = counts >= min_count
-        packed = {"keys": [_pack(keys[firsts[kept]])], "counts": [_pack(counts[kept])]}
-        return pa.table({"partition": rows["partition"][:1], **packed})
+        one_row = np.array([0, kept.sum()])
+        lists = {"keys": list_array(keys[kept], one_row), "counts": list_array(counts[kept], one_row)}
+        return pa.table({"partition": rows["partition"][:1], **lists})
 
-    return ngrams.groupBy("partition").applyInArrow(add_up, "partition long, keys binary, counts binary")
+    return ngrams.groupBy("partition").applyInArrow(add_up, "partition long, keys array<long>, counts array<long>")
 
 
 def _look_up(asked: pa.Table, table: pa.Table) -> pa.Table:
     """The left join within a partition. Counts go back in the order of the keys, which need not travel again."""
-    known, counts = np.append(_column(table["keys"]), np.iinfo(np.int64).max), np.append(_column(table["counts"]), 0)
-
-    def answer(packed: bytes) -> bytes:
-        keys = _unpack(packed)
-        places = np.searchsorted(known, keys)
-        return _pack(np.where(known[places] == keys, counts[places], 0))
-
-    answers = pa.array(map(answer, objects(asked["keys"])), pa.binary())
-    return asked.select(["shard", "partition"]).append_column("counts", answers)
+    places = pc.index_in(_flat(asked["keys"]), value_set=pa.array(_flat(table["keys"])))
+    found = pa.array(_flat(table["counts"])).take(places).fill_null(0)
+    offsets = offsets_of(pc.list_value_length(asked["keys"]).to_numpy())
+    return asked.select(["shard", "partition"]).append_column("counts", list_array(found, offsets))
 
 
 def _score_shard(shard: _Shard, answers: pa.Table, order: int, backoff: float, total: int, leave_out: bool) -> pa.Table:
@@ -167,7 +162,7 @@ def _score_shard(shard: _Shard, answers: pa.Table, order: int, backoff: float, t
     def counts_ending_at_each_word(n: int) -> np.ndarray:
         long_enough = shard.places >= n - 1
         ngram = np.unique(shard.ngrams(n), return_inverse=True)[1]
-        found = _column(answers["counts"].filter(answers["n"].to_numpy() == n))[ngram]
+        found = _flat(answers["counts"].filter(answers["n"].to_numpy() == n))[ngram]
         if leave_out:
             _, pair, own = np.unique(doc[long_enough] << 32 | ngram, return_inverse=True, return_counts=True)
             found = np.maximum(found - own[pair], 0)
@@ -188,7 +183,7 @@ def _score_shard(shard: _Shard, answers: pa.Table, order: int, backoff: float, t
 
 
 def _pack(values: np.ndarray) -> bytes:
-    """Compress 64-bit integers, with their bytes grouped by significance so that small or sorted ones shrink."""
+    """Compress 64-bit integers, with their bytes grouped by significance so that small ones shrink."""
     return zstandard.compress(values.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
 
 
@@ -196,5 +191,5 @@ def _unpack(packed: bytes) -> np.ndarray:
     return np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(8, -1).T.ravel().view("<i8")
 
 
-def _column(packed: pa.ChunkedArray) -> np.ndarray:
-    return np.concatenate([np.empty(0, np.int64), *map(_unpack, objects(packed))])
+def _flat(lists: pa.ChunkedArray) -> np.ndarray:
+    return pc.list_flatten(lists).to_numpy()

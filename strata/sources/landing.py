@@ -68,7 +68,9 @@ class LandingZone:
         for entity in records.names():
             for pull in (records / entity).names():
                 home = self._folder_of(_partition_value(entity)) / _escape(_partition_value(pull))
-                (records / entity / pull).publish_as(home / f"delivery={number}")
+                # A plain file holds its whole pull already.
+                if not home.is_file():
+                    (records / entity / pull).publish_as(home / f"delivery={number}")
         return True
 
     def read(self, entity: str) -> DataFrame:

@@ -12,7 +12,9 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import ArrayType, DataType, StructType
 
+from strata.schemas import INTEGER, NUMBER
 from strata.sql import with_definitions
 
 LOCAL_SESSION = {
@@ -69,6 +71,21 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     assert len(actual_rows) == len(expected_rows), f"{len(actual_rows)} rows are not {len(expected_rows)}"
 
 
+def typed(value: object, kind: DataType) -> object:
+    """A JSON value under a declared type, with null for whatever does not fit."""
+    if isinstance(kind, StructType):
+        if not isinstance(value, dict):
+            return None
+        return {field.name: typed(value.get(field.name), field.dataType) for field in kind}
+    if isinstance(kind, ArrayType):
+        return [typed(element, kind.elementType) for element in value] if isinstance(value, list) else None
+    if kind == INTEGER:
+        return value if type(value) is int and -(2**63) <= value < 2**63 else None
+    if kind == NUMBER:
+        return float(value) if type(value) in (int, float) else None
+    return None if value is None else str(value)
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from strata.operators.json_text import parse_objects, shape_of, split_arrays
-from strata.schemas import DECLARED, ENTITIES, INTEGER, NUMBER, TEXT
+from strata.schemas import DECLARED, ENTITIES, INTEGER, TEXT
+from tests.support import typed
 
 BATCHES = settings(
     max_examples=4, deadline=None, derandomize=True, phases=[Phase.generate], suppress_health_check=list(HealthCheck)
@@ -47,20 +48,6 @@ def loaded(text):
         return None
 
 
-def typed(value, kind):
-    if isinstance(kind, StructType):
-        if not isinstance(value, dict):
-            return None
-        return {field.name: typed(value.get(field.name), field.dataType) for field in kind}
-    if isinstance(kind, ArrayType):
-        return [typed(element, kind.elementType) for element in value] if isinstance(value, list) else None
-    if kind == INTEGER:
-        return value if type(value) is int and -(2**63) <= value < 2**63 else None
-    if kind == NUMBER:
-        return float(value) if type(value) in (int, float) else None
-    return None if value is None else str(value)
-
-
 @pytest.mark.parametrize("entity", ENTITIES)
 @BATCHES
 @given(data=st.data())

@@ -14,11 +14,14 @@ from strata.plans import erasure
 from strata.plans.hourly import run_once
 from strata.plans.widening import CHECKOUT_FIELDS, widen
 from strata.reports.customers import city_revenue, cohort_retention, customer_profile
+from strata.reports.lake import REPORTS, lake_reports
 from strata.reports.products import top_products
+from strata.schemas import DECLARED
 from strata.sources.lake import Lake
 from strata.sources.scratch import new_scratch
-from tests.builders import frame, response
-from tests.support import assert_same_rows, rows_of
+from strata.sql import load_sql
+from tests.builders import frame, response, write_datasets
+from tests.support import ask, assert_same_rows, rows_of, run_sql, typed
 
 
 def cart(key, customer, day, *lines, **more):
@@ -61,6 +64,23 @@ def test_reports_run_on_the_lake_alone(spark, loaded):
     assert rows_of(cohort_retention(spark, root)) == [(date(2024, 1, 1), months, 1, 1, 1.0) for months in (0, 1)]
 
 
+def test_the_reports_of_a_lake_equal_their_sql_on_the_same_records(spark, shops, tmp_path):
+    def snapshots(entity):
+        pages = f"SELECT response_no, pulled_at, body FROM api_responses WHERE entity = '{entity}' AND json_valid(body)"
+        for _, pulled_at, body in ask(pages, shops["sample"]):
+            for element in json.loads(body) if body.lstrip().startswith("[") else []:
+                text = json.dumps(typed(element, DECLARED[entity]) or {})
+                for sent, stored in {"userId": "user_id", "date": "order_date", "productId": "product_id"}.items():
+                    text = text.replace(f'"{sent}":', f'"{stored}":')
+                yield {"pulled_at": pulled_at, **json.loads(text)}
+
+    data = write_datasets(tmp_path, **{f"{entity[:-1]}_snapshots": list(snapshots(entity)) for entity in DECLARED})
+    reports = lake_reports(spark, shops["sample"])
+    for name in (report.__name__ for report in REPORTS):
+        expected = run_sql(load_sql(f"reports/{name}"), data)
+        assert_same_rows(reports.where(f"report = '{name}'").select(expected.column_names), rows_of(expected))
+
+
 def test_the_hourly_run_goes_on_after_a_widening(spark, loaded):
     silver = loaded.table("silver/orders")
     narrow = silver.read()

@@ -68,6 +68,12 @@ def test_landing_again_adds_only_new_pulls(spark, lake):
     assert rows_of(rejections) == [(2, "not_an_array"), (3, "no_body")]
 
 
+def test_a_pull_that_another_tool_dropped_as_a_file_does_not_land_twice(spark, lake):
+    drop_file(lake, "orders_20240310_023000.json", 1)
+    land_responses(frame(spark, "api_responses", [response("orders", f"[{n}]", n) for n in (1, 2)]), lake.landing)
+    assert rows_of(lake.landing.read("orders").select("raw_line")) == [("1",), ("2",)]
+
+
 def test_a_pull_keeps_its_order_across_many_parts_and_splits(spark, lake):
     pages = [
         {**response("products", json.dumps([{"id": 50 * page + place} for place in range(50)])), "response_no": page}

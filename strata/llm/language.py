@@ -45,9 +45,8 @@ class LanguageModel:
     def predict(self, text: Column) -> Column:
         """A struct of the likeliest ``lang`` for a whole text and its posterior probability, ``score``.
 
-        All languages are equally likely beforehand, and a tie goes to the first by name. They also compete with
-        random pieces, so a text that is unlike all of them scores near 0. Null, a text without a letter, and any
-        text under a model that learned no language give ``und`` with score 0.
+        All languages are equally likely beforehand, and a tie goes to the first by name. Null, a text without a
+        letter, and any text under a model that learned no language give ``und`` with score 0.
         """
         unknown = F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"))
         if not self.languages:
@@ -57,18 +56,14 @@ class LanguageModel:
 
     def _classify(self, texts: pa.Array) -> pa.Array:
         words = _words(self.vocabulary, texts)
-        by_word = self._word_scores(words.distinct).flatten().to_numpy().reshape(-1, len(self.languages) + 1)
+        by_word = self._word_scores(words.distinct).flatten().to_numpy().reshape(-1, len(self.languages))
         by_text = np.column_stack([row_sums(column[words.ids], words.offsets) for column in by_word.T.copy()])
-        learned = by_text[:, :-1]
-        posterior = np.exp(learned.max(axis=1) - np.logaddexp.reduce(by_text, axis=1))
-        return struct_array(lang=pa.array(self.languages).take(learned.argmax(axis=1)), score=posterior)
+        posterior = np.exp(by_text.max(axis=1) - np.logaddexp.reduce(by_text, axis=1))
+        return struct_array(lang=pa.array(self.languages).take(by_text.argmax(axis=1)), score=posterior)
 
     @cached_property
     def _word_scores(self) -> Memo:
-        """The log probabilities of words in each language, and lastly as random pieces."""
-        uniform = np.full(len(self.log_probabilities), -np.log(len(self.log_probabilities)))
-        rivals = np.column_stack([self.log_probabilities, uniform])
-        return Memo(partial(_score_words, _compile(self.vocabulary)[0], rivals))
+        return Memo(partial(_score_words, _compile(self.vocabulary)[0], self.log_probabilities))
 
 
 def train_language_model(

@@ -4,6 +4,9 @@ Two documents overlap if they share a rare line. Each document is paired with th
 lines, so a line with n holders makes n - 1 pairs. A pair is aligned by patience diff on line hashes, and the aligned
 common blocks are deleted from the later document, also those that it has moved or has more than once.
 
+A pair costs the shared lines of its shorter document, the *guest*, which travels to the longer one, the *host*. So a
+book that thousands of pages quote, or that quotes them, is neither sent to each of them nor read through for each.
+
 Frequent lines (boilerplate, much-quoted passages, texts with thousands of copies) make no pairs, which would send
 their first holder to all the others. They are not exempt: a run of frequent lines that earlier documents hold is a
 common block as it stands.
@@ -14,6 +17,9 @@ with null last and ties ordered by a hash of the text. Repeated rows are one doc
 
 from __future__ import annotations
 
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,12 +27,16 @@ from pyspark.sql import functions as F
 from strata.llm.arrays import objects
 from strata.llm.corpus import document_key, keyed_rows
 from strata.llm.execution import bind, ship_library, store
-from strata.llm.patience import align_with_moves
+from strata.llm.patience import align_with_moves, surroundings
 from strata.operators.joins import lookup
 
 MIN_BLOCK_CHARS = 50
 RARE_OCCURRENCES = 100
 
+# Guests travel in parties of about this many lines, or of as many as their host has if that is more.
+_PARTY_LINES = 4096
+_MATCHES = pa.list_(pa.struct({"guest": pa.int32(), "at_guest": pa.int32(), "at_host": pa.int32()}))
+
 
 def common_blocks(
     docs: DataFrame, min_block_chars: int = MIN_BLOCK_CHARS, rare_occurrences: int = RARE_OCCURRENCES
@@ -76,11 +86,11 @@ def drop_repeated_lines(
 
 
 def _blocks(docs: DataFrame, min_block_chars: int, rare_occurrences: int) -> DataFrame:
-    shared = store(_shared_lines(docs, rare_occurrences))
-    repeats = shared.select("doc", F.inline("lines")).where(F.col("first_holder") != F.col("doc"))
-    pairs = repeats.where("rare").select("doc", F.col("first_holder").alias("source")).distinct()
+    shared = store(_shared_lines(docs, rare_occurrences).withColumn("size", F.size("lines")))
+    repeats = shared.select("doc", "size", F.inline("lines")).where(F.col("first_holder") != F.col("doc"))
+    pairs = repeats.where("rare").select("doc", "size", F.col("first_holder").alias("source")).distinct()
     frequent = repeats.where(~F.col("rare")).select("doc", "line_no", "chars")
-    matched = _aligned_lines(pairs, shared).unionByName(frequent, allowMissingColumns=True)
+    matched = _aligned_lines(_parties(pairs, shared)).unionByName(frequent, allowMissingColumns=True)
 
     diagonal = ["doc", "source", "shift"]
     # Consecutive lines keep their distance from their rank.
@@ -108,19 +118,61 @@ def _shared_lines(docs: DataFrame, rare_occurrences: int) -> DataFrame:
     return lookup(lines, holders, "digest", "inner").distinct().groupBy("doc").agg(in_order.alias("lines"))
 
 
-def _aligned_lines(pairs: DataFrame, shared: DataFrame) -> DataFrame:
+def _parties(pairs: DataFrame, shared: DataFrame) -> DataFrame:
+    """Rows of a ``host``, its ``lines`` and some of its ``guests``, each with its own ``doc`` and ``lines``."""
+    sized = lookup(pairs, shared.select("doc", "size").toDF("source", "source_size"), "source", "inner")
+    ends = F.struct("size", "doc"), F.struct(F.col("source_size").alias("size"), F.col("source").alias("doc"))
+    visits = sized.select(F.greatest(*ends).alias("host"), F.least(*ends).alias("guest"))
+    visits = store(visits.select("host.*", "guest.*").toDF("host_size", "host", "size", "doc"))
+    share = F.sum("size") / F.greatest(F.max("host_size"), F.lit(_PARTY_LINES))
+    counted = lookup(visits, visits.groupBy("host").agg(F.ceil(share).alias("parties")), "host", "inner")
+    parties = (
+        lookup(counted, shared.select("doc", "lines"), "doc", "inner")
+        .groupBy("host", F.pmod(F.xxhash64("doc"), "parties").alias("party"))
+        .agg(F.collect_list(F.struct("doc", "lines")).alias("guests"))
+    )
+    return lookup(parties, shared.select(F.col("doc").alias("host"), "lines"), "host", "inner")
+
+
+def _aligned_lines(parties: DataFrame) -> DataFrame:
     """The lines of each pair's later document that align, with the ``shift`` to their number in the source."""
-    ship_library(pairs.sparkSession)
+    ship_library(parties.sparkSession)
 
-    @F.arrow_udf("array<struct<here int, there int>>")
-    def matches(later: pa.Array, earlier: pa.Array) -> pa.Array:
-        found = map(align_with_moves, map(list, objects(later)), map(list, objects(earlier)))
-        return pa.array(found, pa.list_(pa.struct({"here": pa.int32(), "there": pa.int32()})))
+    @F.arrow_udf("array<struct<guest int, at_guest int, at_host int>>")
+    def matches(digests: pa.Array, rare: pa.Array, guests: pa.Array) -> pa.Array:
+        return pa.array(map(_align_party, objects(digests), objects(rare), objects(guests)), _MATCHES)
 
-    def line_of(match: Column) -> Column:
-        line, source_line = F.col("lines")[match["here"]], F.col("source_lines")[match["there"]]
-        shift = source_line["line_no"] - line["line_no"]
-        return F.struct(line["line_no"].alias("line_no"), line["chars"].alias("chars"), shift.alias("shift"))
+    def introduced(guest: Column) -> Column:
+        return F.struct((guest["doc"] > F.col("host")).alias("is_later"), guest["lines"]["digest"].alias("digests"))
 
-    sides = lookup(lookup(pairs, shared, "doc", "inner"), shared.toDF("source", "source_lines"), "source", "inner")
-    return sides.select("doc", "source", F.inline(F.transform(matches("lines.digest", "source_lines.digest"), line_of)))
+    def described(match: Column) -> Column:
+        guest, line = F.col("guests")[match["guest"]], F.col("lines")[match["at_host"]]
+        sides = (guest["doc"], guest["lines"][match["at_guest"]]), (F.col("host"), line)
+        ends = [F.struct(doc.alias("doc"), held["line_no"].alias("line_no")) for doc, held in sides]
+        return F.struct(F.greatest(*ends).alias("later"), F.least(*ends).alias("earlier"), line["chars"].alias("chars"))
+
+    found = matches("lines.digest", "lines.rare", F.transform("guests", introduced))
+    shift = F.col("earlier.line_no") - F.col("later.line_no")
+    lines = parties.select(F.inline(F.transform(found, described)))
+    return lines.select("later.*", F.col("earlier.doc").alias("source"), "chars", shift.alias("shift"))
+
+
+def _align_party(host: Sequence[bytes], rare: Sequence[bool], guests: Sequence[Mapping]) -> list[tuple[int, int, int]]:
+    """Align each guest with the stretches of the host around their common rare lines.
+
+    A common block elsewhere has frequent lines only, and is found without a pair.
+    """
+    places = defaultdict(list)
+    for place, (digest, is_rare) in enumerate(zip(host, rare)):
+        if is_rare:
+            places[digest].append(place)
+    matches = []
+    for number, guest in enumerate(guests):
+        lines = list(guest["digests"])
+        near = surroundings(lines, places, len(host))
+        excerpt = [host[place] for place in near]
+        if guest["is_later"]:
+            matches += [(number, here, near[there]) for here, there in align_with_moves(lines, excerpt)]
+        else:
+            matches += [(number, there, near[here]) for here, there in align_with_moves(excerpt, lines)]
+    return matches

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from bisect import bisect_left
 from collections import Counter, defaultdict
-from collections.abc import Hashable, Sequence
+from collections.abc import Hashable, Mapping, Sequence
 from itertools import pairwise
 
 Match = tuple[int, int]
@@ -49,6 +49,16 @@ def align_with_moves(left: Sequence[Hashable], right: Sequence[Hashable]) -> lis
     return sorted(matches.items())
 
 
+def surroundings(short: Sequence[Hashable], places: Mapping[Hashable, list[int]], length: int) -> list[int]:
+    """The positions, in a sequence of ``length``, that ``short`` covers when laid on one of its elements' ``places``.
+
+    They hold every common block with such an element, and finding them takes no pass over the long sequence.
+    """
+    starts = sorted({there - here for here, element in enumerate(short) for there in places.get(element, ())})
+    stretches = (range(max(start, 0), min(start + len(short), after)) for start, after in pairwise([*starts, length]))
+    return [place for stretch in stretches for place in stretch]
+
+
 def _unique_in_both(left: Sequence[Hashable], right: Sequence[Hashable]) -> list[Match]:
     """The elements that each side has once. If all common ones repeat, their last occurrences stand in."""
     here, there = ({element: place for place, element in enumerate(side)} for side in (left, right))

@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from strata.llm.line_dedup import common_blocks, delete_common_blocks, drop_repeated_lines
-from strata.llm.patience import align, align_with_moves
+from strata.llm.patience import align, align_with_moves, surroundings
 from strata.llm.queries import deduplicated_lines
 from tests.llm.corpora import ODD_ROWS, corpus, in_order, prose, sample_rows, texts_of
 from tests.support import assert_same_rows, sample_data
@@ -40,6 +40,27 @@ def test_moved_and_repeated_blocks_are_aligned_too():
     assert len(align_with_moves(range(20_000), range(20_000)[::-1])) == 20_000
 
 
+@settings(deadline=None)
+@given(st.text("abAB", max_size=6), st.text("abcAB", max_size=30))
+def test_surroundings_are_what_the_short_sequence_covers_wherever_a_capital_agrees(short, long):
+    places = {letter: [place for place, other in enumerate(long) if other == letter] for letter in "AB"}
+    starts = [there - here for here, letter in enumerate(short) for there in places.get(letter, [])]
+    covered = [place for place in range(len(long)) if any(0 <= place - start < len(short) for start in starts)]
+    assert surroundings(short, places, len(long)) == covered
+
+
+@pytest.mark.parametrize("book_id", [-1, 10_000])
+def test_a_book_that_shares_a_line_with_each_of_many_pages_is_not_aligned_whole_with_each(spark, book_id):
+    sayings = [f"saying number {number}, which is long enough to be a block by itself" for number in range(10_000)]
+    book = "\n\n".join(sayings) + "\nthe end"
+    pages = [(number, f"page {number}\n\n{saying}") for number, saying in enumerate(sayings)]
+    if book_id < 0:
+        expected = [(book_id, book), *((number, f"page {number}" + "\n" * (number == 0)) for number, _ in pages)]
+    else:
+        expected = [(book_id, "the end"), *pages]
+    assert texts_of(drop_repeated_lines(corpus(spark, [(book_id, book), *pages]))) == in_order(expected)
+
+
 def test_blocks_are_located_in_both_documents(spark):
     rows = [(1, page("AbCdE")), (2, page("FbCdGb")), (3, page("GHE")), (4, page("IbJ"))]
     assert_same_rows(common_blocks(corpus(spark, rows)), [(2, 1, 3, 1, 1), (3, 0, 1, 2, 4), (3, 2, 1, 1, 4)])

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from strata.llm.arrays import Memo, Segments, objects, owners, row_sums, segment, struct_array, text_slices
 from strata.llm.execution import map_texts, ship_library, store
-from strata.llm.lattice import PieceTrie
+from strata.llm.lattice import PieceTrie, stretches
 from strata.llm.pieces import forced_cuts, piece_scores, with_leading_space
 
 UNDETERMINED = "und"
@@ -143,9 +143,8 @@ def _words(vocabulary: bytes, texts: pa.Array) -> Segments:
 
 def _score_words(trie: PieceTrie, log_probabilities: np.ndarray, words: pa.Array) -> pa.Array:
     scores = np.zeros((len(words), log_probabilities.shape[1]))
-    for part, lattice in trie.lattices(words):
-        scores[part] = lattice.log_totals(log_probabilities[lattice.piece])
-    scores *= objects(pc.match_substring_regex(words.cast(pa.large_string()), r"\pL"))[:, None]
+    has_letter = objects(pc.match_substring_regex(words.cast(pa.large_string()), r"\pL"))
+    scores[has_letter] = trie.log_totals(words.filter(has_letter), log_probabilities)
     return pa.FixedSizeListArray.from_arrays(scores.ravel(), scores.shape[1])
 
 
@@ -159,11 +158,15 @@ def _count_words(vocabulary: bytes, batches: Iterator[pa.RecordBatch]) -> Iterat
 
 
 def _expected_counts(model: LanguageModel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often each cell of the model is used, on average over the segmentations of the counted words."""
+    """How often each cell of the model is used, on average over the segmentations of the counted words.
+
+    A word of many kilobytes counts as its stretches, so no piece is counted across their ends.
+    """
     expected = np.zeros(model.log_probabilities.size)
     for batch in batches:
-        language, count = batch["language"].to_numpy(), batch["count"].to_numpy()
-        for part, lattice in _compile(model.vocabulary)[0].lattices(batch["word"]):
+        spelled, word = stretches(batch["word"])
+        language, count = batch["language"].to_numpy()[word], batch["count"].to_numpy()[word]
+        for part, lattice in _compile(model.vocabulary)[0].lattices(spelled):
             cells = lattice.piece * len(model.languages) + language[part][lattice.word]
             uses = lattice.edge_shares(model.log_probabilities.ravel()[cells]) * count[part][lattice.word]
             expected += np.bincount(cells, uses, len(expected))

@@ -8,10 +8,20 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 
-from strata.llm.arrays import flat_bytes, owners, run_starts
+from strata.llm.arrays import binary_array, flat_bytes, owners, ranges, run_starts
 
 # Words are taken this many bytes at a time. A byte starts about three pieces.
 _BLOCK_BYTES = 1 << 17
+# A lattice takes up to 2 kB per byte, so that of a longer word than this is built a stretch at a time.
+STRETCH_BYTES = 1 << 14
+
+
+def stretches(words: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words cut after every ``STRETCH_BYTES``, and the number of the word that each part is from."""
+    data, offsets = flat_bytes(words)
+    counts = -(-np.diff(offsets) // STRETCH_BYTES)
+    word = owners(counts)
+    return binary_array(data, np.append(offsets[word] + ranges(0, counts) * STRETCH_BYTES, len(data))), word
 
 
 class PieceTrie:
@@ -26,6 +36,7 @@ class PieceTrie:
             self.children[nodes[prefix[:-1]], prefix[-1]] = nodes[prefix]
         self.piece_at = np.full(len(nodes), -1)
         self.piece_at[[nodes[piece] for piece in self.pieces]] = np.arange(len(self.pieces))
+        self._longest = max(map(len, self.pieces))
 
     def lattices(self, words: pa.Array) -> Iterator[tuple[slice, Lattice]]:
         """The lattices of all words, block by block."""
@@ -33,6 +44,25 @@ class PieceTrie:
         for first, end in pairwise([*np.flatnonzero(run_starts(block_no)), len(words)]):
             yield slice(first, end), Lattice(self, words[first:end])
 
+    def log_totals(self, words: pa.Array, log_probabilities: np.ndarray, stretch: int = STRETCH_BYTES) -> np.ndarray:
+        """Each word's log probability over all its spellings. ``stretch`` bounds the memory and changes no sum."""
+        totals = np.zeros((len(words), *log_probabilities.shape[1:]))
+        is_long = np.diff(flat_bytes(words)[1]) > stretch
+        short = np.flatnonzero(~is_long)
+        for part, lattice in self.lattices(words.take(short)):
+            totals[short[part]] = lattice.log_totals(log_probabilities[lattice.piece])
+        for place in np.flatnonzero(is_long):
+            totals[place] = self._long_total(words[place].as_py(), log_probabilities, stretch)
+        return totals
+
+    def _long_total(self, word: bytes, log_probabilities: np.ndarray, stretch: int) -> np.ndarray:
+        """Each stretch goes on from the sums at the last nodes before it, as far back as a piece can reach."""
+        known = np.zeros((1, *log_probabilities.shape[1:]))
+        for start in range(0, len(word), stretch):
+            lattice = Lattice(self, pa.array([word[start - len(known) + 1 : start + stretch]]))
+            known = lattice.resumed(log_probabilities[lattice.piece], known)[-self._longest :]
+        return known[-1]
+
 
 class Lattice:
     """For many words at once: a node at each end of every byte, and an edge for every occurrence of a piece."""
@@ -65,15 +95,29 @@ class Lattice:
         after = self._sweep(self._head, self._tail, self._last[self.word] - self._tail, weights)
         return np.exp(before[self._tail] + weights + after[self._head] - before[self._last][self.word])
 
+    def resumed(self, weights: np.ndarray, known: np.ndarray) -> np.ndarray:
+        """The forward sums at all nodes of a single word, given those ``known`` at its first nodes."""
+        new = self._head >= len(known)
+        return self._sweep(self._tail[new], self._head[new], self._head[new], weights[new], known)
+
     def _forward(self, weights: np.ndarray) -> np.ndarray:
         return self._sweep(self._tail, self._head, self._head - self._first[self.word], weights)
 
-    def _sweep(self, sources: np.ndarray, targets: np.ndarray, steps: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    def _sweep(
+        self,
+        sources: np.ndarray,
+        targets: np.ndarray,
+        steps: np.ndarray,
+        weights: np.ndarray,
+        known: np.ndarray | None = None,
+    ) -> np.ndarray:
         """The log sum over all paths into each node. All words advance together, one byte per step."""
         order = np.argsort(steps << 32 | targets)
         sources, targets, weights = sources[order], targets[order], weights[order]
         new_target = run_starts(targets)
         totals = np.zeros((self._last[-1] + 1, *weights.shape[1:]))
+        if known is not None:
+            totals[: len(known)] = known
         for first, end in pairwise([*np.flatnonzero(run_starts(steps[order])).tolist(), len(order)]):
             groups = new_target[first:end].nonzero()[0]
             arriving = totals[sources[first:end]] + weights[first:end]

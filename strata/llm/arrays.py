@@ -65,9 +65,9 @@ def segment(texts: pa.Array, keep: np.ndarray | None = None, cuts: np.ndarray |
     return Segments(encoded.dictionary, encoded.indices.to_numpy(), offsets)
 
 
-def text_slices(texts: pa.Array) -> list[slice]:
-    """Consecutive slices of about ``SLICE_BYTES`` that cover all texts."""
-    slice_no = offsets_of(pc.binary_length(texts).fill_null(0).to_numpy())[:-1] // SLICE_BYTES
+def text_slices(texts: pa.Array, size: int | None = None) -> list[slice]:
+    """Consecutive slices of about ``size`` bytes, or else ``SLICE_BYTES``, that cover all texts."""
+    slice_no = offsets_of(pc.binary_length(texts).fill_null(0).to_numpy())[:-1] // (size or SLICE_BYTES)
     return [slice(*ends) for ends in pairwise([0, *np.flatnonzero(np.diff(slice_no)) + 1, len(texts)])]
 
 

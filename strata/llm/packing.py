@@ -27,7 +27,8 @@ SEQUENCE_LENGTH = 4096
 _BEFORE_PUNCTUATION = np.outer(byte_class(rb"[A-Za-z]"), byte_class(rb"[.,]"))
 # A text that a tokenizer spells differently word by word if it sees white space or joins letters with punctuation.
 _PROBE = " It's  done,\tmostly.\n\nSee e.g. example.com, or...   ́e 12.5 \r\n"
-_WORDS_AT_ONCE = 1024
+# The tokenizer keeps hundreds of bytes per token, and in a script without spaces a word is a whole paragraph.
+_BYTES_AT_ONCE = 8192
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, length: int = SEQUENCE_LENGTH) -> DataFrame:
@@ -95,9 +96,9 @@ class _Encoder:
         return spelled.values.to_numpy()[ranges(starts[words.ids], lengths)], offsets_of(lengths)[words.offsets]
 
     def _spell_new(self, words: pa.Array) -> pa.Array:
-        spelled = [pa.array([], pa.list_(pa.uint32()))]
-        for first in range(0, len(words), _WORDS_AT_ONCE):
-            some = arrays.objects(words.slice(first, _WORDS_AT_ONCE).cast(pa.large_string())).tolist()
+        spelled = []
+        for part in arrays.text_slices(words, _BYTES_AT_ONCE):
+            some = arrays.objects(words[part].cast(pa.large_string())).tolist()
             encoded = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
             offsets = np.searchsorted(encoded.word_ids, np.arange(len(some) + 1))
             spelled.append(arrays.list_array(np.array(encoded.ids, np.uint32), offsets))

@@ -6,7 +6,7 @@ documents, where the scores of the words are summed. The model is never broadcas
 
 A row per n-gram would make each shuffle several times as large as the corpus. So documents are taken in shards of
 a few megabytes, and a row lists all the distinct n-grams that one shard has in one hash partition. A very frequent
-n-gram thereby costs one entry per shard, and no partition is hot. The lists get shorter as the corpus grows, but
+n-gram thereby costs one entry per shard and not per occurrence. The lists get shorter as the corpus grows, but
 they are never handled one by one, so at worst this is the plain join with a row per n-gram.
 """
 

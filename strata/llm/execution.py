@@ -4,19 +4,24 @@ from __future__ import annotations
 
 import io
 import zipfile
-from collections.abc import Callable
-from functools import lru_cache
+from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager, contextmanager
+from functools import lru_cache, wraps
 from pathlib import Path
+from typing import AnyStr, TypeVar
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import strata
-from strata.llm.arrays import text_slices
+from strata.llm.arrays import SLICE_BYTES, text_slices
 from strata.sources.scratch import materialize, new_scratch
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+Model = TypeVar("Model")
 
 
 def store(rows: DataFrame, write: Callable[[DataFrame], DataFrame] = materialize) -> DataFrame:
@@ -25,13 +30,23 @@ def store(rows: DataFrame, write: Callable[[DataFrame], DataFrame] = materialize
     Nothing can need those files again, but Spark would keep them until the JVM next collects its garbage, and
     the shuffles of a corpus are as large as the corpus.
     """
-    settings = rows.sparkSession.conf
-    before = settings.get(_FREE_SHUFFLES)
-    settings.set(_FREE_SHUFFLES, "true")
-    try:
+    with _setting(rows.sparkSession, _FREE_SHUFFLES, "true"):
         return write(rows)
+
+
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Meanwhile, send Python no more than it works on at once. Each batch is held several times outside the heap."""
+    return _setting(spark, _BATCH_BYTES, str(SLICE_BYTES))
+
+
+@contextmanager
+def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
     finally:
-        settings.set(_FREE_SHUFFLES, before)
+        spark.conf.set(name, before)
 
 
 def store_numbered(rows: DataFrame, name: str) -> DataFrame:
@@ -49,11 +64,34 @@ def map_texts(texts: Column, compute: Callable[[pa.Array], pa.Array], result_typ
     ship_library(SparkSession.active())
 
     def by_slice(batch: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(batch[part]) for part in text_slices(batch)])
+        results = pa.concat_arrays([compute(batch[part]) for part in text_slices(batch)])
+        _release_memory()
+        return results
 
     return F.arrow_udf(by_slice, result_type)(texts)
 
 
+def _release_memory() -> None:
+    """Give freed buffers back to the system. A worker outlives its task, and would hold them through later stages."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
+def worker_model(build: Callable[[AnyStr], Model]) -> Callable[[AnyStr], Model]:
+    """Keep what ``build`` makes of a file's contents for a worker's next tasks, until any other model is built."""
+
+    @wraps(build)
+    def cached(contents: AnyStr) -> Model:
+        return _latest_model(build, contents)
+
+    return cached
+
+
+@lru_cache(maxsize=1)
+def _latest_model(build: Callable[[AnyStr], Model], contents: AnyStr) -> Model:
+    return build(contents)
+
+
 @lru_cache(maxsize=1)
 def ship_library(spark: SparkSession) -> None:
     """Send this library's code to the executors, which need not have it installed."""

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from functools import cached_property, lru_cache, partial
+from functools import cached_property, partial
 from pathlib import Path
 
 import numpy as np
@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.llm.arrays import Memo, Segments, objects, owners, row_sums, segment, struct_array, text_slices
-from strata.llm.execution import map_texts, ship_library, store
+from strata.llm.execution import map_texts, ship_library, store, worker_model
 from strata.llm.lattice import PieceTrie, stretches
 from strata.llm.pieces import forced_cuts, piece_scores, with_leading_space
 
@@ -130,7 +130,7 @@ def _sample(usable: DataFrame, shares: dict[str, float], limit: int) -> DataFram
     return texts.withColumn("place", place).where(F.col("place") <= limit).drop("place")
 
 
-@lru_cache(maxsize=1)
+@worker_model
 def _compile(vocabulary: bytes) -> tuple[PieceTrie, np.ndarray]:
     pieces = [piece for piece in piece_scores(vocabulary) if piece == piece.lower()]
     return PieceTrie([piece.encode() for piece in pieces]), forced_cuts(pieces)

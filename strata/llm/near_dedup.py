@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.corpus import document_key, keep_documents
-from strata.llm.execution import map_texts, store, store_numbered
+from strata.llm.execution import map_texts, small_batches, store, store_numbered
 from strata.llm.hamming_join import MultiIndex
 from strata.llm.shingles import SKETCH, sketches, spanning_links
 from strata.operators.components import connected_components
@@ -43,7 +43,8 @@ def near_duplicates(
     common. ``component_id`` is the smallest ``doc_id`` that links lead to, and the rows with that id are ``kept``.
     A null text and one without words are linked with nothing. A null id is smallest only if there is no other.
     """
-    grouped = _group(docs, width, percent, index)
+    with small_batches(docs.sparkSession):
+        grouped = _group(docs, width, percent, index)
     doc_id, component_id = F.col("doc.doc_id"), F.col("keeper.doc_id")
     kept = doc_id.eqNullSafe(component_id)
     return grouped.select(doc_id, "n_shingles", component_id.alias("component_id"), kept.alias("kept"))
@@ -53,7 +54,8 @@ def drop_near_duplicates(
     docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT, index: MultiIndex = INDEX
 ) -> DataFrame:
     """One row of each component, the one with the smallest ``doc_id``, with all its columns."""
-    keepers = _group(docs, width, percent, index).where(F.col("doc") == F.col("keeper"))
+    with small_batches(docs.sparkSession):
+        keepers = _group(docs, width, percent, index).where(F.col("doc") == F.col("keeper"))
     return keep_documents(docs, store(keepers.select("doc")))
 
 

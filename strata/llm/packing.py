@@ -6,7 +6,7 @@ end id, so null and the empty text are one token long. Every row is packed, repe
 
 from __future__ import annotations
 
-from functools import lru_cache, partial
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -19,7 +19,7 @@ from strata.llm import arrays
 from strata.llm.arrays import NOT_SPACE, Memo, byte_class, offsets_of, ranges
 from strata.llm.best_fit import best_fit
 from strata.llm.corpus import row_hash
-from strata.llm.execution import map_texts, store_numbered
+from strata.llm.execution import map_texts, store_numbered, worker_model
 
 SEQUENCE_LENGTH = 4096
 
@@ -105,7 +105,7 @@ class _Encoder:
         return pa.concat_arrays(spelled)
 
 
-@lru_cache(maxsize=1)
+@worker_model
 def _encoder(definition: str) -> _Encoder:
     return _Encoder(definition)
 

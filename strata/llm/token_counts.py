@@ -11,7 +11,7 @@ of up to ``lookback`` characters. A text with a longer state at some cut is coun
 
 from __future__ import annotations
 
-from functools import lru_cache, partial
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from strata.llm.arrays import Memo, objects, row_sums, segment, text_slices
 from strata.llm.corpus import whole_text
-from strata.llm.execution import bind, map_texts, ship_library, store, store_numbered
+from strata.llm.execution import bind, map_texts, ship_library, store, store_numbered, worker_model
 from strata.llm.pieces import SPACE_MARK, with_leading_space
 from strata.llm.transducer import START, Transducer
 
@@ -174,7 +174,7 @@ class _Counter:
         return [move(before[len(before) - length :]) for length in range(len(before) + 1)]
 
 
-@lru_cache(maxsize=1)
+@worker_model
 def _counter(model: bytes) -> _Counter:
     return _Counter(model)
 

@@ -1,8 +1,10 @@
 """Deleting the blocks of lines that a document repeats from an earlier one.
 
-Two documents overlap if they share a rare line. Each document is paired with the first holder of each of its rare
-lines, so a line with n holders makes n - 1 pairs. A pair is aligned by patience diff on line hashes, and the aligned
-common blocks are deleted from the later document, also those that it has moved or has more than once.
+A *seed* is a shortest run of lines that is long enough to be a block; every common block is covered by common seeds.
+Each document is paired with the first holder of each of its seeds that has a rare line, so a seed with n holders
+makes n - 1 pairs. A pair is aligned by patience diff on line hashes, and the aligned common blocks are deleted from
+the later document, also those that it has moved or has more than once. An alignment gives a line only one partner
+and so can split a block; the repeated seeds that it leaves out are deleted too.
 
 A pair costs the shared lines of its shorter document, the *guest*, which travels to the longer one, the *host*. So a
 book that thousands of pages quote, or that quotes them, is neither sent to each of them nor read through for each.
@@ -26,8 +28,9 @@ from pyspark.sql import functions as F
 
 from strata.llm.arrays import objects
 from strata.llm.corpus import document_key, keyed_rows
-from strata.llm.execution import bind, ship_library, store
+from strata.llm.execution import bind, ship_library, small_batches, store
 from strata.llm.patience import align_with_moves, surroundings
+from strata.llm.seeds import seeds
 from strata.operators.joins import lookup
 
 MIN_BLOCK_CHARS = 50
@@ -36,6 +39,7 @@ RARE_OCCURRENCES = 100
 # Guests travel in parties of about this many lines, or of as many as their host has if that is more.
 _PARTY_LINES = 4096
 _MATCHES = pa.list_(pa.struct({"guest": pa.int32(), "at_guest": pa.int32(), "at_host": pa.int32()}))
+_SEEDS = pa.list_(pa.struct({"first_line": pa.int32(), "n_lines": pa.int32(), "seed": pa.binary(), "rare": pa.bool_()}))
 
 
 def common_blocks(
@@ -44,7 +48,7 @@ def common_blocks(
     """The blocks to delete: ``doc_id``, ``first_line`` (from 0), ``n_lines``, ``source_id`` and ``source_line``.
 
     A block has at least ``min_block_chars`` characters; shorter ones recur by chance. A line is rare if the corpus
-    has it at most ``rare_occurrences`` times. A run of frequent lines has no source. Blocks may overlap.
+    has it at most ``rare_occurrences`` times. Only aligned blocks have a source. Blocks may overlap.
     """
     blocks = _blocks(docs, min_block_chars, rare_occurrences)
     source_id = F.col("source.doc_id").alias("source_id")
@@ -88,7 +92,8 @@ def drop_repeated_lines(
 def _blocks(docs: DataFrame, min_block_chars: int, rare_occurrences: int) -> DataFrame:
     shared = store(_shared_lines(docs, rare_occurrences).withColumn("size", F.size("lines")))
     repeats = shared.select("doc", "size", F.inline("lines")).where(F.col("first_holder") != F.col("doc"))
-    pairs = repeats.where("rare").select("doc", "size", F.col("first_holder").alias("source")).distinct()
+    repeated = store(_repeated_seeds(shared, min_block_chars))
+    pairs = repeated.where("rare").select("doc", "size", "source").distinct()
     frequent = repeats.where(~F.col("rare")).select("doc", "line_no", "chars")
     matched = _aligned_lines(_parties(pairs, shared)).unionByName(frequent, allowMissingColumns=True)
 
@@ -97,7 +102,9 @@ def _blocks(docs: DataFrame, min_block_chars: int, rare_occurrences: int) -> Dat
     run = F.col("line_no") - F.row_number().over(Window.partitionBy(*diagonal).orderBy("line_no"))
     extent = [F.min("line_no").alias("first_line"), F.count("*").cast("int").alias("n_lines")]
     runs = matched.withColumn("run", run).groupBy(*diagonal, "run").agg(*extent, F.sum("chars").alias("chars"))
-    return runs.where(F.col("chars") >= min_block_chars).withColumn("source_line", F.col("first_line") + F.col("shift"))
+    located = ["doc", "first_line", "n_lines", "source", (F.col("first_line") + F.col("shift")).alias("source_line")]
+    aligned = store(runs.where(F.col("chars") >= min_block_chars).select(*located))
+    return aligned.unionByName(_unaligned_blocks(repeated, aligned), allowMissingColumns=True)
 
 
 def _shared_lines(docs: DataFrame, rare_occurrences: int) -> DataFrame:
@@ -118,6 +125,41 @@ def _shared_lines(docs: DataFrame, rare_occurrences: int) -> DataFrame:
     return lookup(lines, holders, "digest", "inner").distinct().groupBy("doc").agg(in_order.alias("lines"))
 
 
+def _repeated_seeds(shared: DataFrame, min_block_chars: int) -> DataFrame:
+    """The seeds of each document that an earlier one has too, with their first holder as ``source``."""
+    ship_library(shared.sparkSession)
+
+    @F.arrow_udf("array<struct<first_line int, n_lines int, seed binary, rare boolean>>")
+    def seeds_of(numbers: pa.Array, digests: pa.Array, chars: pa.Array, rare: pa.Array) -> pa.Array:
+        documents = zip(*map(objects, (numbers, digests, chars, rare)))
+        return pa.array([list(seeds(*lines, min_block_chars)) for lines in documents], _SEEDS)
+
+    found = seeds_of("lines.line_no", "lines.digest", "lines.chars", "lines.rare")
+    with small_batches(shared.sparkSession):
+        held = store(shared.select("doc", "size", F.inline(found)))
+    holders = held.groupBy("seed").agg(F.min("doc").alias("source"))
+    return lookup(held, holders, "seed", "inner").where(F.col("source") != F.col("doc")).drop("seed")
+
+
+def _unaligned_blocks(repeated: DataFrame, aligned: DataFrame) -> DataFrame:
+    """The ``repeated`` seeds that lie in no ``aligned`` block, joined where they overlap."""
+    first, end = F.col("first_line"), F.col("first_line") + F.col("n_lines")
+    extents = repeated.select("doc", first, end.alias("end")).unionByName(
+        aligned.select("doc", first, end.alias("aligned_end")), allowMissingColumns=True
+    )
+    so_far = Window.partitionBy("doc").orderBy("first_line")
+    covered = F.coalesce(F.max("aligned_end").over(so_far), F.lit(0))
+    reach = F.coalesce(F.max("end").over(so_far.rangeBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    return (
+        extents.withColumn("covered", covered)
+        .where(F.col("end") > F.col("covered"))
+        .withColumn("opening", F.when(first >= reach, first))
+        .withColumn("first_line", F.max("opening").over(so_far))
+        .groupBy("doc", "first_line")
+        .agg((F.max("end") - first).alias("n_lines"))
+    )
+
+
 def _parties(pairs: DataFrame, shared: DataFrame) -> DataFrame:
     """Rows of a ``host``, its ``lines`` and some of its ``guests``, each with its own ``doc`` and ``lines``."""
     sized = lookup(pairs, shared.select("doc", "size").toDF("source", "source_size"), "source", "inner")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import random
-from itertools import pairwise
+from itertools import combinations, pairwise
 
 import pytest
 from hypothesis import given, settings
@@ -21,6 +21,24 @@ def page(letters):
     return "\n".join(prose(random.Random(letter), 15) if letter.isupper() else letter for letter in letters)
 
 
+def by_block_search(rows, min_chars=50):
+    """The texts without each run of lines, of ``min_chars`` or more, that an earlier text has."""
+    seen, cleaned = set(), []
+    for doc_id, text in sorted(rows):
+        lines = text.split("\n")
+        runs = {(start, end): tuple(lines[start:end]) for start, end in combinations(range(len(lines) + 1), 2)}
+        blocks = [ends for ends, run in runs.items() if run in seen and len("".join(run)) >= min_chars]
+        doomed = {number for ends in blocks for number in range(*ends)}
+        cleaned.append((doc_id, "\n".join(line for number, line in enumerate(lines) if number not in doomed)))
+        seen.update(runs.values())
+    return cleaned
+
+
+def without_blocks(spark, rows, **settings):
+    cleaned = delete_common_blocks(corpus(spark, rows), **settings)
+    return sorted(map(tuple, cleaned.select("row.doc_id", "text").collect()))
+
+
 @settings(deadline=None)
 @given(st.text("abcde", max_size=20), st.text("abcde", max_size=20))
 def test_an_alignment_rises_on_both_sides_and_cannot_be_extended(left, right):
@@ -86,6 +104,28 @@ def test_later_documents_lose_common_blocks_however_many_share_them(spark, rare_
     assert texts_of(drop_repeated_lines(docs, rare_occurrences=rare_occurrences)) == in_order(expected)
 
 
+def test_a_block_goes_though_each_of_its_lines_first_occurred_without_the_others(spark):
+    first, second = "a" * 30, "b" * 30
+    block = f"x\n{first}\n{second}\n\ny"
+    earlier = [(1, first), (2, second), (3, "y\n\nx"), (4, block)]
+    assert without_blocks(spark, [*earlier, (5, f"own\n{block}")]) == [*earlier, (5, "own")]
+
+
+def test_a_block_is_found_across_any_number_of_blank_lines(spark):
+    first, second = "a" * 30, "b" * 30
+    block = first + "\n" * 30_000 + second
+    earlier = [(1, first), (2, second), (3, block)]
+    assert without_blocks(spark, [*earlier, (4, f"{block}\nown")]) == [*earlier, (4, "own")]
+
+
+@pytest.mark.parametrize("rare_occurrences", [10_000])
+def test_the_deleted_lines_are_those_that_a_search_of_all_blocks_finds(spark, rare_occurrences):
+    dice = random.Random(1)
+    lines = [letter * length for letter, length in zip("abcdefghij", [0, 1, 5, 12, 20, 25, 25, 30, 49, 50])]
+    rows = [(number, "\n".join(dice.choices(lines, range(10, 0, -1), k=dice.randint(1, 20)))) for number in range(150)]
+    assert without_blocks(spark, rows, rare_occurrences=rare_occurrences) == by_block_search(rows)
+
+
 def test_the_sample_keeps_each_line_where_it_first_occurs_and_loses_all_long_repeats(spark):
     cleaned = {row.doc_id: row for row in deduplicated_lines(spark, sample_data("sf0.01")).collect()}
     seen, repeats, repeats_left = set(), 0, 0

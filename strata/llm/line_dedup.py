@@ -10,8 +10,9 @@ A pair costs the shared lines of its shorter document, the *guest*, which travel
 book that thousands of pages quote, or that quotes them, is neither sent to each of them nor read through for each.
 
 Frequent lines (boilerplate, much-quoted passages, texts with thousands of copies) make no pairs, which would send
-their first holder to all the others. They are not exempt: a run of frequent lines that earlier documents hold is a
-common block as it stands.
+their first holder to all the others. They are not exempt: a seed of frequent lines goes if an earlier document has
+that very seed. So a line is deleted exactly if it lies in a block that one earlier document has, however often the
+corpus has the line.
 
 Lines end at line feeds and are compared without the white space around them. Earlier means a smaller ``doc_id``,
 with null last and ties ordered by a hash of the text. Repeated rows are one document and share its result.
@@ -91,11 +92,9 @@ def drop_repeated_lines(
 
 def _blocks(docs: DataFrame, min_block_chars: int, rare_occurrences: int) -> DataFrame:
     shared = store(_shared_lines(docs, rare_occurrences).withColumn("size", F.size("lines")))
-    repeats = shared.select("doc", "size", F.inline("lines")).where(F.col("first_holder") != F.col("doc"))
     repeated = store(_repeated_seeds(shared, min_block_chars))
     pairs = repeated.where("rare").select("doc", "size", "source").distinct()
-    frequent = repeats.where(~F.col("rare")).select("doc", "line_no", "chars")
-    matched = _aligned_lines(_parties(pairs, shared)).unionByName(frequent, allowMissingColumns=True)
+    matched = _aligned_lines(_parties(pairs, shared))
 
     diagonal = ["doc", "source", "shift"]
     # Consecutive lines keep their distance from their rank.
@@ -119,9 +118,9 @@ def _shared_lines(docs: DataFrame, rare_occurrences: int) -> DataFrame:
         lines.groupBy("digest")
         .agg(F.min("doc").alias("first_holder"), F.max("doc").alias("last_holder"), F.count("*").alias("occurrences"))
         .where(F.col("first_holder") != F.col("last_holder"))
-        .select("digest", "first_holder", (F.col("occurrences") <= rare_occurrences).alias("rare"))
+        .select("digest", (F.col("occurrences") <= rare_occurrences).alias("rare"))
     )
-    in_order = F.sort_array(F.collect_list(F.struct("line_no", "digest", "chars", "first_holder", "rare")))
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "digest", "chars", "rare")))
     return lookup(lines, holders, "digest", "inner").distinct().groupBy("doc").agg(in_order.alias("lines"))
 
 

@@ -118,7 +118,7 @@ def test_a_block_is_found_across_any_number_of_blank_lines(spark):
     assert without_blocks(spark, [*earlier, (4, f"{block}\nown")]) == [*earlier, (4, "own")]
 
 
-@pytest.mark.parametrize("rare_occurrences", [10_000])
+@pytest.mark.parametrize("rare_occurrences", [1, 100, 10_000])
 def test_the_deleted_lines_are_those_that_a_search_of_all_blocks_finds(spark, rare_occurrences):
     dice = random.Random(1)
     lines = [letter * length for letter, length in zip("abcdefghij", [0, 1, 5, 12, 20, 25, 25, 30, 49, 50])]
@@ -126,6 +126,14 @@ def test_the_deleted_lines_are_those_that_a_search_of_all_blocks_finds(spark, ra
     assert without_blocks(spark, rows, rare_occurrences=rare_occurrences) == by_block_search(rows)
 
 
+@pytest.mark.parametrize("further_holders", [0, 150])
+def test_the_first_holder_of_a_block_keeps_it_however_frequent_its_lines_become(spark, further_holders):
+    first, second = "a" * 30, "b" * 30
+    earlier = [(1, first), (2, second), (3, f"{first}\n{second}")]
+    later = [(number, f"{first}\nown {number}\n{second}") for number in range(5, 5 + further_holders)]
+    assert without_blocks(spark, [*earlier, (4, f"{first}\n{second}"), *later]) == [*earlier, (4, ""), *later]
+
+
 def test_the_sample_keeps_each_line_where_it_first_occurs_and_loses_all_long_repeats(spark):
     cleaned = {row.doc_id: row for row in deduplicated_lines(spark, sample_data("sf0.01")).collect()}
     seen, repeats, repeats_left = set(), 0, 0

@@ -44,6 +44,7 @@ _BASE64_CANDIDATE = re.compile(rf"[A-Za-z0-9+/]{{40,}}(?:{_LINE_BREAK}[A-Za-z0-9
 _HEX_CANDIDATE = re.compile(rf"[0-9A-Fa-f]{{40,}}(?:{_LINE_BREAK}[0-9A-Fa-f]+)*")
 _ENCODED_LINE = re.compile(rf"(?:{_LINE_BREAK})?([A-Za-z0-9+/=]+)")
 _TOKEN_CANDIDATE = re.compile(r"(?<![\w-])(?=([\w-]{16,})\.[\w-]*\.([\w-]{40,}))", re.ASCII)
+_WIDE_TEXT = re.compile(rb"(?:[^\0]\0){7}")
 
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
 
@@ -108,7 +109,7 @@ def _by_structure(text: str) -> Iterator[Span]:
             lines = list(_ENCODED_LINE.finditer(text, *match.span()))
             keys = list(_keys_in(lines, decode, bits))
             data = decode("".join(line[1] for line in lines))
-            if not keys and data[:30].isascii() and any(kind != "hex" for kind, _, _ in _spans(data.decode("latin-1"))):
+            if not keys and any(_secrets_in(data)):
                 yield "encoded", *match.span()
             yield from keys
 
@@ -126,6 +127,14 @@ def _keys_in(lines: list[re.Match], decode: Callable[[str], bytes], bits: int) -
             yield key[0], line.start(1), lines[last].start(1) + end - starts[last]
 
 
+def _secrets_in(data: bytes) -> Iterator[Span]:
+    """Secrets are ASCII, whatever surrounds them. In UTF-16 they take every other byte."""
+    for first, step in [(0, 1), (0, 2), (1, 2)] if _WIDE_TEXT.search(data) else [(0, 1)]:
+        for kind, start, end in _spans(data[first::step].decode("latin-1")):
+            if kind != "hex":
+                yield kind, first + step * start, first + step * end
+
+
 def _from_base64(digits: str) -> bytes:
     digits = digits.rstrip("=")
     return base64.urlsafe_b64decode(digits[: len(digits) - (len(digits) % 4 == 1)] + "==")

@@ -116,6 +116,24 @@ def test_keys_on_consecutive_lines_are_told_apart_and_from_the_words_after_them(
     assert texts_of(masked) == [(1, f"{lines[0]}\n*\n*\nAdded yesterday")]
 
 
+def confirmed_in(spark, texts):
+    found = find_secrets(corpus(spark, list(enumerate(texts)))).collect()
+    return [
+        [(kind, texts[doc_id][start:end]) for kind, start, end in spans if kind in CONFIRMED_KINDS]
+        for doc_id, spans in sorted(found)
+    ]
+
+
+def test_decoded_text_is_scanned_however_it_begins(spark):
+    def spellings(setting):
+        codecs = ("utf-8", "utf-16-le", "utf-16-be")
+        files = [f"{head}[login]\n{setting}\n".encode(codec) for head in ("\ufeff", "# Zugänge\n") for codec in codecs]
+        return [digits for data in files for digits in (encoded(data), data.hex())]
+
+    leaks, harmless = spellings("password = made-up-value"), spellings("greeting = made-up-value")
+    assert confirmed_in(spark, leaks + harmless) == [[("encoded", text)] for text in leaks] + [[]] * len(harmless)
+
+
 def test_masking_changes_nothing_but_the_secrets(spark):
     leak = f"é token = '{'ab' * 20}' and AKIA{'Q' * 16}."
     masked = mask_secrets(corpus(spark, [*ODD_ROWS, (1, leak), (2, "no secret here")]))

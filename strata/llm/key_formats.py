@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import json
+import re
+from collections.abc import Iterator
 
 # Tags of ASN.1 (X.690), and the bit that marks a value made of further values.
 INTEGER, OCTETS, OBJECT_ID, SEQUENCE, CONSTRUCTED = 0x02, 0x04, 0x06, 0x30, 0x20
@@ -22,9 +24,20 @@ SIGNATURE_BYTES = {
     **dict.fromkeys(["RS256", "RS384", "RS512", "PS256", "PS384", "PS512"], range(128, 2049, 64)),
 }
 
+_KEY_START = re.compile(b"|".join(map(re.escape, [bytes([SEQUENCE]), OPENSSH_MAGIC])))
+
+
+def private_keys(data: bytes) -> Iterator[tuple[str, int, int]]:
+    """The kind, start and end of each private key anywhere in ``data``. A key that another wraps is part of that."""
+    end = 0
+    for start in (match.start() for match in _KEY_START.finditer(data)):
+        if start >= end and (key := private_key(data[start : start + most_key_bytes(data[start : start + 16])])):
+            end = start + key[1]
+            yield key[0], start, end
+
 
 def most_key_bytes(head: bytes) -> int:
-    """How long a key that begins with ``head`` can be, so that no more needs to be decoded."""
+    """How long a key that begins with ``head`` can be, so that no more needs to be read."""
     if head.startswith(OPENSSH_MAGIC):
         return 2**31
     if len(head) < 4 or head[0] != SEQUENCE:

@@ -14,7 +14,7 @@ from __future__ import annotations
 import base64
 import math
 import re
-from bisect import bisect_left
+from bisect import bisect_right
 from collections.abc import Callable, Iterator
 from itertools import accumulate
 
@@ -24,26 +24,33 @@ from pyspark.sql import functions as F
 
 from strata.llm.arrays import objects
 from strata.llm.execution import map_texts
-from strata.llm.key_formats import is_signed_token, most_key_bytes, private_key
+from strata.llm.key_formats import is_signed_token, private_keys
 
 PATTERN_KINDS = ("assign", "access", "hex")
 KEY_KINDS = ("rsa_key", "dsa_key", "ec_key", "pkcs8_key", "encrypted_key", "openssh_key")
 CONFIRMED_KINDS = (*KEY_KINDS, "signed_token", "encoded")
 KINDS = PATTERN_KINDS + CONFIRMED_KINDS
 
-_WORTH_A_LOOK = r"(?i:passw|secret|token|api_?key)|AKIA|(?<![\w+/-])[\w+/-]{32}"
+# Encoded data may be wrapped into lines of any width. A string literal escapes its line breaks and perhaps its
+# slashes, and may be continued by another on the next line.
+_ESCAPED_BREAK = r"(?<!\\)\\+(?:r\\+)?n"
+_NEXT_LITERAL = rf"""(?:{_ESCAPED_BREAK})?["'][ +\\]*\r?\n[ \t+]*["']"""
+_SLASH_ESCAPE = r"(?:(?<!\\)\\+(?=/))"
+_GAP = rf"(?:(?:\r?\n|{_NEXT_LITERAL}|{_ESCAPED_BREAK})[ \t]*{_SLASH_ESCAPE}?|{_SLASH_ESCAPE})"
+
+_WORTH_A_LOOK = rf"(?i:passw|secret|token|api_?key)|AKIA|(?<![\w+/-])(?:[\w+/-]{_GAP}?){{32}}"
 _ASSIGNMENT = re.compile(
     r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII
 )
 _ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]{12,}")
 _HEX = re.compile(r"[0-9a-f]{32,}")
 
-# Encoded data may be wrapped into lines, and inside a string literal its line breaks are escaped.
-_LINE_BREAK = r"(?:\r?\n|(?:\\r)?\\n)[ \t]*"
-_BASE64_CANDIDATE = re.compile(rf"[A-Za-z0-9+/]{{40,}}(?:{_LINE_BREAK}[A-Za-z0-9+/]+)*={{0,2}}")
-_HEX_CANDIDATE = re.compile(rf"[0-9A-Fa-f]{{40,}}(?:{_LINE_BREAK}[0-9A-Fa-f]+)*")
-_ENCODED_LINE = re.compile(rf"(?:{_LINE_BREAK})?([A-Za-z0-9+/=]+)")
-_TOKEN_CANDIDATE = re.compile(r"(?<![\w-])(?=([\w-]{16,})\.[\w-]*\.([\w-]{40,}))", re.ASCII)
+_BASE64_CANDIDATE, _HEX_CANDIDATE = (
+    re.compile(rf"(?:{_ESCAPED_BREAK}|(?<!{digit}))(?=(?:{digit}{_GAP}?){{40}}){digit}+(?:{_GAP}{digit}+)*{padding}")
+    for digit, padding in (("[A-Za-z0-9+/]", "={0,2}"), ("[0-9A-Fa-f]", ""))
+)
+_ENCODED_LINE = re.compile(rf"{_GAP}?([A-Za-z0-9+/=]+)")
+_TOKEN_CANDIDATE = re.compile(r"(?:(?<![\w-])|(?<=\\n))(?=([\w-]{16,})\.[\w-]*\.([\w-]{40,}))", re.ASCII)
 _WIDE_TEXT = re.compile(rb"(?:[^\0]\0){7}")
 
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
@@ -106,25 +113,32 @@ def _by_structure(text: str) -> Iterator[Span]:
             yield "signed_token", match.start(), match.end(2)
     for pattern, decode, bits in ((_BASE64_CANDIDATE, _from_base64, 6), (_HEX_CANDIDATE, _from_hex, 4)):
         for match in pattern.finditer(text):
-            lines = list(_ENCODED_LINE.finditer(text, *match.span()))
-            keys = list(_keys_in(lines, decode, bits))
-            data = decode("".join(line[1] for line in lines))
-            if not keys and any(_secrets_in(data)):
-                yield "encoded", *match.span()
-            yield from keys
+            yield from _decoded_spans(list(_ENCODED_LINE.finditer(text, *match.span())), decode, bits)
 
 
-def _keys_in(lines: list[re.Match], decode: Callable[[str], bytes], bits: int) -> Iterator[Span]:
-    """The keys that begin on any of some lines of digits. A key's own length tells it from what follows."""
+def _decoded_spans(lines: list[re.Match], decode: Callable[[str], bytes], bits: int) -> Iterator[Span]:
+    """The secrets in some lines of digits. Words before the data look like digits too, so it may begin at any."""
     digits = "".join(line[1] for line in lines)
     starts = [0, *accumulate(len(line[1]) for line in lines)]
-    for line, start in zip(lines, starts):
-        end = start + math.ceil(8 * most_key_bytes(decode(digits[start : start + 32])) / bits)
-        if key := private_key(decode(digits[start:end])):
-            end = start + math.ceil(8 * key[1] / bits)
-            end += digits[end : end + 2].count("=")
-            last = bisect_left(starts, end) - 1
-            yield key[0], line.start(1), lines[last].start(1) + end - starts[last]
+    readings = [decode(digits[skipped:]) for skipped in range(math.lcm(8, bits) // bits)]
+
+    def found_by(search: Callable[[bytes], Iterator[Span]]) -> Iterator[Span]:
+        for skipped, data in enumerate(readings):
+            for kind, start, end in search(data):
+                yield kind, skipped + 8 * start // bits, skipped + math.ceil(8 * end / bits)
+
+    def place(digit: int) -> int:
+        number = bisect_right(starts, digit) - 1
+        return lines[number].start(1) + digit - starts[number]
+
+    in_key = bytearray(len(digits))
+    for kind, start, end in found_by(private_keys):
+        in_key[start:end] = b"\1" * (end - start)
+        yield kind, place(start), place(end + digits[end : end + 2].count("=") - 1) + 1
+    if hidden := [start for _, start, _ in found_by(_secrets_in) if not in_key[start]]:
+        # Narrower lines before the data are words of the text around it.
+        width = min(40, len(lines[bisect_right(starts, min(hidden)) - 1][1]))
+        yield "encoded", next(line.start(1) for line in lines if len(line[1]) >= width), lines[-1].end()
 
 
 def _secrets_in(data: bytes) -> Iterator[Span]:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import json
 import random
 import re
 import textwrap
@@ -124,6 +125,49 @@ def confirmed_in(spark, texts):
     ]
 
 
+def test_a_whole_pem_block_is_found_inside_a_string(spark):
+    def escaped(text):
+        return json.dumps(text)[1:-1]
+
+    spellings = [
+        escaped,
+        lambda text: escaped(text.replace("\n", "\r\n")),
+        lambda text: escaped(escaped(text)),
+        lambda text: escaped(text).replace("/", "\\/"),
+        lambda text: text.replace("\n", '\\n" +\n    "'),
+    ]
+    texts, expected = [], []
+    for kind, key in KEYS.items():
+        body = encoded(key, "\n")
+        pem = f"-----BEGIN PRIVATE KEY-----\n{body}\n-----END PRIVATE KEY-----\n"
+        texts += [f'{{"private_key": "{spell(pem)}"}}' for spell in spellings]
+        expected += [[(kind, spell(body))] for spell in spellings]
+    assert confirmed_in(spark, texts) == expected
+    [(_, masked)] = texts_of(mask_secrets(corpus(spark, [(1, texts[0])]), "*"))
+    assert json.loads(masked) == {"private_key": "-----BEGIN PRIVATE KEY-----\n*\n-----END PRIVATE KEY-----\n"}
+
+
+def test_keys_are_found_at_any_line_width(spark):
+    secrets = [
+        (kind, "\n".join(textwrap.wrap(digits, width)))
+        for kind, key in KEYS.items()
+        for digits in (encoded(key).rstrip("="), key.hex().upper())
+        for width in (1, 16, 32, 39)
+    ]
+    assert confirmed_in(spark, [f"see here\n{text}." for _, text in secrets]) == [[secret] for secret in secrets]
+
+
+def test_secrets_are_found_whatever_runs_into_them(spark):
+    settings, signed = encoded(b"[login]\nuser = nobody\npassword = made-up-value\n"), token(b'{"alg":"HS256"}', 32)
+    cases = [
+        *((before, "rsa_key", encoded(RSA)) for before in ("a", "ab", "abc", "https://example.org/keys/")),
+        *((before, "rsa_key", RSA.hex()) for before in ("a", "ab")),
+        *((before, "encoded", settings) for before in ("a\n", "it is\n", "see\n", "here\n", "here:\\n")),
+        ("here:\\n", "signed_token", signed),
+    ]
+    assert confirmed_in(spark, [before + text for before, _, text in cases]) == [[case[1:]] for case in cases]
+
+
 def test_decoded_text_is_scanned_however_it_begins(spark):
     def spellings(setting):
         codecs = ("utf-8", "utf-16-le", "utf-16-be")

@@ -7,13 +7,13 @@ gives every product a score for every customer. The best ones are found exactly,
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions.dates import utc_day
 from strata.graphs.baskets import basket_members
 from strata.layers.current import Shop, order_lines
-from strata.operators.joins import lookup
+from strata.operators.joins import lookup, shuffled
 from strata.operators.modularity import find_communities
 from strata.operators.running import running_totals
 from strata.sources.scratch import materialize
@@ -21,7 +21,8 @@ from strata.sources.scratch import materialize
 HOLDOUT_DAYS = 90
 # The shop's average taste weighs as much as this many purchases of the customer's own.
 PRIOR_PURCHASES = 3
-_BLOCK = 1024
+# Shelves are joined in pages of this many products, of which most customers need only the first.
+_PAGE = 32
 
 
 def recommend(orders: DataFrame, count: int = 10) -> DataFrame:
@@ -31,45 +32,61 @@ def recommend(orders: DataFrame, count: int = 10) -> DataFrame:
     """
     communities = find_communities(materialize(basket_members(orders).toDF("group", "size", "node")))
     bought = order_lines(orders).groupBy("customer_id", "product_id").agg(F.count_distinct("order_id").alias("times"))
-    purchases = materialize(lookup(bought, communities.withColumnRenamed("node", "product_id"), "product_id"))
+    communities = shuffled(communities.withColumnRenamed("node", "product_id"))
+    purchases = materialize(lookup(bought, communities, "product_id"))
+    score = _score(purchases.count())
 
     # Every product stands on two shelves: that of its community and, under null, that of the whole shop.
     shelved = purchases.withColumn("shelf", F.explode(F.array("community", F.lit(None))))
-    own_weight = F.when(F.isnull("shelf"), PRIOR_PURCHASES).otherwise(F.sum("times"))
-    tastes = shelved.groupBy("customer_id", "shelf").agg(F.count("*").alias("owned"), own_weight.alias("weight"))
-    shelves = _shelves(shelved)
-    # Beyond these places a product is beaten by ``count`` unbought ones of its shelf, so the top is exact.
-    offered = lookup(_places(tastes, count), shelves, ["shelf", "place"], "inner")
-    pull = F.when(F.isnotnull("shelf"), F.col("weight") * F.col("buyers") / F.col("shelf_buyers")).otherwise(0)
-    candidates = offered.groupBy("customer_id", "product_id", "buyers").agg(F.sum(pull).alias("pull"))
-    unbought = candidates.join(purchases, ["customer_id", "product_id"], "left_anti")
-
-    histories = purchases.groupBy("customer_id").agg(F.sum("times").alias("all_times"))
-    average_pull = PRIOR_PURCHASES * F.col("buyers") / purchases.count()
+    shelves, tastes = materialize(_shelves(shelved)), materialize(_tastes(shelved, count))
+    # On any one shelf ``count`` unbought products reach the score of its last place, so none below it is offered.
+    last_places = lookup(tastes, shuffled(shelves.withColumnRenamed("place", "last")), ["shelf", "last"], "inner")
+    bars = last_places.groupBy("customer_id").agg(F.max(score).alias("bar"))
+    offered = _up_to_last(lookup(tastes, shuffled(bars), "customer_id"), shelves)
+    offered = offered.where(score >= F.coalesce("bar", F.lit(0.0)))
+    candidates = offered.groupBy("customer_id", "product_id").agg(F.max(score).alias("score"))
+
     best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
     return (
-        lookup(unbought, histories, "customer_id")
-        .withColumn("score", (F.col("pull") + average_pull) / (F.col("all_times") + PRIOR_PURCHASES))
+        candidates.join(shuffled(purchases), ["customer_id", "product_id"], "left_anti")
         .select("customer_id", F.row_number().over(best_first).alias("rank_no"), "product_id", "score")
         .where(F.col("rank_no") <= count)
     )
 
 
+def _score(all_purchases: int) -> Column:
+    """A product's score on a customer's shelf. That of the whole shop leaves out the pull of the community."""
+    pull = F.when(F.isnotnull("shelf"), F.col("times") * F.col("buyers") / F.col("shelf_buyers")).otherwise(0)
+    average_pull = PRIOR_PURCHASES * F.col("buyers") / all_purchases
+    return (pull + average_pull) / (F.col("all_times") + PRIOR_PURCHASES)
+
+
+def _tastes(shelved: DataFrame, count: int) -> DataFrame:
+    """The ``times`` that a customer bought from a shelf, their ``all_times``, and the ``last`` place to look at."""
+    # Beyond that place a product is beaten by ``count`` unbought ones of its shelf, so the top is exact.
+    last = (F.count("*") + count).alias("last")
+    tastes = shelved.groupBy("customer_id", "shelf").agg(F.sum("times").alias("times"), last)
+    histories = shelved.where(F.isnull("shelf")).groupBy("customer_id").agg(F.sum("times").alias("all_times"))
+    return lookup(tastes, shuffled(histories), "customer_id")
+
+
 def _shelves(shelved: DataFrame) -> DataFrame:
     """Each product's ``buyers``, its ``place`` by that on each of its shelves, from 1, and the ``shelf_buyers``."""
     products = shelved.groupBy("shelf", "product_id").agg(F.count("*").alias("buyers"))
     ranked = running_totals(products, [F.col("shelf"), F.desc("buyers"), F.col("product_id")], number=F.lit(1))
     totals = ranked.groupBy("shelf").agg(F.min("number").alias("first"), F.sum("buyers").alias("shelf_buyers"))
     place = (F.col("number") - F.col("first") + 1).alias("place")
-    return lookup(ranked, totals, "shelf").select("shelf", place, "product_id", "buyers", "shelf_buyers")
+    return lookup(ranked, shuffled(totals), "shelf").select("shelf", place, "product_id", "buyers", "shelf_buyers")
 
 
-def _places(tastes: DataFrame, spare: int) -> DataFrame:
-    """Each row with the places from 1 to ``owned + spare``, made in blocks so that no row holds them all."""
-    last = F.col("owned") + spare
-    blocks = tastes.withColumn("first", F.explode(F.sequence(F.lit(1), last, F.lit(_BLOCK))))
-    in_block = F.sequence("first", F.least(last, F.col("first") + _BLOCK - 1))
-    return blocks.select(*tastes.columns, F.explode(in_block).alias("place"))
+def _up_to_last(tastes: DataFrame, shelves: DataFrame) -> DataFrame:
+    """Each taste with every product of its shelf up to the ``last`` place, joined a page at a time."""
+    pages = shelves.groupBy("shelf", "shelf_buyers", F.floor(F.col("place") / _PAGE).alias("page")).agg(
+        F.collect_list(F.struct("place", "product_id", "buyers")).alias("products")
+    )
+    wanted = tastes.withColumn("page", F.explode(F.sequence(F.lit(0), F.floor(F.col("last") / _PAGE))))
+    opened = lookup(wanted, shuffled(pages), ["shelf", "page"], "inner")
+    return opened.select(*tastes.columns, "shelf_buyers", F.inline("products")).where(F.col("place") <= F.col("last"))
 
 
 def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,5 +96,6 @@ def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     orders = materialize(shop.orders.select("order_id", "customer_id", "products", is_past.alias("is_past")))
     later = order_lines(orders.where(~F.col("is_past"))).select("customer_id", "product_id").distinct()
     offers = recommend(orders.where("is_past"))
-    checked = offers.join(later.withColumn("bought_later", F.lit(True)), ["customer_id", "product_id"], "left")
+    flags = shuffled(later.withColumn("bought_later", F.lit(True)))
+    checked = offers.join(flags, ["customer_id", "product_id"], "left")
     return checked.fillna({"bought_later": False}).select(*offers.columns, "bought_later")

@@ -29,6 +29,15 @@ def lookup(
     return facts.join(dimension.withColumnsRenamed(renamed), conditions, how).drop(*renamed.values())
 
 
+def shuffled(rows: DataFrame) -> DataFrame:
+    """Have the next join with ``rows`` broadcast neither side, so that no rows pass through the driver.
+
+    Spark judges a side by its compressed files and overlooks that ``explode`` multiplies rows, so it may take
+    millions of rows for a small table.
+    """
+    return rows.hint("merge")
+
+
 def join_next(
     left: DataFrame,
     right: DataFrame,

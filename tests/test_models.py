@@ -10,6 +10,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from strata.graphs.communities import product_communities
 from strata.models.categories import product_category_model
 from strata.models.demand import category_demand_forecast
 from strata.models.recommendations import product_recommendations
@@ -18,7 +19,7 @@ from strata.models.segments import customer_segments
 from strata.models.unusual_orders import unusual_order_scores
 from strata.sql import load_sql
 from tests.builders import order, product, pull_time, write_datasets
-from tests.support import ask, assert_same_rows, rows_of, run_sql, sample_data
+from tests.support import ask, assert_same_rows, executed_plan, rows_of, run_sql, sample_data
 
 AGE = "(SELECT max(pulled_at)::DATE FROM order_records) - order_date::DATE"
 
@@ -63,6 +64,36 @@ def test_recommendations_put_companions_first_and_ignore_the_holdout(spark, tmp_
     assert rows_of(offers.where("customer_id IN (0, 1, 7)").drop("score")) == [(1, 1, 2, False), (1, 2, 3, True)]
 
 
+def test_recommendations_are_the_exact_best_and_broadcast_nothing(spark, tmp_path):
+    dice = random.Random(1)
+    kits = [range(start, start + size) for start, size in ((100, 70), (200, 40), (300, 4))]
+    baskets = [(0, kit) for kit in kits] + [(1, kits[0][:60])]
+    baskets += [(dice.randrange(2, 40), dice.sample(dice.choice(kits), 3)) for _ in range(150)]
+    orders = [
+        order(key, customer, [(item, 1) for item in items], days_ago(91))
+        for key, (customer, items) in enumerate(baskets)
+    ]
+    data = write_datasets(tmp_path, order_snapshots=orders)
+    community = dict(rows_of(product_communities(spark, data).select("product_id", "community_id")))
+    bought = {(customer, item) for customer, items in baskets for item in items}
+    buyers, shelf_buyers = Counter(item for _, item in bought), Counter(community[item] for _, item in bought)
+    expected = []
+    for customer in {customer for customer, _ in bought}:
+        times = Counter(community[item] for buyer, items in baskets if buyer == customer for item in items)
+        scores = {
+            item: (times[shelf] * buyers[item] / shelf_buyers[shelf] + 3 * buyers[item] / len(bought))
+            / (times.total() + 3)
+            for item, shelf in community.items()
+            if (customer, item) not in bought
+        }
+        best = sorted(scores, key=lambda item: (-scores[item], item))[:10]
+        expected += [(customer, rank, item, scores[item], False) for rank, item in enumerate(best, 1)]
+
+    offers = product_recommendations(spark, data)
+    assert "Broadcast" not in executed_plan(offers)
+    assert_same_rows(offers, expected)
+
+
 def test_segments_explain_most_of_the_variance(spark, shops):
     rows = rows_of(customer_segments(spark, shops["sample"]))
     habits = rows_of(run_sql(load_sql("reports/customer_rfm_scores"), shops["sample"]))

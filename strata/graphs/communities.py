@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from strata.graphs.baskets import basket_members
 from strata.layers.current import Shop
-from strata.operators.joins import lookup
+from strata.operators.joins import lookup, shuffled
 from strata.operators.modularity import find_communities
 from strata.sources.scratch import materialize
 
@@ -21,7 +21,7 @@ def basket_communities(orders: DataFrame) -> DataFrame:
     null and stands alone.
     """
     members = materialize(basket_members(orders).toDF("group", "size", "node"))
-    placed = lookup(members, find_communities(members), "node")
+    placed = lookup(members, shuffled(find_communities(members)), "node")
     companions = F.count("*").over(Window.partitionBy("group", "community")) - 1
     products = materialize(
         placed.withColumn("inside", F.try_divide(companions, F.col("size") - 1))

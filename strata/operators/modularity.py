@@ -7,22 +7,28 @@ unit. Modularity counts only the weight inside a community beyond what its size
 everything together.
 
 Pairs are never listed. A group counts its members per community and proposes to each the best of its other
-communities, so a pass handles two rows per membership.
+communities. The memberships stay in their blocks, and a pass shuffles only nodes and the ties that each block sums up.
 """
 
 from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.operators.joins import lookup
+from strata.operators.blocks import Blocks, in_blocks
+from strata.operators.joins import lookup, shuffled
 from strata.sources.scratch import LoopState
 
 # If every node moved in every pass, neighbours would keep trading places. Of two that would trade, one is
 # heading for the lighter community, so only this share of such moves is made, and none while all are alone.
 LIGHTER_MOVE_SHARE = 0.3
+# The options of a hub are shared between tasks, one for each so much of its degree.
+_LANE_DEGREE = 10_000
 
 
 class _Grouping(NamedTuple):
@@ -37,38 +43,39 @@ class _Grouping(NamedTuple):
 
 
 def find_communities(members: DataFrame, tolerance: float = 0.01) -> DataFrame:
-    """Each ``node`` with its ``community``, from rows of ``group``, its ``size`` and ``node``.
+    """Each ``node`` with its ``community``, from rows of ``group``, its ``size`` and ``node``, all integers.
 
     Nodes move between communities, then the communities become the nodes of the next level, and so on. Each loop
     has converged once it can raise modularity, which is at most 1, by less than ``tolerance``.
     """
     levels, labels, passes = LoopState(), LoopState(), LoopState(keep=2)
+    members = members.select(*(F.col(name).cast("bigint") for name in ("group", "size", "node")))
     members = members.withColumn("weight", F.lit(1))
     total_weight = members.count()
     membership = members.select("node").distinct().withColumn("community", F.col("node"))
     while total_weight:
-        moved, gain = _move_nodes(members, total_weight, tolerance, passes)
-        membership = labels.advance(_relabel(membership, "community", moved))
-        if gain < tolerance:
-            break
-        contracted = _relabel(members, "node", moved).groupBy("group", "size", "node")
-        members = levels.advance(contracted.agg(F.sum("weight").alias("weight")))
+        with in_blocks(members) as blocks:
+            moved, gain = _move_nodes(blocks, total_weight, tolerance, passes)
+            membership = labels.advance(_relabel(membership, moved))
+            if gain < tolerance:
+                break
+            members = levels.advance(_contract(blocks, moved))
     levels.clear()
     passes.clear()
     return membership
 
 
-def _move_nodes(members: DataFrame, total_weight: int, tolerance: float, passes: LoopState) -> tuple[DataFrame, float]:
+def _move_nodes(blocks: Blocks, total_weight: int, tolerance: float, passes: LoopState) -> tuple[DataFrame, float]:
     """The grouping that single nodes converge to, and how much modularity it gained."""
-    nodes = members.groupBy("node").agg(F.sum("weight").alias("degree")).withColumn("community", F.col("node"))
-    first = best = _appraise(nodes, members, total_weight, passes)
+    nodes = blocks.members.groupBy("node").agg(F.sum("weight").alias("degree")).withColumn("community", F.col("node"))
+    first = best = _appraise(nodes, blocks, total_weight, passes)
     attempt, movers = 0, 1.0
     while best.prospect * movers >= tolerance:
         attempt += 1
         draw = F.pmod(F.xxhash64("node", F.lit(attempt)), 2**30) / 2**30
         lighter_share = LIGHTER_MOVE_SHARE if attempt > 1 else 0
         moves = draw < movers * F.when(F.col("prefers_heavier"), 1.0).otherwise(lighter_share)
-        trial = _appraise(_moved(best.nodes, moves), members, total_weight, passes)
+        trial = _appraise(_moved(best.nodes, moves), blocks, total_weight, passes)
         if trial.modularity > best.modularity:
             best = trial
         else:
@@ -85,10 +92,10 @@ def _moved(nodes: DataFrame, moves: Column) -> DataFrame:
     return nodes.select("node", "degree", community.alias("community"))
 
 
-def _appraise(nodes: DataFrame, members: DataFrame, total_weight: int, passes: LoopState) -> _Grouping:
+def _appraise(nodes: DataFrame, blocks: Blocks, total_weight: int, passes: LoopState) -> _Grouping:
     """Weigh each node's ties to its own and the proposed communities against what their volume would explain."""
     volumes = nodes.groupBy("community").agg(F.sum("degree").alias("volume"))
-    ties = _ties(lookup(members, lookup(nodes, volumes, "community"), "node"), total_weight)
+    ties = _ties(lookup(nodes, shuffled(volumes), "community"), blocks, total_weight)
     is_own, degree = F.col("option.community") == F.col("community"), F.col("degree")
     expected = degree / total_weight * (F.col("option.volume") - F.when(is_own, degree).otherwise(0))
     # Rounding keeps the order in which Spark adds doubles from deciding between equals.
@@ -106,36 +113,59 @@ def _appraise(nodes: DataFrame, members: DataFrame, total_weight: int, passes: L
     return _Grouping(appraised, *appraised.agg(F.round(F.sum("modularity"), 9), F.sum("prospect")).first())
 
 
-def _ties(placed: DataFrame, total_weight: int) -> DataFrame:
+def _ties(nodes: DataFrame, blocks: Blocks, total_weight: int) -> DataFrame:
     """Each node's ``tie`` to an ``option``: its own community, or one that some of its groups propose."""
-    others = F.greatest(F.col("size") - 1, F.lit(1))
-    # A group came as one record, so it fits the task that counts it.
-    by_community = Window.partitionBy("group").orderBy("community")
-    whole_group = by_community.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    present = F.sum("weight").over(by_community.rangeBetween(0, 0))
-    merit = present / others - F.col("volume") / total_weight
-    own, best = F.col("own"), F.col("best")
-
-    def tie_to(entry: Column, without: Column | int) -> Column:
-        return F.struct(entry["option"], (F.col("weight") * (entry["present"] - without) / others).alias("tie"))
-
-    entry = F.struct(merit, present.alias("present"), F.struct("volume", "community").alias("option"))
-    proposal = F.when(own != best, best).otherwise(F.max(F.when(own != best, own)).over(whole_group))
-    both = F.array(tie_to(own, F.col("weight")), tie_to(F.col("proposal"), 0))
-    # These rows are small but costly, so their partitions must not be merged by size.
-    partitions = int(placed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def in_block(members: pa.Table, nodes: pa.Table) -> pa.Table:
+        # Communities are numbered by volume and id, which decide between those of equal merit.
+        nodes = nodes.sort_by([("volume", "ascending"), ("community", "ascending")])
+        node = pc.index_in(members["node"], nodes["node"]).to_numpy().astype(np.int64)
+        own = pc.index_in(nodes["community"], nodes["community"]).to_numpy()[node]
+        group = pc.index_in(members["group"], members["group"].unique()).to_numpy().astype(np.int64)
+        weight, others = members["weight"].to_numpy(), np.maximum(members["size"].to_numpy() - 1, 1)
+
+        _, entries, entry = np.unique(group * len(nodes) + own, return_index=True, return_inverse=True)
+        present = np.bincount(entry, weight)[entry]
+        merit = present / others - nodes["volume"].to_numpy()[own] / total_weight
+        # One member stands for each community of a group, the best last. Its own members get the one before it.
+        ranked = entries[np.lexsort((merit[entries], group[entries]))]
+        choices = np.bincount(group[entries])
+        best = (np.cumsum(choices) - 1)[group]
+        asks = np.flatnonzero(choices[group] > 1)
+        proposal = ranked[(best - (own[ranked[best]] == own))[asks]]
+
+        pairs = np.concatenate([node * len(nodes) + own, node[asks] * len(nodes) + own[proposal]])
+        ties = np.concatenate([weight * (present - weight) / others, weight[asks] * present[proposal] / others[asks]])
+        pairs, pair = np.unique(pairs, return_inverse=True)
+        tied = nodes.select(["node", "degree", "community"]).take(pairs // len(nodes))
+        options = nodes.select(["volume", "community"]).take(pairs % len(nodes))
+        names = [*tied.column_names, "volume", "option", "tie"]
+        return pa.table([*tied.columns, *options.columns, np.bincount(pair, ties)], names)
+
+    schema = "node bigint, degree bigint, community bigint, volume bigint, option bigint, tie double"
     return (
-        placed.repartition(partitions, "group")
-        .withColumn("own", entry)
-        .withColumn("best", F.max(own).over(whole_group))
-        .withColumn("proposal", proposal)
-        .select("node", "degree", "community", F.inline(both))
-        .where(F.isnotnull("option"))
-        .groupBy("node", "degree", "community", "option")
+        blocks.apply(nodes, in_block, schema)
+        .withColumn("lane", F.pmod(F.xxhash64("option"), F.ceil(F.col("degree") / _LANE_DEGREE)))
+        .repartition("node", "lane")
+        .groupBy("node", "lane", "degree", "community", "volume", "option")
         .agg(F.sum("tie").alias("tie"))
+        .withColumn("option", F.struct("volume", F.col("option").alias("community")))
     )
 
 
-def _relabel(rows: DataFrame, column: str, moved: DataFrame) -> DataFrame:
-    """Replace the node in ``column`` with its community."""
-    return lookup(rows, moved.toDF(column, "_label"), column).withColumn(column, F.col("_label")).drop("_label")
+def _contract(blocks: Blocks, moved: DataFrame) -> DataFrame:
+    """The members of the next level: the communities of each group, with the ``weight`` of their nodes in it."""
+
+    def in_block(members: pa.Table, nodes: pa.Table) -> pa.Table:
+        placed = members.join(nodes, "node", use_threads=False)
+        sums = placed.group_by(["group", "size", "community"], use_threads=False).aggregate([("weight", "sum")])
+        return sums.rename_columns({"community": "node", "weight_sum": "weight"})
+
+    schema = "group bigint, size bigint, node bigint, weight bigint"
+    return blocks.apply(moved.select("node", "community"), in_block, schema)
+
+
+def _relabel(membership: DataFrame, moved: DataFrame) -> DataFrame:
+    """Replace each ``community``, which was a node of this level, with the one that it moved to."""
+    labelled = lookup(membership, shuffled(moved.toDF("community", "_label")), "community")
+    return labelled.select("node", F.col("_label").alias("community"))

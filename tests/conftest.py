@@ -1,5 +1,9 @@
 from __future__ import annotations
 
+from contextlib import redirect_stdout
+from io import StringIO
+from threading import Lock
+
 import pytest
 
 from strata.session import build_session
@@ -22,6 +26,22 @@ def lake(spark, tmp_path):
     return Lake(spark, str(tmp_path / "lake"))
 
 
+@pytest.fixture
+def written_plans(spark, monkeypatch) -> list[str]:
+    """The physical plan of every table that is written during the test, scratch tables included."""
+    frame_type, plans, lock = type(spark.range(0)), [], Lock()
+    writer = frame_type.write.fget
+
+    def recording_writer(rows):
+        with lock, redirect_stdout(StringIO()) as text:
+            rows.explain()
+        plans.append(text.getvalue())
+        return writer(rows)
+
+    monkeypatch.setattr(frame_type, "write", property(recording_writer))
+    return plans
+
+
 @pytest.fixture(scope="session")
 def shops(tmp_path_factory) -> dict[str, str]:
     """Data folders by name: the generated sample, a hand-made shop full of edge cases, and one without rows."""

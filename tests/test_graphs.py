@@ -14,6 +14,7 @@ from strata.graphs.centrality import copurchase_rank, product_copurchase_rank
 from strata.graphs.communities import basket_communities
 from strata.graphs.itemsets import frequent_sets
 from strata.layers.current import current_orders
+from strata.operators.modularity import find_communities
 from tests.builders import frame, order
 from tests.support import ask, assert_same_rows, rows_of
 
@@ -95,3 +96,17 @@ def test_two_equal_baskets_of_a_whole_catalogue_form_one_community_without_their
     everything, couples = list(range(20_000)), [[-key, -key - 1] for key in range(1, 2000, 2)]
     orders = orders_of(spark, [everything, everything, *couples])
     assert rows_of(basket_communities(orders).groupBy("community_size").count()) == [(2, 2000), (20_000, 20_000)]
+
+
+def test_community_search_regroups_no_members_and_ignores_how_they_are_dealt(spark, written_plans, monkeypatch):
+    dice = random.Random(1)
+    kits = [range(start, start + 6) for start in (-6, 10, 20)]
+    rows = [(group, 3, node) for group in range(120) for node in dice.sample(kits[group % 3], 3)]
+    members = spark.createDataFrame(rows, "group bigint, size int, node bigint")
+    found = dict(rows_of(find_communities(members)))
+    assert [len({found[node] for node in kit}) for kit in kits] == [1, 1, 1] and len(set(found.values())) == 3
+    assert written_plans and not any("Exchange hashpartitioning(group" in plan for plan in written_plans)
+
+    monkeypatch.setattr("strata.operators.blocks.BLOCK_ROWS", 30)
+    monkeypatch.setattr("strata.operators.modularity._LANE_DEGREE", 5)
+    assert dict(rows_of(find_communities(members))) == found

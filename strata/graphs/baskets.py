@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strata.operators.joins import shuffled
 from strata.operators.versions import require_keys
 
 LANE_WIDTH = 256
@@ -29,6 +30,6 @@ def open_baskets(requests: DataFrame, contents: DataFrame) -> DataFrame:
     is_large = F.col("size") > LANE_WIDTH
     dealt = requests.withColumn("_lane", F.pmod(F.xxhash64(*requests.columns), F.ceil(F.col("size") / LANE_WIDTH)))
     busy_lanes = dealt.where(is_large).select("basket_id", "_lane").distinct()
-    copied = contents.where(is_large).join(busy_lanes, "basket_id")
+    copied = contents.where(is_large).join(shuffled(busy_lanes), "basket_id")
     in_lanes = contents.where(~is_large).withColumn("_lane", F.lit(0)).unionByName(copied)
-    return dealt.join(in_lanes.drop("size"), ["basket_id", "_lane"]).drop("_lane")
+    return dealt.join(shuffled(in_lanes.drop("size")), ["basket_id", "_lane"]).drop("_lane")

@@ -8,13 +8,17 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.concurrency import side_by_side
 from strata.graphs.baskets import basket_members, open_baskets
 from strata.layers.current import Shop
-from strata.operators.joins import lookup
+from strata.operators.blocks import Blocks, in_blocks
+from strata.operators.joins import lookup, shuffled
 from strata.sources.scratch import LoopState, materialize
 
 DAMPING = 0.85
@@ -33,8 +37,8 @@ def copurchase_rank(orders: DataFrame) -> DataFrame:
     shared, linked = members.where(F.col("size") > 1), products.where(F.col("degree") > 0)
     measures = [_visits, _neighbours]
     visits, neighbours = side_by_side(orders.sparkSession, lambda measure: measure(shared, linked), measures)
-    ranked = products.select("product_id").join(neighbours, "product_id", "left").join(visits, "product_id", "left")
-    ranked = ranked.fillna({"neighbours": 0, "visits": 1.0})
+    ranked = products.select("product_id").join(shuffled(neighbours), "product_id", "left")
+    ranked = ranked.join(shuffled(visits), "product_id", "left").fillna({"neighbours": 0, "visits": 1.0})
     all_visits = ranked.agg(F.sum("visits")).scalar()
     return ranked.select("product_id", "neighbours", (F.col("visits") / all_visits).alias("score"))
 
@@ -47,42 +51,40 @@ def _visits(members: DataFrame, products: DataFrame) -> DataFrame:
     of at most e everywhere puts every product's visits within a share e of the truth.
     """
     degree, residual, direction, image = map(F.col, ("degree", "residual", "direction", "image"))
-    state = products.select("product_id", "degree").withColumns(
+    state = products.select(F.col("product_id").alias("node"), "degree").withColumns(
         {"x": F.lit(0.0), "residual": F.lit(1.0), "direction": F.lit(0.0)}
     )
-    members = members.drop("size").repartition("basket_id").sortWithinPartitions("basket_id").persist()
-    try:
+    with in_blocks(members.select("basket_id", "product_id").toDF("group", "node")) as blocks:
         passes, previous_energy = LoopState(), None
         while True:
             worst, energy = state.agg(F.max(F.abs(residual)), F.sum(residual * residual / degree)).first()
             if worst is None or worst <= TOLERANCE / 2:
-                return state.select("product_id", (F.col("x") * degree).alias("visits"))
+                return state.select(F.col("node").alias("product_id"), (F.col("x") * degree).alias("visits"))
             if not math.isfinite(energy):
                 raise ArithmeticError("the residual of the rank is not finite")
             momentum = energy / previous_energy if previous_energy else 0.0
             state = state.withColumn("direction", residual / degree + momentum * direction)
-            state = passes.advance(_with_image(state, members))
+            state = passes.advance(_with_image(state, blocks))
             step = energy / state.agg(F.sum(direction * image)).first()[0]
             advanced = {"x": F.col("x") + step * direction, "residual": residual - step * image}
             state = state.withColumns(advanced).drop("image")
             previous_energy = energy
-    finally:
-        members.unpersist()
 
 
-def _with_image(state: DataFrame, members: DataFrame) -> DataFrame:
+def _with_image(state: DataFrame, blocks: Blocks) -> DataFrame:
     """Add ``image``: the matrix D - DAMPING W times ``direction``."""
-    direction = F.col("direction")
-    # A basket came as one record, so it fits the task that sums it.
-    from_others = F.sum(direction).over(Window.partitionBy("basket_id")) - direction
-    received = (
-        lookup(members, state.select("product_id", "direction"), "product_id")
-        .withColumn("received", from_others)
-        .groupBy("product_id")
-        .agg(F.sum("received").alias("received"))
-    )
-    image = F.col("degree") * direction - DAMPING * F.col("received")
-    return state.join(received, "product_id").select(*state.columns, image.alias("image"))
+
+    def in_block(members: pa.Table, nodes: pa.Table) -> pa.Table:
+        node = pc.index_in(members["node"], nodes["node"]).to_numpy()
+        basket = pc.index_in(members["group"], members["group"]).to_numpy()
+        given = nodes["direction"].to_numpy()[node]
+        from_others = np.bincount(basket, given)[basket] - given
+        return pa.table({"node": nodes["node"].cast(pa.int64()), "received": np.bincount(node, from_others)})
+
+    parts = blocks.apply(state.select("node", "direction"), in_block, "node bigint, received double")
+    received = parts.groupBy("node").agg(F.sum("received").alias("received"))
+    image = F.col("degree") * F.col("direction") - DAMPING * F.col("received")
+    return state.join(shuffled(received), "node").select(*state.columns, image.alias("image"))
 
 
 def _neighbours(members: DataFrame, products: DataFrame) -> DataFrame:
@@ -91,7 +93,7 @@ def _neighbours(members: DataFrame, products: DataFrame) -> DataFrame:
     Baskets are united as bitmaps of 64 products to the word. The ``slot`` numbers of a wide basket's
     products lie together, so it takes few words.
     """
-    members = lookup(members, products.select("product_id", "slot", "widest"), "product_id")
+    members = lookup(members, shuffled(products.select("product_id", "slot", "widest")), "product_id")
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), (F.col("slot") % 64).cast("int"))
     words = members.groupBy("basket_id", "size", F.shiftright("slot", 6).alias("word")).agg(F.bit_or(bit).alias("bits"))
     words = materialize(words)
@@ -103,7 +105,8 @@ def _neighbours(members: DataFrame, products: DataFrame) -> DataFrame:
         .agg(F.bit_or("bits").alias("reached"))
     )
     beyond_widest = F.bit_count(F.col("reached").bitwiseAND(F.bitwise_not(F.coalesce("bits", F.lit(0)))))
-    counts = lookup(reached, words, ["basket_id", "word"]).select("product_id", beyond_widest.alias("partners"))
+    counts = lookup(reached, shuffled(words), ["basket_id", "word"])
+    counts = counts.select("product_id", beyond_widest.alias("partners"))
     counts = counts.union(products.select("product_id", F.col("widest.size") - 1))
     return materialize(counts.groupBy("product_id").agg(F.sum("partners").alias("neighbours")))
 

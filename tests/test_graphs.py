@@ -15,6 +15,7 @@ from strata.graphs.communities import basket_communities
 from strata.graphs.itemsets import frequent_sets
 from strata.layers.current import current_orders
 from strata.operators.modularity import find_communities
+from strata.sources.scratch import materialize
 from tests.builders import frame, order
 from tests.support import ask, assert_same_rows, rows_of
 
@@ -78,6 +79,13 @@ def test_rank_matches_the_dense_solution_on_the_sample(spark, shops):
     assert rows_of(product_copurchase_rank(spark, shops["sample"])) == dense_rank(baskets)
 
 
+def test_rank_broadcasts_nothing_however_small_its_tables_look(spark, written_plans):
+    baskets = [[1, 2, 3], [3, 4], [1, 2], [5]]
+    ranked = materialize(copurchase_rank(orders_of(spark, baskets)))
+    assert rows_of(ranked) == dense_rank(baskets)
+    assert written_plans and not any("Broadcast" in plan for plan in written_plans)
+
+
 def test_planted_communities_are_found_despite_a_best_seller_and_a_bulk_order(spark):
     dice = random.Random(1)
     groups = [list(range(start, start + 10)) for start in range(100, 700, 100)]

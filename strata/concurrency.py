@@ -1,7 +1,8 @@
-"""Keeping the cluster busy: independent work side by side, and small inputs on all cores."""
+"""Keeping the cluster busy: independent work side by side, small inputs on all cores, large ones in small tasks."""
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -12,6 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+# As keys of a hash table, rows take some thirty times the bytes that they take in a compressed file.
+SMALL_TASK_BYTES = 8 * 2**20
+
 
 def side_by_side(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Call ``work`` for all items at once, in the caller's job group. All end before a failure is raised."""
@@ -29,3 +33,26 @@ def use_all_cores(scan: DataFrame, *unique_key: str, in_ranges: bool = False) ->
     cores = scan.sparkSession.sparkContext.defaultParallelism
     deal = scan.repartitionByRange if in_ranges else scan.repartition
     return deal(cores, *unique_key) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+
+
+def small_task_session(spark: SparkSession, read: Callable[[SparkSession], DataFrame]) -> SparkSession:
+    """A copy of the session for exact distinct counts over the scan that ``read`` opens. ``spark`` is not changed.
+
+    Such a count holds nearly every row of a task in memory, before the shuffle and after it. Here splits are small
+    and a shuffle has partitions in proportion to them, so more input makes more tasks and not larger ones.
+    """
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(name) or session.conf.get(name, None) is None:
+            session.conf.set(name, value)
+    for name in ("spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes"):
+        session.conf.set(name, min(_bytes(spark.conf.get(name)), SMALL_TASK_BYTES))
+    partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 2 * read(session).rdd.getNumPartitions())
+    session.conf.set("spark.sql.shuffle.partitions", partitions)
+    return session
+
+
+def _bytes(size: str) -> int:
+    """The bytes in a setting such as ``64m`` or ``128MB``."""
+    number, unit = re.fullmatch(r"(\d+)([kmgtp]?)b?", size.strip().lower()).groups()
+    return int(number) * 1024 ** ["", *"kmgtp"].index(unit)

@@ -8,9 +8,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.concurrency import small_task_session
 from strata.layers.bronze import flatten_customers
 from strata.layers.current import Shop, as_orders, line_count, with_lines
 from strata.layers.silver import clean_customers
+from strata.sources.scratch import materialize
 
 
 def profile(rows: DataFrame, by: str, columns: Sequence[str], weight: Column | None = None) -> DataFrame:
@@ -46,11 +48,11 @@ def count_faults(rows: DataFrame, by: str, faults: Mapping[str, Column]) -> Data
 
 def silver_orders_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """A profile of the silver order lines of each pull. Dates are shown in epoch milliseconds."""
-    shop = Shop(spark, data_dir)
+    shop = Shop(small_task_session(spark, lambda session: Shop(session, data_dir).order_snapshots), data_dir)
     # What the lines of an order share is profiled once per order, weighted by its number of lines.
     orders = with_lines(as_orders(shop.order_snapshots)).withColumn("order_date", F.unix_millis("order_date"))
     shared = profile(orders, "pulled_at", ["order_id", "customer_id", "order_date"], line_count(F.col("products")))
-    return shared.union(profile(shop.appended_lines, "pulled_at", ["product_id", "quantity"]))
+    return materialize(shared.union(profile(shop.appended_lines, "pulled_at", ["product_id", "quantity"])), spark)
 
 
 def silver_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:

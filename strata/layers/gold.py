@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
-from strata.concurrency import side_by_side
+from strata.concurrency import side_by_side, small_task_session
 from strata.functions.money import PRODUCT_REVENUE, total
 from strata.layers import bronze, newest, silver
 from strata.layers.current import Shop, current_orders, current_products, order_lines
@@ -122,10 +122,20 @@ def publish_all(lake: Lake, dedupe: bool) -> None:
         shop = Shop(lake.spark, lake.folder.path)
         lines, products = shop.lines, shop.products
     else:
-        lines, products = lake.table("silver/orders").read(), lake.table("silver/products").read()
+        lines, products = _read_silver(lake)
     side_by_side(lake.spark, lambda name: publish(lake, name, BUILD[name](lines, products), dedupe), BUILD)
 
 
+def _read_silver(lake: Lake) -> tuple[DataFrame, DataFrame]:
+    """All copies of the lines and of the products, in tasks small enough to count their distinct orders."""
+
+    def read(session: SparkSession, entity: str = "orders") -> DataFrame:
+        return Lake(session, lake.folder.path).table(f"silver/{entity}").read()
+
+    session = small_task_session(lake.spark, read)
+    return read(session), read(session, "products")
+
+
 def gold_customer_revenue(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Publish revenue per customer from the append-only silver tables, every snapshot copy counted."""
     return _publish_with_copies(spark, data_dir, lake_dir, "customer_revenue")
@@ -144,13 +154,12 @@ def gold_category_revenue(spark: SparkSession, data_dir: str, lake_dir: str | No
 def _publish_with_copies(spark: SparkSession, data_dir: str, lake_dir: str | None, name: str) -> DataFrame:
     lake = Lake(spark, lake_dir)
 
-    def backfill_silver(entity: str) -> DataFrame:
+    def backfill_silver(entity: str) -> None:
         rows = bronze.from_snapshots(read_snapshots(spark, data_dir, entity), entity)
         lake.backfill("silver", entity, silver.from_bronze(rows, entity))
-        return lake.table(f"silver/{entity}").read()
 
-    lines, products = side_by_side(spark, backfill_silver, ["orders", "products"])
-    return publish(lake, name, BUILD[name](lines, products), dedupe=False)
+    side_by_side(spark, backfill_silver, ["orders", "products"])
+    return publish(lake, name, BUILD[name](*_read_silver(lake)), dedupe=False)
 
 
 def latest_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:

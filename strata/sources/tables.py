@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from strata.concurrency import SMALL_TASK_BYTES
 from strata.operators.joins import lookup
 from strata.sources.folders import Folder, Series, file_stream
 
@@ -155,7 +156,9 @@ class Table:
             if rows.schema.simpleString() != expected:
                 raise ValueError(f"{self.folder.path} holds {expected}, not {rows.schema.simpleString()}")
         with self.folder.staging() as staging:
-            rows.write.partitionBy(*kept.partition_by).parquet(staging.path)
+            # A row group is the least that a task can read, however small the splits are.
+            writer = rows.write.option("parquet.block.size", SMALL_TASK_BYTES)
+            writer.partitionBy(*kept.partition_by).parquet(staging.path)
             self._publish(staging, replace(kept, schema=rows.schema.jsonValue()), operation, batch)
 
     def _publish(self, staging: Folder, kept: _Contents, operation: str, batch: Batch | None = None) -> None:

@@ -3,10 +3,15 @@
 from __future__ import annotations
 
 import re
+from pathlib import Path
 
+import pyarrow.parquet as pq
+from pyspark.sql import functions as F
+
+from strata.layers.gold import gold_popular_products
 from strata.quality.profiles import silver_orders_profile
-from tests.builders import frame, order
-from tests.support import rows_of
+from tests.builders import frame, order, product, write_datasets
+from tests.support import rows_of, settings
 
 # Spark counts every file as 4 MB at least, so this many tiny ones are planned like a large table.
 FILES = 24
@@ -27,3 +32,20 @@ def test_profile_gets_partitions_in_proportion_to_its_input(spark, tmp_path, wri
     assert found.sparkSession is spark and spark.conf.getAll == before
     ids = found.where("column_name = 'order_id'").drop("pulled_at", "column_name")
     assert rows_of(ids) == [(2 * FILES, 0, FILES, 0, FILES - 1)]
+
+
+def test_popular_products_get_partitions_in_proportion_to_silver(spark, tmp_path, written_plans):
+    orders = [order(key, 1, [(7, 2)]) for key in range(FILES)]
+    data = write_datasets(tmp_path, order_snapshots=orders, product_snapshots=[product(7)])
+    with settings(spark, {"spark.sql.files.maxRecordsPerFile": "1"}):
+        found = gold_popular_products(spark, data)
+    assert shuffle_width(written_plans, "order_id") >= FILES
+    assert found.sparkSession is spark
+    assert rows_of(found.select("product_id", "total_quantity_sold", "total_orders")) == [(7, 2 * FILES, FILES)]
+
+
+def test_a_large_file_of_a_table_can_be_shared_between_tasks(spark, lake):
+    table = lake.table("numbers")
+    table.append(spark.range(2_500_000, numPartitions=1).select(F.xxhash64("id").alias("number")))
+    (file,) = Path(table.folder.path).rglob("*.parquet")
+    assert pq.ParquetFile(file).num_row_groups >= 3
